@@ -221,6 +221,7 @@ TOP_ITEMS = Table(
     dict(expense_final_category="string", frequency="bigint", original_phrasings="array<string>"),
     audited=False,
 )
+ITEM_PHRASINGS = Table("item_phrasings", dict(expense_final_category="string", item="string", frequency="bigint"))
 
 # Data quality
 

@@ -33,32 +33,30 @@ _EMPTY_VALUE = rf"null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|\[{_SPACE}\]|\{{{_SPA
 _STRING_ARRAY = rf"\[(?:{_SPACE}{_STRING}{_SPACE},?)++\]"
 
 
-def _cut(rows: DataFrame, body: str, part: int) -> DataFrame:
+def _cut(rows: DataFrame, part: int) -> DataFrame:
     cut = rows.withColumns(
-        {
-            "field_names": F.json_object_keys(body),
-            "field_texts": F.regexp_extract_all(body, F.lit(_FIELD), part),
-        }
+        {"_names": F.json_object_keys("body"), "_texts": F.regexp_extract_all("body", F.lit(_FIELD), part)}
     )
-    is_whole = F.col(body).rlike(_OBJECT_START) & F.col("field_names").isNotNull()
-    is_whole &= F.array_size("field_names") == F.array_size("field_texts")
-    return cut.withColumns({name: F.when(is_whole, F.col(name)) for name in ("field_names", "field_texts")})
+    is_whole = F.col("body").rlike(_OBJECT_START) & (F.array_size("_names") == F.array_size("_texts"))
+    fields = F.struct(F.col("_names").alias("field_names"), F.col("_texts").alias("field_texts"))
+    # A generator drops the other rows: a filter would be pushed down and parse every body twice.
+    return cut.select(*rows.columns, F.inline(F.when(is_whole, F.array(fields))))
 
 
-def with_fields(rows: DataFrame, body: str = "body") -> DataFrame:
-    """Add the top-level ``field_names`` of each body and, in step, their values as ``field_texts``.
+def with_fields(rows: DataFrame) -> DataFrame:
+    """The rows whose ``body`` is one whole JSON object, with its top-level fields.
 
-    Both are null unless the body is one whole JSON object.
+    ``field_names`` holds their names and, in step, ``field_texts`` their values as written.
     """
-    return _cut(rows, body, _VALUE_ONLY)
+    return _cut(rows, _VALUE_ONLY)
 
 
-def without_fields(rows: DataFrame, names: Sequence[str], body: str = "body") -> DataFrame:
-    """Rewrite each body on one line, less some top-level fields; null unless a whole JSON object."""
+def without_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows whose ``body`` is one whole JSON object, put on one line less some top-level fields."""
     fields = F.zip_with("field_names", "field_texts", lambda name, text: F.when(~name.isin(*names), text))
     document = F.concat(F.lit("{"), F.array_join(fields, ", "), F.lit("}"))
     one_line = F.replace(F.replace(document, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return _cut(rows, body, _NAME_AND_VALUE).withColumn(body, one_line).drop("field_names", "field_texts")
+    return _cut(rows, _NAME_AND_VALUE).withColumn("body", one_line).select(*rows.columns)
 
 
 def field_text(name: Column | str) -> Column:

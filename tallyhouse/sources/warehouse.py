@@ -32,18 +32,23 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS `{name}`" for name, kind in declared.items()))
 
 
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """An empty frame with the table's columns."""
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()))
+
+
 class Warehouse:
     """Tables stored as ``<root>/<table name>.<format>``, each one file or a folder of files."""
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self.file_format = file_format
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str) -> Self:
-        """An empty warehouse in the cluster's shared folder, for a run without an output location."""
-        return cls(spark, fresh_folder(spark, purpose))
+    def for_output(cls, spark: SparkSession, target: str | None) -> Self:
+        """The warehouse at ``target``; without one, a new and empty one in the cluster's shared folder."""
+        return cls(spark, target or fresh_folder(spark, "output"))
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.{self.file_format}"
@@ -51,18 +56,18 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return files.exists(self.spark, self.path(table))
 
+    def is_complete(self, table: Table) -> bool:
+        """Whether the table is there, and not merely the remains of a write that stopped halfway."""
+        path = self.path(table)
+        return self.exists(table) and (files.is_file(self.spark, path) or files.exists(self.spark, f"{path}/_SUCCESS"))
+
     def read(self, table: Table, audit: bool = False) -> DataFrame:
         """The table's rows; with ``audit``, including its audit columns."""
-        rows = self.spark.read.schema(table.ddl).format(self.file_format).load(self.path(table))
-        return rows.select(*(table.stored_columns if audit else table.columns))
+        return self._load(table, self.path(table), audit)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, for a table that its first batch has perhaps not created yet."""
-        if self.exists(table):
-            return self.read(table)
-        return self.spark.range(0).select(
-            *(F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-        )
+        return self.read(table) if self.exists(table) else no_rows(self.spark, table)
 
     def read_stream(self, table: Table, options: Mapping[str, str] | None = None) -> DataFrame:
         """The table's files as a stream, audit columns included."""
@@ -71,19 +76,30 @@ class Warehouse:
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         reader = self.spark.readStream.schema(table.ddl).format(self.file_format)
-        return reader.options(**(options or {})).load(path).select(*table.stored_columns)
+        return reader.options(**(options or {})).load(path, recursiveFileLookup=True)
 
     def replace(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the table as a whole, and return its rows as they were written."""
-        writer = conform(rows, table).write.partitionBy(*([partition_by] if partition_by else []))
-        writer.save(self.path(table), self.file_format, "overwrite", partitionOverwriteMode="static")
+        self._overwrite(table, rows, partition_by, "static")
         return self.read(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that occur in ``rows``; the files of the others stay untouched."""
-        writer = conform(rows, table).write.partitionBy(partition_by)
-        writer.save(self.path(table), self.file_format, "overwrite", partitionOverwriteMode="dynamic")
-
-    def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch of rows. Adding the same batch again replaces it rather than doubling it."""
-        conform(rows, table).write.save(f"{self.path(table)}/batch_id={batch_id}", self.file_format, "overwrite")
+        self._overwrite(table, rows, partition_by, "dynamic")
+
+    def append_batch(self, table: Table, rows: DataFrame, batch: int | str) -> DataFrame:
+        """Add one batch of rows and return them as written. Adding a batch again never doubles it."""
+        path = f"{self.path(table)}/batch={batch}"
+        conform(rows, table).write.save(path, self.file_format, "overwrite")
+        return self._load(table, path)
+
+    def _load(self, table: Table, path: str, audit: bool = False) -> DataFrame:
+        rows = self.spark.read.schema(table.ddl).format(self.file_format).load(path)
+        return rows.selectExpr(*(f"`{name}`" for name in (table.stored_columns if audit else table.columns)))
+
+    def _overwrite(self, table: Table, rows: DataFrame, partition_by: str | None, scope: str) -> None:
+        rows = conform(rows, table)
+        if partition_by:
+            # Gathers each partition into a few full files, and splits one that is too large for a task.
+            rows = rows.hint("rebalance", partition_by)
+        rows.write.save(self.path(table), self.file_format, "overwrite", partition_by, partitionOverwriteMode=scope)
