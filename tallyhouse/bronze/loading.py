@@ -55,7 +55,8 @@ def load_landed(warehouse: Warehouse, collection: Collection) -> DataFrame:
     return warehouse.replace(collection.table, collection.as_text(documents))
 
 
-def _land_and_load(spark: SparkSession, source: str, target: str | None, collection: Collection) -> DataFrame:
+def land_and_load(spark: SparkSession, source: str, target: str | None, collection: Collection) -> DataFrame:
+    """Land one collection of the export in ``source``, and refresh its bronze table from the landed files."""
     warehouse = Warehouse.for_output(spark, target)
     Landing(warehouse).replace(collection.name, Warehouse(spark, source).read(SOURCE_DOCS))
     return load_landed(warehouse, collection)
@@ -63,14 +64,14 @@ def _land_and_load(spark: SparkSession, source: str, target: str | None, collect
 
 def load_bronze_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land the user documents and refresh ``bronze_users`` from them."""
-    return _land_and_load(spark, source, target, USERS)
+    return land_and_load(spark, source, target, USERS)
 
 
 def load_bronze_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land the expense documents and refresh ``bronze_entries`` from them, with lists as ``[a, b]``."""
-    return _land_and_load(spark, source, target, ENTRIES)
+    return land_and_load(spark, source, target, ENTRIES)
 
 
 def load_bronze_activities(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land the activity documents and refresh ``bronze_activities`` from them."""
-    return _land_and_load(spark, source, target, ACTIVITIES)
+    return land_and_load(spark, source, target, ACTIVITIES)

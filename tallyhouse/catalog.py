@@ -5,7 +5,8 @@ they are written, so the rounding of a stored column is the same for everything
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 PRICE = "decimal(10,2)"
 TOTAL = "decimal(20,2)"
@@ -23,6 +24,8 @@ class Table:
     name: str
     columns: Mapping[str, str]
     audited: bool = True
+    # A column with few values, each of which gets a folder of its own.
+    partitioned_by: str | None = None
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -32,6 +35,13 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.stored_columns.items())
 
+    @property
+    def unpartitioned(self) -> Self:
+        return replace(self, partitioned_by=None)
+
+    def named(self, name: str) -> Self:
+        return replace(self, name=name)
+
 
 def _all_of(kind: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, kind)
@@ -82,6 +92,8 @@ BRONZE_ACTIVITIES = Table(
     "bronze_activities", _all_of("string", "username", "activity", "activity_created_at", "date")
 )
 
+REJECTED_DOCS = Table("rejected_docs", dict(doc_id="bigint", collection="string"))
+
 # Silver
 
 SILVER_USERS = Table("silver_users", dict(username="string", admin="boolean", user_created_at=WALL_CLOCK))
@@ -152,6 +164,7 @@ WIDE = Table(
         user_created_at=WALL_CLOCK,
         **CALENDAR_ATTRIBUTES,
     ),
+    partitioned_by="year_month",
 )
 
 # Gold
@@ -255,6 +268,59 @@ DQ_RESULTS = Table(
 )
 QUARANTINED_ENTRIES = Table("quarantined_entries", dict(**SILVER_ENTRIES.columns, failed_rules="array<int>"))
 
+# Kept up to date from changes and streams
+
+CURRENT_ENTRIES = Table(
+    "current_entries",
+    dict(
+        entry_id="bigint",
+        change_id="bigint",
+        changed_at=WALL_CLOCK,
+        date="date",
+        items="string",
+        paid_by="string",
+        price=PRICE,
+        owed_all="boolean",
+        owed_by="array<string>",
+        is_deleted="boolean",
+        id_range="int",
+    ),
+    audited=False,
+    partitioned_by="id_range",
+)
+ENTRY_HISTORY = Table(
+    "entry_history",
+    dict(
+        change_id="bigint",
+        entry_id="bigint",
+        version_no="int",
+        valid_from=WALL_CLOCK,
+        valid_to=WALL_CLOCK,
+        is_current="boolean",
+        paid_by="string",
+        price=PRICE,
+    ),
+)
+MONTHLY_TOTALS = Table(
+    "monthly_totals",
+    dict(paid_by="string", year_month="string", entry_count="bigint", priced_count="bigint", total_spending=TOTAL),
+    audited=False,
+    partitioned_by="year_month",
+)
+USER_BALANCES = Table("user_balances", dict(username="string", net_balance=TOTAL), audited=False)
+HOURLY_ACTIVITY = Table(
+    "hourly_activity",
+    dict(hour_start=WALL_CLOCK)
+    | _all_of("bigint", "activity_count", "visit_count", "create_count", "modification_count"),
+)
+ENTRY_MATCHES = Table(
+    "entry_activity_matches",
+    dict(paid_by="string", matched_at=WALL_CLOCK, kind="string", items="string", price=PRICE, activity="string"),
+)
+DAILY_VIOLATIONS = Table(
+    "daily_violations", dict(created_on="date", rule_id="int", violations="bigint", rows_checked="bigint")
+)
+
 BRONZE_TABLES = (BRONZE_USERS, BRONZE_ENTRIES, BRONZE_ACTIVITIES)
 CLEANED_TABLES = (SILVER_USERS, SILVER_ENTRIES, SILVER_ACTIVITIES)
 GOLD_TABLES = (

@@ -10,6 +10,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    return name in _FILES
+
+
 def definition(name: str) -> str:
     """The self-contained SQL statement for ``name``."""
     text = _FILES[name].read_text(encoding="utf-8")

@@ -13,6 +13,17 @@ def first_word(sentence: Column) -> Column:
     return F.substring(sentence, F.lit(1), F.instr(sentence, " ") - 1)
 
 
+def has_verb(*verbs: str) -> Column:
+    """Whether the ``activity`` starts with one of the verbs and a space."""
+    return first_word(F.col("activity")).isin(*verbs)
+
+
+def stated_subject(sentence: Column) -> Column:
+    """What follows the word ``for``, folded; null in a sentence without that word."""
+    start = F.instr(sentence, " for ")
+    return F.when(start > 0, fold(F.substr(sentence, start + len(" for "))))
+
+
 def subject(sentence: Column) -> Column:
     """What a sentence is about, folded for comparison with an expense's items.
 
@@ -31,13 +42,13 @@ class Verbs:
     modification: tuple[str, ...] = ("updated", "deleted")
 
     def is_visit(self) -> Column:
-        return _has_verb(self.visit)
+        return has_verb(*self.visit)
 
     def is_creation(self) -> Column:
-        return _has_verb(self.create)
+        return has_verb(*self.create)
 
     def is_modification(self) -> Column:
-        return _has_verb(self.modification)
+        return has_verb(*self.modification)
 
     def counts(self) -> list[Column]:
         """Aggregates that count all activities and those of each kind."""
@@ -49,8 +60,4 @@ class Verbs:
         ]
 
 
-def _has_verb(verbs: tuple[str, ...]) -> Column:
-    return first_word(F.col("activity")).isin(*verbs)
-
-
 APP_VERBS = Verbs()

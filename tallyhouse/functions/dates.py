@@ -1,4 +1,11 @@
-"""Months and durations on dates and wall-clock times, unaffected by the session's time zone."""
+"""Months and durations on dates and wall-clock times, unaffected by the session's time zone.
+
+The app writes two-digit years, so all of its days lie within one century. A table with one row per
+key and day therefore has at most 36,525 rows for a key, and one per key and month at most 1,200.
+That is what makes windows over such tables safe however busy a key is.
+"""
+
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import WALL_CLOCK
 
 
+def wall_clock(moment: date | datetime) -> Column:
+    """A constant wall-clock time. A date stands for its midnight."""
+    return F.lit(moment.isoformat()).cast(WALL_CLOCK)
+
+
 def day_of(time: Column | str) -> Column:
     return (F.col(time) if isinstance(time, str) else time).cast("date")
 
@@ -18,7 +30,18 @@ def month_number(time: Column | str) -> Column:
 
 def month_label(number: Column | str) -> Column:
     """A :func:`month_number` as ``yyyy-MM``."""
-    return F.date_format(F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), number), "yyyy-MM")
+    return year_month(F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), number))
+
+
+def year_month(time: Column | str) -> Column:
+    """The month of a date or time as ``yyyy-MM``."""
+    return F.substring(day_of(time).cast("string"), 1, 7)
+
+
+def shift_month(day: date, months: int) -> date:
+    """The first day of the month that lies ``months`` after that of ``day``."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, 1)
 
 
 def hour_start(time: Column) -> Column:
@@ -28,3 +51,7 @@ def hour_start(time: Column) -> Column:
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from ``start`` to ``end``."""
     return (end - start).cast("interval minute").cast("bigint")
+
+
+def minute_number(time: Column) -> Column:
+    return minutes_between(wall_clock(date(2000, 1, 1)), time)

@@ -33,11 +33,26 @@ _EMPTY_VALUE = rf"null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|\[{_SPACE}\]|\{{{_SPA
 _STRING_ARRAY = rf"\[(?:{_SPACE}{_STRING}{_SPACE},?)++\]"
 
 
+def _fields(body: Column, part: int = _VALUE_ONLY) -> tuple[Column, Column]:
+    return F.json_object_keys(body), F.regexp_extract_all(body, F.lit(_FIELD), part)
+
+
+def _agree(body: Column, names: Column, texts: Column) -> Column:
+    return body.rlike(_OBJECT_START) & (F.array_size(names) == F.array_size(texts))
+
+
+def _last_named(name: Column | str, names: Column, texts: Column) -> Column:
+    return F.get(F.reverse(texts), (F.array_position(F.reverse(names), name) - 1).cast("int"))
+
+
+def is_whole_object(body: Column) -> Column:
+    """Whether a text is one JSON object and nothing else; false for null."""
+    return F.coalesce(_agree(body, *_fields(body)), F.lit(False))
+
+
 def _cut(rows: DataFrame, part: int) -> DataFrame:
-    cut = rows.withColumns(
-        {"_names": F.json_object_keys("body"), "_texts": F.regexp_extract_all("body", F.lit(_FIELD), part)}
-    )
-    is_whole = F.col("body").rlike(_OBJECT_START) & (F.array_size("_names") == F.array_size("_texts"))
+    cut = rows.withColumns(dict(zip(("_names", "_texts"), _fields(F.col("body"), part))))
+    is_whole = _agree(F.col("body"), F.col("_names"), F.col("_texts"))
     fields = F.struct(F.col("_names").alias("field_names"), F.col("_texts").alias("field_texts"))
     # A generator drops the other rows: a filter would be pushed down and parse every body twice.
     return cut.select(*rows.columns, F.inline(F.when(is_whole, F.array(fields))))
@@ -61,7 +76,18 @@ def without_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def field_text(name: Column | str) -> Column:
     """A field's value as written, after :func:`with_fields`. Of a repeated field the last counts."""
-    return F.get(F.reverse("field_texts"), (F.array_position(F.reverse("field_names"), name) - 1).cast("int"))
+    return _last_named(name, F.col("field_names"), F.col("field_texts"))
+
+
+def field_value(document: Column, name: str) -> Column:
+    """A field of an object as text: a string decoded, any other value as written, and null as null."""
+
+    def decoded(text: Column) -> Column:
+        string = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")[0]
+        return F.when(text.startswith('"'), string).when(text != "null", text)
+
+    # Passing through a one-element array cuts the document up once, however often the value is used.
+    return F.transform(F.array(_last_named(name, *_fields(document))), decoded)[0]
 
 
 def elements(text: Column) -> Column:

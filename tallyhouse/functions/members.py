@@ -9,6 +9,11 @@ def list_pieces(text: Column | str) -> Column:
     return F.split(F.regexp_replace(text, r"\A\[|\]\z", ""), ",")
 
 
+def list_members(text: Column | str) -> Column:
+    """The pieces trimmed of spaces. Blanks and repeats are kept."""
+    return F.transform(list_pieces(text), lambda piece: F.trim(piece))
+
+
 def list_text(members: Column) -> Column:
     """An array of names in the stored form."""
     return F.concat(F.lit("["), F.array_join(members, ", "), F.lit("]"))

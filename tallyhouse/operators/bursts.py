@@ -1,45 +1,51 @@
-"""Cut timed rows into bursts at every pause that is longer than a given gap."""
+"""Cut ordered rows into runs, and timed rows into bursts at every pause that is longer than a gap."""
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.dates import minute_number, minutes_between
 
 
-def bursts(rows: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta, **counts: Column) -> DataFrame:
-    """One row per burst of each key, with ``first_at``, ``last_at`` and additive aggregates.
+def with_run_number(
+    rows: DataFrame, keys: Sequence[str], order: str, continues: Callable[[WindowSpec], Column]
+) -> DataFrame:
+    """Number the runs of each key as ``run``. A row opens a new run unless it ``continues`` the last.
 
-    A key that is busy around the clock would put its whole history into one window. So rows are
-    first summed up per instant and merged within their day; only the bursts that reach over a
-    midnight, at most two a day, then meet those of other days.
+    All rows of a key meet in one task, so sum them up to a bounded grain, such as days, first.
     """
-    gap = F.lit(max_gap)
-    instants = (
-        rows.groupBy(*keys, F.col(time).alias("first_at"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .withColumn("last_at", F.col("first_at"))
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    return (
+        rows.withColumn("_opens_run", ~F.coalesce(continues(in_order), F.lit(False)))
+        .withColumn("run", F.count_if("_opens_run").over(in_order))
+        .drop("_opens_run")
+    )
+
+
+def bursts(rows: DataFrame, keys: Sequence[str], time: str, gap_minutes: int, **counts: Column) -> DataFrame:
+    """One row per burst of each key, with ``first_at``, ``last_at`` and ``counts``: aggregates that add up.
+
+    Times are whole minutes. Rows in the same slot of the gap's length always share a burst, so they
+    are summed up before they are shuffled. However many rows a key has, its window then holds only
+    one for each slot: 17,520 a year with a gap of half an hour.
+    """
+    slots = rows.groupBy(*keys, F.floor(minute_number(F.col(time)) / max(gap_minutes, 1))).agg(
+        F.min(time).alias("first_at"),
+        F.max(time).alias("last_at"),
+        *(count.alias(name) for name, count in counts.items()),
     )
-    day = day_of("first_at")
-    within_days = _merge(instants, keys, day, gap, list(counts))
-    is_inner = (day_of(F.col("first_at") - gap) == day) & (day_of(F.col("last_at") + gap) == day)
-    return _merge(within_days, keys, F.when(is_inner, day), gap, list(counts))
 
+    def continues(in_order: WindowSpec) -> Column:
+        return minutes_between(F.lag("last_at").over(in_order), F.col("first_at")) <= gap_minutes
 
-def _merge(spans: DataFrame, keys: Sequence[str], part: Column, gap: Column, sums: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*keys, "_part").orderBy("first_at")
-    after_pause = F.col("first_at") > F.lag("last_at").over(in_order) + gap
     return (
-        spans.withColumn("_part", part)
-        .withColumn("_after_pause", after_pause)
-        .withColumn("_burst", F.count_if("_after_pause").over(in_order))
-        .groupBy(*keys, "_part", "_burst")
+        with_run_number(slots, keys, "first_at", continues)
+        .groupBy(*keys, "run")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
-            *(F.sum(name).alias(name) for name in sums),
+            *(F.sum(name).alias(name) for name in counts),
         )
-        .drop("_part", "_burst")
+        .drop("run")
     )

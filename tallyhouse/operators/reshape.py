@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 100_000
@@ -20,6 +20,11 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few records as a frame. Unlike ``createDataFrame``, this starts no Python worker."""
+    return spark.range(0, 1, 1, 1).select(as_rows(records))
+
+
 def repeat_rows(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row ``count`` times. Large counts are cut into chunks that different tasks unfold."""
     wanted = F.col(count)

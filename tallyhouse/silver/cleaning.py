@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import AUDIT_COLUMNS, BRONZE_ACTIVITIES, BRONZE_ENTRIES, BRONZE_USERS, SILVER_ACTIVITIES, Table
+from tallyhouse.catalog import AUDIT_COLUMNS, BRONZE_ACTIVITIES, BRONZE_ENTRIES, BRONZE_USERS, Table
 from tallyhouse.functions import parsing
 
 
@@ -49,12 +49,15 @@ def type_activities(bronze_activities: DataFrame) -> DataFrame:
 
 
 def clean_activities(bronze_activities: DataFrame) -> DataFrame:
-    """Typed activities, each once. Audit columns, if present, are those of its earliest load."""
-    activities = type_activities(bronze_activities)
-    if AUDIT_COLUMNS.keys().isdisjoint(activities.columns):
-        return activities.distinct()
-    return (
-        activities.groupBy(*SILVER_ACTIVITIES.columns)
-        .agg(F.min(F.struct(*AUDIT_COLUMNS)).alias("first_load"))
-        .select(*SILVER_ACTIVITIES.columns, "first_load.*")
-    )
+    """Typed activities, each once."""
+    return count_copies(type_activities(bronze_activities)).drop("copies")
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``, and the audit columns of its earliest load, if any."""
+    values = [name for name in rows.columns if name not in AUDIT_COLUMNS]
+    copies = F.count("*").alias("copies")
+    if values == rows.columns:
+        return rows.groupBy(*values).agg(copies)
+    first_load = F.min(F.struct(*AUDIT_COLUMNS)).alias("first_load")
+    return rows.groupBy(*values).agg(copies, first_load).select(*values, "first_load.*", "copies")

@@ -2,14 +2,18 @@
 
 from collections.abc import Callable
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.catalog import Table
+from tallyhouse.concurrency import side_by_side
+from tallyhouse.functions.items import KeywordRules
 from tallyhouse.silver.calendar import build_calendar
 from tallyhouse.silver.cleaning import clean_activities, clean_entries, clean_users, type_activities
 from tallyhouse.silver.wide import build_wide
+from tallyhouse.sources.keywords import keyword_rules
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -24,53 +28,72 @@ class Silver:
     """The silver rows that jobs and reports start from, without audit columns.
 
     A table that is stored in the folder is read from there. Any other is derived from the bronze
-    tables within the reader's own plan, which then parses only the columns that it needs.
+    tables within the reader's own plan, which then parses only the columns that it needs. Keyword
+    rules come from the same folder, unless ``rules_source`` names another.
     """
 
-    def __init__(self, spark: SparkSession, source: str):
-        self.warehouse = Warehouse(spark, source)
+    def __init__(self, spark: SparkSession, source: str, rules_source: str | None = None):
+        self._spark = spark
+        self._warehouse = Warehouse(spark, source)
+        self._rules_source = rules_source or source
 
     @cached_property
     def users(self) -> DataFrame:
-        return self._cleaned(catalog.SILVER_USERS)
+        return self.rows(catalog.SILVER_USERS)
 
     @cached_property
     def entries(self) -> DataFrame:
-        return self._cleaned(catalog.SILVER_ENTRIES)
+        return self.rows(catalog.SILVER_ENTRIES)
 
     @cached_property
     def activities(self) -> DataFrame:
-        return self._cleaned(catalog.SILVER_ACTIVITIES)
+        return self.rows(catalog.SILVER_ACTIVITIES)
 
     @cached_property
     def activities_with_repeats(self) -> DataFrame:
         """For readers that repeats cannot mislead, who are spared the shuffle that removes them."""
-        if self.warehouse.is_complete(catalog.SILVER_ACTIVITIES):
+        if self._warehouse.is_complete(catalog.SILVER_ACTIVITIES):
             return self.activities
-        return type_activities(self.warehouse.read(catalog.BRONZE_ACTIVITIES))
+        return type_activities(self._warehouse.read(catalog.BRONZE_ACTIVITIES))
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return build_calendar(self.warehouse.spark)
+        return build_calendar(self._spark)
 
     @cached_property
     def wide(self) -> DataFrame:
-        return self.warehouse.read(catalog.WIDE) if self.warehouse.is_complete(catalog.WIDE) else self.rebuilt_wide()
+        return self.rows(catalog.WIDE)
 
-    def rebuilt_wide(self) -> DataFrame:
-        """The wide rows that the cleaned tables give now, whatever wide table is stored."""
-        return build_wide(self.entries, self.activities, self.users, self.calendar)
+    @cached_property
+    def keyword_rules(self) -> KeywordRules:
+        return keyword_rules(self._spark, self._rules_source)
 
-    def shared_wide(self, *columns: str) -> DataFrame:
-        """Columns of the wide table for several readers, with its joins run once at most."""
-        rows = self.wide.select(*columns)
-        return rows if self.warehouse.is_complete(catalog.WIDE) else materialize(rows, "wide")
+    def rows(self, table: Table) -> DataFrame:
+        """The rows of a cleaned table or of the wide table, stored or else derived."""
+        return self._warehouse.read(table) if self._warehouse.is_complete(table) else self.derived(table)
 
-    def _cleaned(self, table: Table) -> DataFrame:
-        if self.warehouse.is_complete(table):
-            return self.warehouse.read(table)
+    def derived(self, table: Table) -> DataFrame:
+        """The rows that a table's inputs give now, whatever is stored for the table itself."""
+        if table is catalog.WIDE:
+            return self.wide_rows_of(self.entries)
         bronze_table, clean = _CLEANED_FROM[table]
-        return clean(self.warehouse.read(bronze_table))
+        return clean(self._warehouse.read(bronze_table))
+
+    def wide_rows_of(self, entries: DataFrame) -> DataFrame:
+        """The wide rows of some of the expenses."""
+        return build_wide(entries, self.activities, self.users, self.calendar)
+
+    def shared(self, table: Table, *columns: str) -> DataFrame:
+        """A table, or some of its columns, for several readers: it is derived once at most."""
+        if self._warehouse.is_complete(table):
+            return self._warehouse.read(table)
+        return materialize(self.derived(table).select(*columns or table.columns), table.name)
+
+    def with_stored(self, *tables: Table) -> Self:
+        """Silver rows in scratch space that hold just these tables, for several jobs to start from."""
+        scratch = Warehouse.for_output(self._spark, None)
+        side_by_side(self._spark, lambda table: scratch.replace(table.unpartitioned, self.rows(table)), tables)
+        return type(self)(self._spark, scratch.root, self._rules_source)
 
 
 def refresh_cleaned(table: Table, bronze: Warehouse, silver: Warehouse) -> DataFrame:
@@ -96,4 +119,4 @@ def silver_activities(spark: SparkSession, source: str, target: str | None = Non
 
 def denorm_wide(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Refresh the wide table of expenses with their activities, payers and calendar days."""
-    return Warehouse.for_output(spark, target).replace(catalog.WIDE, Silver(spark, source).rebuilt_wide())
+    return Warehouse.for_output(spark, target).replace(catalog.WIDE, Silver(spark, source).derived(catalog.WIDE))

@@ -19,6 +19,7 @@ from tallyhouse.silver.calendar import with_calendar
 # The day on which the log is taken to begin while it has no dated activity.
 DEFAULT_LOG_START = date(2024, 9, 1)
 MATCH_KEYS = ["paid_by", "matched_at", "label"]
+CREATED, UPDATED = "created", "updated"
 
 _ANY_ACTION = ""
 
@@ -29,7 +30,7 @@ def with_last_action(entries: DataFrame) -> DataFrame:
         {
             "matched_at": F.coalesce("entry_updated_at", "entry_created_at"),
             "label": fold("items"),
-            "kind": F.when(F.col("entry_updated_at").isNull(), "created").otherwise("updated"),
+            "kind": F.when(F.col("entry_updated_at").isNull(), CREATED).otherwise(UPDATED),
         }
     )
 
@@ -49,6 +50,12 @@ def names_action(kind: Column | str) -> Column:
     return F.lower("activity").contains(kind)
 
 
+def logged_actions(activities: DataFrame) -> DataFrame:
+    """The log lines that can match an expense, once for each ``kind`` of action that they mention."""
+    lines = log_lines(activities).where(names_action(CREATED) | names_action(UPDATED)).dropna()
+    return lines.withColumn("kind", F.explode(F.lit([CREATED, UPDATED]))).where(names_action(F.col("kind")))
+
+
 def predates_log(activities: DataFrame) -> Column:
     """Whether an expense's ``date`` lies before the first day of the log; false for a null date."""
     log_start = activities.agg(F.coalesce(F.min("date"), F.lit(DEFAULT_LOG_START))).scalar()

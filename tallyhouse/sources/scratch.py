@@ -7,7 +7,7 @@ executor, and a plan that reads them starts afresh, with real sizes for the opti
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.session import is_local
 from tallyhouse.sources import files
@@ -46,8 +46,14 @@ class Scratch:
         self._written.append((stored, location))
         return stored
 
+    def store_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int | float | None]:
+        """Like :meth:`store`, with an aggregate of the rows that is taken while they are written."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, measure.alias("measure")))
+        return stored, observation.get["measure"]
+
     def release(self, *tables: DataFrame) -> None:
-        """Remove tables that :meth:`store` returned; any other frame is left alone."""
+        """Remove tables that this object stored; any other frame is left alone."""
         for stored, location in self._written:
             if any(stored is table for table in tables):
                 file_system, path = files.locate(self._spark, location)

@@ -1,15 +1,18 @@
 """A folder of declared tables."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import AUDIT_COLUMNS, Table
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import fresh_folder
 
+# What Spark leaves in a folder once a batch write has ended, or while a stream commits files to it.
+_COMMIT_MARKERS = ("_SUCCESS", "_spark_metadata")
+
 
 def with_audit(rows: DataFrame) -> DataFrame:
     """Record when and by whom rows are loaded, unless they carry that from an earlier layer."""
@@ -34,7 +37,20 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty frame with the table's columns."""
-    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()))
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def in_partitions(table: Table, partitions: Collection) -> Column:
+    """Whether a row lies in one of the given partitions of its table, of which ``None`` may be one."""
+    column = F.col(table.partitioned_by)
+    listed = column.isNotNull() & column.isin([value for value in partitions if value is not None])
+    return listed | column.isNull() if None in partitions else listed
+
+
+def partitions_of(table: Table, rows: DataFrame) -> set:
+    """The partitions of the table that ``rows`` belong in: one value for each folder at most."""
+    return {value for (value,) in rows.select(table.partitioned_by).distinct().collect()}
 
 
 class Warehouse:
@@ -59,7 +75,9 @@ class Warehouse:
     def is_complete(self, table: Table) -> bool:
         """Whether the table is there, and not merely the remains of a write that stopped halfway."""
         path = self.path(table)
-        return self.exists(table) and (files.is_file(self.spark, path) or files.exists(self.spark, f"{path}/_SUCCESS"))
+        return self.exists(table) and (
+            files.is_file(self.spark, path) or any(files.exists(self.spark, f"{path}/{name}") for name in _COMMIT_MARKERS)
+        )
 
     def read(self, table: Table, audit: bool = False) -> DataFrame:
         """The table's rows; with ``audit``, including its audit columns."""
@@ -69,6 +87,12 @@ class Warehouse:
         """Like :meth:`read`, for a table that its first batch has perhaps not created yet."""
         return self.read(table) if self.exists(table) else no_rows(self.spark, table)
 
+    def read_touched(self, table: Table, rows: DataFrame) -> DataFrame:
+        """What is stored so far in the partitions that ``rows`` belong in. No other folder is opened."""
+        if table.partitioned_by and self.exists(table):
+            return self.read(table).where(in_partitions(table, partitions_of(table, rows)))
+        return self.read_or_empty(table)
+
     def read_stream(self, table: Table, options: Mapping[str, str] | None = None) -> DataFrame:
         """The table's files as a stream, audit columns included."""
         path = self.path(table)
@@ -78,14 +102,19 @@ class Warehouse:
         reader = self.spark.readStream.schema(table.ddl).format(self.file_format)
         return reader.options(**(options or {})).load(path, recursiveFileLookup=True)
 
-    def replace(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table as a whole, and return its rows as they were written."""
-        self._overwrite(table, rows, partition_by, "static")
+        self._overwrite(table, rows, "static")
         return self.read(table)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that occur in ``rows``; the files of the others stay untouched."""
-        self._overwrite(table, rows, partition_by, "dynamic")
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``; the files of the others stay untouched.
+
+        A table without partitions counts as a single one.
+        """
+        self._overwrite(table, rows, "dynamic")
+        # Spark leaves no marker behind when it replaces single partitions.
+        files.touch(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def append_batch(self, table: Table, rows: DataFrame, batch: int | str) -> DataFrame:
         """Add one batch of rows and return them as written. Adding a batch again never doubles it."""
@@ -97,9 +126,10 @@ class Warehouse:
         rows = self.spark.read.schema(table.ddl).format(self.file_format).load(path)
         return rows.selectExpr(*(f"`{name}`" for name in (table.stored_columns if audit else table.columns)))
 
-    def _overwrite(self, table: Table, rows: DataFrame, partition_by: str | None, scope: str) -> None:
+    def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
         rows = conform(rows, table)
-        if partition_by:
+        if table.partitioned_by:
             # Gathers each partition into a few full files, and splits one that is too large for a task.
-            rows = rows.hint("rebalance", partition_by)
-        rows.write.save(self.path(table), self.file_format, "overwrite", partition_by, partitionOverwriteMode=scope)
+            rows = rows.hint("rebalance", table.partitioned_by)
+        writer = rows.write.option("partitionOverwriteMode", scope)
+        writer.save(self.path(table), self.file_format, "overwrite", table.partitioned_by)
