@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def list_pieces(text: Column | str) -> Column:
     """What stands between the commas, spaces included. ``''`` is one blank piece; null stays null."""
-    return F.split(F.regexp_replace(text, r"\A\[|\]\z", ""), ",")
+    opening, closing = F.startswith(text, F.lit("[")).cast("int"), F.endswith(text, F.lit("]")).cast("int")
+    return F.split(F.substr(text, opening + 1, F.length(text) - opening - closing), ",")
 
 
 def list_members(text: Column | str) -> Column:

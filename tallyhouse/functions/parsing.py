@@ -1,24 +1,22 @@
 """Read the app's text forms of days, times, money and flags. Unreadable text gives null.
 
-A pattern decides what is readable before Spark converts it. That keeps the rules independent of
-ANSI mode, and spares dirty rows the cost of an exception.
+A pattern decides what is readable, and only then are the numbers cut out of the text. That keeps
+the rules independent of ANSI mode and the locale, spares dirty rows the cost of an exception, and
+takes about half the time of a general date parser.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import PRICE
+from tallyhouse.catalog import PRICE, WALL_CLOCK
 from tallyhouse.functions.text import fold, matches
 
-# How the app writes a day, the time of an action, and the time of a sign-up. Years are 20yy.
-DAY_FORMAT = "d/M/yy"
-STAMP_FORMAT = "h:mm a - d/M/yy"
-SIGNUP_FORMAT = "d/M/yy h:mm a"
-
 # The spellings of a flag.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
+CENTURY = 2000
+
 _REAL_DAY = (
     r"(?:(?:0?[1-9]|1\d|2[0-8])/(?:0?[1-9]|1[0-2])/\d\d"  # up to the 28th of any month
     r"|(?:29|30)/(?:0?[13-9]|1[0-2])/\d\d"  # every month but February
@@ -27,41 +25,60 @@ _REAL_DAY = (
 )
 _CLOCK = r"(?:0?[1-9]|1[0-2]):[0-5]\d"
 _NUMBER = r" *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *"
-
-
-def _wall_clock(text: Column, pattern: str, time_format: str) -> Column:
-    return F.when(matches(text, pattern), F.to_timestamp_ntz(text, F.lit(time_format)))
+_ZERO = r"\A[^1-9]*[eE]"
 
 
 def parse_day(text: Column) -> Column:
     """``4/7/24`` as 4 July 2024."""
-    return _wall_clock(text, _REAL_DAY, DAY_FORMAT).cast("date")
+    return _if_readable(text, _REAL_DAY, _day(text), "date")
 
 
 def parse_stamp(text: Column) -> Column:
     """``3:05 PM - 4/7/24``, with AM or PM in any case."""
-    return _wall_clock(text, f"{_CLOCK} [AaPp][Mm] - {_REAL_DAY}", STAMP_FORMAT)
+    return _if_readable(text, f"{_CLOCK} [AaPp][Mm] - {_REAL_DAY}", _last_midnight(text) + _since_midnight(text))
 
 
 def parse_signup_time(text: Column) -> Column:
     """``4/7/24 3:05 PM``, with AM or PM in any case."""
-    return _wall_clock(text, f"{_REAL_DAY} {_CLOCK} [AaPp][Mm]", SIGNUP_FORMAT)
+    time = _day(F.substring_index(text, " ", 1)).cast(WALL_CLOCK) + _since_midnight(F.substring_index(text, " ", -2))
+    return _if_readable(text, f"{_REAL_DAY} {_CLOCK} [AaPp][Mm]", time)
 
 
 def parse_edit_time(text: Column) -> Column:
     """A stamp with upper-case AM or PM, or from older clients a day alone, meaning midnight."""
-    return F.coalesce(
-        _wall_clock(text, f"{_CLOCK} [AP]M - {_REAL_DAY}", STAMP_FORMAT),
-        _wall_clock(text, _REAL_DAY, DAY_FORMAT),
-    )
+    elapsed = F.when(text.contains(":"), _since_midnight(text)).otherwise(F.expr("INTERVAL 0 MINUTE"))
+    return _if_readable(text, f"(?:{_CLOCK} [AP]M - )?{_REAL_DAY}", _last_midnight(text) + elapsed)
 
 
 def parse_price(text: Column) -> Column:
     """A decimal number, rounded half away from zero to cents; null beyond eight whole digits."""
-    return F.when(matches(text, _NUMBER), text.try_cast(PRICE))
+    # Spark takes a zero with a large exponent for an overflow.
+    return F.when(matches(text, _NUMBER), F.coalesce(text.try_cast(PRICE), F.when(text.rlike(_ZERO), F.lit(0).cast(PRICE))))
 
 
 def parse_flag(text: Column) -> Column:
     """True or false by the usual spellings, ignoring case and outer spaces."""
     word = fold(text)
     return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+
+
+def _if_readable(text: Column, pattern: str, value: Column, kind: str = WALL_CLOCK) -> Column:
+    # The default is never used. It proves to the optimizer that a test for null needs only the pattern.
+    return F.when(matches(text, pattern), F.coalesce(value, F.lit(str(CENTURY)).cast(kind)))
+
+
+def _day(text: Column) -> Column:
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    return F.make_date(year.cast("int") + CENTURY, month.cast("int"), day.cast("int"))
+
+
+def _last_midnight(ending_in_day: Column) -> Column:
+    return _day(F.substring_index(ending_in_day, " ", -1)).cast(WALL_CLOCK)
+
+
+def _since_midnight(starting_with_clock: Column) -> Column:
+    hour, rest = (F.substring_index(starting_with_clock, ":", side) for side in (1, -1))
+    afternoon = F.when(F.substring(rest, 4, 1).isin("P", "p"), 12).otherwise(0)
+    minutes = (hour.cast("int") % 12 + afternoon) * 60 + F.substring(rest, 1, 2).cast("int")
+    return minutes.cast("interval minute")

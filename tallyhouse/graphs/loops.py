@@ -2,36 +2,40 @@
 
 Nodes are numbered in a scrambled order. Each then learns the lowest number that reaches it and the
 lowest that it reaches. Where the two agree, the node is on a loop with the node of that number.
-Nodes on one loop always agree in both, so every other edge is dropped, and the remaining pieces are
-split again, all at once. With a scrambled order, logarithmically many splits are expected.
+Nodes on one loop always share both, so all other edges are dropped and the graph falls into pieces.
+A piece of a few nodes is finished within one row. All larger ones are split again, at the same time;
+with a scrambled order, logarithmically many splits are expected.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import as_rows, stack
 from tallyhouse.sources.scratch import Scratch
 
+# The most nodes that a piece may have to be gathered in a row.
+SMALL_PIECE = 48
 
-def strong_components(edges: DataFrame) -> DataFrame:
+
+def strong_components(edges: DataFrame, small_piece: int = SMALL_PIECE) -> DataFrame:
     """Each ``node`` with a ``component`` number that it shares with exactly those on a loop with it."""
     scratch = Scratch(edges.sparkSession, "loops")
     edges = scratch.store(edges.select("src", "dst"))
     numbers = scratch.store(_scrambled_numbers(edges))
-    arcs, remaining = scratch.store_and_measure(_renumbered(edges, numbers), F.count("*"))
+    arcs = scratch.store(_renumbered(edges, numbers))
     scratch.release(edges)
-    # A node is a component of its own unless a split finds it on a loop with a lower number.
-    found = [numbers.select("node", "number", F.col("number").alias("component"))]
-    while remaining:
+    # A node is a component of its own unless it is found on a loop with a lower number.
+    found = [numbers.withColumn("component", F.col("number"))]
+    is_placed, is_small = F.col("upstream") == F.col("downstream"), F.col("piece_size") <= small_piece
+    while not arcs.isEmpty():
         reach = _lowest_in_reach(arcs, scratch)
-        is_placed = F.col("upstream") == F.col("downstream")
+        kept = scratch.store(_within_pieces(arcs, reach.where(~is_placed)))
         found.append(reach.where(is_placed).select("number", F.col("upstream").alias("component")))
-        kept, remaining = scratch.store_and_measure(_within_pieces(arcs, reach.where(~is_placed)), F.count("*"))
-        scratch.release(arcs)
-        arcs = kept
+        found.append(_finish_pieces(kept.where(is_small)))
+        arcs = kept.where(~is_small).select("src", "dst")
     placed = stack(found).groupBy("number").agg(F.max("node").alias("node"), F.min("component").alias("component"))
-    return placed.drop("number")
+    return scratch.store(placed.drop("number"))
 
 
 def _scrambled_numbers(edges: DataFrame) -> DataFrame:
@@ -50,39 +54,55 @@ def _lowest_in_reach(arcs: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``number``, the lowest number ``upstream`` and ``downstream`` of it, its own included."""
     src, dst, lowest = F.col("src"), F.col("dst"), F.col("lowest")
     routes = arcs.select(as_rows([dict(forward=True, number=src, to=dst), dict(forward=False, number=dst, to=src)]))
-    first_offers = [
-        dict(forward=forward, number=receiver, lowest=offer)
-        for forward, sender, target in ((True, src, dst), (False, dst, src))
-        for receiver, offer in ((sender, sender), (target, F.least(src, dst)))
-    ]
+    first_offers = routes.select("forward", F.col("number").alias("offer"), F.explode(F.array("number", "to")).alias("to"))
     labels = scratch.store(
-        arcs.select(as_rows(first_offers)).groupBy("forward", "number").agg(F.min(lowest).alias("lowest"))
+        first_offers.groupBy("forward", F.col("to").alias("number")).agg(F.min(F.least("offer", "to")).alias("lowest"))
     )
-    changed = True
-    while changed:
+    while True:
         # A node also hears from the lowest node it knows, which lets numbers leap along a long path.
         shortcuts = labels.select("forward", lowest.alias("number"), F.col("number").alias("to"), lowest.alias("known"))
-        lowered = (
+        lowered = scratch.store(
             lookup(stack([routes, shortcuts]), labels, "forward", "number")
             .groupBy("forward", F.col("to").alias("number"))
             .agg(F.min(lowest).alias("lowest"), (F.min(lowest) < F.min("known")).alias("is_lowered"))
         )
-        previous = labels
-        labels, changed = scratch.store_and_measure(lowered, F.count_if("is_lowered"))
-        scratch.release(previous)
-    reach = scratch.store(
-        labels.groupBy("number").agg(
-            F.min(F.when(F.col("forward"), lowest)).alias("upstream"),
-            F.min(F.when(~F.col("forward"), lowest)).alias("downstream"),
-        )
+        scratch.release(labels)
+        labels = lowered
+        if labels.where("is_lowered").isEmpty():
+            break
+    reach = labels.groupBy("number").agg(
+        F.min(F.when(F.col("forward"), lowest)).alias("upstream"),
+        F.min(F.when(~F.col("forward"), lowest)).alias("downstream"),
     )
-    scratch.release(labels)
-    return reach
+    return scratch.store(reach)
 
 
 def _within_pieces(arcs: DataFrame, reach: DataFrame) -> DataFrame:
-    """The arcs whose two ends are both in ``reach``, with the same lowest numbers."""
-    for end in ("src", "dst"):
-        pieces = reach.select(F.col("number").alias(end), F.struct("upstream", "downstream").alias(f"{end}_piece"))
-        arcs = lookup(arcs, pieces, end, how="inner")
-    return arcs.where(F.col("src_piece") == F.col("dst_piece")).select("src", "dst")
+    """The arcs whose ends are both in ``reach`` with the same lowest numbers, which name their ``piece``."""
+    nodes = reach.select("number", F.struct("upstream", "downstream").alias("piece"))
+    leaving = lookup(arcs, nodes.toDF("src", "piece"), "src", how="inner")
+    inside = lookup(leaving, nodes.toDF("dst", "piece"), "dst", "piece", how="inner")
+    return lookup(inside, nodes.groupBy("piece").agg(F.count("*").alias("piece_size")), "piece")
+
+
+def _finish_pieces(arcs: DataFrame) -> DataFrame:
+    """The components of small pieces, by Warshall's closure: nodes on one loop reach the same nodes."""
+    nodes, reach = F.col("nodes"), F.col("reach")
+
+    def next_to(node: Column) -> Column:
+        return F.array_union(F.array(node), F.filter("arcs", lambda arc: arc.src == node).dst)
+
+    def also_through(reached: Column, place: Column) -> Column:
+        def extended(known: Column) -> Column:
+            return F.when(F.array_contains(known, nodes[place]), F.array_union(known, reached[place])).otherwise(known)
+
+        return F.transform(reached, extended)
+
+    closure = F.aggregate(F.sequence(F.lit(0), F.array_size(nodes) - 1), F.transform(nodes, next_to), also_through)
+    return (
+        arcs.groupBy("piece")
+        .agg(F.sort_array(F.collect_set("src")).alias("nodes"), F.collect_set(F.struct("src", "dst")).alias("arcs"))
+        .select(nodes, F.transform(closure, lambda known: F.sort_array(known)).alias("reach"))
+        .select("*", F.posexplode(nodes).alias("place", "number"))
+        .select("number", nodes[F.array_position(reach, reach[F.col("place")]) - 1].alias("component"))
+    )

@@ -1,43 +1,57 @@
-"""Weighted PageRank (Brin and Page, 1998)."""
+"""Weighted PageRank (Brin and Page, 1998).
+
+Every pass deals some amount evenly to all nodes, which then travels along the edges. So it is enough
+to follow one unit from each node, step by step, and to weigh each step by what was dealt that many
+passes before the end. No step has to wait for a total over all nodes, and several steps can share
+one shuffle of the edges.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reshape import as_rows, stack
+from tallyhouse.operators.reshape import stack
 from tallyhouse.sources.scratch import Scratch
 
+STEPS_PER_WRITE = 4
+
 
 def page_rank(edges: DataFrame, passes: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``score`` after a fixed number of passes from an even start.
 
-    In a pass, every node hands its score to the ends of its edges in proportion to their positive
-    ``weight``, or evenly to all nodes if it has no edges. The scores always add up to 1.
+    In a pass, every node hands ``damping`` of its score to the ends of its edges, in proportion to
+    their positive ``weight``. The rest, and all that a node without edges holds, is dealt out evenly.
     """
     scratch = Scratch(edges.sparkSession, "rank")
     edges = scratch.store(edges.select("src", "dst", F.col("weight").cast("double")))
-    ends = as_rows([dict(node=F.col("src"), weight=F.col("weight")), dict(node=F.col("dst"), weight=0.0)])
-    nodes, node_count = scratch.store_and_measure(
-        edges.select(ends).groupBy("node").agg(F.sum("weight").alias("out_weight")), F.count("*")
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    flows = scratch.store(
+        lookup(edges, totals, "src").select("src", "dst", (damping * F.col("weight") / F.col("total")).alias("part"))
     )
-    even_share = 1 / max(node_count, 1)
-    held_by_dead_ends = F.sum(F.when(F.col("out_weight") == 0, F.col("score")).otherwise(0.0))
-    scores, stranded = scratch.store_and_measure(nodes.withColumn("score", F.lit(even_share)), held_by_dead_ends)
-    for _ in range(passes if node_count else 0):
-        handed_on = lookup(edges, scores.withColumnRenamed("node", "src"), "src").selectExpr(
-            "dst AS node", "score * weight / out_weight AS received"
-        )
-        everyone_gets = (1 - damping + damping * stranded) * even_share
-        passed = (
-            stack([handed_on, nodes])
-            .groupBy("node")
-            .agg(
-                F.max("out_weight").alias("out_weight"),
-                (everyone_gets + damping * F.zeroifnull(F.sum("received"))).alias("score"),
-            )
-        )
-        previous = scores
-        scores, stranded = scratch.store_and_measure(passed, held_by_dead_ends)
-        scratch.release(previous)
-    scratch.release(edges, nodes)
-    return scores.select("node", "score")
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    walks = [scratch.store(nodes.select("node", F.lit(0).alias("step"), F.lit(1.0).alias("mass")))]
+    for done in range(0, passes, STEPS_PER_WRITE):
+        chain = [walks[-1].where(F.col("step") == done)]
+        for step in range(done, min(done + STEPS_PER_WRITE, passes)):
+            chain.append(_one_step_on(chain[-1], flows).withColumn("step", F.lit(step + 1)))
+        walks.append(scratch.store(stack(chain[1:])))
+    scratch.release(edges, flows)
+    steps = stack(walks)
+    dealt = _amounts_dealt(dict(steps.groupBy("step").agg(F.sum("mass")).collect()), passes)
+    return steps.groupBy("node").agg(F.sum(F.col("mass") * F.lit(dealt)[F.col("step")]).alias("score"))
+
+
+def _one_step_on(walk: DataFrame, flows: DataFrame) -> DataFrame:
+    moved = lookup(flows, walk.select(F.col("node").alias("src"), "mass"), "src", how="inner")
+    return moved.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("mass") * F.col("part")).alias("mass"))
+
+
+def _amounts_dealt(mass_after: Mapping[int, float], passes: int) -> list[float]:
+    """What each node is dealt in each pass, the last first: whatever brings the scores' sum back to 1."""
+    dealt: list[float] = []
+    for _ in range(passes + 1):
+        under_way = sum(amount * mass_after.get(steps, 0.0) for steps, amount in enumerate(dealt, start=1))
+        dealt.insert(0, (1 - under_way) / mass_after.get(0, 1.0))
+    return dealt

@@ -8,7 +8,7 @@ from tallyhouse.functions import money
 from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.bursts import bursts, with_run_number
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.medians import medians
+from tallyhouse.operators.medians import histogram_medians
 from tallyhouse.silver.subsets import labelled
 from tallyhouse.silver.tables import Silver
 from tallyhouse.sources.scratch import Scratch
@@ -60,19 +60,23 @@ def monthly_series(entries: DataFrame, min_payments: int = MIN_PAYMENTS) -> Data
     )
 
 
+def _distance() -> Column:
+    return F.abs(F.col("price") - F.col("median_price"))
+
+
 def usual_prices(priced: DataFrame, min_prices: int = MIN_PRICES) -> DataFrame:
     """Each ``label`` with enough prices, their exact median, and their median distance from it as ``mad``."""
     scratch = Scratch(priced.sparkSession, "prices")
     # Both medians are taken over the counts of distinct prices, so the expenses are read only once.
-    counts, weight = scratch.store(priced.groupBy("label", "price").count()), F.col("count")
+    counts = scratch.store(priced.groupBy("label", "price").count())
     centres = (
-        medians(counts, ["label"], F.col("price"), weight, prices=F.sum(weight))
-        .where(F.col("prices") >= min_prices)
+        histogram_medians(counts, ["label"], ["price"], "count", sums=["count"])
+        .where(F.col("count") >= min_prices)
         .select("label", F.col("median").cast(QUARTER_CENTS).alias("median_price"))
     )
-    centred = scratch.store(lookup(counts, centres, "label", how="inner"))
+    centred = scratch.store(lookup(counts, centres, "label", how="inner").withColumn("distance", _distance()))
     scratch.release(counts)
-    spreads = medians(centred, ["label", "median_price"], F.abs(F.col("price") - F.col("median_price")), weight)
+    spreads = histogram_medians(centred, ["label", "median_price"], ["distance", "price"], "count")
     return spreads.select("label", "median_price", F.col("median").cast(QUARTER_CENTS).alias("mad"))
 
 
@@ -80,8 +84,7 @@ def oddly_priced(entries: DataFrame, deviations: int = OUTLIER_DEVIATIONS) -> Da
     """Expenses that lie more than ``deviations`` median distances from their wording's median price."""
     priced = labelled(entries).where(F.col("price").isNotNull()).select("label", "paid_by", "date", "price")
     varying = usual_prices(priced).where(F.col("mad") > 0)
-    is_far = F.abs(F.col("price") - F.col("median_price")) > deviations * F.col("mad")
-    return lookup(priced, varying, "label", how="inner").where(is_far)
+    return lookup(priced, varying, "label", how="inner").where(_distance() > deviations * F.col("mad"))
 
 
 def double_submitted_entries(spark: SparkSession, source: str) -> DataFrame:

@@ -5,8 +5,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, shift_month
@@ -68,6 +67,13 @@ def train_churn_model(snapshots: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(materialize(examples, "churn"))
 
 
+def churn_risk(model: PipelineModel) -> Column:
+    """The model's probability for a row of :func:`user_snapshots`, as a plain expression."""
+    regression = model.stages[-1]
+    log_odds = sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, regression.coefficients))
+    return 1 / (1 + F.exp(-(log_odds + regression.intercept)))
+
+
 def churn_scores(activities: DataFrame, month: date = SCORING_MONTH) -> tuple[DataFrame, PipelineModel]:
     """Each user's risk of leaving as of the start of ``month``, beside what then happened, and the model.
 
@@ -77,8 +83,7 @@ def churn_scores(activities: DataFrame, month: date = SCORING_MONTH) -> tuple[Da
     days = timed_user_activities(activities).select("username", day_of("activity_created_at").alias("day"))
     days = materialize(days.where(F.col("day") >= shift_month(training_month, -OBSERVED_MONTHS)).distinct(), "days")
     model = train_churn_model(user_snapshots(days, training_month))
-    scored = model.transform(user_snapshots(days, month))
-    return scored.select("username", "churned", vector_to_array("probability")[1].alias("churn_score")), model
+    return user_snapshots(days, month).select("username", "churned", churn_risk(model).alias("churn_score")), model
 
 
 def predict_user_churn(

@@ -31,8 +31,9 @@ def action_mix(activities: DataFrame, min_activities: int = MIN_ACTIVITIES) -> D
 
 def with_segment(mix: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each user's ``segment`` to :func:`action_mix`. Segment 0 visits the most, and the last the least."""
-    mix, users = Scratch(mix.sparkSession, "segments").store_and_measure(mix, F.count("*"))
-    if not users:
+    point = F.struct(*SHARES)
+    mix, users_differ = Scratch(mix.sparkSession, "segments").store_and_measure(mix, F.min(point) != F.max(point))
+    if not users_differ:
         return mix.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(mix)
     fitted = side_by_side(mix.sparkSession, lambda seed: KMeans(k=segments, seed=seed).fit(points), SEEDS)

@@ -23,7 +23,7 @@ def with_run_number(
     )
 
 
-def bursts(rows: DataFrame, keys: Sequence[str], time: str, gap_minutes: int, **counts: Column) -> DataFrame:
+def bursts(rows: DataFrame, keys: Sequence[str], time: str, gap_minutes: int, /, **counts: Column) -> DataFrame:
     """One row per burst of each key, with ``first_at``, ``last_at`` and ``counts``: aggregates that add up.
 
     Times are whole minutes. Rows in the same slot of the gap's length always share a burst, so they

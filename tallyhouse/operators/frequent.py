@@ -5,10 +5,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Sketches are merged in this many groups first, so that no task has to merge those of all the others.
+from tallyhouse.sources.scratch import Scratch
+
+# The tasks' sketches are merged in this many groups, so that no task has to merge all of them.
 MERGE_GROUPS = 256
-# A sketch of n counters misses the true count by at most 3.5 / n of all rows.
-_ERROR_FACTOR = 3.5
+# A sketch of n counters miscounts, or leaves out, at most 7 / n of its rows for any one value.
+_ERROR_FACTOR = 7
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, tolerance: float) -> DataFrame:
@@ -17,16 +19,19 @@ def frequent_values(rows: DataFrame, column: str, share: float, tolerance: float
     Estimates are off by at most ``tolerance`` times the number of values, in any order of the input.
     So every value above ``share + tolerance`` is reported, and none below ``share - tolerance``.
     """
-    if not 0 < tolerance < share / 2:
-        raise ValueError("The tolerance must be positive and less than half of the share.")
-    counters, most_reported = math.ceil(_ERROR_FACTOR / tolerance), math.ceil(1 / (share - tolerance))
-    return (
-        rows.withColumn("_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+    if not 0 < tolerance < share:
+        raise ValueError("The tolerance must be positive and less than the share.")
+    counters = math.ceil(_ERROR_FACTOR / tolerance)
+    sketches = (
+        rows.where(F.col(column).isNotNull())
+        .select(column, F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_group"))
         .groupBy("_group")
-        .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {counters})").alias("sketch"), F.count(column).alias("total"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
-        .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported + 1})")))
-        .where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("total")))
-        .select(F.col("item").alias(column), F.col("count").alias("estimated_frequency"))
+        .agg(F.expr(f"approx_top_k(`{column}`, {counters}, {counters})").alias("leaders"), F.count("*").alias("seen"))
+    )
+    sketches, total = Scratch(rows.sparkSession, "sketches").store_and_measure(sketches, F.zeroifnull(F.sum("seen")))
+    return (
+        sketches.select(F.inline("leaders"))
+        .groupBy(F.col("item").alias(column))
+        .agg(F.sum("count").alias("estimated_frequency"))
+        .where(F.col("estimated_frequency") >= share * total)
     )

@@ -1,6 +1,8 @@
 """Give the text of the bronze tables its types. Unreadable text becomes null, and the row stays."""
 
-from pyspark.sql import Column, DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import AUDIT_COLUMNS, BRONZE_ACTIVITIES, BRONZE_ENTRIES, BRONZE_USERS, Table
@@ -29,8 +31,14 @@ PARSERS = {
 }
 
 
+@lru_cache(maxsize=len(PARSERS))
+def _typed_columns(_session: SparkSession, table: Table) -> dict[str, Column]:
+    # Nearly every job needs these, and building them takes a thousand calls into the session's JVM.
+    return {name: parse(F.col(name)) for name, parse in PARSERS[table].items()}
+
+
 def _typed(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumns({name: parse(F.col(name)) for name, parse in PARSERS[table].items()})
+    return rows.withColumns(_typed_columns(rows.sparkSession, table))
 
 
 def clean_users(bronze_users: DataFrame) -> DataFrame:
@@ -50,11 +58,16 @@ def type_activities(bronze_activities: DataFrame) -> DataFrame:
 
 def clean_activities(bronze_activities: DataFrame) -> DataFrame:
     """Typed activities, each once."""
-    return count_copies(type_activities(bronze_activities)).drop("copies")
+    activities = type_activities(bronze_activities)
+    time_first = dict.fromkeys(["activity_created_at", *activities.columns])
+    return count_copies(activities.select(*time_first)).select(*activities.columns)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row with its number of ``copies``, and the audit columns of its earliest load, if any."""
+    """Each distinct row with its number of ``copies``, and the audit columns of its earliest load, if any.
+
+    Finding that load sorts the rows, which is quickest if their first column tells most of them apart.
+    """
     values = [name for name in rows.columns if name not in AUDIT_COLUMNS]
     copies = F.count("*").alias("copies")
     if values == rows.columns:

@@ -18,7 +18,8 @@ from tallyhouse.silver.calendar import with_calendar
 
 # The day on which the log is taken to begin while it has no dated activity.
 DEFAULT_LOG_START = date(2024, 9, 1)
-MATCH_KEYS = ["paid_by", "matched_at", "label"]
+# The time comes first because it tells rows apart best, which makes sorting by these keys cheap.
+MATCH_KEYS = ["matched_at", "paid_by", "label"]
 CREATED, UPDATED = "created", "updated"
 
 _ANY_ACTION = ""

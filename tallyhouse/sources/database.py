@@ -37,13 +37,14 @@ class Database:
         """The table's rows. With ``split_by``, a number or date column, each connection reads a range of it."""
         reader = self._reader(self._name(table))
         if split_by:
-            bounds = f'(SELECT MIN("{split_by}") AS lowest, MAX("{split_by}") AS highest FROM {self._name(table)}) b'
+            column = self._spellings(table)[split_by]
+            bounds = f'(SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {self._name(table)}) b'
             lowest, highest = self._reader(bounds).load().first()
             if lowest is not None:
                 if table.columns[split_by] != "date":
                     lowest, highest = int(lowest), int(highest)
                 reader = reader.options(
-                    partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=self._connections
+                    partitionColumn=column, lowerBound=lowest, upperBound=highest, numPartitions=self._connections
                 )
         return reader.load().select(
             *(
@@ -63,11 +64,10 @@ class Database:
         rows = conform(rows, table).withColumns(arrays)
         name, loading = self._name(table), f"{self._name(table)}_loading"
         self._writer(rows.limit(0), name).save(mode="ignore")
-        self._load(rows, loading)
-        # Some databases fold the case of names, so columns are addressed as the declared table spells them.
-        declared = {column.lower(): column for column in self._reader(name).load().columns}
+        declared = self._spellings(table)
         if missing := sorted(set(rows.columns) - declared.keys()):
             raise ValueError(f"The database's {name} has no column {', '.join(missing)}")
+        self._load(rows, loading)
         into = ", ".join(f'"{declared[column]}"' for column in rows.columns)
         values = ", ".join(f'"{column}"' for column in rows.columns)
         self.execute(
@@ -98,6 +98,10 @@ class Database:
                 return
         raise RuntimeError(f"{name} did not hold the expected {expected} rows after {LOAD_ATTEMPTS} attempts.")
 
+    def _spellings(self, table: Table) -> dict[str, str]:
+        """How the database spells each column; some fold names to upper case."""
+        return {column.lower(): column for column in self._reader(self._name(table)).load().columns}
+
     def _name(self, table: Table) -> str:
         return f"{self._prefix}{table.name}"
 

@@ -7,7 +7,7 @@ executor, and a plan that reads them starts afresh, with real sizes for the opti
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.session import is_local
 from tallyhouse.sources import files
@@ -47,10 +47,9 @@ class Scratch:
         return stored
 
     def store_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int | float | None]:
-        """Like :meth:`store`, with an aggregate of the rows that is taken while they are written."""
-        observation = Observation()
-        stored = self.store(rows.observe(observation, measure.alias("measure")))
-        return stored, observation.get["measure"]
+        """Like :meth:`store`, with the value of an aggregate over the rows as written."""
+        stored = self.store(rows)
+        return stored, stored.agg(measure).first()[0]
 
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that this object stored; any other frame is left alone."""

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, session_settings
+from tests.dirty_data import write_dirty_tables
 from tests.support import Folder
 
 
@@ -30,7 +31,7 @@ def data_dir() -> Path:
 
 
 @pytest.fixture
-def source(tmp_path) -> Folder:
+def source(spark, tmp_path) -> Folder:
     """An empty folder for the input tables that a test builds."""
     return Folder(tmp_path / "source")
 
@@ -38,3 +39,23 @@ def source(tmp_path) -> Folder:
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def dirty(spark, tmp_path_factory) -> Folder:
+    folder = Folder(tmp_path_factory.mktemp("dirty"))
+    write_dirty_tables(folder)
+    return folder
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make even tiny tables take the plans of large ones: several tasks, and no broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield

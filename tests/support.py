@@ -4,9 +4,11 @@ import json
 import math
 import uuid
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,10 +19,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.catalog import Table
 from tallyhouse.definitions import definition
+from tallyhouse.sources.warehouse import Warehouse
 
 LOAD = dict(created_at=datetime(2025, 12, 1), created_by="loader")
-# With these settings even tiny tables take the plans of large ones: several tasks, and no broadcast.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 class Folder(str):
@@ -32,7 +33,9 @@ class Folder(str):
         folder.mkdir(parents=True, exist_ok=True)
         schema = to_arrow_schema(StructType.fromDDL(table.ddl))
         content = pa.Table.from_pylist([{**LOAD, **record} for record in records], schema)
-        pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is whole.
+        pq.write_table(content, folder / "_incoming")
+        (folder / "_incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -69,6 +72,30 @@ def documents(collection: str, *bodies: Mapping | str | None, first_id: int = 1)
     ]
 
 
+def change(change_id: int, entry_id: int, op: str = "update", **values) -> dict:
+    """A change that happened, and was received, on the day of January 2025 that its id gives."""
+    doc = dict(date="1/1/25", items="rice", paid_by="ann", price="90", owed_by=["ann", "bob"]) | values
+    times = dict.fromkeys(("changed_at", "received_at"), datetime(2025, 1, change_id))
+    return dict(change_id=change_id, entry_id=entry_id, op=op, doc=None if op == "delete" else doc, **times)
+
+
+def files_of(folder: str, table: Table, partition: str = "") -> set[Path]:
+    """The data files of a table or of one partition. Every write gives its files new names."""
+    return set(Path(folder, f"{table.name}.parquet", partition).rglob("part-*"))
+
+
+def failing_write(table: Table, method: str = "replace") -> AbstractContextManager:
+    """A block in which one way of writing one table fails, as if the job had been stopped there."""
+    write = getattr(Warehouse, method)
+
+    def write_or_fail(warehouse: Warehouse, written: Table, *arguments):
+        if written.name == table.name:
+            raise OSError(f"Stopped before {table.name} was written.")
+        return write(warehouse, written, *arguments)
+
+    return patch.object(Warehouse, method, write_or_fail)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows as tuples in a fixed order, with decimals as text."""
     rows = result.select(*columns or result.columns).collect()
@@ -88,8 +115,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def run_definition(name: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(definition(name)).to_arrow_table()
+            files = path / "**/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+        return connection.sql(definition(name)).to_arrow_table()
 
 
 def assert_matches_definition(result: DataFrame, name: str, folder: str | Path) -> None:
