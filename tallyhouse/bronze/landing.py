@@ -54,7 +54,9 @@ def land_collections(
     side_by_side(spark, lambda collection: landing.replace(collection, source_docs), collections)
 
     exported = source_docs.where(F.col("collection").isin(collections)).groupBy("collection")
-    landed = (landing.read(name).agg(F.lit(name).alias("collection"), F.count("*").alias("landed")) for name in collections)
+    landed = (
+        landing.read(name).agg(F.lit(name).alias("collection"), F.count("*").alias("landed")) for name in collections
+    )
     return (
         stack([exported.agg(F.count("*").alias("exported")), *landed])
         .groupBy("collection")

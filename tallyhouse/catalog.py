@@ -204,6 +204,9 @@ USER_ACTIVITIES = Table(
     "user_activities",
     dict(username="string", time_of_the_day="string", **_ACTION_COUNTS, modification_ratio="double"),
 )
+USER_WEEKEND_ACTIVITIES = Table(
+    "user_weekend_activities", dict(username="string", is_weekend="boolean") | dict(USER_ACTIVITIES.columns)
+)
 EXPENSE_STATS = Table(
     "expense_stats",
     dict(
@@ -321,6 +324,7 @@ DAILY_VIOLATIONS = Table(
     "daily_violations", dict(created_on="date", rule_id="int", violations="bigint", rows_checked="bigint")
 )
 
+INPUT_TABLES = (SOURCE_DOCS, ENTRY_CHANGES, ITEM_LABELS, CATEGORY_RULES, DQ_CHECKS)
 BRONZE_TABLES = (BRONZE_USERS, BRONZE_ENTRIES, BRONZE_ACTIVITIES)
 CLEANED_TABLES = (SILVER_USERS, SILVER_ENTRIES, SILVER_ACTIVITIES)
 GOLD_TABLES = (

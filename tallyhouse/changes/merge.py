@@ -54,7 +54,6 @@ class EntryStore:
         self._ids_per_range = ids_per_range
         # Totals are corrected against the versions that they have counted, so they keep their own copy.
         self.table = CURRENT_ENTRIES.named(f"{totals.table.name}_entries") if totals else CURRENT_ENTRIES
-        self._update = StagedUpdate(warehouse, self.table.name, [self.table, totals.table] if totals else [self.table])
 
     def entries(self) -> DataFrame:
         """The expenses that are not deleted."""
@@ -66,13 +65,13 @@ class EntryStore:
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of ``entry_changes`` rows, rewriting only the partitions that it touches."""
-        self._update.recover()
         arrived = self._versions(changes)
-        before = self.warehouse.read_touched(self.table, arrived)
-        after = self._update.stage(self.table, _latest(before.unionByName(arrived)))
-        if self._totals:
-            self._update.stage(self._totals.table, self._corrected_totals(before, after))
-        self._update.commit()
+        tables = [self.table, self._totals.table] if self._totals else [self.table]
+        with StagedUpdate(self.warehouse, self.table.name, tables) as update:
+            before = self.warehouse.read_touched(self.table, arrived)
+            after = update.stage(self.table, _latest(before.unionByName(arrived)))
+            if self._totals:
+                update.stage(self._totals.table, self._corrected_totals(before, after))
 
     def _versions(self, changes: DataFrame) -> DataFrame:
         return changes.select(
@@ -88,7 +87,8 @@ class EntryStore:
         # Old versions are taken back and new ones added. Those that the batch left alone cancel out.
         totals = self._totals
         signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-        corrections = totals.summed(totals.contributions(signed.where(~F.col("is_deleted")))).where(totals.is_not_zero())
+        contributions = totals.contributions(signed.where(~F.col("is_deleted")))
+        corrections = totals.summed(contributions).where(totals.is_not_zero())
         stored = self.warehouse.read_touched(totals.table, corrections).where(totals.is_not_zero())
         return totals.summed(stored.unionByName(corrections))
 

@@ -1,5 +1,6 @@
 WITH documents AS (
-    SELECT doc_id, if(json_valid(body), json_extract(body, '$.previous_versions[*]') || [CAST(body AS JSON)], []) AS versions
+    SELECT doc_id,
+           if(json_valid(body), json_extract(body, '$.previous_versions[*]') || [CAST(body AS JSON)], []) AS versions
     FROM ${whole_documents}
     WHERE collection = 'entries'
 ),

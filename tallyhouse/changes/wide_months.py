@@ -27,15 +27,14 @@ def add_recent_entries(silver: Silver, warehouse: Warehouse, since: datetime) ->
     If there is no wide table yet, it is first built from the expenses recorded before.
     """
     is_recent = _recorded_since(since)
-    update, scratch = StagedUpdate(warehouse, WIDE.name, [WIDE]), Scratch(warehouse.spark, "recent")
-    update.recover()
+    scratch = Scratch(warehouse.spark, "recent")
     if not warehouse.is_complete(WIDE):
         warehouse.replace(WIDE, silver.wide_rows_of(silver.entries.where(~is_recent)))
     recent = scratch.store(silver.wide_rows_of(silver.entries.where(is_recent)))
     months = partitions_of(WIDE, recent)
-    kept = warehouse.read(WIDE, audit=True).where(in_partitions(WIDE, months) & ~is_recent)
-    update.stage(WIDE, kept.unionByName(with_audit(recent)))
-    update.commit()
+    with StagedUpdate(warehouse, WIDE.name, [WIDE]) as update:
+        kept = warehouse.read(WIDE, audit=True).where(in_partitions(WIDE, months) & ~is_recent)
+        update.stage(WIDE, kept.unionByName(with_audit(recent)))
     scratch.release(recent)
     return months
 

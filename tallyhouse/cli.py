@@ -36,8 +36,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
         elif type(default) in _READERS:
             parser.add_argument(flag, type=_READERS[type(default)], default=default, help="default: %(default)s")
         elif isinstance(default, Schedule):
-            explanation = "keep running, and look for new files this often, such as '5 minutes'"
-            parser.add_argument("--every", dest=name, metavar="INTERVAL", type=Schedule, default=default, help=explanation)
+            hint = "keep running, and look for new files this often, such as '5 minutes'"
+            parser.add_argument("--every", dest=name, metavar="INTERVAL", type=Schedule, default=default, help=hint)
 
 
 def build_parser() -> argparse.ArgumentParser:

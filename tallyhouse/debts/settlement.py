@@ -19,8 +19,8 @@ def transfers(balances: DataFrame) -> DataFrame:
     so even a circle that holds most people is spread over many tasks.
     """
     amount = F.abs("net_balance")
-    queued = balances.where(F.col("net_balance") != 0).select(
-        "circle_id", (F.col("net_balance") < 0).alias("pays"), (-amount).alias("largest_first"), "username", "net_balance"
+    queued = balances.where(F.col("net_balance") != 0).withColumns(
+        {"pays": F.col("net_balance") < 0, "largest_first": -amount}
     )
     parts = with_running(
         queued, ["circle_id", "pays"], ["largest_first", "username"], end=Running(F.sum, amount, inclusive=True)
@@ -37,7 +37,10 @@ def transfers(balances: DataFrame) -> DataFrame:
     overlap = (F.col("end") - F.greatest("payer.start", "payee.start")).cast(TOTAL)
     # Where two parts end together, the second of them finds nothing left to overlap with.
     return covered.where(F.col("payee").isNotNull() & (overlap > 0)).select(
-        "circle_id", F.col("payer.username").alias("payer"), F.col("payee.username").alias("payee"), overlap.alias("amount")
+        "circle_id",
+        F.col("payer.username").alias("payer"),
+        F.col("payee.username").alias("payee"),
+        overlap.alias("amount"),
     )
 
 

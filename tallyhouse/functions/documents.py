@@ -34,7 +34,7 @@ _STRING_ARRAY = rf"\[(?:{_SPACE}{_STRING}{_SPACE},?)++\]"
 
 
 def _fields(body: Column, part: int = _VALUE_ONLY) -> tuple[Column, Column]:
-    return F.json_object_keys(body), F.regexp_extract_all(body, F.lit(_FIELD), part)
+    return F.reverse(F.json_object_keys(body)), F.reverse(F.regexp_extract_all(body, F.lit(_FIELD), part))
 
 
 def _agree(body: Column, names: Column, texts: Column) -> Column:
@@ -42,7 +42,7 @@ def _agree(body: Column, names: Column, texts: Column) -> Column:
 
 
 def _last_named(name: Column | str, names: Column, texts: Column) -> Column:
-    return F.get(F.reverse(texts), (F.array_position(F.reverse(names), name) - 1).cast("int"))
+    return F.get(texts, (F.array_position(names, name) - 1).cast("int"))
 
 
 def is_whole_object(body: Column) -> Column:
@@ -61,7 +61,7 @@ def _cut(rows: DataFrame, part: int) -> DataFrame:
 def with_fields(rows: DataFrame) -> DataFrame:
     """The rows whose ``body`` is one whole JSON object, with its top-level fields.
 
-    ``field_names`` holds their names and, in step, ``field_texts`` their values as written.
+    ``field_names`` holds their names, the last first, and ``field_texts`` their values as written.
     """
     return _cut(rows, _VALUE_ONLY)
 
@@ -69,7 +69,7 @@ def with_fields(rows: DataFrame) -> DataFrame:
 def without_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows whose ``body`` is one whole JSON object, put on one line less some top-level fields."""
     fields = F.zip_with("field_names", "field_texts", lambda name, text: F.when(~name.isin(*names), text))
-    document = F.concat(F.lit("{"), F.array_join(fields, ", "), F.lit("}"))
+    document = F.concat(F.lit("{"), F.array_join(F.reverse(fields), ", "), F.lit("}"))
     one_line = F.replace(F.replace(document, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     return _cut(rows, _NAME_AND_VALUE).withColumn("body", one_line).select(*rows.columns)
 

@@ -53,7 +53,8 @@ def parse_edit_time(text: Column) -> Column:
 def parse_price(text: Column) -> Column:
     """A decimal number, rounded half away from zero to cents; null beyond eight whole digits."""
     # Spark takes a zero with a large exponent for an overflow.
-    return F.when(matches(text, _NUMBER), F.coalesce(text.try_cast(PRICE), F.when(text.rlike(_ZERO), F.lit(0).cast(PRICE))))
+    zero = F.when(text.rlike(_ZERO), F.lit(0).cast(PRICE))
+    return F.when(matches(text, _NUMBER), F.coalesce(text.try_cast(PRICE), zero))
 
 
 def parse_flag(text: Column) -> Column:

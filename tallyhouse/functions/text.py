@@ -1,5 +1,8 @@
 """Small tests and normal forms for names and free text."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,16 @@ def is_filled(name: str) -> Column:
     return F.col(name) != ""
 
 
+def digest(text: Column | str) -> Column:
+    """Twenty bytes that stand for a text, so that rows made from a long one need not each carry it."""
+    return F.unhex(F.sha1(text))
+
+
+def any_of(literals: Iterable[str]) -> str:
+    """A pattern that matches each of the texts literally, trying them in order."""
+    return "|".join(re.escape(literal) for literal in literals)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches. ``$`` would let a trailing line break through."""
     return text.rlike(rf"\A(?:{pattern})\z")

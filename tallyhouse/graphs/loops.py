@@ -54,9 +54,10 @@ def _lowest_in_reach(arcs: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``number``, the lowest number ``upstream`` and ``downstream`` of it, its own included."""
     src, dst, lowest = F.col("src"), F.col("dst"), F.col("lowest")
     routes = arcs.select(as_rows([dict(forward=True, number=src, to=dst), dict(forward=False, number=dst, to=src)]))
-    first_offers = routes.select("forward", F.col("number").alias("offer"), F.explode(F.array("number", "to")).alias("to"))
     labels = scratch.store(
-        first_offers.groupBy("forward", F.col("to").alias("number")).agg(F.min(F.least("offer", "to")).alias("lowest"))
+        routes.withColumn("end", F.explode(F.array("number", "to")))
+        .groupBy("forward", F.col("end").alias("number"))
+        .agg(F.min(F.least("number", "end")).alias("lowest"))
     )
     while True:
         # A node also hears from the lowest node it knows, which lets numbers leap along a long path.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.items import split_items
+from tallyhouse.functions.text import digest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.silver.tables import Silver
 from tallyhouse.sources.scratch import Scratch
@@ -23,7 +24,7 @@ def frequent_pairs(entries: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     scratch = Scratch(entries.sparkSession, "baskets")
     texts = entries.groupBy("items").agg(F.count("*").alias("weight"))
     contents, baskets = scratch.store_and_measure(
-        texts.withColumn("basket", F.unhex(F.sha1("items"))).select(
+        texts.withColumn("basket", digest("items")).select(
             "basket", "weight", F.posexplode(F.array_distinct(split_items("items"))).alias("place", "item")
         ),
         F.zeroifnull(F.sum(F.when(F.col("place") == 0, F.col("weight")))),

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
-from tallyhouse.functions.items import KeywordRules, split_items
+from tallyhouse.functions.items import split_items
 from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.edits import commonest_neighbours
 from tallyhouse.operators.frequent import frequent_values
+from tallyhouse.operators.keywords import KeywordRules
 from tallyhouse.silver.tables import Silver
 from tallyhouse.sources.scratch import materialize
 

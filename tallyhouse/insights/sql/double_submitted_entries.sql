@@ -1,6 +1,6 @@
 WITH marked AS (
-    SELECT *, entry_created_at - lag(entry_created_at) OVER (PARTITION BY paid_by, label, price ORDER BY entry_created_at)
-              > INTERVAL 10 MINUTE AS after_pause
+    SELECT *, lag(entry_created_at) OVER (PARTITION BY paid_by, label, price ORDER BY entry_created_at)
+              < entry_created_at - INTERVAL 10 MINUTE AS after_pause
     FROM ${labelled_entries}
     WHERE paid_by <> '' AND price IS NOT NULL AND entry_created_at IS NOT NULL
 ),

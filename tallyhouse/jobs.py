@@ -43,6 +43,7 @@ AREAS = {
         behavior.busiest_days,
         behavior.user_engagement,
         behavior.user_activities,
+        behavior.user_weekend_activities,
         patterns.expense_stats,
         patterns.expense_categories,
         patterns.top_items,

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import ITEM_LABELS
-from tallyhouse.functions.items import UNCATEGORIZED
 from tallyhouse.models.store import save_model
+from tallyhouse.operators.keywords import UNCATEGORIZED
 from tallyhouse.sources.warehouse import Warehouse
 
 MODEL_NAME = "item_categories"
@@ -24,7 +24,10 @@ SELECT * EXCEPT (_words), concat(
     regexp_extract_all(_words, r'(?=( \S+ \S+ ))'),
     regexp_extract_all(_words, r'(?=(.\S\S.))')
 ) AS tokens
-FROM (SELECT *, regexp_replace(' ' || lower(upper(coalesce(item, ''))) || ' ', r'[^\p{L}\p{M}]+', ' ') AS _words FROM __THIS__)
+FROM (
+    SELECT *, regexp_replace(' ' || lower(upper(coalesce(item, ''))) || ' ', r'[^\p{L}\p{M}]+', ' ') AS _words
+    FROM __THIS__
+)
 """
 
 
@@ -35,7 +38,8 @@ def train_categorizer(labels: DataFrame) -> PipelineModel:
     keep its size fixed. Without any labels it calls everything ``other``.
     """
     if labels.isEmpty():
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, '{UNCATEGORIZED}' AS predicted_category FROM __THIS__")])
+        always_other = f"SELECT *, '{UNCATEGORIZED}' AS predicted_category FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=always_other)])
     categories = StringIndexer(inputCol="category", outputCol="label").fit(labels)
     stages = [
         SQLTransformer(statement=_TOKENS),

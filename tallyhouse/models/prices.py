@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.functions.items import split_items
+from tallyhouse.functions.text import digest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.silver.tables import Silver
 from tallyhouse.sources.scratch import materialize
@@ -41,19 +42,20 @@ def learn_costs(training: DataFrame) -> DataFrame:
     # Splitting a price evenly says little about its single items, so such expenses count far less.
     observed = (
         training.select("price", _basket().alias("basket"))
-        .select("basket", F.log1p(F.col("price").cast("double") / size).alias("log_cost"), F.pow(size, -4).alias("weight"))
+        .withColumns({"log_cost": F.log1p(F.col("price").cast("double") / size), "weight": F.pow(size, -4)})
         .withColumn("item", F.explode_outer("basket"))
         .withColumn("cue", F.explode(_cues()))
     )
     seen = F.sum(weight)
     mean = F.sum(weight * cost) / seen
     scatter = F.greatest(F.sum(weight * cost * cost) - seen * mean * mean, F.lit(0.0))
-    return observed.groupBy("cue").agg(mean.alias("log_cost"), F.pow(seen / (scatter + PRIOR_VARIANCE), 2).alias("trust"))
+    variance = (scatter + PRIOR_VARIANCE) / seen
+    return observed.groupBy("cue").agg(mean.alias("log_cost"), F.pow(variance, -2).alias("trust"))
 
 
 def with_estimated_price(texts: DataFrame, costs: DataFrame) -> DataFrame:
     """Add an ``estimated_price`` to rows with distinct ``items``; it is 0 if nothing has been learnt."""
-    keyed = texts.withColumn("text_id", F.unhex(F.sha1("items")))
+    keyed = texts.withColumn("text_id", digest("items"))
     cues = keyed.select("text_id", F.posexplode(_basket()).alias("place", "item")).select(
         "text_id", "place", F.explode(_cues()).alias("cue")
     )

@@ -9,11 +9,12 @@ The work grows with the length of the vocabulary, however many texts resemble ea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import digest
 from tallyhouse.operators.joins import lookup
 
-# How many characters an edit lifts out of a text. A text that lifts out none meets those that are
-# one character longer and lift out that character.
-INSERTION, REPLACEMENT, SWAP = 0, 1, 2
+# The width of an edit is how many characters it lifts out of a text: none to insert one, one to
+# replace or delete it, and two to swap them. Inserting shares its keys with deleting.
+INSERTION, SWAP = 0, 2
 # Long texts are worked on in stretches of this many characters, with a digest standing for the rest.
 STRETCH = 64
 
@@ -27,7 +28,7 @@ def commonest_neighbours(vocabulary: DataFrame, min_ratio: float) -> DataFrame:
     """
     if min_ratio <= 1:
         raise ValueError("A neighbour must be more frequent than the text itself: use a ratio above 1.")
-    texts = vocabulary.select("text", "frequency", _digest(F.col("text")).alias("id"))
+    texts = vocabulary.select("text", "frequency", digest("text").alias("id"))
     # Texts that share a key and a width differ only in what was lifted out, which settles their order.
     best = F.min(F.struct(-F.col("frequency"), "lifted", "id", "frequency"))
     leaders = (
@@ -66,13 +67,9 @@ def _edit_keys(texts: DataFrame) -> DataFrame:
     )
     swapped_pair = F.when(width == SWAP, F.least("lifted", F.reverse("lifted"))).otherwise("")
     parts = (start + offset, width == SWAP, F.col("elsewhere"), swapped_pair, _without(F.col("stretch"), offset, width))
-    key = _digest(F.concat_ws(" ", *(part.cast("string") for part in parts)))
+    key = digest(F.concat_ws(" ", *(part.cast("string") for part in parts)))
     return stretches.select("id", "frequency", "width", "lifted", key.alias("key"))
 
 
 def _without(text: Column, start: Column, length: Column) -> Column:
     return F.concat(F.left(text, start), F.substr(text, start + length + 1))
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha1(text))

@@ -26,7 +26,8 @@ def unknown_names(entries: DataFrame, activities: DataFrame, users: DataFrame) -
         named_in(entries, "owed_by", F.explode(list_members("owed_by"))),
         named_in(activities, "activity", F.col("username")),
     ]
-    counts = stack(mentions).where(is_filled("name")).groupBy("source", "name").agg(F.count("*").alias("reference_count"))
+    names = stack(mentions).where(is_filled("name"))
+    counts = names.groupBy("source", "name").agg(F.count("*").alias("reference_count"))
     accounts = users.select(F.col("username").alias("name")).distinct()
     look_alikes = accounts.groupBy(fold("name").alias("folded")).agg(F.min("name").alias("likely_username"))
     unknown = counts.join(accounts, "name", "left_anti").withColumn("folded", fold("name"))

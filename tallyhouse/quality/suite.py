@@ -71,7 +71,7 @@ def check_and_log(
 ) -> DataFrame:
     """Append the rules' results to ``dq_results`` and return them. Without rules nothing is written.
 
-    Earlier runs stay in the log. Repeating a ``run_id`` replaces the results of that run alone.
+    Earlier runs stay in the log. A run with the same ``run_id`` as an earlier one is not logged twice.
     """
     if not rules:
         return no_rows(log.spark, DQ_RESULTS)

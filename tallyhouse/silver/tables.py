@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import catalog
 from tallyhouse.catalog import Table
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.functions.items import KeywordRules
+from tallyhouse.operators.keywords import KeywordRules
 from tallyhouse.silver.calendar import build_calendar
 from tallyhouse.silver.cleaning import clean_activities, clean_entries, clean_users, type_activities
 from tallyhouse.silver.wide import build_wide

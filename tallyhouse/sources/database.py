@@ -71,7 +71,9 @@ class Database:
         into = ", ".join(f'"{declared[column]}"' for column in rows.columns)
         values = ", ".join(f'"{column}"' for column in rows.columns)
         self.execute(
-            f"DELETE FROM {name}", f"INSERT INTO {name} ({into}) SELECT {values} FROM {loading}", f"DROP TABLE {loading}"
+            f"DELETE FROM {name}",
+            f"INSERT INTO {name} ({into}) SELECT {values} FROM {loading}",
+            f"DROP TABLE {loading}",
         )
 
     def execute(self, *statements: str) -> None:

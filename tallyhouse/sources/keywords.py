@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tallyhouse.catalog import CATEGORY_RULES
-from tallyhouse.functions.items import KeywordRule, KeywordRules
+from tallyhouse.operators.keywords import CompiledRules, KeywordRule, KeywordRules, rules_from_table
 from tallyhouse.sources.warehouse import Warehouse
 
 # Built-in keywords by category, in their order of precedence. Common misspellings are listed too.
@@ -26,6 +26,6 @@ def keyword_rules(spark: SparkSession, source: str) -> KeywordRules:
     """The rules in the folder's ``category_rules`` table; the built-in ones if it has no such table."""
     warehouse = Warehouse(spark, source)
     if warehouse.exists(CATEGORY_RULES):
-        return KeywordRules.from_table(warehouse.read(CATEGORY_RULES))
+        return rules_from_table(warehouse.read(CATEGORY_RULES))
     in_order = [(keyword, category) for category, keywords in DEFAULT_KEYWORDS for keyword in keywords.split()]
-    return KeywordRules(KeywordRule(number, *rule) for number, rule in enumerate(in_order, start=1))
+    return CompiledRules(KeywordRule(number, *rule) for number, rule in enumerate(in_order, start=1))

@@ -75,9 +75,8 @@ class Warehouse:
     def is_complete(self, table: Table) -> bool:
         """Whether the table is there, and not merely the remains of a write that stopped halfway."""
         path = self.path(table)
-        return self.exists(table) and (
-            files.is_file(self.spark, path) or any(files.exists(self.spark, f"{path}/{name}") for name in _COMMIT_MARKERS)
-        )
+        markers = (files.exists(self.spark, f"{path}/{name}") for name in _COMMIT_MARKERS)
+        return self.exists(table) and (files.is_file(self.spark, path) or any(markers))
 
     def read(self, table: Table, audit: bool = False) -> DataFrame:
         """The table's rows; with ``audit``, including its audit columns."""
@@ -117,9 +116,10 @@ class Warehouse:
         files.touch(self.spark, f"{self.path(table)}/_SUCCESS")
 
     def append_batch(self, table: Table, rows: DataFrame, batch: int | str) -> DataFrame:
-        """Add one batch of rows and return them as written. Adding a batch again never doubles it."""
+        """Add one batch of rows and return them as written. A batch that is already complete is left as it is."""
         path = f"{self.path(table)}/batch={batch}"
-        conform(rows, table).write.save(path, self.file_format, "overwrite")
+        if not files.exists(self.spark, f"{path}/_SUCCESS"):
+            conform(rows, table).write.save(path, self.file_format, "overwrite")
         return self._load(table, path)
 
     def _load(self, table: Table, path: str, audit: bool = False) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A stream copies the session's settings as it starts, and they are changed for just that moment.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ class StreamJob:
 
     def append_to(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append each row exactly once, and return the table."""
-        self._run(conform(rows, table).writeStream.format(self.target.file_format).option("path", self.target.path(table)))
+        writer = conform(rows, table).writeStream.format(self.target.file_format)
+        self._run(writer.option("path", self.target.path(table)))
         return self.target.read_or_empty(table)
 
     def keep_up_to_date(self, table: Table, aggregate: DataFrame) -> DataFrame:
@@ -66,7 +70,7 @@ class StreamJob:
     def _run(self, writer: DataStreamWriter) -> None:
         every = self._schedule.every
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with session_settings(self._spark, self._state_settings()):
+        with _STARTING, session_settings(self._spark, self._state_settings()):
             query = writer.option("checkpointLocation", self._checkpoint).start()
         try:
             query.awaitTermination()

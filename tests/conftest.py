@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.session import build_session, session_settings
 from tests.dirty_data import write_dirty_tables
-from tests.support import Folder
+from tests.support import AS_IF_LARGE, Folder
 
 
 @pytest.fixture(scope="session")
@@ -55,7 +55,5 @@ def dirty(spark, tmp_path_factory) -> Folder:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make even tiny tables take the plans of large ones: several tasks, and no broadcast."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

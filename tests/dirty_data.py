@@ -10,18 +10,21 @@ from tests.support import Folder, activity, entry, user
 
 PEOPLE = ["ann", "bob", "cy", "Dée", "e f", "zoë", "😀", "ｚ", "desk", "desk", "desk"]
 ODD_NAMES = ["ANN", "bob ", " ", "", None, "guest"]
-ODD_DAYS = ["04/07/24", "4/7/2024", "2024-07-04", "31/2/24", "29/2/24", "29/2/25", " 4/7/24", "4/7/42", "1/1/23", "", None]
+ODD_DAYS = ["4/7/2024", "2024-07-04", "31/2/24", "29/2/25", " 4/7/24", "4/7/42", "", None]
+BEFORE_THE_LOG = ["04/07/24", "29/2/24", "1/1/23"]
 ODD_STAMPS = [
-    *("3:05 pm - 4/10/24", "03:05 PM - 04/10/24", "3:05 PM - 4/10/24", "3:05 - 4/10/24", "13:05 PM - 4/10/24"),
+    *("3:05 pm - 4/10/24", "03:05 PM - 04/10/24", "3:05\u202fPM - 4/10/24", "3:05 - 4/10/24", "13:05 PM - 4/10/24"),
     *("0:05 AM - 4/10/24", "3:60 PM - 4/10/24", "3:05 PM - 4/10/24\n", "4/10/24", "", None),
 ]
 # The first two days have a skipped and a repeated hour in the time zone of the test session.
 SPECIAL_DAYS = ["9/3/25", "2/11/25", "30/11/25", "1/12/25", "1/11/25", "31/10/25"]
-TIMES = ["12:00 AM", "12:30 AM", "1:01 AM", "1:31 AM", "2:30 AM", "11:59 AM", "12:00 PM", "6:00 PM", "6:10 PM", "11:55 PM"]
+TIMES = ["12:00 AM", "12:30 AM", "1:01 AM", "1:31 AM", "2:30 AM", "11:59 AM"]
+TIMES += ["12:00 PM", "6:00 PM", "6:10 PM", "11:55 PM"]
 PRICES = ["90", "90", "100", "0.05", "33.335", "199.99", "500", "12", "13", "14.5"]
 ODD_PRICES = ["", None, "-40", "-0.015", " 7 ", "1,250", "80+40", "1e2", ".5", "0", "99999", "99999.01", "100000000"]
 ITEMS = ["rice", "Rice ", "2x rice, Soap & bus", "bus AND rice with soap", "soap/soap+rice", "cream cake\nbus", "rent"]
-ODD_ITEMS = ["", " ", None, "tv, etc", "rcie", "rice , \tsoup", "business lunch", "दूध, 😀😀😀", "gift for bob", "ricé"]
+ODD_ITEMS = ["", " ", None, "tv, etc", "rcie", "rice\u00a0, \tsoup", "business lunch"]
+ODD_ITEMS += ["दूध, 😀😀😀", "gift for bob", "ricé"]
 ODD_LISTS = ["", "[]", None, "ann", "[ann,bob]", "[bob, bob]", "[ann, bob,]", "[[ann]]", "[", "[guest, ANN]"]
 FLAGS = ["", "", "True", None, "true", "False", " yes ", "0", "maybe"]
 BROKEN_BODIES = [None, "", "[]", "7", '{"username": "ann"', '{"username": "ann"} x', "{'username': 'ann'}", "{}"]
@@ -46,13 +49,13 @@ def write_dirty_tables(folder: Folder, seed: int = 0, expenses: int = 500) -> No
         stamp = pick([f"{dice.choice(TIMES)} - {day}"], [*ODD_STAMPS, any_stamp()])
         edited = pick(["", "", any_stamp()], [*ODD_STAMPS, stamp])
         members = pick([f"[{', '.join(dice.sample(PEOPLE, dice.randint(1, 4)))}]"], ODD_LISTS)
-        expense = entry(payer, items, pick(PRICES, ODD_PRICES), members, pick([day], ODD_DAYS))
+        expense = entry(payer, items, pick(PRICES, ODD_PRICES), members, pick([day], ODD_DAYS + BEFORE_THE_LOG))
         expense.update(entry_created_at=stamp, updated_at=edited, owed_all=dice.choice(FLAGS))
         entries += [expense | dict(entry_created_by=pick([payer], ODD_NAMES)) for _ in range(pick([1], [2, 3]))]
-        lines = [(f"created entry for {items}", stamp), (f"updated entry for {items}", edited), ("logged in", any_stamp())]
-        odd_texts = [f"Created, updated for {items}", f"deleted entry for {items}", f"xx {items}", " opened it", "", None]
-        for text, time in dice.choices(lines, k=5):
-            logged_on = pick([day if "/7/24" not in day else "20/8/24"], ODD_DAYS[1:4] + ODD_DAYS[5:8] + ["", None])
+        lines = [(f"created entry for {items}", stamp), (f"updated entry for {items}", edited)]
+        odd_texts = [f"Created, updated for {items}", f"deleted it for {items}", f"xx {items}", " opened it", "", None]
+        for text, time in dice.choices([*lines, ("logged in", any_stamp())], k=5):
+            logged_on = pick([day if "/7/24" not in day else "20/8/24"], ODD_DAYS)
             activities.append(activity(payer, pick([text], odd_texts), logged_on, activity_created_at=time))
     entries += [entry("cy", "Gym", "30", date=f"3/{month}/25") for month in (1, 2, 3, 4, 4, 6)]
     entries += [entry("solo", "rice", "9000", "[duo]", "5/3/25"), entry("duo", "rice", "9000", "[solo]", "6/3/25")]
@@ -67,8 +70,8 @@ def write_dirty_tables(folder: Folder, seed: int = 0, expenses: int = 500) -> No
     folder.add(catalog.SOURCE_DOCS, _documents(dice, users, entries[:80], activities[:400]))
     folder.add(catalog.ENTRY_CHANGES, _changes(dice, entries[:200]))
     folder.add(catalog.DQ_CHECKS, _checks(dice))
-    keywords = [("rice", "groceries"), ("BUS", "transport"), ("cream cake", "food"), ("cream", "groceries"), ("", "food")]
-    keywords += [("s.ap", "fruits"), ("soap", "home"), ("soup", "other")]
+    keywords = [("rice", "groceries"), ("BUS", "transport"), ("cream cake", "food"), ("cream", "groceries")]
+    keywords += [("", "food"), ("s.ap", "fruits"), ("soap", "home"), ("soup", "other")]
     rules = [dict(rule_id=number, keyword=word, category=kind) for number, (word, kind) in enumerate(keywords)]
     folder.add(catalog.CATEGORY_RULES, reversed(rules))
     labels = [dict(item=pick(ITEMS, ODD_ITEMS), category=pick(["food", "other"], [None])) for _ in range(60)]
@@ -77,7 +80,8 @@ def write_dirty_tables(folder: Folder, seed: int = 0, expenses: int = 500) -> No
 
 def _documents(dice: random.Random, users: list[dict], entries: list[dict], activities: list[dict]) -> list[dict]:
     def version() -> dict:
-        return dict(items=dice.choice([*ITEMS, "it's", None]), price=dice.choice([12, 0, 7.125, "8.5", "x", None, True]))
+        price = dice.choice([12, 0, 7.125, "8.5", "x", None, True])
+        return dict(items=dice.choice([*ITEMS, "it's", None]), price=price)
 
     bodies = [("feedback", dict(stars=5)), ("Users", dict(username="ann"))]
     for row in users:
@@ -92,7 +96,8 @@ def _documents(dice: random.Random, users: list[dict], entries: list[dict], acti
 
     def written(fields: dict) -> str:
         kept = [field for field in {"_id": "0a", **fields}.items() if dice.random() > 0.05]
-        return json.dumps(dict(dice.sample(kept, len(kept))), ensure_ascii=dice.random() < 0.5, indent=dice.choice([None, 1]))
+        dice.shuffle(kept)
+        return json.dumps(dict(kept), ensure_ascii=dice.random() < 0.5, indent=dice.choice([None, 1]))
 
     texts = [(collection, written(fields)) for collection, fields in bodies]
     texts += [(collection, body) for collection in ("users", "entries", "reminders") for body in BROKEN_BODIES]
@@ -107,14 +112,15 @@ def _changes(dice: random.Random, entries: list[dict]) -> list[dict]:
         doc.update(owed_all=dice.choice([True, False, None]))
         doc.update(owed_by=dice.choice([None, [], dice.choices(PEOPLE + ODD_NAMES, k=3), dice.choices(PEOPLE, k=3)]))
         changed_at = datetime(2025, 3, 9) + timedelta(minutes=30 * dice.randrange(8))
-        change = dict(change_id=change_id, entry_id=dice.choice([1, -3, 2**40, *range(40)]), op=op, changed_at=changed_at)
-        change.update(received_at=changed_at + timedelta(days=dice.randrange(20)))
+        change = dict(change_id=change_id, entry_id=dice.choice([1, -3, 2**40, *range(40)]), op=op)
+        change.update(changed_at=changed_at, received_at=changed_at + timedelta(days=dice.randrange(20)))
         changes += [change | dict(doc=None if op == "delete" or dice.random() < 0.05 else doc)] * dice.choice([1, 1, 2])
     return changes
 
 
 def _checks(dice: random.Random) -> list[dict]:
-    targets = [("SILVER_ENTRIES", column) for column in ("PRICE", " price ", "DATE", "PAID_BY, date", "CURRENCY", "PRICE,")]
+    entry_columns = ("PRICE", " price ", "DATE", "PAID_BY, date", "CURRENCY", "PRICE,")
+    targets = [("SILVER_ENTRIES", column) for column in entry_columns]
     targets += [("SILVER_USERS", "USERNAME"), ("SILVER_USERS", "ADMIN,USERNAME"), ("SILVER_ACTIVITIES", "ACTIVITY")]
     targets += [("silver_users", "USERNAME")]
     bounds = [None, Decimal("-1"), Decimal("90"), Decimal("100.50")]

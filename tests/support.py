@@ -22,6 +22,8 @@ from tallyhouse.definitions import definition
 from tallyhouse.sources.warehouse import Warehouse
 
 LOAD = dict(created_at=datetime(2025, 12, 1), created_by="loader")
+# With these settings even tiny tables take the plans of large ones: several tasks, and no broadcast.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 class Folder(str):
@@ -123,13 +125,18 @@ def run_definition(name: str, folder: str | Path) -> pa.Table:
 def assert_matches_definition(result: DataFrame, name: str, folder: str | Path) -> None:
     """The result has the same columns, types and rows as the SQL definition of that name."""
     expected, actual = run_definition(name, folder), result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    actual_rows, expected_rows = (in_order(tuple(row.values()) for row in side.to_pylist()) for side in (actual, expected))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    actual_rows, expected_rows = _tuples(actual), _tuples(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same, got, wanted)), f"{name}: {got} != {wanted}"
     assert len(actual_rows) == len(expected_rows)
 
 
+def _tuples(table: pa.Table) -> list[tuple]:
+    return in_order(tuple(row.values()) for row in table.to_pylist())
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-12)

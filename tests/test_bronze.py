@@ -1,4 +1,4 @@
-"""Landing and loading, against Python's own reading of the documents. All passwords are made up."""
+"""Landing and loading, against Python's reading of the documents. Passwords and broken bodies are made up."""
 
 import json
 from pathlib import Path
@@ -70,9 +70,10 @@ def test_a_secret_is_dropped_however_it_is_spelled_but_only_at_the_top(spark, so
 
 
 def test_only_whole_json_objects_land(spark, source):
-    broken = ['{"a": 1}{"a": 2}', '{"a": 1,}', '{"a": NaN}', '{"a": [NaN]}', '{"a": 01}', "{a: 1}", '{"a": "\n"}', "null"]
-    broken += ['{"a": [1}]}', '{"a": {\'b\': 1}}', '[{"a": 1}]', "{} {}", '{"a": "\\x"}']
-    whole = [" {} ", '\n{"a" : [ {"b": "}"} ] }\n', json.dumps({"a": 'long \\ " text' * 50_000, "b": list(range(50_000))})]
+    broken = ['{"a": 1}{"a": 2}', '{"a": 1,}', '{"a": NaN}', '{"a": [NaN]}', '{"a": 01}', "{a: 1}"]
+    broken += ['{"a": "\n"}', "null", '{"a": [1}]}', '{"a": {\'b\': 1}}', '[{"a": 1}]', "{} {}", '{"a": "\\x"}']
+    large = json.dumps({"a": 'long \\ " text' * 50_000, "b": list(range(50_000))})
+    whole = [" {} ", '\n{"a" : [ {"b": "}"} ] }\n', large]
     source.add(SOURCE_DOCS, documents("users", *broken, *whole))
     assert rows_of(land_collections(spark, source, collections=["users", "notes"])) == [
         ("notes", "skipped", 0, 0),
@@ -117,4 +118,5 @@ def test_an_empty_export_leaves_the_old_table(spark, source, target, tmp_path):
 
 def test_the_last_of_a_repeated_field_decides_its_type(spark, source):
     source.add(SOURCE_DOCS, documents("users", '{"a": 1, "a": "1", "A": null}', "{}"))
-    assert rows_of(document_field_drift(spark, source)) == [("users", "A", "null", 1, 1), ("users", "a", "string", 1, 1)]
+    fields = document_field_drift(spark, source)
+    assert rows_of(fields) == [("users", "A", "null", 1, 1), ("users", "a", "string", 1, 1)]

@@ -1,4 +1,10 @@
-"""Every job with a fixed result against its SQL definition, and every job on tables without rows."""
+"""Every job with a fixed result against its SQL definition, and every job on tables without rows.
+
+These jobs spend most of their time planning, so the selected cases of a test run side by side.
+"""
+
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -6,7 +12,8 @@ from tallyhouse import catalog
 from tallyhouse.bronze.loading import EmptyCollectionError
 from tallyhouse.definitions import has_definition
 from tallyhouse.jobs import JOBS
-from tests.support import Folder, assert_matches_definition
+from tallyhouse.session import session_settings
+from tests.support import AS_IF_LARGE, Folder, assert_matches_definition
 
 DEFINED = [name for name in JOBS if has_definition(name)]
 NEED_DOCUMENTS = {"run_end_to_end", "run_bronze", "load_bronze_users", "load_bronze_entries", "load_bronze_activities"}
@@ -27,29 +34,44 @@ ROWS_WITHOUT_INPUT = dict(
 )
 
 
+def run_selected(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:
+    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in (case.callspec.params["name"] for case in cases)}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample):
+    return run_selected(request, lambda name: assert_matches_definition(JOBS[name](spark, sample), name, sample))
+
+
+@pytest.fixture(scope="module")
+def dirty_runs(request, spark, dirty):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_selected(request, lambda name: assert_matches_definition(JOBS[name](spark, dirty), name, dirty))
+
+
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory) -> Folder:
-    folder = Folder(tmp_path_factory.mktemp("empty"))
-    inputs = (catalog.SOURCE_DOCS, catalog.ENTRY_CHANGES, catalog.ITEM_LABELS, catalog.CATEGORY_RULES, catalog.DQ_CHECKS)
-    for table in (*catalog.BRONZE_TABLES, *inputs):
-        folder.add(table, [])
-    return folder
+def empty_runs(request, spark, tmp_path_factory):
+    empty = Folder(tmp_path_factory.mktemp("empty"))
+    for table in (*catalog.INPUT_TABLES, *catalog.BRONZE_TABLES):
+        empty.add(table, [])
+    return run_selected(request, lambda name: JOBS[name](spark, empty).collect())
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample, name):
-    assert_matches_definition(JOBS[name](spark, sample), name, sample)
+def test_on_sample_data(sample_runs, name):
+    sample_runs[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_dirty_data_with_the_plans_of_large_tables(spark, dirty, as_if_large, name):
-    assert_matches_definition(JOBS[name](spark, dirty), name, dirty)
+def test_on_dirty_data_with_the_plans_of_large_tables(dirty_runs, name):
+    dirty_runs[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
+def test_on_empty_tables(empty_runs, name):
     if name in NEED_DOCUMENTS:
-        with pytest.raises(EmptyCollectionError):
-            JOBS[name](spark, empty)
+        assert isinstance(empty_runs[name].exception(), EmptyCollectionError)
     else:
-        assert len(JOBS[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+        assert len(empty_runs[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -42,7 +42,8 @@ def test_price_quantiles(spark, folder):
         if row["price"] is not None:
             months[row["date"] and f"{row['date']:%Y-%m}"].append(row["price"])
     estimates = approx_price_quantiles(spark, folder).collect()
-    assert {row.year_month: row.entry_count for row in estimates} == {month: len(each) for month, each in months.items()}
+    sizes = {month: len(prices) for month, prices in months.items()}
+    assert {row.year_month: row.entry_count for row in estimates} == sizes
     for row in estimates:
         prices = sorted(months[row.year_month])
         slack = 0.005 * len(prices) + 1

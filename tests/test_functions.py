@@ -1,4 +1,4 @@
-"""The column expressions that read the app's text."""
+"""The column expressions that read the app's text. The malformed texts are made up for the tests."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import parsing
 from tallyhouse.functions.activity import first_word, stated_subject, subject
-from tallyhouse.functions.items import KeywordRule, KeywordRules, split_items
+from tallyhouse.functions.items import split_items
 from tallyhouse.functions.members import list_members, list_pieces
 from tallyhouse.session import session_settings
-from tallyhouse.sources.keywords import keyword_rules
 from tests.support import frame
 
 
@@ -48,8 +47,8 @@ def test_stamps_on_a_twelve_hour_clock(check):
     times = [datetime(2025, 3, 9, hour, minute) for hour in range(24) for minute in (0, 9, 59)]
     stamps = {f"{time:%I:%M %p} - 9/3/25": time for time in times}
     stamps |= {stamp.lower().lstrip("0"): time for stamp, time in stamps.items()}
-    odd = ("13:05 PM - 4/7/24", "0:05 AM - 4/7/24", "3:5 PM - 4/7/24", "3:05 PM - 4/7/24", "3:05 PM - 31/2/24", "4/7/24")
-    check(parsing.parse_stamp, stamps | unreadable(*odd))
+    odd = ("13:05 PM - 4/7/24", "0:05 AM - 4/7/24", "3:5 PM - 4/7/24", "3:05\u202fPM - 4/7/24")
+    check(parsing.parse_stamp, stamps | unreadable(*odd, "3:05 PM - 31/2/24", "4/7/24"))
 
 
 def test_edit_times_need_capitals_but_may_be_a_day(check):
@@ -63,14 +62,16 @@ def test_signup_times_start_with_the_day(check):
 
 
 def test_prices_are_rounded_away_from_zero(check):
-    readable = {"12.345": "12.35", "-12.345": "-12.35", " +7 ": "7", "1.5E2": "150", "5.": "5", ".004": "0", "1e-99": "0"}
+    readable = {"12.345": "12.35", "-12.345": "-12.35", " +7 ": "7", "1.5E2": "150", "5.": "5"}
+    readable |= {".004": "0", "1e-99": "0"}
     readable |= {"99999999.994": "99999999.99", "0." + "3" * 60: "0.33", "0" * 60 + "1": "1", "0e99": "0"}
     odd = unreadable("1,250", "80+40", "ten", "99999999.995", "1e99", "NaN", ".", "5d", "1 2")
     check(parsing.parse_price, {text: Decimal(price) for text, price in readable.items()} | odd)
 
 
 def test_flags(check):
-    check(parsing.parse_flag, {"True": True, " Y ": True, "1": True, "NO": False, "0": False} | unreadable("maybe", "2"))
+    readable = {"True": True, " Y ": True, "1": True, "NO": False, "0": False}
+    check(parsing.parse_flag, readable | unreadable("maybe", "2"))
 
 
 def test_lists_lose_one_pair_of_brackets(check):
@@ -92,22 +93,10 @@ def test_items_are_split_trimmed_and_lower_cased(check):
             "2x Rice AND tv, soap": ["2x rice", "soap"],
             "tea&tea+jam/oil\r\nghee With salt": ["tea", "tea", "jam", "oil", "ghee", "salt"],
             "sandwich and and chips": ["sandwich", "and chips"],
-            " rice , etc, the ,without": ["rice"],
+            "\u00a0rice\u2003, etc, the ,without": ["rice"],
             "😀😀, 😀😀😀, a\rb, a b": ["😀😀😀", "a\rb", "a b"],
             "rice, " * 20_000: ["rice"] * 20_000,
             " ": [],
             None: None,
         },
     )
-
-
-def test_the_lowest_rule_with_a_whole_word_wins(check):
-    keywords = [(5, "bus", "transport"), (2, "RICE", "groceries"), (1, "", "none"), (3, "c++", "books"), (4, "bus pass", "fees")]
-    rules = KeywordRules(KeywordRule(*rule) for rule in keywords)
-    matched = {"2x bus": "transport", "bus, rice": "groceries", "a bus pass": "fees", "bus passes": "transport", "c++": "books"}
-    check(rules.category, matched | dict.fromkeys(["business", "bus_1", "2bus", "ébus", "ccc", ""], "other"))
-    check(KeywordRules([]).category, {"bus": "other"})
-
-
-def test_a_folder_without_rules_gets_the_built_in_keywords(spark, source, check):
-    check(keyword_rules(spark, source).category, {"taxi for 500 ml milk": "groceries", "cab": "transport", "tv": "other"})

@@ -4,7 +4,6 @@ import statistics
 from datetime import date, datetime
 
 import numpy as np
-import pytest
 
 from tallyhouse.catalog import BRONZE_ACTIVITIES, BRONZE_ENTRIES, ITEM_LABELS
 from tallyhouse.models import categories, churn
@@ -30,7 +29,8 @@ def test_held_out_items_are_categorised_and_the_saved_model_works(spark, sample,
 
 
 def test_held_out_categories_are_never_learnt(spark, source):
-    source.add(ITEM_LABELS, labels((5, "bus", "hidden"), (-10, "123", "hidden"), (15, " \t", "hidden"), (20, "bus", None)))
+    source.add(ITEM_LABELS, labels((5, "bus", "hidden"), (-10, "123", "hidden")))
+    source.add(ITEM_LABELS, labels((15, " \t", "hidden"), (20, "bus", None)))
     assert rows_of(categories.learn_item_categories(spark, source), "predicted_category") == [("other",)] * 2
     source.add(ITEM_LABELS, labels((1, "rice", "food")))
     assert rows_of(categories.learn_item_categories(spark, source), "predicted_category") == [("food",)] * 2
@@ -39,10 +39,12 @@ def test_held_out_categories_are_never_learnt(spark, source):
 def test_estimated_prices_beat_the_median_on_later_expenses(spark, sample):
     estimates = dict(rows_of(estimate_missing_prices(spark, sample), "items", "estimated_price"))
     entries = [row for row in run_definition("silver_entries", sample).to_pylist() if row["items"] is not None]
-    valid = [row for row in entries if row["price"] is not None and 0 <= row["price"] <= 99999 and row["entry_created_at"]]
+    unpriced = [row for row in entries if row["price"] is None]
+    priced = [row for row in entries if row["price"] is not None]
+    valid = [row for row in priced if 0 <= row["price"] <= 99999 and row["entry_created_at"]]
     later = [row for row in valid if row["entry_created_at"] >= datetime(2025, 9, 1)]
     typical = statistics.median(row["price"] for row in valid if row["entry_created_at"] < datetime(2025, 9, 1))
-    assert estimates.keys() == {row["items"] for row in later} | {row["items"] for row in entries if row["price"] is None}
+    assert estimates.keys() == {row["items"] for row in later + unpriced}
     error = statistics.median(abs(estimates[row["items"]] - float(row["price"])) for row in later)
     assert error <= 0.4 * statistics.median(float(abs(typical - row["price"])) for row in later)
 
@@ -63,12 +65,14 @@ def test_any_wording_gets_an_estimate_from_earlier_valid_prices_alone(spark, sou
 def test_a_straight_line_is_continued_but_not_below_zero(spark, source):
     rising = [entry("ann", price=str(10 * month), date=f"28/{month}/24") for month in range(1, 13)]
     source.add(BRONZE_ENTRIES, [*rising, entry("ann", date="1/1/25"), entry("bob", price="143", date="1/1/24")])
-    assert rows_of(forecast_user_spend(spark, source, date(2025, 1, 1))) == [("ann", 12, 10.0, 130.0), ("bob", 1, -5.5, 0.0)]
+    forecasts = forecast_user_spend(spark, source, date(2025, 1, 1))
+    assert rows_of(forecasts) == [("ann", 12, 10.0, 130.0), ("bob", 1, -5.5, 0.0)]
 
 
 def test_users_who_left_score_higher_and_the_model_is_saved(spark, sample, target):
     scores = churn.predict_user_churn(spark, sample, target).collect()
-    months = {(row["username"], f"{row['month_start']:%Y-%m}") for row in run_definition("user_timeline", sample).to_pylist()}
+    timeline = run_definition("user_timeline", sample).to_pylist()
+    months = {(row["username"], f"{row['month_start']:%Y-%m}") for row in timeline}
     observed = {name for name, month in months if "2025-07" <= month <= "2025-09"}
     stayed = {name for name, month in months if "2025-10" <= month <= "2025-11"}
     assert {row.username: row.churned for row in scores} == {name: name not in stayed for name in observed}
@@ -78,7 +82,8 @@ def test_users_who_left_score_higher_and_the_model_is_saved(spark, sample, targe
 
 
 def test_churn_scores_need_no_history_and_ignore_what_came_later(spark, source):
-    source.add(BRONZE_ACTIVITIES, [activity("idle", date="1/7/25"), activity("recent", date="30/9/25", time="11:59 PM")])
+    last_minute = activity("recent", date="30/9/25", time="11:59 PM")
+    source.add(BRONZE_ACTIVITIES, [activity("idle", date="1/7/25"), last_minute])
     before = dict(rows_of(churn.predict_user_churn(spark, source), "username", "churn_score"))
     assert 1 >= before["idle"] > before["recent"] >= 0
     source.add(BRONZE_ACTIVITIES, [activity(name, date="1/10/25", time="12:00 AM") for name in ("idle", "new")])
@@ -101,5 +106,6 @@ def test_segments_explain_most_of_the_spread(spark, sample):
 
 def test_users_who_act_alike_share_a_segment_however_few_there_are(spark, source):
     counts = {"ann": 10, "bob": 20, "rare": 9, "": 10}
-    source.add(BRONZE_ACTIVITIES, [activity(name, f"opened page {page}") for name in counts for page in range(counts[name])])
+    visits = [activity(name, f"opened page {page}") for name, count in counts.items() for page in range(count)]
+    source.add(BRONZE_ACTIVITIES, visits)
     assert rows_of(segment_users(spark, source)) == [("ann", 1.0, 0.0, 0.0, 0), ("bob", 1.0, 0.0, 0.0, 0)]

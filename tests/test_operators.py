@@ -98,8 +98,8 @@ def test_no_neighbour_is_missed_or_made_up_in_short_or_long_texts(spark, dice):
         counts |= dict.fromkeys(variants + two_edits_away, 1) | {long_text: 5}
     expected = []
     for text, count in counts.items():
-        ranked = [(-counts[other], other) for other in one_edit_away(text, alphabet) if counts.get(other, 0) >= 5 * count]
-        if ranked:
+        neighbours = one_edit_away(text, alphabet) & counts.keys()
+        if ranked := [(-counts[other], other) for other in neighbours if counts[other] >= 5 * count]:
             expected.append((text, count, min(ranked)[1], -min(ranked)[0]))
     result = commonest_neighbours(frame(spark, "text string, frequency bigint", counts.items()), 5)
     assert rows_of(result) == in_order(expected)

@@ -73,7 +73,8 @@ def test_a_resumed_run_skips_finished_tables_and_ends_with_the_right_ones(spark,
 
     counts = dict(rows_of(run_end_to_end(spark, sample, target), "table_name", "row_count"))
     assert len(counts) == 20
-    assert (files_of(target, catalog.BRONZE_ENTRIES), files_of(target, catalog.DEBT_LEDGER)) == (bronze_files, ledger_files)
+    assert bronze_files and files_of(target, catalog.BRONZE_ENTRIES) == bronze_files
+    assert ledger_files and files_of(target, catalog.DEBT_LEDGER) == ledger_files
     warehouse = Warehouse(spark, target)
     assert warehouse.read(catalog.DQ_RESULTS).count() == 1
     Path(target, "category_rules.parquet").symlink_to(Path(sample, "category_rules.parquet"))

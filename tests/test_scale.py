@@ -82,10 +82,10 @@ def test_the_stored_wide_table_is_pruned_by_month_and_netted_in_one_shuffle(spar
 
 
 def test_a_lookup_splits_a_hot_key_even_between_aggregations_on_that_key(spark):
-    rows = spark.range(0, 90_000, 1, 8).select(F.expr("if(id % 3 = 0, 0, id)").alias("key"), F.xxhash64("id").alias("value"))
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     totals = rows.groupBy("key").agg(F.max("value").alias("highest"))
-    joined = lookup(rows, totals, "key").groupBy("key").agg(F.count_if(F.col("value") < F.col("highest")).alias("lower"))
-    hot = joined.where("lower > 0")
+    lower = F.count_if(F.col("value") < F.col("highest")).alias("lower")
+    hot = lookup(rows, totals, "key").groupBy("key").agg(lower).where("lower > 0")
     small_thresholds = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",

@@ -39,8 +39,9 @@ def test_blank_and_missing_flags_differ_between_users_and_expenses(spark, source
     flags = {"blank": "", "missing": None, "set": "True"}
     source.add(BRONZE_USERS, [user(name, admin=flag) for name, flag in flags.items()])
     source.add(BRONZE_ENTRIES, [entry(name, owed_all=flag) for name, flag in flags.items()])
-    assert dict(rows_of(silver_users(spark, source), "username", "admin")) == dict(blank=False, missing=None, set=True)
-    assert dict(rows_of(silver_entries(spark, source), "paid_by", "owed_all")) == dict(blank=None, missing=False, set=True)
+    users, entries = silver_users(spark, source), silver_entries(spark, source)
+    assert dict(rows_of(users, "username", "admin")) == dict(blank=False, missing=None, set=True)
+    assert dict(rows_of(entries, "paid_by", "owed_all")) == dict(blank=None, missing=False, set=True)
 
 
 def test_an_activity_stays_once_with_the_audit_columns_of_its_first_load(spark, source, target):
@@ -63,7 +64,8 @@ def test_an_expense_needs_the_activity_of_its_last_action(wide_of):
     edited = entry(items="bus", updated_at="9:00 AM - 5/10/24")
     edit_not_logged = entry(items="oil", updated_at="9:00 AM - 5/10/24")
     log = [creation_of(each) for each in (logged, edited, edit_not_logged)]
-    log += [activity(text="created entry for jam", time="3:06 PM"), activity("ann", "UPDATED it for BUS", "5/10/24", "9:00 AM")]
+    log.append(activity(text="created entry for jam", time="3:06 PM"))
+    log.append(activity(text="UPDATED it for BUS", date="5/10/24", time="9:00 AM"))
     assert wide_of([logged, unlogged, a_minute_off, edited, edit_not_logged], log, "items", "activity") == [
         (" Rice", "created entry for  Rice"),
         ("bus", "UPDATED it for BUS"),

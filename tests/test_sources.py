@@ -26,8 +26,14 @@ def bills(spark, *numbers):
 
 
 @pytest.fixture
-def database(spark) -> Database:
-    return configured_database(spark)
+def url(spark, tmp_path) -> str:
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+@pytest.fixture
+def database(spark, url) -> Database:
+    return Database(spark, url, connections=3)
 
 
 def test_rows_are_conformed_by_name_and_rounded(spark):
@@ -109,12 +115,11 @@ def test_a_load_that_doubled_rows_is_repeated(spark, database, monkeypatch):
     assert doubled and database.read(BILLS).count() == 2
 
 
-def test_stored_gold_tables_are_published_to_the_configured_database(spark, database, target):
+def test_stored_gold_tables_are_published_to_the_configured_database(spark, url, target):
     gold = Warehouse(spark, target)
     for table in GOLD_TABLES:
         gold.replace(table, no_rows(spark, table))
     gold.replace(BUSIEST_DAYS, frame(spark, "day_of_month int, activity_count bigint", [(1, 5), (2, 70)]))
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     with session_settings(spark, {"spark.tallyhouse.jdbc.url": url, "spark.tallyhouse.jdbc.schema": "gold"}):
         totals = publish_gold_jdbc(spark, target)
     assert rows_of(totals.where("row_count > 0")) == [("busiest_days", 2, "75.00")]
