@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import SOURCE_DOCS
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.documents import without_fields
 from tallyhouse.operators.reshape import stack
+from tallyhouse.sources.exports import exported_documents
 from tallyhouse.sources.warehouse import Warehouse
 
 COLLECTIONS = ("users", "entries", "activities", "reminders")
@@ -49,7 +49,7 @@ def land_collections(
     if not collections:
         raise ValueError("No collections are configured for landing.")
     collections = list(dict.fromkeys(collections))
-    source_docs = Warehouse(spark, source).read(SOURCE_DOCS)
+    source_docs = exported_documents(spark, source)
     landing = Landing(Warehouse.for_output(spark, target))
     side_by_side(spark, lambda collection: landing.replace(collection, source_docs), collections)
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.bronze.landing import Landing
-from tallyhouse.catalog import BRONZE_ACTIVITIES, BRONZE_ENTRIES, BRONZE_USERS, SOURCE_DOCS, Table
+from tallyhouse.catalog import BRONZE_ACTIVITIES, BRONZE_ENTRIES, BRONZE_USERS, Table
 from tallyhouse.functions.documents import as_plain_text, field_text, with_fields
+from tallyhouse.sources.exports import exported_documents
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -58,7 +59,7 @@ def load_landed(warehouse: Warehouse, collection: Collection) -> DataFrame:
 def land_and_load(spark: SparkSession, source: str, target: str | None, collection: Collection) -> DataFrame:
     """Land one collection of the export in ``source``, and refresh its bronze table from the landed files."""
     warehouse = Warehouse.for_output(spark, target)
-    Landing(warehouse).replace(collection.name, Warehouse(spark, source).read(SOURCE_DOCS))
+    Landing(warehouse).replace(collection.name, exported_documents(spark, source))
     return load_landed(warehouse, collection)
 
 

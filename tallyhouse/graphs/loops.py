@@ -35,7 +35,7 @@ def strong_components(edges: DataFrame, small_piece: int = SMALL_PIECE) -> DataF
         found.append(_finish_pieces(kept.where(is_small)))
         arcs = kept.where(~is_small).select("src", "dst")
     placed = stack(found).groupBy("number").agg(F.max("node").alias("node"), F.min("component").alias("component"))
-    return scratch.store(placed.drop("number"))
+    return scratch.finish(placed.drop("number"))
 
 
 def _scrambled_numbers(edges: DataFrame) -> DataFrame:

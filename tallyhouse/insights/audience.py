@@ -17,23 +17,22 @@ SKETCH_PRECISION = 14
 
 
 def _active_months(activities: DataFrame) -> DataFrame:
-    """Each user with the sorted numbers of their active ``months``, of which a century has 1,200."""
-    months = F.sort_array(F.collect_set(month_number("activity_created_at")))
-    return timed_user_activities(activities).groupBy("username").agg(months.alias("months"))
+    month = month_number("activity_created_at").alias("month")
+    return timed_user_activities(activities).select("username", month).distinct()
 
 
 def monthly_audience(activities: DataFrame) -> DataFrame:
     """Each month's active users, those never seen before, and those retained from the month just before."""
-    month = F.col("month")
-    stays = _active_months(activities).select("months", F.posexplode("months").alias("place", "month"))
-    is_retained = F.get("months", F.col("place") - 1) == month - 1
+    month, last_seen = F.col("month"), F.col("last_seen")
     # A user also counts towards the next month, as someone whom it could retain.
     counted_as = [
-        dict(month=month, is_active=True, is_new=F.col("place") == 0, is_retained=is_retained),
+        dict(month=month, is_active=True, is_new=last_seen.isNull(), is_retained=last_seen == month - 1),
         dict(month=month + 1, is_active=False, is_new=False, is_retained=False),
     ]
     return (
-        stays.select(as_rows(counted_as))
+        _active_months(activities)
+        .withColumn("last_seen", F.lag(month).over(Window.partitionBy("username").orderBy(month)))
+        .select(as_rows(counted_as))
         .groupBy(month.alias("year_month"))
         .agg(
             F.count_if("is_active").alias("active_users"),
@@ -53,14 +52,12 @@ def cohort_activity(users: DataFrame, activities: DataFrame) -> DataFrame:
         .groupBy("username")
         .agg(F.min(month_number("user_created_at")).alias("cohort"))
     )
-    # Every user has exactly one row that is their first or their only one, active or not.
-    is_first_row = F.zeroifnull("place") == 0
+    # Each user is added once more without a month, so that the largest count of a cohort is its size.
     return (
-        cohorts.join(_active_months(activities), "username", "left")
-        .select("cohort", F.posexplode_outer("months").alias("place", "month"))
+        stack([cohorts.join(_active_months(activities), "username"), cohorts])
         .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
-        .agg(F.count("*").alias("active_users"), F.count_if(is_first_row).alias("members"))
-        .withColumn("cohort_size", F.sum("members").over(Window.partitionBy("cohort")))
+        .agg(F.count("*").alias("active_users"))
+        .withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort")))
         .where(F.col("months_since") >= 0)
         .select(
             month_label("cohort").alias("cohort_month"),

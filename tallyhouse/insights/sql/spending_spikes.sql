@@ -5,7 +5,7 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT m.paid_by, strftime(m.month_start, '%Y-%m') AS year_month, CAST(m.spent AS DECIMAL(20, 2)) AS total_spending,
-       CAST(sum(earlier.spent) AS DECIMAL(20, 2)) AS previous_total, m.spent / avg(earlier.spent) AS ratio
+       CAST(sum(earlier.spent) AS DECIMAL(20, 2)) AS previous_total, 3 * m.spent / previous_total AS ratio
 FROM months m
 JOIN months earlier
   ON earlier.paid_by = m.paid_by AND date_diff('month', earlier.month_start, m.month_start) BETWEEN 1 AND 3

@@ -23,6 +23,7 @@ MATCH_KEYS = ["matched_at", "paid_by", "label"]
 CREATED, UPDATED = "created", "updated"
 
 _ANY_ACTION = ""
+_LABEL_BUCKETS = 1024
 
 
 def with_last_action(entries: DataFrame) -> DataFrame:
@@ -63,6 +64,24 @@ def predates_log(activities: DataFrame) -> Column:
     return F.coalesce(F.col("date") < log_start, F.lit(False))
 
 
+def could_match(entries: DataFrame, activities: DataFrame) -> Column:
+    """Whether an ``activity`` might match one of the expenses. Over half of a log certainly cannot.
+
+    A sentence without ``for``, such as ``opened the app``, only matches an expense that happens to be
+    worded like its subject. The few such wordings are passed to every task as hash buckets, of which
+    there is a fixed number, so the other sentences are dropped before they are parsed or shuffled.
+    """
+
+    def bucket(label: Column) -> Column:
+        return F.pmod(F.hash(label), F.lit(_LABEL_BUCKETS))
+
+    sentence = F.col("activity")
+    subjects = activities.where(~sentence.contains("for")).select(subject(sentence).alias("label")).distinct()
+    wordings = entries.select(fold("items").alias("label")).distinct()
+    coincidences = wordings.join(subjects, "label").agg(F.collect_set(bucket(F.col("label"))))
+    return sentence.contains("for") | F.array_contains(coincidences.scalar(), bucket(subject(sentence)))
+
+
 def match_entries(entries: DataFrame, activities: DataFrame) -> DataFrame:
     """The distinct expenses that the log vouches for or that predate it, each with its ``activity``.
 
@@ -82,7 +101,7 @@ def match_entries(entries: DataFrame, activities: DataFrame) -> DataFrame:
         with_last_action(entries.distinct())
         .withColumn("is_early", predates_log(activities))
         .select(*entries.columns, "label", F.inline(lookups))
-        .join(log_lines(activities), MATCH_KEYS, "left")
+        .join(log_lines(activities.where(could_match(entries, activities))), MATCH_KEYS, "left")
         .where((F.col("kind") == _ANY_ACTION) | names_action(F.col("kind")))
         .withColumn("activity_created_at", F.when(F.col("activity").isNotNull(), F.col("matched_at")))
         .drop("matched_at", "label", "kind")

@@ -51,6 +51,12 @@ class Scratch:
         stored = self.store(rows)
         return stored, stored.agg(measure).first()[0]
 
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Store the result of the computation, and remove every other table."""
+        stored = self.store(result)
+        self.release(*(table for table, _ in self._written if table is not stored))
+        return stored
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that this object stored; any other frame is left alone."""
         for stored, location in self._written:

@@ -46,7 +46,9 @@ class StreamJob:
         self._schedule = schedule
 
     def read(self, table: Table) -> DataFrame:
-        return self._source.read_stream(table, {"maxFilesPerTrigger": str(self._schedule.files_per_batch)})
+        # By default Spark would pass over a file that is delivered with a date more than a week old.
+        options = {"maxFilesPerTrigger": str(self._schedule.files_per_batch), "maxFileAge": "36500d"}
+        return self._source.read_stream(table, options)
 
     def append_to(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append each row exactly once, and return the table."""

@@ -29,15 +29,15 @@ AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive
 class Folder(str):
     """The location of some input tables."""
 
-    def add(self, table: Table, records: Iterable[Mapping]) -> None:
-        """Add one more file of rows to a table. Columns that a record lacks are null."""
+    def add(self, table: Table, records: Iterable[Mapping]) -> Path:
+        """Add one more file of rows to a table, and return it. Columns that a record lacks are null."""
         folder = Path(self, f"{table.name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         schema = to_arrow_schema(StructType.fromDDL(table.ddl))
         content = pa.Table.from_pylist([{**LOAD, **record} for record in records], schema)
         # A running stream must not see the file before it is whole.
         pq.write_table(content, folder / "_incoming")
-        (folder / "_incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
+        return (folder / "_incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

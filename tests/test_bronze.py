@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.bronze.landing import land_collections
 from tallyhouse.bronze.loading import ENTRIES, EmptyCollectionError, load_bronze_entries, load_bronze_users
@@ -87,6 +88,19 @@ def test_landing_needs_a_list_of_plain_names(spark, dirty, collections):
         land_collections(spark, dirty, collections=collections)
 
 
+def test_an_export_may_be_files_of_json_arrays(spark, tmp_path):
+    (tmp_path / "users.json").write_text('[\n {"username": "ann", "password": "x"},\n 7\n]\n')
+    (tmp_path / "users.2.json").write_text('[{"username": "b]ob", "admin": true}]')
+    (tmp_path / "entries.json").write_text("[]")
+    assert rows_of(load_bronze_users(spark, str(tmp_path))) == [("ann", "", ""), ("b]ob", "True", "")]
+    status = land_collections(spark, str(tmp_path), collections=["entries", "users"])
+    assert rows_of(status) == [("entries", "skipped", 0, 0), ("users", "success", 2, 1)]
+
+    (tmp_path / "users.3.json").write_text('[{"username": "cy"}, {"userna')
+    with pytest.raises(SparkRuntimeException, match="users.3.json is not a whole JSON array"):
+        load_bronze_users(spark, str(tmp_path))
+
+
 def test_values_keep_their_spelling(spark, source):
     spellings = {"12.50": "12.50", "1E2": "1E2", "0.0": "", "-0": "", '"0"': "0", "false": "", '"false"': "false"}
     spellings |= {"true": "True", "{ }": "", '["it\'s", "b", "b"]': "[its, b, b]", '[""]': "[]", '1, "price": 2': "2"}

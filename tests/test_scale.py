@@ -67,11 +67,13 @@ def test_favourites_are_cut_down_before_their_shuffle(spark, dirty):
 
 def test_the_wide_table_broadcasts_nothing_but_the_calendar(spark, dirty):
     plan = plan_of(Silver(spark, dirty).wide)
-    assert re.findall(r"(\w+Join) \[(?:coalesce\()?([a-z_]+)", plan) == [
+    assert set(re.findall(r"(\w+Join) \[(?:coalesce\()?([a-z_]+)", plan)) == {
         ("BroadcastHashJoin", "date"),
         ("SortMergeJoin", "paid_by"),
         ("SortMergeJoin", "matched_at"),
-    ]
+        ("SortMergeJoin", "label"),
+    }
+    assert not re.search("Cartesian|NestedLoop", plan)
 
 
 def test_the_stored_wide_table_is_pruned_by_month_and_netted_in_one_shuffle(spark, dirty, target):

@@ -81,6 +81,12 @@ def test_an_expense_from_before_the_log_stays_and_comes_twice_if_edited_since(wi
     ]
 
 
+def test_a_sentence_without_for_matches_from_its_fourth_character(wide_of):
+    early = entry(items="Ged in", date="1/7/24", entry_created_at="3:05 PM - 4/10/24")
+    log = [LOG_BEGINS, activity(text="logged in"), activity(text="logged out"), activity(text="created it")]
+    assert wide_of([early, entry(items="ated it")], log, "activity") == [("created it",), ("logged in",)]
+
+
 def test_an_empty_log_is_taken_to_begin_in_september(wide_of):
     assert wide_of([entry(date="31/8/24"), entry(date="1/9/24")], [], "date") == [(date(2024, 8, 31),)]
 

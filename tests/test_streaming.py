@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the batches, their order and the stops in between."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -65,6 +66,13 @@ def test_a_batch_that_failed_halfway_counts_once(spark, source, target, deliver,
     assert_matches_definition(JOBS[name](spark, source, target), name, source)
 
 
+def test_a_file_that_is_delivered_with_an_old_date_is_not_passed_over(spark, source, target):
+    source.add(catalog.BRONZE_ENTRIES, [entry()])
+    stream_dq_monitor(spark, source, target)
+    os.utime(source.add(catalog.BRONZE_ENTRIES, [entry(price="-1")]), (0, 0))
+    assert rows_of(stream_dq_monitor(spark, source, target), "violations", "rows_checked") == [(1, 2)]
+
+
 def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, source, target):
     source.add(catalog.BRONZE_ENTRIES, [entry(price="-1")])
     with ThreadPoolExecutor() as pool:
