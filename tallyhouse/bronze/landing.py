@@ -1,5 +1,6 @@
 """Land the documents of the app's store as JSON lines, one folder per collection, without secrets."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +21,22 @@ class Landing:
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
-        self._root = f"{warehouse.root}/landing"
+        self._root = f"{warehouse.root}/landing.json"
 
     def path(self, collection: str) -> str:
-        if not collection.replace("-", "_").isidentifier():
+        if not re.fullmatch(r"[\w-]+", collection):
             raise ValueError(f"{collection!r} cannot name a landing folder.")
-        return f"{self._root}/{collection}.json"
+        return f"{self._root}/collection={collection}"
 
-    def replace(self, collection: str, source_docs: DataFrame) -> None:
-        """Land the collection's whole JSON objects in place of those landed before."""
-        bodies = source_docs.where(F.col("collection") == collection).select("body")
+    def replace(self, collections: Sequence[str], exported: DataFrame) -> None:
+        """Land the collections' whole JSON objects in place of those landed before, in one pass."""
+        documents = without_fields(exported.where(F.col("collection").isin(*collections)), SECRET_FIELDS)
+        # The pass replaces only folders that it has documents for, so all of them are emptied first.
+        nothing = exported.select("body").limit(0)
+        folders = [self.path(collection) for collection in collections]
+        side_by_side(self._spark, lambda folder: nothing.write.mode("overwrite").text(folder), folders)
         # Written as text, the documents keep every field and number as the app spelled it.
-        without_fields(bodies, SECRET_FIELDS).write.mode("overwrite").text(self.path(collection))
+        documents.write.save(self._root, "text", "overwrite", "collection", partitionOverwriteMode="dynamic")
 
     def read(self, collection: str) -> DataFrame:
         """The landed documents, as ``body``."""
@@ -49,20 +54,20 @@ def land_collections(
     if not collections:
         raise ValueError("No collections are configured for landing.")
     collections = list(dict.fromkeys(collections))
-    source_docs = exported_documents(spark, source)
+    exported = exported_documents(spark, source)
     landing = Landing(Warehouse.for_output(spark, target))
-    side_by_side(spark, lambda collection: landing.replace(collection, source_docs), collections)
+    landing.replace(collections, exported)
 
-    exported = source_docs.where(F.col("collection").isin(collections)).groupBy("collection")
+    offered = exported.where(F.col("collection").isin(collections)).groupBy("collection").count()
     landed = (
         landing.read(name).agg(F.lit(name).alias("collection"), F.count("*").alias("landed")) for name in collections
     )
     return (
-        stack([exported.agg(F.count("*").alias("exported")), *landed])
+        stack([offered.toDF("collection", "offered"), *landed])
         .groupBy("collection")
         .agg(
             F.when(F.sum("landed") > 0, "success").otherwise("skipped").alias("status"),
             F.sum("landed").alias("count"),
-            (F.zeroifnull(F.sum("exported")) - F.sum("landed")).alias("rejected"),
+            (F.zeroifnull(F.sum("offered")) - F.sum("landed")).alias("rejected"),
         )
     )

@@ -1,6 +1,6 @@
 """Load landed documents into the bronze tables, in which every value is text."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,31 +48,35 @@ ACTIVITIES = Collection("activities", BRONZE_ACTIVITIES, {"activity_created_at":
 LOADED_COLLECTIONS = (USERS, ENTRIES, ACTIVITIES)
 
 
+def land_for_loading(source: str, warehouse: Warehouse, collections: Sequence[Collection]) -> None:
+    """Land collections of the export in ``source``. It is an error if one of them has no documents."""
+    landing, names = Landing(warehouse), [collection.name for collection in collections]
+    landing.replace(names, exported_documents(warehouse.spark, source))
+    if empty := [name for name in names if landing.read(name).isEmpty()]:
+        raise EmptyCollectionError(f"No {' and no '.join(empty)} have landed; the bronze tables are left as they were.")
+
+
 def load_landed(warehouse: Warehouse, collection: Collection) -> DataFrame:
-    """Replace a bronze table with its landed documents. Without any, the old table is kept."""
-    documents = Landing(warehouse).read(collection.name)
-    if documents.isEmpty():
-        raise EmptyCollectionError(f"No {collection.name} have landed; {collection.table.name} is left as it was.")
-    return warehouse.replace(collection.table, collection.as_text(documents))
+    """Replace a bronze table with the documents that :func:`land_for_loading` has landed."""
+    return warehouse.replace(collection.table, collection.as_text(Landing(warehouse).read(collection.name)))
 
 
-def land_and_load(spark: SparkSession, source: str, target: str | None, collection: Collection) -> DataFrame:
-    """Land one collection of the export in ``source``, and refresh its bronze table from the landed files."""
+def _land_and_load(spark: SparkSession, source: str, target: str | None, collection: Collection) -> DataFrame:
     warehouse = Warehouse.for_output(spark, target)
-    Landing(warehouse).replace(collection.name, exported_documents(spark, source))
+    land_for_loading(source, warehouse, [collection])
     return load_landed(warehouse, collection)
 
 
 def load_bronze_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land the user documents and refresh ``bronze_users`` from them."""
-    return land_and_load(spark, source, target, USERS)
+    return _land_and_load(spark, source, target, USERS)
 
 
 def load_bronze_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land the expense documents and refresh ``bronze_entries`` from them, with lists as ``[a, b]``."""
-    return land_and_load(spark, source, target, ENTRIES)
+    return _land_and_load(spark, source, target, ENTRIES)
 
 
 def load_bronze_activities(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land the activity documents and refresh ``bronze_activities`` from them."""
-    return land_and_load(spark, source, target, ACTIVITIES)
+    return _land_and_load(spark, source, target, ACTIVITIES)

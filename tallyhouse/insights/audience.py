@@ -16,22 +16,22 @@ TRAILING_DAYS = dict(users_1_day=1, users_7_days=7, users_30_days=30)
 SKETCH_PRECISION = 14
 
 
-def _active_months(activities: DataFrame) -> DataFrame:
-    month = month_number("activity_created_at").alias("month")
-    return timed_user_activities(activities).select("username", month).distinct()
+def _user_months(activities: DataFrame) -> DataFrame:
+    return timed_user_activities(activities).select("username", month_number("activity_created_at").alias("month"))
 
 
 def monthly_audience(activities: DataFrame) -> DataFrame:
     """Each month's active users, those never seen before, and those retained from the month just before."""
-    month, last_seen = F.col("month"), F.col("last_seen")
+    month, last_seen = F.col("month"), F.get("months", F.col("place") - 1)
+    # A user's set holds 1,200 months at most.
+    users = _user_months(activities).groupBy("username").agg(F.sort_array(F.collect_set(month)).alias("months"))
     # A user also counts towards the next month, as someone whom it could retain.
     counted_as = [
         dict(month=month, is_active=True, is_new=last_seen.isNull(), is_retained=last_seen == month - 1),
         dict(month=month + 1, is_active=False, is_new=False, is_retained=False),
     ]
     return (
-        _active_months(activities)
-        .withColumn("last_seen", F.lag(month).over(Window.partitionBy("username").orderBy(month)))
+        users.select("months", F.posexplode("months").alias("place", "month"))
         .select(as_rows(counted_as))
         .groupBy(month.alias("year_month"))
         .agg(
@@ -54,7 +54,7 @@ def cohort_activity(users: DataFrame, activities: DataFrame) -> DataFrame:
     )
     # Each user is added once more without a month, so that the largest count of a cohort is its size.
     return (
-        stack([cohorts.join(_active_months(activities), "username"), cohorts])
+        stack([cohorts.join(_user_months(activities).distinct(), "username"), cohorts])
         .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
         .agg(F.count("*").alias("active_users"))
         .withColumn("cohort_size", F.max("active_users").over(Window.partitionBy("cohort")))

@@ -1,6 +1,6 @@
 """Sort users into kinds by their mix of visiting, creating and correcting."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.activity import APP_VERBS
 from tallyhouse.functions.text import is_filled
 from tallyhouse.silver.tables import Silver
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import materialize
 
 SEGMENTS = 3
 MIN_ACTIVITIES = 10
@@ -31,13 +31,16 @@ def action_mix(activities: DataFrame, min_activities: int = MIN_ACTIVITIES) -> D
 
 def with_segment(mix: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each user's ``segment`` to :func:`action_mix`. Segment 0 visits the most, and the last the least."""
-    point = F.struct(*SHARES)
-    mix, users_differ = Scratch(mix.sparkSession, "segments").store_and_measure(mix, F.min(point) != F.max(point))
-    if not users_differ:
+    mix = materialize(mix, "segments")
+    if mix.isEmpty():
         return mix.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(mix)
-    fitted = side_by_side(mix.sparkSession, lambda seed: KMeans(k=segments, seed=seed).fit(points), SEEDS)
-    model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
+
+    def fit(seed: int) -> KMeansModel:
+        # Only the row solver copes with fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, solver="row").fit(points)
+
+    model = min(side_by_side(mix.sparkSession, fit, SEEDS), key=lambda candidate: candidate.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres, reverse=True).index(centre) for centre in centres])
     return model.transform(points).select(*mix.columns, numbers[F.col("prediction")].alias("segment"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.bronze.loading import LOADED_COLLECTIONS, land_and_load
+from tallyhouse.bronze.loading import LOADED_COLLECTIONS, land_for_loading, load_landed
 from tallyhouse.catalog import BRONZE_TABLES
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.plans.summary import row_counts
@@ -12,8 +12,9 @@ from tallyhouse.sources.warehouse import Warehouse
 def run_bronze(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land the users, expenses and activities of an export, and refresh the three bronze tables.
 
-    A collection without documents is an error that keeps its old table, but does not stop the others.
+    A collection without documents is an error, and all three tables are then left as they were.
     """
     bronze = Warehouse.for_output(spark, target)
-    side_by_side(spark, lambda collection: land_and_load(spark, source, bronze.root, collection), LOADED_COLLECTIONS)
+    land_for_loading(source, bronze, LOADED_COLLECTIONS)
+    side_by_side(spark, lambda collection: load_landed(bronze, collection), LOADED_COLLECTIONS)
     return row_counts(bronze.read, BRONZE_TABLES)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.bronze.loading import LOADED_COLLECTIONS, Collection, land_and_load
+from tallyhouse.bronze.loading import LOADED_COLLECTIONS, Collection, land_for_loading, load_landed
 from tallyhouse.catalog import BRONZE_TABLES, GOLD_TABLES, WIDE, Table
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.operators.reshape import stack
@@ -37,11 +37,12 @@ def run_end_to_end(
     progress = Progress(warehouse, f"end_to_end/{run_id}")
 
     def load(collection: Collection) -> None:
-        progress.once(collection.table.name, lambda: land_and_load(spark, source, warehouse.root, collection))
+        progress.once(collection.table.name, lambda: load_landed(warehouse, collection))
 
     def clean(table: Table) -> None:
         progress.once(table.name, lambda: refresh_before_gate(table, warehouse, warehouse))
 
+    progress.once("landing", lambda: land_for_loading(source, warehouse, LOADED_COLLECTIONS))
     side_by_side(spark, load, LOADED_COLLECTIONS)
     side_by_side(spark, clean, BEFORE_THE_GATE)
     layers = dict(bronze=BRONZE_TABLES, silver=BEFORE_THE_GATE)

@@ -14,6 +14,8 @@ from tests.support import AS_IF_LARGE, Folder
 def spark():
     settings = {
         "spark.driver.memory": "2g",
+        # Short jobs end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn300m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any wall-clock time that gets converted by accident.

@@ -36,7 +36,7 @@ def as_text(value) -> str:
 
 
 def landed(target: str, collection: str) -> list[str]:
-    files = Path(target, "landing", f"{collection}.json").glob("part-*")
+    files = Path(target, "landing.json", f"collection={collection}").glob("part-*")
     return [line for file in files for line in file.read_text(encoding="utf-8").split("\n") if line]
 
 

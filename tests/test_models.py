@@ -109,3 +109,5 @@ def test_users_who_act_alike_share_a_segment_however_few_there_are(spark, source
     visits = [activity(name, f"opened page {page}") for name, count in counts.items() for page in range(count)]
     source.add(BRONZE_ACTIVITIES, visits)
     assert rows_of(segment_users(spark, source)) == [("ann", 1.0, 0.0, 0.0, 0), ("bob", 1.0, 0.0, 0.0, 0)]
+    source.add(BRONZE_ACTIVITIES, [activity("cy", f"created entry {number}") for number in range(10)])
+    assert rows_of(segment_users(spark, source), "username", "segment") == [("ann", 0), ("bob", 0), ("cy", 1)]
