@@ -48,10 +48,9 @@ class EntryStore:
     therefore be cut anywhere, and applying one again changes nothing.
     """
 
-    def __init__(self, warehouse: Warehouse, totals: Totals | None = None, ids_per_range: int = IDS_PER_RANGE):
+    def __init__(self, warehouse: Warehouse, totals: Totals | None = None):
         self.warehouse = warehouse
         self._totals = totals
-        self._ids_per_range = ids_per_range
         # Totals are corrected against the versions that they have counted, so they keep their own copy.
         self.table = CURRENT_ENTRIES.named(f"{totals.table.name}_entries") if totals else CURRENT_ENTRIES
 
@@ -65,7 +64,7 @@ class EntryStore:
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of ``entry_changes`` rows, rewriting only the partitions that it touches."""
-        arrived = self._versions(changes)
+        arrived = _versions(changes)
         tables = [self.table, self._totals.table] if self._totals else [self.table]
         with StagedUpdate(self.warehouse, self.table.name, tables) as update:
             before = self.warehouse.read_touched(self.table, arrived)
@@ -73,16 +72,6 @@ class EntryStore:
             if self._totals:
                 update.stage(self._totals.table, self._corrected_totals(before, after))
 
-    def _versions(self, changes: DataFrame) -> DataFrame:
-        return changes.select(
-            "entry_id",
-            "change_id",
-            "changed_at",
-            "doc.*",
-            (F.col("op") == "delete").alias("is_deleted"),
-            F.expr(f"int(pmod(entry_id div {self._ids_per_range}, {MAX_RANGES}))").alias("id_range"),
-        ).withColumns({"date": parse_day(F.col("date")), "price": parse_price(F.col("price"))})
-
     def _corrected_totals(self, before: DataFrame, after: DataFrame) -> DataFrame:
         # Old versions are taken back and new ones added. Those that the batch left alone cancel out.
         totals = self._totals
@@ -93,6 +82,17 @@ class EntryStore:
         return totals.summed(stored.unionByName(corrections))
 
 
+def _versions(changes: DataFrame) -> DataFrame:
+    return changes.select(
+        "entry_id",
+        "change_id",
+        "changed_at",
+        "doc.*",
+        (F.col("op") == "delete").alias("is_deleted"),
+        F.expr(f"int(pmod(entry_id div {IDS_PER_RANGE}, {MAX_RANGES}))").alias("id_range"),
+    ).withColumns({"date": parse_day(F.col("date")), "price": parse_price(F.col("price"))})
+
+
 def _latest(versions: DataFrame) -> DataFrame:
     values = F.struct(*(name for name in versions.columns if name != "entry_id"))
     latest = F.max_by(values, F.struct("changed_at", "change_id"))

@@ -17,7 +17,7 @@ from tallyhouse.functions.text import matches
 MAX_DEPTH = 100
 
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\.)*+"'
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+"'
 _CONTAINER = r"(?!)"
 for _ in range(MAX_DEPTH):
     _CONTAINER = rf"""[\[{{](?:[^"'\[\]{{}}]++|{_STRING}|{_CONTAINER})*+[\]}}]"""

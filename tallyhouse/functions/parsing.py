@@ -24,8 +24,10 @@ _REAL_DAY = (
     r"|29/0?2/(?:[02468][048]|[13579][26]))"  # leap years
 )
 _CLOCK = r"(?:0?[1-9]|1[0-2]):[0-5]\d"
-_NUMBER = r" *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *"
-_ZERO = r"\A[^1-9]*[eE]"
+_DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_NUMBER = rf" *{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})? *"
+# Zero with any exponent, or any number with a huge negative one. Spark refuses these or labours over them.
+_VANISHING = rf" *(?=[^1-9]*[eE]|.*[eE]-0*[1-9]\d{{4}}){_DIGITS}[eE][+-]?\d+ *"
 
 
 def parse_day(text: Column) -> Column:
@@ -52,9 +54,8 @@ def parse_edit_time(text: Column) -> Column:
 
 def parse_price(text: Column) -> Column:
     """A decimal number, rounded half away from zero to cents; null beyond eight whole digits."""
-    # Spark takes a zero with a large exponent for an overflow.
-    zero = F.when(text.rlike(_ZERO), F.lit(0).cast(PRICE))
-    return F.when(matches(text, _NUMBER), F.coalesce(text.try_cast(PRICE), zero))
+    number = F.when(matches(text, _NUMBER), text.try_cast(PRICE))
+    return F.coalesce(number, F.when(matches(text, _VANISHING), F.lit(0).cast(PRICE)))
 
 
 def parse_flag(text: Column) -> Column:

@@ -20,7 +20,7 @@ from tallyhouse.silver.tables import Silver
 from tallyhouse.sources.scratch import materialize
 
 TEST_PERIOD_START = date(2025, 9, 1)
-# The cue that every item has, and which therefore learns the typical cost.
+# A cue that every item is given while learning, and which therefore holds the typical cost.
 ANY_ITEM = ""
 # The variance of the logarithm of a cost that a cue is credited with before it has been seen.
 PRIOR_VARIANCE = 0.25
@@ -33,7 +33,7 @@ def _basket() -> Column:
 
 def _cues() -> Column:
     wording = F.concat(F.lit("="), F.col("item"))
-    return F.array_distinct(F.concat(F.array(F.lit(ANY_ITEM), wording), F.split("item", r"\s+")))
+    return F.array_union(F.array(wording), F.regexp_extract_all("item", F.lit(r"\S+"), 0))
 
 
 def learn_costs(training: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def learn_costs(training: DataFrame) -> DataFrame:
         training.select("price", _basket().alias("basket"))
         .withColumns({"log_cost": F.log1p(F.col("price").cast("double") / size), "weight": F.pow(size, -4)})
         .withColumn("item", F.explode_outer("basket"))
-        .withColumn("cue", F.explode(_cues()))
+        .withColumn("cue", F.explode(F.array_append(_cues(), ANY_ITEM)))
     )
     seen = F.sum(weight)
     mean = F.sum(weight * cost) / seen
@@ -59,13 +59,16 @@ def with_estimated_price(texts: DataFrame, costs: DataFrame) -> DataFrame:
     cues = keyed.select("text_id", F.posexplode(_basket()).alias("place", "item")).select(
         "text_id", "place", F.explode(_cues()).alias("cue")
     )
+    log_cost = F.sum(F.col("trust") * F.col("log_cost")) / F.sum("trust")
+    typical = costs.where(F.col("cue") == ANY_ITEM).agg(F.zeroifnull(F.max("log_cost"))).scalar()
     item_costs = (
-        lookup(cues, costs, "cue", how="inner")
+        lookup(cues, costs, "cue")
         .groupBy("text_id", "place")
-        .agg(F.expm1(F.sum(F.col("trust") * F.col("log_cost")) / F.sum("trust")).alias("cost"))
+        .agg(log_cost.alias("log_cost"))
+        .select("text_id", F.expm1(F.coalesce("log_cost", typical)).alias("cost"))
     )
     estimates = item_costs.groupBy("text_id").agg(F.round(F.sum("cost"), 2).alias("estimated_price"))
-    return keyed.join(estimates, "text_id", "left").drop("text_id").fillna({"estimated_price": 0.0})
+    return keyed.join(estimates, "text_id").drop("text_id")
 
 
 def suggested_prices(entries: DataFrame, test_from: date = TEST_PERIOD_START) -> DataFrame:
@@ -81,7 +84,7 @@ def suggested_prices(entries: DataFrame, test_from: date = TEST_PERIOD_START) ->
         .agg(F.count_if(price.isNull()).alias("missing_count"))
     )
     costs = learn_costs(worded.where(money.is_plausible(price) & ~is_recent))
-    return with_estimated_price(materialize(wanted, "wordings"), costs)
+    return with_estimated_price(materialize(wanted, "wordings"), materialize(costs, "costs"))
 
 
 def estimate_missing_prices(spark: SparkSession, source: str, test_from: date = TEST_PERIOD_START) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import BRONZE_ENTRIES, QUARANTINED_ENTRIES, SILVER_ENTRIES
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.operators.reshape import repeat_rows
-from tallyhouse.quality.rules import Check, rules_on
+from tallyhouse.quality.rules import ENTRY_ROW_RULES, Check, rules_on
 from tallyhouse.silver.cleaning import clean_entries, count_copies
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
-ROW_RULES = [rule for rule in rules_on(SILVER_ENTRIES) if rule.is_per_row]
 (COPY_RULE,) = (rule for rule in rules_on(SILVER_ENTRIES) if rule.check is Check.DUPLICATE)
 
 
@@ -20,7 +19,7 @@ def split_by_rules(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Refused rows carry their ``failed_rules``. Of equal rows, all but one break the rule on copies.
     """
-    broken = F.array_compact(F.array(*(F.when(rule.is_broken(), rule.id) for rule in ROW_RULES)))
+    broken = F.array_compact(F.array(*(F.when(rule.is_broken(), rule.id) for rule in ENTRY_ROW_RULES)))
     judged = counted.withColumn("failed_rules", broken)
     is_clean = F.array_size("failed_rules") == 0
     surplus = judged.withColumns(
@@ -37,5 +36,5 @@ def quarantine_entries(spark: SparkSession, source: str, target: str | None = No
     outputs = dict(zip((SILVER_ENTRIES, QUARANTINED_ENTRIES), split_by_rules(counted)))
     side_by_side(spark, lambda table: silver.replace(table, outputs[table]), outputs)
     scratch.release(counted)
-    checked_columns = dict.fromkeys(column for rule in ROW_RULES for column in rule.columns)
+    checked_columns = dict.fromkeys(column for rule in ENTRY_ROW_RULES for column in rule.columns)
     return silver.read(QUARANTINED_ENTRIES).select(*checked_columns, "failed_rules")

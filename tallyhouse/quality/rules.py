@@ -109,6 +109,10 @@ def rules_on(table: Table, rules: Iterable[Rule] = DEFAULT_RULES) -> list[Rule]:
     return [rule for rule in rules if rule.table is table]
 
 
+# The built-in rules that one expense can break by itself.
+ENTRY_ROW_RULES = tuple(rule for rule in rules_on(SILVER_ENTRIES) if rule.is_per_row)
+
+
 def configured_rules(dq_checks: DataFrame) -> list[Rule]:
     """The active rules that name the silver layer and one of its cleaned tables, both in upper case."""
     tables = {table.name.upper(): table for table in CLEANED_TABLES}

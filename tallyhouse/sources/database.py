@@ -13,10 +13,10 @@ ROWS_PER_REQUEST = 10_000
 
 
 class Database:
-    """A database at a JDBC ``url``, to which no more than ``connections`` tasks talk at a time.
+    """A database at a JDBC ``url``, with up to ``connections`` tasks reading or writing a table.
 
     ``options`` go to Spark's JDBC source as they are: ``user``, ``password`` and the like.
-    Arrays are stored as JSON text, which every database can hold.
+    Arrays are stored as JSON text, which every database can hold. Names are quoted as in standard SQL.
     """
 
     def __init__(

@@ -69,6 +69,12 @@ class Warehouse:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.{self.file_format}"
 
+    def path_to_append(self, table: Table) -> str:
+        """The table's path, unless it was written as a whole: Spark would then read only the appended files."""
+        if files.exists(self.spark, f"{self.path(table)}/_SUCCESS"):
+            raise ValueError(f"{self.path(table)} is kept by full refreshes and cannot be appended to.")
+        return self.path(table)
+
     def exists(self, table: Table) -> bool:
         return files.exists(self.spark, self.path(table))
 
@@ -117,7 +123,7 @@ class Warehouse:
 
     def append_batch(self, table: Table, rows: DataFrame, batch: int | str) -> DataFrame:
         """Add one batch of rows and return them as written. A batch that is already complete is left as it is."""
-        path = f"{self.path(table)}/batch={batch}"
+        path = f"{self.path_to_append(table)}/batch={batch}"
         if not files.exists(self.spark, f"{path}/_SUCCESS"):
             conform(rows, table).write.save(path, self.file_format, "overwrite")
         return self._load(table, path)

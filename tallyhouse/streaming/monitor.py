@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import BRONZE_ENTRIES, DAILY_VIOLATIONS
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.reshape import as_rows
-from tallyhouse.quality.quarantine import ROW_RULES
+from tallyhouse.quality.rules import ENTRY_ROW_RULES
 from tallyhouse.silver.cleaning import clean_entries
 from tallyhouse.streaming.runner import UNTIL_CAUGHT_UP, Schedule, StreamJob
 
@@ -17,11 +17,11 @@ def daily_violations(entries: DataFrame) -> DataFrame:
         entries.groupBy(day_of("entry_created_at").alias("created_on"))
         .agg(
             F.count("*").alias("rows_checked"),
-            *(F.count_if(rule.is_broken()).alias(f"rule_{rule.id}") for rule in ROW_RULES),
+            *(F.count_if(rule.is_broken()).alias(f"rule_{rule.id}") for rule in ENTRY_ROW_RULES),
         )
         .select(
             "created_on",
-            as_rows(dict(rule_id=rule.id, violations=F.col(f"rule_{rule.id}")) for rule in ROW_RULES),
+            as_rows(dict(rule_id=rule.id, violations=F.col(f"rule_{rule.id}")) for rule in ENTRY_ROW_RULES),
             "rows_checked",
         )
         .where(F.col("violations") > 0)

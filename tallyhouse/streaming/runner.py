@@ -53,7 +53,7 @@ class StreamJob:
     def append_to(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append each row exactly once, and return the table."""
         writer = conform(rows, table).writeStream.format(self.target.file_format)
-        self._run(writer.option("path", self.target.path(table)))
+        self._run(writer.option("path", self.target.path_to_append(table)))
         return self.target.read_or_empty(table)
 
     def keep_up_to_date(self, table: Table, aggregate: DataFrame) -> DataFrame:

@@ -57,6 +57,13 @@ def test_appending_a_batch_again_does_not_double_it(spark, target):
     assert rows_of(warehouse.read(BILLS), "number") == [(1,), (2,)]
 
 
+def test_a_table_that_was_written_as_a_whole_refuses_batches(spark, target):
+    warehouse = Warehouse(spark, target)
+    warehouse.replace(BILLS, bills(spark, 1))
+    with pytest.raises(ValueError, match="cannot be appended to"):
+        warehouse.append_batch(BILLS, bills(spark, 2), 0)
+
+
 def test_the_remains_of_a_stopped_write_are_no_table(spark, target):
     warehouse = Warehouse(spark, target)
     Path(warehouse.path(BILLS), "_temporary").mkdir(parents=True)
