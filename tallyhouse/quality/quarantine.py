@@ -32,7 +32,8 @@ def split_by_rules(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Refresh ``silver_entries`` with the expenses that pass, and quarantine the others with their reasons."""
     silver, scratch = Warehouse.for_output(spark, target), Scratch(spark, "quarantine")
-    counted = scratch.store(count_copies(clean_entries(Warehouse(spark, source).read(BRONZE_ENTRIES, audit=True))))
+    entries = clean_entries(Warehouse(spark, source).read(BRONZE_ENTRIES, audit=True))
+    counted = scratch.store(count_copies(entries, "entry_created_at"))
     outputs = dict(zip((SILVER_ENTRIES, QUARANTINED_ENTRIES), split_by_rules(counted)))
     side_by_side(spark, lambda table: silver.replace(table, outputs[table]), outputs)
     scratch.release(counted)

@@ -17,19 +17,28 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every expression takes longer than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# One machine works on small tables, which these settings spread over its cores in small memory pages.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.buffer.pageSize": "2m",
+}
+
+_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
 def build_session(
     app_name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, whatever ``spark-submit`` names is used."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    for_master = LOCAL_SETTINGS if _LOCAL_MASTER.fullmatch(master or "") else {}
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **for_master, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    return _LOCAL_MASTER.fullmatch(spark.sparkContext.master) is not None
 
 
 @contextmanager

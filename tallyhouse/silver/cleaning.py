@@ -58,19 +58,17 @@ def type_activities(bronze_activities: DataFrame) -> DataFrame:
 
 def clean_activities(bronze_activities: DataFrame) -> DataFrame:
     """Typed activities, each once."""
-    activities = type_activities(bronze_activities)
-    time_first = dict.fromkeys(["activity_created_at", *activities.columns])
-    return count_copies(activities.select(*time_first)).select(*activities.columns)
+    return count_copies(type_activities(bronze_activities), "activity_created_at").drop("copies")
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
+def count_copies(rows: DataFrame, time: str) -> DataFrame:
     """Each distinct row with its number of ``copies``, and the audit columns of its earliest load, if any.
 
-    Finding that load sorts the rows, which is quickest if their first column tells most of them apart.
+    Finding that load sorts the rows, which is quickest by their ``time`` first, as it tells most apart.
     """
     values = [name for name in rows.columns if name not in AUDIT_COLUMNS]
-    copies = F.count("*").alias("copies")
+    groups, copies = rows.groupBy(*dict.fromkeys([time, *values])), F.count("*").alias("copies")
     if values == rows.columns:
-        return rows.groupBy(*values).agg(copies)
+        return groups.agg(copies).select(*values, "copies")
     first_load = F.min(F.struct(*AUDIT_COLUMNS)).alias("first_load")
-    return rows.groupBy(*values).agg(copies, first_load).select(*values, "first_load.*", "copies")
+    return groups.agg(copies, first_load).select(*values, "first_load.*", "copies")
