@@ -4,23 +4,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.bronze.loading import ENTRIES
-from tallyhouse.catalog import ENTRY_CHANGES, ENTRY_HISTORY, SOURCE_DOCS, TOTAL
-from tallyhouse.functions.dates import minutes_between, month_label, month_number
+from tallyhouse.catalog import ENTRY_CHANGES, ENTRY_HISTORY, SOURCE_DOCS, TOTAL, WALL_CLOCK
+from tallyhouse.functions import money
+from tallyhouse.functions.dates import minutes_between, month_label, month_number, year_month
 from tallyhouse.functions.documents import elements, field_text, field_value, with_fields
-from tallyhouse.functions.parsing import parse_price
+from tallyhouse.functions.parsing import parse_day, parse_price
 from tallyhouse.operators.medians import medians
 from tallyhouse.operators.running import Running, with_running
 from tallyhouse.silver.tables import Silver
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def validity_periods(changes: DataFrame) -> DataFrame:
-    """Each version of each expense, valid from its change until the next one, which may be a delete."""
+def validity_periods(changes: DataFrame, *fields: str) -> DataFrame:
+    """Each version of each expense, valid from its change until the next one, which may be a delete.
+
+    A version has its ``price``, and any other ``fields`` of its document as they were written.
+    """
     is_version = F.col("op") != "delete"
-    distinct = changes.select("change_id", "entry_id", "op", "changed_at", "doc.paid_by", "doc.price").distinct()
+    values = (f"doc.{field}" for field in ("price", *fields))
     return (
         with_running(
-            distinct,
+            changes.select("change_id", "entry_id", "op", "changed_at", *values).distinct(),
             ["entry_id"],
             ["changed_at", "change_id"],
             version_no=Running(F.sum, is_version.cast("int"), inclusive=True),
@@ -29,7 +33,28 @@ def validity_periods(changes: DataFrame) -> DataFrame:
         .where(is_version)
         .withColumns({"is_current": F.col("valid_to").isNull(), "price": parse_price(F.col("price"))})
         .withColumnRenamed("changed_at", "valid_from")
-        .select(*ENTRY_HISTORY.columns)
+        .drop("op")
+    )
+
+
+def restated_months(changes: DataFrame) -> DataFrame:
+    """The expenses dated in each month and their total, as they stood when the month ended and as they do now."""
+    month_end = (F.last_day("date") + 1).cast(WALL_CLOCK)
+    now = F.col("is_current")
+    at_close = (F.col("valid_from") < month_end) & (now | (F.col("valid_to") >= month_end))
+    return (
+        validity_periods(changes, "date")
+        .withColumn("date", parse_day(F.col("date")))
+        .where(F.col("date").isNotNull())
+        .groupBy(year_month("date").alias("year_month"))
+        .agg(
+            F.count_if(at_close).alias("entries_at_close"),
+            money.total_or_zero(F.when(at_close, F.col("price"))).alias("total_at_close"),
+            F.count_if(now).alias("entries_now"),
+            money.total_or_zero(F.when(now, F.col("price"))).alias("total_now"),
+        )
+        .where(F.col("entries_at_close") + F.col("entries_now") > 0)
+        .withColumn("restated_by", (F.col("total_now") - F.col("total_at_close")).cast(TOTAL))
     )
 
 
@@ -82,8 +107,18 @@ def monthly_edits(entries: DataFrame) -> DataFrame:
 
 def entry_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Refresh the table of every version of each expense, in which past states can be looked up."""
-    changes = Warehouse(spark, source).read(ENTRY_CHANGES)
-    return Warehouse.for_output(spark, target).replace(ENTRY_HISTORY, validity_periods(changes))
+    versions = validity_periods(Warehouse(spark, source).read(ENTRY_CHANGES), "paid_by")
+    return Warehouse.for_output(spark, target).replace(ENTRY_HISTORY, versions.select(*ENTRY_HISTORY.columns))
+
+
+def spending_restatements(spark: SparkSession, source: str) -> DataFrame:
+    """Show how far each month's spending has moved since that month ended.
+
+    Backdated, edited and deleted expenses change a figure after it was first reported. One row per month
+    that has dated expenses now or had them at its end, with their number and total at both moments.
+    Changes count from when they happened, not from when they were received.
+    """
+    return restated_months(Warehouse(spark, source).read(ENTRY_CHANGES))
 
 
 def entry_version_history(spark: SparkSession, source: str) -> DataFrame:

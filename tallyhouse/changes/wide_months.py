@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import WIDE
 from tallyhouse.functions import money
-from tallyhouse.functions.dates import wall_clock
+from tallyhouse.functions.dates import month_number, wall_clock
 from tallyhouse.silver.tables import Silver
+from tallyhouse.silver.wide import build_wide
 from tallyhouse.sources.progress import StagedUpdate
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse, in_partitions, partitions_of, with_audit
@@ -20,6 +21,13 @@ def _recorded_since(since: datetime) -> Column:
     return F.col("entry_created_at").isNotNull() & (F.col("entry_created_at") >= wall_clock(since))
 
 
+def _in_months_of_actions(entries: DataFrame) -> Column:
+    """Whether an activity lies in one of the months, 1,200 at most, in which the expenses were created or edited."""
+    times = entries.select(F.explode(F.array("entry_created_at", "entry_updated_at")).alias("time"))
+    (months,) = times.agg(F.collect_set(month_number("time"))).first()
+    return month_number("activity_created_at").isin(months)
+
+
 def add_recent_entries(silver: Silver, warehouse: Warehouse, since: datetime) -> set[str | None]:
     """Bring the expenses recorded ``since`` a time into the wide table, and return the months rewritten.
 
@@ -27,15 +35,16 @@ def add_recent_entries(silver: Silver, warehouse: Warehouse, since: datetime) ->
     If there is no wide table yet, it is first built from the expenses recorded before.
     """
     is_recent = _recorded_since(since)
-    scratch = Scratch(warehouse.spark, "recent")
     if not warehouse.is_complete(WIDE):
-        warehouse.replace(WIDE, silver.wide_rows_of(silver.entries.where(~is_recent)))
-    recent = scratch.store(silver.wide_rows_of(silver.entries.where(is_recent)))
-    months = partitions_of(WIDE, recent)
-    with StagedUpdate(warehouse, WIDE.name, [WIDE]) as update:
+        earlier = silver.entries.where(~is_recent)
+        warehouse.replace(WIDE, build_wide(earlier, silver.activities, silver.users, silver.calendar))
+    with Scratch(warehouse.spark, "recent") as scratch, StagedUpdate(warehouse, WIDE.name, [WIDE]) as update:
+        entries = scratch.store(silver.entries.where(is_recent))
+        rows = build_wide(entries, silver.activities, silver.users, silver.calendar, _in_months_of_actions(entries))
+        recent = scratch.store(rows)
+        months = partitions_of(WIDE, recent)
         kept = warehouse.read(WIDE, audit=True).where(in_partitions(WIDE, months) & ~is_recent)
         update.stage(WIDE, kept.unionByName(with_audit(recent)))
-    scratch.release(recent)
     return months
 
 

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -14,7 +15,7 @@ from tallyhouse.session import build_session
 from tallyhouse.streaming.runner import Schedule
 
 SHOWN_ROWS = 40
-_READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {int: int, int | None: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def _overview() -> str:
@@ -33,8 +34,10 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             parser.add_argument(flag, required=True, help="the folder that the job writes its tables to")
         elif default is False:
             parser.add_argument(flag, action="store_true")
-        elif type(default) in _READERS:
-            parser.add_argument(flag, type=_READERS[type(default)], default=default, help="default: %(default)s")
+        elif parameter.annotation in _READERS:
+            parser.add_argument(flag, type=_READERS[parameter.annotation], default=default, help="default: %(default)s")
+        elif name == "collections":
+            parser.add_argument(flag, nargs="+", metavar="NAME", default=default, help=f"default: {' '.join(default)}")
         elif isinstance(default, Schedule):
             hint = "keep running, and look for new files this often, such as '5 minutes'"
             parser.add_argument("--every", dest=name, metavar="INTERVAL", type=Schedule, default=default, help=hint)
@@ -54,6 +57,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one job. The exit status is 1 if a quality gate that was told to be strict has failed."""
     options = vars(build_parser().parse_args(arguments))
     name, output = options.pop("job"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         result = JOBS[name](spark or build_session(f"tallyhouse {name}"), **options)
     except QualityGateError as error:

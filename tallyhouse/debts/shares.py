@@ -1,6 +1,6 @@
 """The shares that people owe each other for expenses, and what they add up to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import TOTAL
@@ -30,16 +30,26 @@ def member_shares(entries: DataFrame) -> DataFrame:
     )
 
 
+def seen_from_both_sides(shares: DataFrame) -> DataFrame:
+    """Each share twice: under the ``username`` of its creditor, who ``lends`` it, and under that of its debtor."""
+    sides = as_rows([dict(username=F.col("creditor"), lends=True), dict(username=F.col("debtor"), lends=False)])
+    return shares.select("*", sides)
+
+
+def lent_and_borrowed() -> list[Column]:
+    """Aggregates over :func:`seen_from_both_sides`."""
+    return [
+        money.total_or_zero(F.when(F.col("lends"), F.col("share"))).alias("lent"),
+        money.total_or_zero(F.when(~F.col("lends"), F.col("share"))).alias("borrowed"),
+    ]
+
+
 def positions(shares: DataFrame) -> DataFrame:
     """What each person has lent and borrowed in all. The net balances add up to zero."""
-    sides = as_rows([dict(username=F.col("creditor"), lends=True), dict(username=F.col("debtor"), lends=False)])
     return (
-        shares.select("share", sides)
+        seen_from_both_sides(shares)
         .groupBy("username")
-        .agg(
-            money.total_or_zero(F.when(F.col("lends"), F.col("share"))).alias("lent"),
-            money.total_or_zero(F.when(~F.col("lends"), F.col("share"))).alias("borrowed"),
-        )
+        .agg(*lent_and_borrowed())
         .withColumn("net_balance", (F.col("lent") - F.col("borrowed")).cast(TOTAL))
         .withColumn("is_creditor", F.col("net_balance") > 0)
     )

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import TOTAL
 from tallyhouse.debts.shares import PAIR, by_pair, explode_members, with_direction
 from tallyhouse.functions import money
+from tallyhouse.functions.dates import REPORTING_DATE
 from tallyhouse.operators.bursts import with_run_number
 
-REPORTING_DATE = date(2025, 11, 30)
-
 
 def debt_cycles(shares: DataFrame) -> DataFrame:
     """Each stretch of time in which one person owed another: when it opened and closed, and its peak.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import WALL_CLOCK
 
+# The day that reports look back from unless they are given another.
+REPORTING_DATE = date(2025, 11, 30)
+
 
 def wall_clock(moment: date | datetime) -> Column:
     """A constant wall-clock time. A date stands for its midnight."""

@@ -1,8 +1,7 @@
 """Read the app's text forms of days, times, money and flags. Unreadable text gives null.
 
-A pattern decides what is readable, and only then are the numbers cut out of the text. That keeps
-the rules independent of ANSI mode and the locale, spares dirty rows the cost of an exception, and
-takes about half the time of a general date parser.
+A pattern decides what is readable, and only that text is converted. This keeps the rules independent
+of ANSI mode, and spares dirty rows the cost of an exception.
 """
 
 from pyspark.sql import Column
@@ -15,6 +14,9 @@ from tallyhouse.functions.text import fold, matches
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
+# How the app writes a time, and the century of its two-digit years.
+STAMP_FORMAT = "h:mm a - d/M/yy"
+SIGNUP_FORMAT = "d/M/yy h:mm a"
 CENTURY = 2000
 
 _REAL_DAY = (
@@ -32,24 +34,26 @@ _VANISHING = rf" *(?=[^1-9]*[eE]|.*[eE]-0*[1-9]\d{{4}}){_DIGITS}[eE][+-]?\d+ *"
 
 def parse_day(text: Column) -> Column:
     """``4/7/24`` as 4 July 2024."""
-    return _if_readable(text, _REAL_DAY, _day(text), "date")
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    date = F.make_date(year.cast("int") + CENTURY, month.cast("int"), day.cast("int"))
+    return _if_readable(text, _REAL_DAY, date, "date")
 
 
 def parse_stamp(text: Column) -> Column:
     """``3:05 PM - 4/7/24``, with AM or PM in any case."""
-    return _if_readable(text, f"{_CLOCK} [AaPp][Mm] - {_REAL_DAY}", _last_midnight(text) + _since_midnight(text))
+    return _if_readable(text, f"{_CLOCK} [AaPp][Mm] - {_REAL_DAY}", F.to_timestamp_ntz(text, F.lit(STAMP_FORMAT)))
 
 
 def parse_signup_time(text: Column) -> Column:
     """``4/7/24 3:05 PM``, with AM or PM in any case."""
-    time = _day(F.substring_index(text, " ", 1)).cast(WALL_CLOCK) + _since_midnight(F.substring_index(text, " ", -2))
-    return _if_readable(text, f"{_REAL_DAY} {_CLOCK} [AaPp][Mm]", time)
+    return _if_readable(text, f"{_REAL_DAY} {_CLOCK} [AaPp][Mm]", F.to_timestamp_ntz(text, F.lit(SIGNUP_FORMAT)))
 
 
 def parse_edit_time(text: Column) -> Column:
     """A stamp with upper-case AM or PM, or from older clients a day alone, meaning midnight."""
-    elapsed = F.when(text.contains(":"), _since_midnight(text)).otherwise(F.expr("INTERVAL 0 MINUTE"))
-    return _if_readable(text, f"(?:{_CLOCK} [AP]M - )?{_REAL_DAY}", _last_midnight(text) + elapsed)
+    stamp = F.when(text.contains(":"), text).otherwise(F.concat(F.lit("12:00 AM - "), text))
+    return _if_readable(text, f"(?:{_CLOCK} [AP]M - )?{_REAL_DAY}", F.to_timestamp_ntz(stamp, F.lit(STAMP_FORMAT)))
 
 
 def parse_price(text: Column) -> Column:
@@ -67,20 +71,3 @@ def parse_flag(text: Column) -> Column:
 def _if_readable(text: Column, pattern: str, value: Column, kind: str = WALL_CLOCK) -> Column:
     # The default is never used. It proves to the optimizer that a test for null needs only the pattern.
     return F.when(matches(text, pattern), F.coalesce(value, F.lit(str(CENTURY)).cast(kind)))
-
-
-def _day(text: Column) -> Column:
-    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
-    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    return F.make_date(year.cast("int") + CENTURY, month.cast("int"), day.cast("int"))
-
-
-def _last_midnight(ending_in_day: Column) -> Column:
-    return _day(F.substring_index(ending_in_day, " ", -1)).cast(WALL_CLOCK)
-
-
-def _since_midnight(starting_with_clock: Column) -> Column:
-    hour, rest = (F.substring_index(starting_with_clock, ":", side) for side in (1, -1))
-    afternoon = F.when(F.substring(rest, 4, 1).isin("P", "p"), 12).otherwise(0)
-    minutes = (hour.cast("int") % 12 + afternoon) * 60 + F.substring(rest, 1, 2).cast("int")
-    return minutes.cast("interval minute")

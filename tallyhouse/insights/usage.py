@@ -9,7 +9,7 @@ from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.bursts import bursts
 from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.running import Running, with_running
-from tallyhouse.silver.calendar import FIRST_DAY, LAST_DAY
+from tallyhouse.silver.calendar import with_calendar
 from tallyhouse.silver.subsets import timed_user_activities
 from tallyhouse.silver.tables import Silver
 
@@ -21,12 +21,12 @@ def _unique_users() -> Column:
     return F.count_distinct(F.when(is_filled("username"), F.col("username"))).alias("unique_users")
 
 
-def ranked_dates(activities: DataFrame) -> DataFrame:
+def ranked_dates(activities: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each date of the calendar that has activities, with their number, their users and its rank."""
     # Only the totals of the calendar's 5,844 days are ranked.
     busiest_first = Window.orderBy(F.desc("activity_count"))
     return (
-        activities.where(F.col("date").between(FIRST_DAY, LAST_DAY))
+        with_calendar(activities, calendar)
         .groupBy("date")
         .agg(F.count("*").alias("activity_count"), _unique_users())
         .withColumn("busy_rank", F.rank().over(busiest_first))
@@ -78,7 +78,7 @@ def creations_with_last_visit(activities: DataFrame) -> DataFrame:
         .groupBy("username", time)
         .agg(F.count_if(APP_VERBS.is_creation()).alias("creations"), F.count("*").alias("actions"))
     )
-    last_visit = Running(F.max, F.when(F.col("actions") > F.col("creations"), time), inclusive=True)
+    last_visit = Running(F.max, F.when(F.col("creations") < F.col("actions"), time), inclusive=True)
     return (
         with_running(minutes, ["username"], ["activity_created_at"], month_number(time), last_visit_at=last_visit)
         .where(F.col("creations") > 0)
@@ -89,7 +89,8 @@ def creations_with_last_visit(activities: DataFrame) -> DataFrame:
 
 def activity_peaks(spark: SparkSession, source: str) -> DataFrame:
     """Rank dates by their number of activities, with the distinct users of each."""
-    return ranked_dates(Silver(spark, source).activities)
+    silver = Silver(spark, source)
+    return ranked_dates(silver.activities, silver.calendar)
 
 
 def activity_heatmap(spark: SparkSession, source: str) -> DataFrame:

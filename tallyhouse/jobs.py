@@ -5,13 +5,13 @@ Those that write tables also take a ``target`` folder. Without one they write to
 """
 
 from tallyhouse.bronze import landing, loading
-from tallyhouse.changes import batches, history, wide_months
-from tallyhouse.debts import network, settlement, shares, timeline
+from tallyhouse.changes import batches, delivery, history, wide_months
+from tallyhouse.debts import costs, network, settlement, shares, timeline
 from tallyhouse.gold import behavior, debt, patterns, spending
-from tallyhouse.insights import anomalies, audience, baskets, items, totals, usage
+from tallyhouse.insights import anomalies, audience, baskets, inflation, items, totals, usage
 from tallyhouse.models import categories, churn, forecast, prices, segments
 from tallyhouse.plans import bronze, end_to_end, gold, publish, silver
-from tallyhouse.quality import consistency, profiles, quarantine, suite
+from tallyhouse.quality import consistency, profiles, quarantine, suite, volumes
 from tallyhouse.silver import tables
 from tallyhouse.streaming import activities, balances, ingest, monitor
 
@@ -60,6 +60,7 @@ AREAS = {
         consistency.timestamp_consistency,
         consistency.entry_log_reconciliation,
         consistency.orphan_activities,
+        volumes.daily_volume_check,
     ),
     "Users and usage": (
         audience.monthly_active_users,
@@ -80,6 +81,7 @@ AREAS = {
         anomalies.double_submitted_entries,
         anomalies.recurring_expenses,
         anomalies.price_outliers,
+        inflation.price_inflation,
     ),
     "Items": (
         items.extract_items,
@@ -93,6 +95,7 @@ AREAS = {
     "Debts": (
         shares.explode_members,
         shares.user_debt_positions,
+        costs.user_monthly_cost,
         timeline.reimbursement_cycles,
         timeline.debt_aging,
         network.expense_circles,
@@ -108,6 +111,8 @@ AREAS = {
         history.entry_history,
         history.entry_version_history,
         history.entry_change_tracking,
+        history.spending_restatements,
+        delivery.change_delivery_report,
     ),
     "Streams": (
         ingest.stream_bronze_ingest,

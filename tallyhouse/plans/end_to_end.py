@@ -9,11 +9,11 @@ from tallyhouse.bronze.loading import LOADED_COLLECTIONS, Collection, land_for_l
 from tallyhouse.catalog import BRONZE_TABLES, GOLD_TABLES, WIDE, Table
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.operators.reshape import stack
-from tallyhouse.plans.gold import GOLD_JOBS
+from tallyhouse.plans.gold import refresh_all_gold
 from tallyhouse.plans.silver import BEFORE_THE_GATE, refresh_before_gate
 from tallyhouse.plans.summary import row_counts
 from tallyhouse.quality.rules import DEFAULT_RULES, Check, Rule
-from tallyhouse.quality.suite import check_and_log, failures
+from tallyhouse.quality.suite import QualityGateError, check_and_log, failures, rules_in
 from tallyhouse.silver.tables import Silver, denorm_wide
 from tallyhouse.sources.progress import Progress
 from tallyhouse.sources.warehouse import Warehouse
@@ -23,7 +23,12 @@ GATE_RULES = tuple(rule for rule in DEFAULT_RULES if rule.check is Check.RANGE)
 
 
 def run_end_to_end(
-    spark: SparkSession, source: str, target: str | None = None, rules: Sequence[Rule] = GATE_RULES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    rules: Sequence[Rule] = GATE_RULES,
+    use_dq_checks: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Take an export through landing, bronze and the gated silver layer to the twelve gold tables.
 
@@ -31,6 +36,7 @@ def run_end_to_end(
     run that stopped with an error is taken up by the next call with the same ``target``, which skips
     the tables that are finished; after a run has ended, the next call starts a new one.
     """
+    rules = rules_in(spark, source) if use_dq_checks else rules
     warehouse = Warehouse.for_output(spark, target)
     ended_runs = Progress(warehouse, "end_to_end/ended")
     run_id = f"end-to-end-{len(ended_runs.steps()) + 1}"
@@ -46,13 +52,15 @@ def run_end_to_end(
     side_by_side(spark, load, LOADED_COLLECTIONS)
     side_by_side(spark, clean, BEFORE_THE_GATE)
     layers = dict(bronze=BRONZE_TABLES, silver=BEFORE_THE_GATE)
-    if progress.is_done("gate") or not failures(check_and_log(rules, warehouse.read, warehouse, run_id)):
+    failed = {} if progress.is_done("gate") else failures(check_and_log(rules, warehouse.read, warehouse, run_id))
+    if not failed:
         progress.mark_done("gate")
         progress.once(WIDE.name, lambda: denorm_wide(spark, warehouse.root, warehouse.root))
-        silver = Silver(spark, warehouse.root, rules_source=source)
-        side_by_side(spark, lambda job: job.refresh(silver, warehouse, progress), GOLD_JOBS)
+        refresh_all_gold(Silver(spark, warehouse.root, rules_source=source), warehouse, progress)
         layers.update(silver=(*BEFORE_THE_GATE, WIDE), gold=GOLD_TABLES)
     ended_runs.mark_done(run_id)
+    if failed and strict:
+        raise QualityGateError(failed)
     return stack(
         row_counts(warehouse.read, tables).select(F.lit(layer).alias("layer"), "*") for layer, tables in layers.items()
     )

@@ -9,7 +9,7 @@ from tallyhouse.catalog import CALENDAR, CLEANED_TABLES, WIDE, Table
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.operators.reshape import constant_rows, stack
 from tallyhouse.quality.rules import DEFAULT_RULES, Rule, rules_on
-from tallyhouse.quality.suite import check_and_log, failures
+from tallyhouse.quality.suite import QualityGateError, check_and_log, failures, rules_in
 from tallyhouse.silver.calendar import build_calendar
 from tallyhouse.silver.tables import denorm_wide, refresh_cleaned
 from tallyhouse.sources.warehouse import Warehouse
@@ -26,16 +26,24 @@ def refresh_before_gate(table: Table, bronze: Warehouse, silver: Warehouse) -> N
 
 
 def run_silver(
-    spark: SparkSession, source: str, target: str | None = None, rules: Sequence[Rule] = DEFAULT_RULES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    use_dq_checks: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Refresh the calendar and the cleaned tables, check them, and build the wide table if all pass.
 
     All results are logged before the gate decides. A table that breaks a rule is reported as
     ``failed`` rather than as an error; the wide table is then ``blocked``, and an earlier one stays.
     """
+    rules = rules_in(spark, source) if use_dq_checks else rules
     bronze, silver = Warehouse(spark, source), Warehouse.for_output(spark, target)
     side_by_side(spark, lambda table: refresh_before_gate(table, bronze, silver), BEFORE_THE_GATE)
     failed = failures(check_and_log(rules, silver.read, silver))
+    if failed and strict:
+        raise QualityGateError(failed)
 
     def report(table: Table) -> DataFrame:
         return silver.read(table).agg(

@@ -31,11 +31,11 @@ def split_by_rules(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def quarantine_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Refresh ``silver_entries`` with the expenses that pass, and quarantine the others with their reasons."""
-    silver, scratch = Warehouse.for_output(spark, target), Scratch(spark, "quarantine")
+    silver = Warehouse.for_output(spark, target)
     entries = clean_entries(Warehouse(spark, source).read(BRONZE_ENTRIES, audit=True))
-    counted = scratch.store(count_copies(entries, "entry_created_at"))
-    outputs = dict(zip((SILVER_ENTRIES, QUARANTINED_ENTRIES), split_by_rules(counted)))
-    side_by_side(spark, lambda table: silver.replace(table, outputs[table]), outputs)
-    scratch.release(counted)
+    with Scratch(spark, "quarantine") as scratch:
+        accepted, refused = split_by_rules(scratch.store(count_copies(entries, "entry_created_at")))
+        outputs = {SILVER_ENTRIES: accepted, QUARANTINED_ENTRIES: refused}
+        side_by_side(spark, lambda table: silver.replace(table, outputs[table]), outputs)
     checked_columns = dict.fromkeys(column for rule in ENTRY_ROW_RULES for column in rule.columns)
     return silver.read(QUARANTINED_ENTRIES).select(*checked_columns, "failed_rules")

@@ -1,8 +1,9 @@
 """Run quality rules, log one result for each, and stop later stages when one has failed."""
 
+import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +16,15 @@ from tallyhouse.quality.rules import DEFAULT_RULES, SUCCESS, Check, Rule, config
 from tallyhouse.silver.tables import Silver
 from tallyhouse.sources.warehouse import Warehouse, no_rows
 
+logger = logging.getLogger(__name__)
+
 
 class QualityGateError(RuntimeError):
     """At least one quality rule has failed. Its result is already in ``dq_results``."""
 
+    def __init__(self, failed: Mapping[str, int]):
+        super().__init__(", ".join(f"{count} failed on {table}" for table, count in sorted(failed.items())))
+
 
 def evaluate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One ``result`` for each of the rules, all of which concern these rows.
@@ -84,13 +90,21 @@ def check_and_log(
 
 def failures(results: DataFrame) -> Counter[str]:
     """How many rules failed on each table. A rule that could not be run has failed too."""
-    return Counter(row.table_name for row in results.where(F.col("result") != SUCCESS).select("table_name").collect())
+    failed = results.where(F.col("result") != SUCCESS).collect()
+    for row in failed:
+        logger.info("Rule %d, the %s, gave %s", row.id, row.comments, row.result)
+    return Counter(row.table_name for row in failed)
 
 
 def gate(results: DataFrame) -> None:
     """Raise :class:`QualityGateError` unless every rule passed."""
     if failed := failures(results):
-        raise QualityGateError(", ".join(f"{count} failed on {table}" for table, count in sorted(failed.items())))
+        raise QualityGateError(failed)
+
+
+def rules_in(spark: SparkSession, source: str) -> list[Rule]:
+    """The active rules of a folder's ``dq_checks`` table."""
+    return configured_rules(Warehouse(spark, source).read(DQ_CHECKS))
 
 
 def _run(spark: SparkSession, source: str, target: str | None, rules: Sequence[Rule], strict: bool) -> DataFrame:
@@ -105,8 +119,7 @@ def dq_run_suite(spark: SparkSession, source: str, target: str | None = None, st
 
     A failed rule shows in its result. With ``strict`` it is also an error, raised after the log is written.
     """
-    rules = configured_rules(Warehouse(spark, source).read(DQ_CHECKS))
-    return _run(spark, source, target, rules, strict).select("id", "result", "comments")
+    return _run(spark, source, target, rules_in(spark, source), strict).select("id", "result", "comments")
 
 
 def dq_default_rules(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:

@@ -1,20 +1,19 @@
 """The silver tables of a folder, and the jobs that refresh one of them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.catalog import Table
-from tallyhouse.concurrency import side_by_side
 from tallyhouse.operators.keywords import KeywordRules
 from tallyhouse.silver.calendar import build_calendar
 from tallyhouse.silver.cleaning import clean_activities, clean_entries, clean_users, type_activities
 from tallyhouse.silver.wide import build_wide
 from tallyhouse.sources.keywords import keyword_rules
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 _CLEANED_FROM: dict[Table, tuple[Table, Callable[[DataFrame], DataFrame]]] = {
@@ -36,6 +35,7 @@ class Silver:
         self._spark = spark
         self._warehouse = Warehouse(spark, source)
         self._rules_source = rules_source or source
+        self._held: dict[Table, DataFrame] = {}
 
     @cached_property
     def users(self) -> DataFrame:
@@ -70,30 +70,35 @@ class Silver:
 
     def rows(self, table: Table) -> DataFrame:
         """The rows of a cleaned table or of the wide table, stored or else derived."""
+        if table in self._held:
+            return self._held[table]
         return self._warehouse.read(table) if self._warehouse.is_complete(table) else self.derived(table)
 
     def derived(self, table: Table) -> DataFrame:
         """The rows that a table's inputs give now, whatever is stored for the table itself."""
         if table is catalog.WIDE:
-            return self.wide_rows_of(self.entries)
+            return build_wide(self.entries, self.activities, self.users, self.calendar)
         bronze_table, clean = _CLEANED_FROM[table]
         return clean(self._warehouse.read(bronze_table))
 
-    def wide_rows_of(self, entries: DataFrame) -> DataFrame:
-        """The wide rows of some of the expenses."""
-        return build_wide(entries, self.activities, self.users, self.calendar)
-
-    def shared(self, table: Table, *columns: str) -> DataFrame:
-        """A table, or some of its columns, for several readers: it is derived once at most."""
-        if self._warehouse.is_complete(table):
-            return self._warehouse.read(table)
-        return materialize(self.derived(table).select(*columns or table.columns), table.name)
-
-    def with_stored(self, *tables: Table) -> Self:
-        """Silver rows in scratch space that hold just these tables, for several jobs to start from."""
-        scratch = Warehouse.for_output(self._spark, None)
-        side_by_side(self._spark, lambda table: scratch.replace(table.unpartitioned, self.rows(table)), tables)
-        return type(self)(self._spark, scratch.root, self._rules_source)
+    @contextmanager
+    def shared(self, table: Table, *columns: str) -> Iterator[DataFrame]:
+        """A table, or some of its columns, for several readers within a block: it is derived once at most."""
+        if table in self._held or self._warehouse.is_complete(table):
+            yield self.rows(table)
+        else:
+            with Scratch(self._spark, table.name) as scratch:
+                yield scratch.store(self.derived(table).select(*columns or table.columns))
+
+    @contextmanager
+    def holding(self, table: Table, *columns: str) -> Iterator[None]:
+        """Like :meth:`shared`, for all jobs that ask this object for the table within the block."""
+        with self.shared(table, *columns) as rows:
+            self._held[table] = rows
+            try:
+                yield
+            finally:
+                del self._held[table]
 
 
 def refresh_cleaned(table: Table, bronze: Warehouse, silver: Warehouse) -> DataFrame:

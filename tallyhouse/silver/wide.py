@@ -37,13 +37,14 @@ def with_last_action(entries: DataFrame) -> DataFrame:
     )
 
 
-def log_lines(activities: DataFrame) -> DataFrame:
-    """Each ``activity`` under the match keys of the expense that it would describe."""
+def log_lines(activities: DataFrame, *carried: str) -> DataFrame:
+    """Each ``activity``, and any ``carried`` columns, under the match keys of the expense it would describe."""
     return activities.select(
         F.col("username").alias("paid_by"),
         F.col("activity_created_at").alias("matched_at"),
         subject(F.col("activity")).alias("label"),
         "activity",
+        *carried,
     )
 
 
@@ -52,10 +53,11 @@ def names_action(kind: Column | str) -> Column:
     return F.lower("activity").contains(kind)
 
 
-def logged_actions(activities: DataFrame) -> DataFrame:
+def logged_actions(activities: DataFrame, *carried: str) -> DataFrame:
     """The log lines that can match an expense, once for each ``kind`` of action that they mention."""
-    lines = log_lines(activities).where(names_action(CREATED) | names_action(UPDATED)).dropna()
-    return lines.withColumn("kind", F.explode(F.lit([CREATED, UPDATED]))).where(names_action(F.col("kind")))
+    lines = log_lines(activities.where(names_action(CREATED) | names_action(UPDATED)), *carried)
+    kinds = lines.dropna(subset=MATCH_KEYS).withColumn("kind", F.explode(F.lit([CREATED, UPDATED])))
+    return kinds.where(names_action(F.col("kind")))
 
 
 def predates_log(activities: DataFrame) -> Column:
@@ -82,7 +84,7 @@ def could_match(entries: DataFrame, activities: DataFrame) -> Column:
     return sentence.contains("for") | F.array_contains(coincidences.scalar(), bucket(subject(sentence)))
 
 
-def match_entries(entries: DataFrame, activities: DataFrame) -> DataFrame:
+def match_entries(entries: DataFrame, activities: DataFrame, is_early: Column) -> DataFrame:
     """The distinct expenses that the log vouches for or that predate it, each with its ``activity``.
 
     An early expense looks for any activity at its creation and stays even without one. If it was
@@ -99,7 +101,7 @@ def match_entries(entries: DataFrame, activities: DataFrame) -> DataFrame:
     )
     return (
         with_last_action(entries.distinct())
-        .withColumn("is_early", predates_log(activities))
+        .withColumn("is_early", is_early)
         .select(*entries.columns, "label", F.inline(lookups))
         .join(log_lines(activities.where(could_match(entries, activities))), MATCH_KEYS, "left")
         .where((F.col("kind") == _ANY_ACTION) | names_action(F.col("kind")))
@@ -114,7 +116,14 @@ def with_payer_accounts(rows: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(rows, accounts, "paid_by")
 
 
-def build_wide(entries: DataFrame, activities: DataFrame, users: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The rows of the wide table, from the three cleaned tables and the calendar."""
-    described = with_payer_accounts(match_entries(entries, activities), users)
+def build_wide(
+    entries: DataFrame, activities: DataFrame, users: DataFrame, calendar: DataFrame, searched: Column | None = None
+) -> DataFrame:
+    """The rows of the wide table, from the three cleaned tables and the calendar.
+
+    A caller who knows in which part of the log the matches lie names it as ``searched``, and the rest
+    is not shuffled. The day on which the log begins is still taken from all of it.
+    """
+    candidates = activities if searched is None else activities.where(searched)
+    described = with_payer_accounts(match_entries(entries, candidates, predates_log(activities)), users)
     return with_calendar(described, calendar, "left").selectExpr(*WIDE.columns)

@@ -1,5 +1,6 @@
 """Declared tables in a relational database, written and read in parallel over JDBC."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import Table
 from tallyhouse.sources.warehouse import conform
 
+logger = logging.getLogger(__name__)
+
 LOAD_ATTEMPTS = 3
 ROWS_PER_REQUEST = 10_000
 
@@ -75,6 +78,7 @@ class Database:
             f"INSERT INTO {name} ({into}) SELECT {values} FROM {loading}",
             f"DROP TABLE {loading}",
         )
+        logger.info("Published %s", name)
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements in one transaction."""
@@ -98,6 +102,7 @@ class Database:
             self._writer(rows, name).save(mode="overwrite")
             if self._reader(f"(SELECT COUNT(*) AS loaded FROM {name}) c").load().first()[0] == expected:
                 return
+            logger.warning("%s does not hold the %d rows that were loaded into it", name, expected)
         raise RuntimeError(f"{name} did not hold the expected {expected} rows after {LOAD_ATTEMPTS} attempts.")
 
     def _spellings(self, table: Table) -> dict[str, str]:

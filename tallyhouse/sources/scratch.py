@@ -6,6 +6,7 @@ executor, and a plan that reads them starts afresh, with real sizes for the opti
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -31,13 +32,22 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Scratch:
-    """Intermediate tables of one computation, which may drop those it no longer needs."""
+    """Intermediate tables of one computation, which may drop those it no longer needs.
+
+    Used in a ``with`` block, it drops all of them when the block ends.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._folder = fresh_folder(spark, purpose)
         self._written: list[tuple[DataFrame, str]] = []
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.release(*(table for table, _ in self._written))
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a table."""
         location = f"{self._folder}/{uuid.uuid4().hex}"

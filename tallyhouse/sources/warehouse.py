@@ -1,5 +1,7 @@
 """A folder of declared tables."""
 
+import logging
+import time
 from collections.abc import Collection, Mapping
 from typing import Self
 
@@ -10,6 +12,8 @@ from tallyhouse.catalog import AUDIT_COLUMNS, Table
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import fresh_folder
 
+logger = logging.getLogger(__name__)
+
 # What Spark leaves in a folder once a batch write has ended, or while a stream commits files to it.
 _COMMIT_MARKERS = ("_SUCCESS", "_spark_metadata")
 
@@ -126,6 +130,7 @@ class Warehouse:
         path = f"{self.path_to_append(table)}/batch={batch}"
         if not files.exists(self.spark, f"{path}/_SUCCESS"):
             conform(rows, table).write.save(path, self.file_format, "overwrite")
+            logger.info("Appended %s", path)
         return self._load(table, path)
 
     def _load(self, table: Table, path: str, audit: bool = False) -> DataFrame:
@@ -137,5 +142,7 @@ class Warehouse:
         if table.partitioned_by:
             # Gathers each partition into a few full files, and splits one that is too large for a task.
             rows = rows.hint("rebalance", table.partitioned_by)
+        started = time.monotonic()
         writer = rows.write.option("partitionOverwriteMode", scope)
         writer.save(self.path(table), self.file_format, "overwrite", table.partitioned_by)
+        logger.info("Wrote %s in %.1f s", self.path(table), time.monotonic() - started)

@@ -8,48 +8,60 @@ from tallyhouse.functions.activity import APP_VERBS
 from tallyhouse.functions.dates import hour_start
 from tallyhouse.silver.cleaning import clean_entries, type_activities
 from tallyhouse.silver.wide import MATCH_KEYS, logged_actions, with_last_action
-from tallyhouse.streaming.runner import UNTIL_CAUGHT_UP, Schedule, StreamJob, first_sightings
+from tallyhouse.streaming.runner import UNTIL_CAUGHT_UP, Schedule, StreamJob
+from tallyhouse.streaming.state import LOADED_AT, first_sightings, join_distinct
 
 
-def hourly_counts(bronze_activities: DataFrame) -> DataFrame:
+def hourly_counts(bronze_activities: DataFrame, horizon_days: int | None = None) -> DataFrame:
     """The distinct activities of each clock hour, in all and by kind."""
     time = F.col("activity_created_at")
-    timed = type_activities(bronze_activities).where(time.isNotNull()).select(*SILVER_ACTIVITIES.columns)
-    return first_sightings(timed).groupBy(hour_start(time).alias("hour_start")).agg(*APP_VERBS.counts())
+    timed = type_activities(bronze_activities).where(time.isNotNull()).select(*SILVER_ACTIVITIES.columns, LOADED_AT)
+    return first_sightings(timed, horizon_days).groupBy(hour_start(time).alias("hour_start")).agg(*APP_VERBS.counts())
 
 
-def matches(bronze_entries: DataFrame, bronze_activities: DataFrame) -> DataFrame:
+def matches(bronze_entries: DataFrame, bronze_activities: DataFrame, horizon_days: int | None = None) -> DataFrame:
     """Each distinct pair of an expense and the activity that logged its last action.
 
-    Both sides are narrowed and rid of repeats before they meet. Copies then cannot multiply in the
-    join, and its state holds only rows that could match.
+    Both sides are narrowed first, so the join's state holds only rows and columns that could match.
     """
     keys = [*MATCH_KEYS, "kind"]
-    entries = with_last_action(clean_entries(bronze_entries)).select(*keys, "items", "price").dropna(subset=keys)
-    actions = logged_actions(type_activities(bronze_activities))
-    return first_sightings(entries).join(first_sightings(actions), keys).select(*ENTRY_MATCHES.columns)
+    entries = with_last_action(clean_entries(bronze_entries)).select(*keys, "items", "price", LOADED_AT)
+    actions = logged_actions(type_activities(bronze_activities), LOADED_AT)
+    return join_distinct(entries.dropna(subset=keys), actions, keys, horizon_days).select(*ENTRY_MATCHES.columns)
 
 
 def stream_silver_activities(
-    spark: SparkSession, source: str, target: str | None = None, schedule: Schedule = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    schedule: Schedule = UNTIL_CAUGHT_UP,
+    horizon_days: int | None = None,
 ) -> DataFrame:
     """Clean the activity log as it arrives, appending each distinct activity once, however late its repeats."""
     job = StreamJob(spark, SILVER_ACTIVITIES.name, source, target, schedule)
-    activities = first_sightings(type_activities(job.read(BRONZE_ACTIVITIES)), *SILVER_ACTIVITIES.columns)
+    activities = first_sightings(type_activities(job.read(BRONZE_ACTIVITIES)), horizon_days)
     return job.append_to(SILVER_ACTIVITIES, activities)
 
 
 def stream_hourly_activity(
-    spark: SparkSession, source: str, target: str | None = None, schedule: Schedule = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    schedule: Schedule = UNTIL_CAUGHT_UP,
+    horizon_days: int | None = None,
 ) -> DataFrame:
     """Keep live hourly counts of visits, creations and modifications. A late row counts in its own hour."""
     job = StreamJob(spark, HOURLY_ACTIVITY.name, source, target, schedule)
-    return job.keep_up_to_date(HOURLY_ACTIVITY, hourly_counts(job.read(BRONZE_ACTIVITIES)))
+    return job.keep_up_to_date(HOURLY_ACTIVITY, hourly_counts(job.read(BRONZE_ACTIVITIES), horizon_days))
 
 
 def stream_entry_activity_match(
-    spark: SparkSession, source: str, target: str | None = None, schedule: Schedule = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    schedule: Schedule = UNTIL_CAUGHT_UP,
+    horizon_days: int | None = None,
 ) -> DataFrame:
     """Match arriving expenses with the activities that logged them, whichever of the two comes first."""
     job = StreamJob(spark, ENTRY_MATCHES.name, source, target, schedule)
-    return job.append_to(ENTRY_MATCHES, matches(job.read(BRONZE_ENTRIES), job.read(BRONZE_ACTIVITIES)))
+    return job.append_to(ENTRY_MATCHES, matches(job.read(BRONZE_ENTRIES), job.read(BRONZE_ACTIVITIES), horizon_days))

@@ -1,0 +1,52 @@
+"""Stream operators that remember rows, either for ever or for a ``horizon_days`` that bounds their state.
+
+A horizon is measured on the time at which a row was loaded into its bronze table. The app's own times
+cannot serve: they may be missing, and one mistyped year would push a watermark past all later rows.
+A row is lost if it turns up after rows that were loaded more than a horizon later than itself.
+"""
+
+from collections.abc import Iterator, Sequence
+from datetime import timedelta
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.catalog import AUDIT_COLUMNS
+
+LOADED_AT = "created_at"
+
+
+def first_sightings(rows: DataFrame, horizon_days: int | None = None) -> DataFrame:
+    """Each distinct row of a stream once, whatever its audit columns. Past the horizon it may come again.
+
+    Spark's streaming deduplication shuffles every copy of a row to the one task that remembers it.
+    Each Arrow batch is rid of its copies first, so a row that floods the stream does not flood that task.
+    """
+    keys = [name for name in rows.columns if name not in AUDIT_COLUMNS]
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    thinned = rows.mapInArrow(without_copies, rows.schema)
+    if horizon_days is None:
+        return thinned.dropDuplicates(keys)
+    return thinned.withWatermark(LOADED_AT, f"{horizon_days} days").dropDuplicatesWithinWatermark(keys)
+
+
+def join_distinct(left: DataFrame, right: DataFrame, keys: Sequence[str], horizon_days: int | None = None) -> DataFrame:
+    """Join the distinct rows of two streams; with a horizon, those that were loaded within it of each other.
+
+    Repeats are dropped before the two sides meet, so that they cannot multiply. The audit columns are left out.
+    """
+    left = first_sightings(left, horizon_days).withColumnRenamed(LOADED_AT, "_left_load")
+    right = first_sightings(right, horizon_days).withColumnRenamed(LOADED_AT, "_right_load")
+    pairs = left.join(right, list(keys))
+    if horizon_days is not None:
+        horizon = timedelta(days=horizon_days)
+        pairs = pairs.where(F.col("_left_load").between(F.col("_right_load") - horizon, F.col("_right_load") + horizon))
+    return pairs.drop("_left_load", "_right_load", *AUDIT_COLUMNS)

@@ -10,7 +10,17 @@ from tallyhouse.changes.merge import IDS_PER_RANGE, EntryStore
 from tallyhouse.changes.wide_months import refresh_wide_months
 from tallyhouse.silver.tables import denorm_wide
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import assert_matches_definition, change, creation_of, entry, failing_write, files_of, rows_of, user
+from tests.support import (
+    activity,
+    assert_matches_definition,
+    change,
+    creation_of,
+    entry,
+    failing_write,
+    files_of,
+    rows_of,
+    user,
+)
 
 
 @pytest.mark.parametrize("batches", [1, 4])
@@ -76,3 +86,14 @@ def test_only_months_that_gain_rows_are_rewritten_and_again_changes_nothing(spar
         ]
     assert september and files_of(target, WIDE, "year_month=2025-09") == september
     assert_matches_definition(Warehouse(spark, target).read(WIDE), "denorm_wide", source)
+
+
+def test_recent_expenses_are_judged_against_the_whole_log(spark, source, target):
+    recorded = dict(entry_created_at="9:00 AM - 2/11/25")
+    unlogged = entry(items="tea", date="1/10/25", **recorded)
+    edited_with_a_slow_clock = entry(date="2/11/25", updated_at="3:05 PM - 4/10/24", **recorded)
+    source.add(BRONZE_USERS, [user("ann")])
+    source.add(BRONZE_ENTRIES, [unlogged, entry(items="jam", date="2/9/24", **recorded), edited_with_a_slow_clock])
+    source.add(BRONZE_ACTIVITIES, [activity(date="1/9/24"), activity(text="updated entry for rice")])
+    refresh_wide_months(spark, source, target)
+    assert rows_of(Warehouse(spark, target).read(WIDE), "items", "activity") == [("rice", "updated entry for rice")]

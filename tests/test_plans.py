@@ -9,6 +9,8 @@ from tallyhouse.bronze.loading import EmptyCollectionError
 from tallyhouse.plans.end_to_end import run_end_to_end
 from tallyhouse.plans.gold import RefreshError, run_debt_analysis
 from tallyhouse.plans.silver import BEFORE_THE_GATE, run_silver
+from tallyhouse.quality.suite import QualityGateError
+from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import (
     Folder,
@@ -97,3 +99,23 @@ def test_a_run_goes_on_once_a_missing_collection_has_been_exported(spark, source
     with pytest.raises(EmptyCollectionError):
         run_end_to_end(spark, export(source, price=-5, collections=("users", "entries")), target)
     assert run_end_to_end(spark, export(source, collections=("activities",)), target).count() == 7
+
+
+def test_a_strict_gate_on_configured_rules_raises_once_they_are_logged(spark, source, target):
+    has_signup_time = dict(id=77, type="NULL", active=True, range_check=False, target_column="USER_CREATED_AT")
+    checks = [has_signup_time | dict(target_schema="SILVER", target_table="SILVER_USERS")]
+    export(source).add(catalog.DQ_CHECKS, checks)
+    Folder(target).add(catalog.DQ_CHECKS, checks)
+    for job, folder in ((run_end_to_end, source), (run_silver, target)):
+        with pytest.raises(QualityGateError, match="1 failed on silver_users"):
+            job(spark, folder, target, use_dq_checks=True, strict=True)
+    warehouse = Warehouse(spark, target)
+    assert rows_of(warehouse.read(catalog.DQ_RESULTS), "id") == [(77,), (77,)]
+    assert not warehouse.exists(catalog.WIDE)
+
+
+def test_a_gold_job_gives_its_scratch_space_back(spark, dirty, target):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("part-*"))
+    run_debt_analysis(spark, dirty, target)
+    assert set(scratch.rglob("part-*")) == before

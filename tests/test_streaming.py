@@ -4,6 +4,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import catalog
 from tallyhouse.jobs import JOBS
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.activities import matches, stream_hourly_activity, stream_silver_activities
 from tallyhouse.streaming.monitor import stream_dq_monitor
 from tallyhouse.streaming.runner import Schedule
-from tests.support import assert_matches_definition, entry, failing_write, rows_of
+from tests.support import activity, assert_matches_definition, creation_of, entry, failing_write, rows_of
 
 INPUTS = dict(
     stream_bronze_ingest=[catalog.SOURCE_DOCS],
@@ -91,3 +94,33 @@ def test_a_stream_leaves_the_settings_of_the_session_as_they_were(spark, dirty):
     before = spark.conf.getAll
     stream_dq_monitor(spark, dirty)
     assert spark.conf.getAll == before
+
+
+def loaded_on(day: int, *rows: dict) -> list[dict]:
+    return [row | dict(created_at=datetime(2025, 12, day)) for row in rows]
+
+
+def test_a_horizon_drops_repeats_within_it_and_is_not_moved_by_a_mistyped_year(spark, source, target):
+    visit, mistyped, late = activity(), activity(date="4/10/52"), activity(date="1/9/24")
+    # Spark forgets a row one batch after the watermark has passed it.
+    loads = {1: [visit, mistyped], 3: [visit, late], 20: [late], 21: [], 22: [visit]}
+    for day, rows in loads.items():
+        os.utime(source.add(catalog.BRONZE_ACTIVITIES, loaded_on(day, *rows)), (day, day))
+    file_by_file = Schedule(files_per_batch=1)
+    cleaned = stream_silver_activities(spark, source, target, file_by_file, horizon_days=5)
+    assert [str(day) for (day,) in rows_of(cleaned, "date")] == ["2024-09-01", "2024-10-04", "2024-10-04", "2052-10-04"]
+    hours = stream_hourly_activity(spark, source, target, file_by_file, horizon_days=5)
+    assert [count for _, count in rows_of(hours, "hour_start", "activity_count")] == [1, 2, 1]
+
+
+def test_a_horizon_matches_what_was_loaded_within_it_and_frees_the_rest(spark, source):
+    soon, never, recent = (entry(items=items) for items in ("soon", "never", "recent"))
+    source.add(catalog.BRONZE_ENTRIES, loaded_on(1, soon, soon, never) + loaded_on(25, recent))
+    log = loaded_on(4, creation_of(soon)) + loaded_on(25, creation_of(never), creation_of(recent))
+    source.add(catalog.BRONZE_ACTIVITIES, log)
+    streams = map(Warehouse(spark, source).read_stream, INPUTS["stream_entry_activity_match"])
+    writer = matches(*streams, horizon_days=5).writeStream.format("memory").queryName("within_horizon")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert rows_of(spark.table("within_horizon"), "items") == [("recent",), ("soon",)]
+    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 2, 3]
