@@ -68,15 +68,27 @@ def _land_and_load(spark: SparkSession, source: str, target: str | None, collect
 
 
 def load_bronze_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Land the user documents and refresh ``bronze_users`` from them."""
+    """Land the user documents and refresh ``bronze_users`` from them.
+
+    Every document gives one row of text, repeats included. An export without users is an error and leaves
+    the old table, so that a failed export cannot wipe it.
+    """
     return _land_and_load(spark, source, target, USERS)
 
 
 def load_bronze_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Land the expense documents and refresh ``bronze_entries`` from them, with lists as ``[a, b]``."""
+    """Land the expense documents and refresh ``bronze_entries`` from them, with lists as ``[a, b]``.
+
+    Every document gives one row of text, in which numbers keep their spelling and missing, false, zero and
+    empty values are ``''``. An export without expenses is an error and leaves the old table.
+    """
     return _land_and_load(spark, source, target, ENTRIES)
 
 
 def load_bronze_activities(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Land the activity documents and refresh ``bronze_activities`` from them."""
+    """Land the activity documents and refresh ``bronze_activities`` from them.
+
+    Every document gives one row of text; repeats are removed later, in silver. An export without activities
+    is an error and leaves the old table.
+    """
     return _land_and_load(spark, source, target, ACTIVITIES)

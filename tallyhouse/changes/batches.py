@@ -52,7 +52,9 @@ def merge_entry_changes(
 ) -> DataFrame:
     """Merge new inserts, updates and deletes into the table of current expenses, and return that table.
 
-    A run goes on after the last batch that an earlier run finished in the same ``target``.
+    This saves reloading all expenses every hour. The change that happened last wins, whenever it arrives,
+    so late and repeated changes do no harm. What is new is applied in ``batches`` spans of its time of
+    receipt, and a run goes on after the last batch that was finished in the same ``target``.
     """
     store = EntryStore(Warehouse.for_output(spark, target))
     catch_up(store, Warehouse(spark, source).read(ENTRY_CHANGES), batches)
@@ -62,7 +64,12 @@ def merge_entry_changes(
 def incremental_monthly_spending(
     spark: SparkSession, source: str, target: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Update each payer's monthly spending from new changes, taking back what was edited, moved or deleted."""
+    """Update each payer's monthly spending from new changes, taking back what was edited, moved or deleted.
+
+    Returns one row per payer and month that has a live expense, the same as a full recomputation would.
+    Only the months that a batch touches are rewritten. Batches and restarts work as in
+    ``merge_entry_changes``.
+    """
     store = EntryStore(Warehouse.for_output(spark, target), MONTHLY_SPENDING)
     catch_up(store, Warehouse(spark, source).read(ENTRY_CHANGES), batches)
     total_if_priced = F.when(F.col("priced_count") > 0, F.col("total_spending"))

@@ -106,7 +106,11 @@ def monthly_edits(entries: DataFrame) -> DataFrame:
 
 
 def entry_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Refresh the table of every version of each expense, in which past states can be looked up."""
+    """Refresh the table of every version of each expense, in which past states can be looked up.
+
+    One row per insert or update of the change log, valid from its time up to but not including that of the
+    expense's next change. The last version of a deleted expense is closed and not current.
+    """
     versions = validity_periods(Warehouse(spark, source).read(ENTRY_CHANGES), "paid_by")
     return Warehouse.for_output(spark, target).replace(ENTRY_HISTORY, versions.select(*ENTRY_HISTORY.columns))
 
@@ -122,10 +126,18 @@ def spending_restatements(spark: SparkSession, source: str) -> DataFrame:
 
 
 def entry_version_history(spark: SparkSession, source: str) -> DataFrame:
-    """Unfold the earlier versions nested in expense documents into an audit trail of price changes."""
+    """Unfold the earlier versions nested in expense documents into an audit trail of price changes.
+
+    One row per version of each edited document, oldest first and the document itself last. ``price_change``
+    is the step from the version before, and null where either price is unknown.
+    """
     return nested_versions(Warehouse(spark, source).read(SOURCE_DOCS).where(F.col("collection") == ENTRIES.name))
 
 
 def entry_change_tracking(spark: SparkSession, source: str) -> DataFrame:
-    """Track per month how many expenses were edited later, and how soon."""
+    """Track per month how many expenses were edited later, and how soon.
+
+    One row per month of creation, with the share of expenses that have an edit and the exact median of the
+    minutes until it. Edits that are timed before their creation take no part in the median.
+    """
     return monthly_edits(Silver(spark, source).entries)

@@ -51,7 +51,12 @@ def add_recent_entries(silver: Silver, warehouse: Warehouse, since: datetime) ->
 def refresh_wide_months(
     spark: SparkSession, source: str, target: str | None = None, since: datetime = LAST_FULL_REFRESH
 ) -> DataFrame:
-    """Add late and backdated expenses to the wide table, and report each month's rows and whether it changed."""
+    """Add late and backdated expenses to the wide table, and report each month's rows and whether it changed.
+
+    The expenses recorded from ``since`` on are brought in, and only the months that they are dated in are
+    rewritten. A ``target`` without a wide table first gets one of the earlier expenses. Running it again
+    changes nothing.
+    """
     warehouse = Warehouse.for_output(spark, target)
     rewritten = add_recent_entries(Silver(spark, source), warehouse, since)
     return (

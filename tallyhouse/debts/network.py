@@ -54,20 +54,38 @@ def household_members(shares: DataFrame, min_attachment: float = MIN_ATTACHMENT)
 
 
 def expense_circles(spark: SparkSession, source: str) -> DataFrame:
-    """Group people into circles: everyone linked by shared expenses, directly or through others."""
+    """Group people into circles: everyone linked by shared expenses, directly or through others.
+
+    No debt crosses a circle's edge, so each can be settled alone. One row per person, with their circle's
+    size and its first name in code-point order as its id. Chains of any length are followed.
+    """
     return circle_members(explode_members(spark, source))
 
 
 def debt_loops(spark: SparkSession, source: str) -> DataFrame:
-    """Find groups whose net debts run in a loop, so that some could be cancelled without any payment."""
+    """Find groups whose net debts run in a loop, so that some could be cancelled without any payment.
+
+    Two people are in one group if each owes the other through some chain of netted debts. One row per
+    person with such a debt or claim, with the group's size and first name. Someone on no loop is a group of
+    one.
+    """
     return loop_members(explode_members(spark, source))
 
 
 def creditor_rank(spark: SparkSession, source: str) -> DataFrame:
-    """Score whom the debt network finally leans on, by passing weight from debtors to their creditors."""
+    """Score whom the debt network finally leans on, by passing weight from debtors to their creditors.
+
+    This is PageRank over the netted debts, weighted by amount, with 20 passes and a damping of 0.85. A high
+    score means being owed much by people who are owed much themselves. The scores add up to 1.
+    """
     return creditor_scores(explode_members(spark, source))
 
 
 def household_communities(spark: SparkSession, source: str) -> DataFrame:
-    """Recover households from who shares with whom, even where visitors and shared accounts link them."""
+    """Recover households from who shares with whom, even where visitors and shared accounts link them.
+
+    The app does not record households. One row per person, placed with those they most often share with,
+    and with the household's first name in code-point order as its id. An account that serves many
+    households, such as a canteen's, forms one of its own.
+    """
     return household_members(explode_members(spark, source))

@@ -52,5 +52,10 @@ def settle(shares: DataFrame) -> DataFrame:
 
 
 def settlement_plan(spark: SparkSession, source: str) -> DataFrame:
-    """Replace all debts within each circle by fewer transfers than it has people."""
+    """Replace all debts within each circle by fewer transfers than it has people.
+
+    Those in debt and those in credit each queue up by size, largest first, and the head of one queue pays
+    the head of the other until one of them is square. One row per transfer. Together they bring every
+    balance to exactly zero.
+    """
     return settle(explode_members(spark, source))

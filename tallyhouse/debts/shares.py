@@ -86,10 +86,19 @@ def net_debts(shares: DataFrame) -> DataFrame:
 
 
 def explode_members(spark: SparkSession, source: str) -> DataFrame:
-    """Turn each expense into one share per person who owes the payer: the edges of the debt network."""
+    """Turn each expense into one share per person who owes the payer: the edges of the debt network.
+
+    A price is divided by the length of its list and rounded to cents. The payer and blank names count in
+    that length but owe nothing, and a name that is listed twice owes twice. Unlike the ledger, this takes
+    all cleaned expenses, whether or not the log vouches for them.
+    """
     return member_shares(Silver(spark, source).entries)
 
 
 def user_debt_positions(spark: SparkSession, source: str) -> DataFrame:
-    """Show who is in credit or in debt overall, counting both sides of every share."""
+    """Show who is in credit or in debt overall, counting both sides of every share.
+
+    One row per name that has lent or borrowed, with or without an account. The net balances add up to
+    exactly zero.
+    """
     return positions(explode_members(spark, source))

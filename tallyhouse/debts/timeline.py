@@ -74,10 +74,19 @@ def open_debts(shares: DataFrame, as_of: date) -> DataFrame:
 
 
 def reimbursement_cycles(spark: SparkSession, source: str) -> DataFrame:
-    """Show when each debt between two people opened, how high it rose and when it was cleared."""
+    """Show when each debt between two people opened, how high it rose and when it was cleared.
+
+    A pair's balance is followed from date to date. One row per stretch in which the same person owed; it
+    closes on the first date on which the balance is zero or has turned, and is open while ``closed_on`` is
+    null.
+    """
     return debt_cycles(explode_members(spark, source))
 
 
 def debt_aging(spark: SparkSession, source: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Split what each person still owes another into up to 30, up to 90 and over 90 days old."""
+    """Split what each person still owes another into up to 30, up to 90 and over 90 days old.
+
+    This tells whom to remind. Positive shares up to ``as_of`` count, and those in the other direction pay
+    off the oldest first. One row per debtor and creditor with something left open.
+    """
     return open_debts(explode_members(spark, source), as_of)

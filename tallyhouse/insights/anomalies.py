@@ -88,15 +88,28 @@ def oddly_priced(entries: DataFrame, deviations: int = OUTLIER_DEVIATIONS) -> Da
 
 
 def double_submitted_entries(spark: SparkSession, source: str) -> DataFrame:
-    """Find expenses that were sent more than once within minutes, and the amount counted too much."""
+    """Find expenses that were sent more than once within minutes, and the amount counted too much.
+
+    Expenses with the same payer, wording and price form a burst while each follows the last within ten
+    minutes. One row per burst of two or more; all but one of them make up ``excess_amount``.
+    """
     return resent_entries(Silver(spark, source).entries)
 
 
 def recurring_expenses(spark: SparkSession, source: str) -> DataFrame:
-    """Detect monthly bills: the same payer and wording at least four times, about a month apart."""
+    """Detect monthly bills: the same payer and wording at least four times, about a month apart.
+
+    One row per unbroken series of dates that lie 25 to 35 days apart, with its ends and its total. A
+    skipped or an extra payment ends a series.
+    """
     return monthly_series(Silver(spark, source).entries)
 
 
 def price_outliers(spark: SparkSession, source: str) -> DataFrame:
-    """Flag expenses whose price is far from what their wording usually costs, such as a mistyped zero."""
+    """Flag expenses whose price is far from what their wording usually costs, such as a mistyped zero.
+
+    One row per expense that is more than five times ``mad`` from its wording's median, where ``mad`` is the
+    median of such distances. Both are exact, and outliers do not distort them. Wordings with fewer than
+    five prices, or with a ``mad`` of zero, are not judged.
+    """
     return oddly_priced(Silver(spark, source).entries)

@@ -120,22 +120,39 @@ def trailing_audience(activities: DataFrame) -> DataFrame:
 
 
 def monthly_active_users(spark: SparkSession, source: str) -> DataFrame:
-    """Count the active, new and retained users of each month."""
+    """Count the active, new and retained users of each month.
+
+    Any activity with a name and a time makes its user active. New users were never active before, and
+    retained ones were active in the month just before. The rate is their share of that earlier month's
+    users, and null if it had none.
+    """
     return monthly_audience(Silver(spark, source).activities_with_repeats)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    """Follow each month's sign-ups to see how many of them are still active in later months."""
+    """Follow each month's sign-ups to see how many of them are still active in later months.
+
+    A user belongs to the month of their first sign-up. One row per cohort and number of months since, where
+    anyone was active. A user who comes back after a pause counts again.
+    """
     silver = Silver(spark, source)
     return cohort_activity(silver.users, silver.activities_with_repeats)
 
 
 def admin_vs_regular(spark: SparkSession, source: str) -> DataFrame:
-    """Compare how admins, regular users and names without an account act and spend."""
+    """Compare how admins, regular users and names without an account act and spend.
+
+    One row per role. A name is an admin if any of its sign-ups says so, and ``unregistered`` if it acts or
+    pays without having signed up. A second sign-up doubles nothing.
+    """
     silver = Silver(spark, source)
     return role_comparison(silver.entries, silver.activities, silver.users)
 
 
 def approx_active_users(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate daily, weekly and monthly active users for every day, to within about 1%."""
+    """Estimate daily, weekly and monthly active users for every day, to within about 1%.
+
+    One row per day with activity, with the distinct users of that day and of the 7 and 30 days that end
+    with it. Daily sketches are merged, so the log is read once and no name is shuffled.
+    """
     return trailing_audience(Silver(spark, source).activities_with_repeats)

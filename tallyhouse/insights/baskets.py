@@ -55,5 +55,10 @@ def frequent_pairs(entries: DataFrame, one_in: int = ONE_IN) -> DataFrame:
 
 
 def items_bought_together(spark: SparkSession, source: str) -> DataFrame:
-    """Find pairs of items that often stand in the same expense, with their confidence and lift."""
+    """Find pairs of items that often stand in the same expense, with their confidence and lift.
+
+    A pair must share two expenses, and one in 2,000 of those that have items. ``confidence`` is the part of
+    the first item's expenses that also hold the second. ``lift`` is how many times more often they meet
+    than they would by chance.
+    """
     return frequent_pairs(Silver(spark, source).entries)

@@ -93,33 +93,59 @@ def misspellings(entries: DataFrame, rarity: int = RARITY) -> DataFrame:
 
 
 def extract_items(spark: SparkSession, source: str) -> DataFrame:
-    """Split expenses into single items, with how often each was bought and what those expenses cost."""
+    """Split expenses into single items, with how often each was bought and what those expenses cost.
+
+    Text is cut at commas, ``&``, ``+``, ``/``, line breaks, ``and`` and ``with``, and lower-cased. Filler
+    words and pieces of under three characters are no items. An expense's whole price counts for each of its
+    items, so these totals overlap; ``category_spend`` shares prices out instead.
+    """
     return item_statistics(Silver(spark, source).entries)
 
 
 def categorize_by_rules(spark: SparkSession, source: str) -> DataFrame:
-    """Give every distinct item the category of the first keyword rule that matches it."""
+    """Give every distinct item the category of the first keyword rule that matches it.
+
+    A keyword must stand in the item as a whole word, and the rule with the lowest id wins. That rule is
+    returned too, so that a wrong category can be traced. An item without a match is ``other``.
+    """
     silver = Silver(spark, source)
     return silver.keyword_rules.categorize(_occurrences(silver.entries).distinct())
 
 
 def category_spend(spark: SparkSession, source: str) -> DataFrame:
-    """Attribute spending to categories and their keywords, by spreading each expense over its items."""
+    """Attribute spending to categories and their keywords, by spreading each expense over its items.
+
+    Each item costs an equal part of its expense's price, rounded to cents. One row per category and the
+    keyword that matched, as ``subcategory``, which is null for items that no rule matches.
+    """
     silver = Silver(spark, source)
     return spend_by_category(silver.entries, silver.keyword_rules)
 
 
 def top_items_per_user(spark: SparkSession, source: str, how_many: int = FAVOURITES) -> DataFrame:
-    """List each payer's three most often bought items in each category."""
+    """List each payer's three most often bought items in each category.
+
+    One row per payer, category and rank, with ``other`` as a category too. Items that were bought equally
+    often are ranked in code-point order.
+    """
     silver = Silver(spark, source)
     return favourite_items(silver.entries, silver.keyword_rules, how_many)
 
 
 def item_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
-    """Map rare misspellings of items to the common spelling, so that keyword rules need not list them."""
+    """Map rare misspellings of items to the common spelling, so that keyword rules need not list them.
+
+    An item is a variant if inserting, deleting or replacing one character, or swapping two neighbours,
+    gives an item at least five times as frequent. The most frequent such item is its ``canonical`` form.
+    Items with digits or of under four characters take no part, and no variant is missed.
+    """
     return misspellings(Silver(spark, source).entries)
 
 
 def approx_frequent_items(spark: SparkSession, source: str) -> DataFrame:
-    """Find the items that make up about 0.5% or more of all that is bought, with estimated counts."""
+    """Find the items that make up about 0.5% or more of all that is bought, with estimated counts.
+
+    A fixed number of counters replaces a shuffle of the whole vocabulary. No item below 0.4% is reported,
+    and a count is off by at most 0.05% of all occurrences, whatever the order of the rows.
+    """
     return frequent_values(_occurrences(Silver(spark, source).entries), "item", FREQUENT_SHARE, FREQUENT_TOLERANCE)

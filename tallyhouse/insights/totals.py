@@ -125,25 +125,45 @@ def monthly_price_quantiles(entries: DataFrame, accuracy: int = QUANTILE_ACCURAC
 
 
 def spend_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Total spending by month, quarter, year and overall, with distinct payers and the weekend's part."""
+    """Total spending by month, quarter, year and overall, with distinct payers and the weekend's part.
+
+    One row per period of the wide table, named like ``2024-07``, ``2024-Q3``, ``2024`` or ``all``.
+    Dashboards cannot add up distinct payers from months, so these are counted at every level.
+    """
     return period_totals(Silver(spark, source).wide)
 
 
 def rolling_user_spend(spark: SparkSession, source: str) -> DataFrame:
-    """Give each payer's daily spending with its trailing 30-day total and its running total."""
+    """Give each payer's daily spending with its trailing 30-day total and its running total.
+
+    One row per payer and date on which they paid. The 30 days are calendar days and include that date.
+    Expenses that lack a payer, a date or a price are left out.
+    """
     return daily_running_totals(Silver(spark, source).entries)
 
 
 def spending_spikes(spark: SparkSession, source: str) -> DataFrame:
-    """Flag the months in which someone paid more than twice their average of the three months before."""
+    """Flag the months in which someone paid more than twice their average of the three months before.
+
+    Only payers with expenses in each of those three months are judged, so a newcomer is no spike. ``ratio``
+    is the month's total over that average.
+    """
     return spike_months(Silver(spark, source).entries)
 
 
 def sharing_breadth(spark: SparkSession, source: str) -> DataFrame:
-    """Show how many people take part in an expense of each sharing type."""
+    """Show how many people take part in an expense of each sharing type.
+
+    One row per type of ``expense_stats``. The people of an expense are its payer and the distinct names in
+    its list, without blanks.
+    """
     return people_per_expense(Silver(spark, source).wide)
 
 
 def approx_price_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate each month's median, 90th and 99th percentile price from mergeable summaries."""
+    """Estimate each month's median, 90th and 99th percentile price from mergeable summaries.
+
+    Each estimate is a price that occurs in the month, at a rank within 0.1% of the exact one. Expenses
+    without a date form a month of their own.
+    """
     return monthly_price_quantiles(Silver(spark, source).entries)

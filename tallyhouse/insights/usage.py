@@ -88,21 +88,37 @@ def creations_with_last_visit(activities: DataFrame) -> DataFrame:
 
 
 def activity_peaks(spark: SparkSession, source: str) -> DataFrame:
-    """Rank dates by their number of activities, with the distinct users of each."""
+    """Rank dates by their number of activities, with the distinct users of each.
+
+    One row per date of the calendar that has activities. The busiest has rank 1, and equally busy dates
+    share a rank. The number of users tells a crowd from one busy account.
+    """
     silver = Silver(spark, source)
     return ranked_dates(silver.activities, silver.calendar)
 
 
 def activity_heatmap(spark: SparkSession, source: str) -> DataFrame:
-    """Show on which weekdays and at what hours people use the app and log expenses."""
+    """Show on which weekdays and at what hours people use the app and log expenses.
+
+    Always 168 rows, one for each hour of the week, with Sunday as day 1 and zeros in the empty hours.
+    Activities are placed by their wall-clock time, over all weeks together.
+    """
     return hours_of_the_week(Silver(spark, source).activities)
 
 
 def activity_sessions(spark: SparkSession, source: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Cut each user's activity into sessions at pauses of more than half an hour."""
+    """Cut each user's activity into sessions at pauses of more than half an hour.
+
+    One row per session, with its first and last time, its activities and how many of them created an
+    expense. A pause of exactly ``gap_minutes`` continues a session, and so does midnight.
+    """
     return sessions(Silver(spark, source).activities, gap_minutes)
 
 
 def visit_to_entry_delay(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how long after opening the app people log their expenses."""
+    """Measure how long after opening the app people log their expenses.
+
+    One row per user and minute with a creation, with their latest visit in or before that minute, however
+    long ago. The visit and the delay are null for someone who has never visited.
+    """
     return creations_with_last_visit(Silver(spark, source).activities)

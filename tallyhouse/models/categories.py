@@ -51,7 +51,11 @@ def train_categorizer(labels: DataFrame) -> PipelineModel:
 
 
 def learn_item_categories(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Train and save an item categoriser, and show its answers for the fifth of the labels it never saw."""
+    """Train and save an item categoriser, and show its answers for the fifth of the labels it never saw.
+
+    The model learns from ``item_labels``, and so also places misspellings and products that no keyword rule
+    knows. Labels whose id is divisible by 5 are held out. It is saved under ``models`` in ``target``.
+    """
     labels = Warehouse(spark, source).read(ITEM_LABELS)
     usable = labels.where(F.col("category").isNotNull() & F.col("item").rlike(r"(?U)\S"))
     is_held_out = F.pmod("label_id", F.lit(HELD_OUT_ONE_IN)) == 0

@@ -89,7 +89,12 @@ def churn_scores(activities: DataFrame, month: date = SCORING_MONTH) -> tuple[Da
 def predict_user_churn(
     spark: SparkSession, source: str, target: str | None = None, month: date = SCORING_MONTH
 ) -> DataFrame:
-    """Train and save a churn model, and score how likely each recently active user is to leave."""
+    """Train and save a churn model, and score how likely each recently active user is to leave.
+
+    One row per user who was active in the three months before ``month``, with a score from 0 to 1 that
+    rests on nothing later. ``churned`` tells whether the two months that followed hold nothing of theirs,
+    for checking the scores once those months are in.
+    """
     scores, model = churn_scores(Silver(spark, source).activities_with_repeats, month)
     save_model(Warehouse.for_output(spark, target), MODEL_NAME, model)
     return scores

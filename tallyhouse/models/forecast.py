@@ -47,5 +47,9 @@ def spending_trends(entries: DataFrame, forecast_month: date = FORECAST_MONTH) -
 
 
 def forecast_user_spend(spark: SparkSession, source: str, forecast_month: date = FORECAST_MONTH) -> DataFrame:
-    """Fit a trend to each payer's last twelve months of spending, and forecast the next month."""
+    """Fit a trend to each payer's last twelve months of spending, and forecast the next month.
+
+    One row per payer with plausible prices in the twelve months before ``forecast_month``. The trend is the
+    slope of the least-squares line, with empty months as 0, and a forecast is never negative.
+    """
     return spending_trends(Silver(spark, source).entries, forecast_month)

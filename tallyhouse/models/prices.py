@@ -88,5 +88,9 @@ def suggested_prices(entries: DataFrame, test_from: date = TEST_PERIOD_START) ->
 
 
 def estimate_missing_prices(spark: SparkSession, source: str, test_from: date = TEST_PERIOD_START) -> DataFrame:
-    """Suggest an amount for each wording whose price is missing or unreadable, from what its items cost."""
+    """Suggest an amount for each wording whose price is missing or unreadable, from what its items cost.
+
+    One row per wording that lacks a price somewhere, and per wording priced from ``test_from`` on. Only
+    earlier prices are learnt from, so the later ones show how good the suggestions are.
+    """
     return suggested_prices(Silver(spark, source).entries, test_from)

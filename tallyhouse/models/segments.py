@@ -47,5 +47,9 @@ def with_segment(mix: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 
 def segment_users(spark: SparkSession, source: str, segments: int = SEGMENTS) -> DataFrame:
-    """Cluster users into three kinds by their mix of visiting, creating and correcting."""
+    """Cluster users into three kinds by their mix of visiting, creating and correcting.
+
+    One row per user with ten or more activities, with the three shares and the segment that k-means gives
+    them. Segments are numbered from those who mostly visit to those who visit least.
+    """
     return with_segment(action_mix(Silver(spark, source).activities), segments)

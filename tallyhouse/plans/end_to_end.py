@@ -32,9 +32,12 @@ def run_end_to_end(
 ) -> DataFrame:
     """Take an export through landing, bronze and the gated silver layer to the twelve gold tables.
 
-    Reports the rows of every table written. If a rule fails, the run ends before the wide table. A
-    run that stopped with an error is taken up by the next call with the same ``target``, which skips
-    the tables that are finished; after a run has ended, the next call starts a new one.
+    Returns the row count of every table written, by layer. By default only a price outside 0 to 99999
+    closes the gate; ``use_dq_checks`` takes the rules from that table of ``source`` instead. A closed gate
+    ends the run before the wide table, and with ``strict`` is also an error.
+
+    A run that stopped halfway is taken up by the next call with the same ``target``, which skips the tables
+    that are finished. After a run has ended, the next call starts a new one.
     """
     rules = rules_in(spark, source) if use_dq_checks else rules
     warehouse = Warehouse.for_output(spark, target)

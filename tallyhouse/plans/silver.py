@@ -35,8 +35,10 @@ def run_silver(
 ) -> DataFrame:
     """Refresh the calendar and the cleaned tables, check them, and build the wide table if all pass.
 
-    All results are logged before the gate decides. A table that breaks a rule is reported as
-    ``failed`` rather than as an error; the wide table is then ``blocked``, and an earlier one stays.
+    Returns each table's status and row count, and how many of its rules ran and failed. The built-in rules
+    apply, or with ``use_dq_checks`` those configured in ``source``. All results are logged before the gate
+    decides. A table that breaks a rule is ``failed``; the wide table is then ``blocked``, and an earlier
+    one stays. Only with ``strict`` is that an error.
     """
     rules = rules_in(spark, source) if use_dq_checks else rules
     bronze, silver = Warehouse(spark, source), Warehouse.for_output(spark, target)

@@ -105,24 +105,42 @@ def creations_without_entry(entries: DataFrame, activities: DataFrame) -> DataFr
 
 
 def invalid_user_references(spark: SparkSession, source: str) -> DataFrame:
-    """List the names that expenses or activities use but no account has, with the account probably meant."""
+    """List the names that expenses or activities use but no account has, with the account probably meant.
+
+    One row per name and place of use: as payer, as author, in a list of members, or in the log. The
+    suggestion is an account whose name differs only in case or outer spaces.
+    """
     silver = Silver(spark, source)
     return unknown_names(silver.entries, silver.activities, silver.users)
 
 
 def timestamp_consistency(spark: SparkSession, source: str) -> DataFrame:
-    """Count the expenses and activities whose times contradict each other or their author's sign-up."""
+    """Count the expenses and activities whose times contradict each other or their author's sign-up.
+
+    One row for each of four checks: an edit before the creation, a date after the day of recording, a
+    creation before its author signed up, and an activity whose date and time disagree. Rows that lack one
+    of the compared values are not checked.
+    """
     silver = Silver(spark, source)
     return time_conflicts(silver.entries, silver.activities, silver.users)
 
 
 def entry_log_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Show per month how many expenses, and how much money, the wide table drops or may count twice."""
+    """Show per month how many expenses, and how much money, the wide table drops or may count twice.
+
+    One row per month and status. ``logged`` expenses match an activity, ``early`` ones predate the log,
+    those that are ``both`` can stand in the wide table twice, and ``dropped`` ones are missing from it and
+    from the gold tables. Every expense is counted once.
+    """
     silver = Silver(spark, source)
     return log_coverage(silver.entries, silver.activities_with_repeats)
 
 
 def orphan_activities(spark: SparkSession, source: str) -> DataFrame:
-    """Find logged creations for which no expense is stored, as after a deletion or a lost write."""
+    """Find logged creations for which no expense is stored, as after a deletion or a lost write.
+
+    One row per user, minute and wording that the log says was created, and that no expense by that author
+    answers to. ``later_deleted`` tells whether the log also has its deletion; the others need looking into.
+    """
     silver = Silver(spark, source)
     return creations_without_entry(silver.entries, silver.activities_with_repeats)

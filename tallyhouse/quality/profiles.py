@@ -80,17 +80,30 @@ def field_types(source_docs: DataFrame) -> DataFrame:
 
 
 def parse_failure_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Count, for each typed column, the bronze values that cleaning reads and those it turns into null."""
+    """Count, for each typed column, the bronze values that cleaning reads and those it turns into null.
+
+    Cleaning never fails on bad text, so this is where its losses show. One row per column, in which every
+    bronze value counts as null, blank, readable or unreadable.
+    """
     bronze = Warehouse(spark, source)
     return stack(readability(bronze.read(table), table) for table in BRONZE_TABLES)
 
 
 def declared_width_check(spark: SparkSession, source: str) -> DataFrame:
-    """Find bronze text that is too long for its declared column, and that a database would refuse."""
+    """Find bronze text that is too long for its declared column, and that a database would refuse.
+
+    One row per bronze column, with its declared width, its longest value and the number of values that
+    exceed the width. Lengths are in characters, white space included.
+    """
     bronze = Warehouse(spark, source)
     return stack(widths(bronze.read(table), table) for table in BRONZE_TABLES)
 
 
 def document_field_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Show which fields and JSON types the exported documents really have, before they are loaded."""
+    """Show which fields and JSON types the exported documents really have, before they are loaded.
+
+    A field that the app adds, drops or retypes shows here first. One row per collection, top-level field
+    and type, with the documents that have it and those that lack the field altogether. Secret fields and
+    broken documents are left out.
+    """
     return field_types(Warehouse(spark, source).read(SOURCE_DOCS))

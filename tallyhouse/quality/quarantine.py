@@ -30,7 +30,12 @@ def split_by_rules(counted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Refresh ``silver_entries`` with the expenses that pass, and quarantine the others with their reasons."""
+    """Refresh ``silver_entries`` with the expenses that pass, and quarantine the others with their reasons.
+
+    This lets the good rows through a gate that a few bad ones would close. Returns the quarantined rows
+    with the numbers of the built-in rules that they break. Of equal rows, one is judged on its own merits
+    and the others are refused as copies. No row is lost.
+    """
     silver = Warehouse.for_output(spark, target)
     entries = clean_entries(Warehouse(spark, source).read(BRONZE_ENTRIES, audit=True))
     with Scratch(spark, "quarantine") as scratch:

@@ -117,11 +117,17 @@ def _run(spark: SparkSession, source: str, target: str | None, rules: Sequence[R
 def dq_run_suite(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
     """Run the active rules of ``dq_checks`` on the silver tables, and log a result for each.
 
-    A failed rule shows in its result. With ``strict`` it is also an error, raised after the log is written.
+    A rule asks for no nulls, unique values, no repeated combinations, or values in a range. Its result is
+    ``SUCCESS``, a violation with its count, or why it could not be run, and is appended to ``dq_results``.
+    With ``strict`` a failed rule is also an error, raised after the log is written.
     """
     return _run(spark, source, target, rules_in(spark, source), strict).select("id", "result", "comments")
 
 
 def dq_default_rules(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
-    """Run the 19 built-in rules on the silver tables, and log a result for each."""
+    """Run the 19 built-in rules on the silver tables, and log a result for each.
+
+    They ask for one account per name, no nulls in the columns that reports depend on, prices from 0 to
+    99999, and no expense stored twice. Results are worded and logged as in ``dq_run_suite``.
+    """
     return _run(spark, source, target, DEFAULT_RULES, strict).select("id", "table_name", "result")

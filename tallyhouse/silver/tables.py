@@ -108,20 +108,37 @@ def refresh_cleaned(table: Table, bronze: Warehouse, silver: Warehouse) -> DataF
 
 
 def silver_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Refresh the typed table of sign-ups."""
+    """Refresh the typed table of sign-ups.
+
+    One row per bronze row, so a name that signed up twice stays twice for the quality rules to find. A
+    blank ``admin`` is false, and a time or flag that cannot be read is null.
+    """
     return refresh_cleaned(catalog.SILVER_USERS, Warehouse(spark, source), Warehouse.for_output(spark, target))
 
 
 def silver_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Refresh the typed table of expenses, reading their days, times, prices and flags."""
+    """Refresh the typed table of expenses, reading their days, times, prices and flags.
+
+    One row per bronze row, repeats included. Prices are rounded to cents, and whatever cannot be read is
+    null. Names, items and lists stay exactly as they were typed.
+    """
     return refresh_cleaned(catalog.SILVER_ENTRIES, Warehouse(spark, source), Warehouse.for_output(spark, target))
 
 
 def silver_activities(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Refresh the typed activity log, in which each activity stands once."""
+    """Refresh the typed activity log, in which each activity stands once.
+
+    Rows are compared after their days and times are read, so two spellings of one time are one activity.
+    Each keeps the audit columns of its earliest load.
+    """
     return refresh_cleaned(catalog.SILVER_ACTIVITIES, Warehouse(spark, source), Warehouse.for_output(spark, target))
 
 
 def denorm_wide(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Refresh the wide table of expenses with their activities, payers and calendar days."""
+    """Refresh the wide table of expenses with their activities, payers and calendar days.
+
+    The gold tables on spending, debt and patterns all start from it. An expense gets in if the log has a
+    line of its payer about its last action, or if it predates the log; exact copies count once. An unknown
+    payer or a day outside the calendar leaves those columns null. It is stored by month.
+    """
     return Warehouse.for_output(spark, target).replace(catalog.WIDE, Silver(spark, source).derived(catalog.WIDE))

@@ -37,7 +37,11 @@ def stream_silver_activities(
     schedule: Schedule = UNTIL_CAUGHT_UP,
     horizon_days: int | None = None,
 ) -> DataFrame:
-    """Clean the activity log as it arrives, appending each distinct activity once, however late its repeats."""
+    """Clean the activity log as it arrives, appending each distinct activity once, however late its repeats.
+
+    The table ends up with the rows of ``silver_activities``. That takes remembering every activity; with
+    ``horizon_days``, each is remembered only for that long after it was loaded.
+    """
     job = StreamJob(spark, SILVER_ACTIVITIES.name, source, target, schedule)
     activities = first_sightings(type_activities(job.read(BRONZE_ACTIVITIES)), horizon_days)
     return job.append_to(SILVER_ACTIVITIES, activities)
@@ -50,7 +54,11 @@ def stream_hourly_activity(
     schedule: Schedule = UNTIL_CAUGHT_UP,
     horizon_days: int | None = None,
 ) -> DataFrame:
-    """Keep live hourly counts of visits, creations and modifications. A late row counts in its own hour."""
+    """Keep live hourly counts of visits, creations and modifications. A late row counts in its own hour.
+
+    Returns the stored table, with one row per clock hour that has activities. Repeats count once: for ever,
+    or with ``horizon_days`` if they are loaded within that long of the first.
+    """
     job = StreamJob(spark, HOURLY_ACTIVITY.name, source, target, schedule)
     return job.keep_up_to_date(HOURLY_ACTIVITY, hourly_counts(job.read(BRONZE_ACTIVITIES), horizon_days))
 
@@ -62,6 +70,11 @@ def stream_entry_activity_match(
     schedule: Schedule = UNTIL_CAUGHT_UP,
     horizon_days: int | None = None,
 ) -> DataFrame:
-    """Match arriving expenses with the activities that logged them, whichever of the two comes first."""
+    """Match arriving expenses with the activities that logged them, whichever of the two comes first.
+
+    Appends one row per distinct pair that agrees in payer, minute and wording, as in the wide table, with
+    whether it is a creation or an update. A row waits for its partner for ever, or with ``horizon_days``
+    for that long after it was loaded.
+    """
     job = StreamJob(spark, ENTRY_MATCHES.name, source, target, schedule)
     return job.append_to(ENTRY_MATCHES, matches(job.read(BRONZE_ENTRIES), job.read(BRONZE_ACTIVITIES), horizon_days))

@@ -29,7 +29,11 @@ BALANCES = Totals(USER_BALANCES, ["username"], _postings)
 def stream_user_balances(
     spark: SparkSession, source: str, target: str | None = None, schedule: Schedule = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep each person's balance live, reversing the shares of an expense that is edited or deleted."""
+    """Keep each person's balance live, reversing the shares of an expense that is edited or deleted.
+
+    Returns everyone whose balance is not zero: what they are owed less what they owe, over the latest
+    version of every expense. Late and repeated changes do no harm, and the balances add up to zero.
+    """
     job = StreamJob(spark, USER_BALANCES.name, source, target, schedule)
     store = EntryStore(job.target, BALANCES)
     job.for_each_batch(job.read(ENTRY_CHANGES), lambda changes, _batch: store.apply(changes))

@@ -52,7 +52,12 @@ def ingest_status(bronze: Warehouse) -> DataFrame:
 def stream_bronze_ingest(
     spark: SparkSession, source: str, target: str | None = None, schedule: Schedule = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Route arriving documents to their bronze tables, set broken ones aside, and report on each collection."""
+    """Route arriving documents to their bronze tables, set broken ones aside, and report on each collection.
+
+    Documents become text as in the batch loads, and are appended exactly once. Of a broken one only the id
+    is kept, in ``rejected_docs``. Returns each collection's loaded and rejected documents so far, and the
+    distinct people behind them.
+    """
     job = StreamJob(spark, "bronze_ingest", source, target, schedule)
     job.for_each_batch(job.read(SOURCE_DOCS), lambda documents, batch: route_documents(documents, batch, job.target))
     return ingest_status(job.target)

@@ -31,6 +31,10 @@ def daily_violations(entries: DataFrame) -> DataFrame:
 def stream_dq_monitor(
     spark: SparkSession, source: str, target: str | None = None, schedule: Schedule = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Keep daily counts of the arriving expenses that break the built-in null and range rules."""
+    """Keep daily counts of the arriving expenses that break the built-in null and range rules.
+
+    This shows a faulty client within minutes, before the next gate does. One row per day of creation and
+    rule that was broken, with all of that day's expenses as ``rows_checked``.
+    """
     job = StreamJob(spark, DAILY_VIOLATIONS.name, source, target, schedule)
     return job.keep_up_to_date(DAILY_VIOLATIONS, daily_violations(clean_entries(job.read(BRONZE_ENTRIES))))
