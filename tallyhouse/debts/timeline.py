@@ -44,7 +44,8 @@ def debt_cycles(shares: DataFrame) -> DataFrame:
 
 def open_debts(shares: DataFrame, as_of: date) -> DataFrame:
     """What each person still owes another on a day, by age. Debts the other way pay off the oldest first."""
-    owed, pair = F.col("owed"), Window.partitionBy(*PAIR)
+    owed, newest_first = F.col("owed"), Window.partitionBy(*PAIR).orderBy(F.desc("date"))
+    all_dates = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = (
         by_pair(shares.where((F.col("share") > 0) & (F.col("date") <= as_of)))
         .groupBy(*PAIR, "date")
@@ -52,11 +53,11 @@ def open_debts(shares: DataFrame, as_of: date) -> DataFrame:
             money.total_or_zero(F.when(owed > 0, owed)).alias("by_first"),
             money.total_or_zero(F.when(owed < 0, -owed)).alias("by_second"),
         )
-        .withColumn("balance", F.sum(F.col("by_first") - F.col("by_second")).over(pair))
+        .withColumn("balance", F.sum(F.col("by_first") - F.col("by_second")).over(all_dates))
         .withColumn("borrowed", F.when(F.col("balance") > 0, F.col("by_first")).otherwise(F.col("by_second")))
     )
     # If the oldest shares are paid first, the balance is made up of the newest ones.
-    borrowed_since = F.sum("borrowed").over(pair.orderBy(F.desc("date"))) - F.col("borrowed")
+    borrowed_since = F.sum("borrowed").over(newest_first) - F.col("borrowed")
     age, still_open = F.datediff(F.lit(as_of), "date"), F.col("open")
     aged = (
         days.withColumn("open", F.least("borrowed", F.abs("balance") - borrowed_since).cast(TOTAL))

@@ -1,5 +1,7 @@
 """Close-knit communities, by weighted label propagation (Raghavan, Albert and Kumara, 2007)."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import as_rows, stack
 from tallyhouse.sources.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 # Votes are whole numbers on this scale, so that their sums do not depend on the order of addition.
 FULL_VOTE = 1_000_000
 
@@ -30,6 +34,8 @@ def communities(edges: DataFrame, max_passes: int = 30) -> DataFrame:
         scratch.release(previous)
         if not restless:
             break
+    else:
+        logger.warning("Some nodes still want to move after %d passes, and stay where they are", max_passes)
     scratch.release(ties)
     return labels.select("node", "component", "attachment")
 

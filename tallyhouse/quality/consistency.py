@@ -71,12 +71,19 @@ def log_coverage(entries: DataFrame, activities: DataFrame) -> DataFrame:
     """
     keys = [*MATCH_KEYS, "kind"]
     actions = logged_actions(activities).groupBy(*keys).agg(F.count("*").alias("log_lines"))
+    # Copies compress too well for Spark to notice them as a hot key, so they are merged before the join.
+    expenses = (
+        with_last_action(entries)
+        .groupBy(*keys, "date")
+        .agg(F.count("*").alias("entry_count"), money.total("price").alias("price"))
+        .withColumn("is_early", predates_log(activities))
+    )
     is_logged, is_early = F.col("log_lines").isNotNull(), F.col("is_early")
     status = F.when(is_logged & is_early, "both").when(is_logged, "logged").when(is_early, "early").otherwise("dropped")
     return (
-        lookup(with_last_action(entries).withColumn("is_early", predates_log(activities)), actions, *keys)
+        lookup(expenses, actions, *keys)
         .groupBy(month_number("date").alias("year_month"), status.alias("status"))
-        .agg(F.count("*").alias("entry_count"), money.total("price").alias("total_price"))
+        .agg(F.sum("entry_count").alias("entry_count"), money.total("price").alias("total_price"))
         .withColumn("year_month", month_label("year_month"))
     )
 

@@ -1,5 +1,8 @@
 """Give the text of the bronze tables its types. Unreadable text becomes null, and the row stays."""
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +32,14 @@ PARSERS = {
 }
 
 
+@lru_cache(maxsize=len(PARSERS))
+def _typed_columns(_context: SparkContext, table: Table) -> dict[str, Column]:
+    # Nearly every job needs these, and building them takes hundreds of calls into the context's JVM.
+    return {name: parse(F.col(name)) for name, parse in PARSERS[table].items()}
+
+
 def _typed(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumns({name: parse(F.col(name)) for name, parse in PARSERS[table].items()})
+    return rows.withColumns(_typed_columns(rows.sparkSession.sparkContext, table))
 
 
 def clean_users(bronze_users: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ MATCH_KEYS = ["matched_at", "paid_by", "label"]
 CREATED, UPDATED = "created", "updated"
 
 _ANY_ACTION = ""
-_LABEL_BUCKETS = 1024
+_SENTENCE_BUCKETS = 1024
 
 
 def with_last_action(entries: DataFrame) -> DataFrame:
@@ -70,18 +70,15 @@ def could_match(entries: DataFrame, activities: DataFrame) -> Column:
     """Whether an ``activity`` might match one of the expenses. Over half of a log certainly cannot.
 
     A sentence without ``for``, such as ``opened the app``, only matches an expense that happens to be
-    worded like its subject. The few such wordings are passed to every task as hash buckets, of which
-    there is a fixed number, so the other sentences are dropped before they are parsed or shuffled.
+    worded like its subject. The few such sentences are passed to every task as hash buckets, of which
+    there is a fixed number, so the others are dropped before they are parsed or shuffled.
     """
-
-    def bucket(label: Column) -> Column:
-        return F.pmod(F.hash(label), F.lit(_LABEL_BUCKETS))
-
     sentence = F.col("activity")
-    subjects = activities.where(~sentence.contains("for")).select(subject(sentence).alias("label")).distinct()
+    bucket = F.pmod(F.hash(sentence), F.lit(_SENTENCE_BUCKETS))
+    plain_sentences = activities.where(~sentence.contains("for")).select(sentence).distinct()
     wordings = entries.select(fold("items").alias("label")).distinct()
-    coincidences = wordings.join(subjects, "label").agg(F.collect_set(bucket(F.col("label"))))
-    return sentence.contains("for") | F.array_contains(coincidences.scalar(), bucket(subject(sentence)))
+    coincidences = plain_sentences.join(wordings, subject(sentence) == F.col("label")).agg(F.collect_set(bucket))
+    return sentence.contains("for") | F.array_contains(coincidences.scalar(), bucket)
 
 
 def match_entries(entries: DataFrame, activities: DataFrame, is_early: Column) -> DataFrame:
@@ -100,8 +97,7 @@ def match_entries(entries: DataFrame, activities: DataFrame, is_early: Column) -
         .otherwise(F.array(creation, last_action))
     )
     return (
-        with_last_action(entries.distinct())
-        .withColumn("is_early", is_early)
+        with_last_action(entries.withColumn("is_early", is_early).distinct())
         .select(*entries.columns, "label", F.inline(lookups))
         .join(log_lines(activities.where(could_match(entries, activities))), MATCH_KEYS, "left")
         .where((F.col("kind") == _ANY_ACTION) | names_action(F.col("kind")))

@@ -1,9 +1,12 @@
 """Declared tables in a relational database, written and read in parallel over JDBC."""
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import Table
@@ -112,8 +115,22 @@ class Database:
     def _name(self, table: Table) -> str:
         return f"{self._prefix}{table.name}"
 
-    def _reader(self, relation: str):
+    def _reader(self, relation: str) -> DataFrameReader:
         return self._spark.read.format("jdbc").options(**self._options, dbtable=relation)
 
-    def _writer(self, rows: DataFrame, name: str):
+    def _writer(self, rows: DataFrame, name: str) -> DataFrameWriter:
         return rows.write.format("jdbc").options(**self._options, dbtable=name, numPartitions=self._connections)
+
+
+@contextmanager
+def in_memory_database(spark: SparkSession) -> Iterator[Database]:
+    """A new Derby database for the length of a block. Only the tasks of a local session can see it."""
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    try:
+        yield Database(spark, f"{url};create=true", connections=4)
+    finally:
+        # Derby confirms that a database is dropped by raising an error.
+        with suppress(Py4JJavaError):
+            Database(spark, f"{url};drop=true").execute()

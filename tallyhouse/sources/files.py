@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system that serves ``location``, and the location as a path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -19,6 +19,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    file_system, path = locate(spark, folder)
+    return len(file_system.listStatus(path)) == 0
+
+
 def names_in(spark: SparkSession, folder: str) -> set[str]:
     """The names of a folder's direct children; none if the folder is missing."""
     file_system, path = locate(spark, folder)

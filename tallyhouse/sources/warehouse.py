@@ -18,6 +18,10 @@ logger = logging.getLogger(__name__)
 _COMMIT_MARKERS = ("_SUCCESS", "_spark_metadata")
 
 
+class UnfinishedTableError(RuntimeError):
+    """A refresh of the table stopped halfway or is still running, so its rows would be too few or none."""
+
+
 def with_audit(rows: DataFrame) -> DataFrame:
     """Record when and by whom rows are loaded, unless they carry that from an earlier layer."""
     if AUDIT_COLUMNS.keys() <= set(rows.columns):
@@ -89,7 +93,13 @@ class Warehouse:
         return self.exists(table) and (files.is_file(self.spark, path) or any(markers))
 
     def read(self, table: Table, audit: bool = False) -> DataFrame:
-        """The table's rows; with ``audit``, including its audit columns."""
+        """The table's rows; with ``audit``, including its audit columns.
+
+        What a stopped refresh has left is refused. Read as an empty table, it would pass every quality
+        rule and go on to empty all the tables that are built from it.
+        """
+        if self._is_unfinished(table):
+            raise UnfinishedTableError(f"{self.path(table)} was not written to the end; refresh it first.")
         return self._load(table, self.path(table), audit)
 
     def read_or_empty(self, table: Table) -> DataFrame:
@@ -114,7 +124,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table as a whole, and return its rows as they were written."""
         self._overwrite(table, rows, "static")
-        return self.read(table)
+        return self._load(table, self.path(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``; the files of the others stay untouched.
@@ -133,6 +143,13 @@ class Warehouse:
             logger.info("Appended %s", path)
         return self._load(table, path)
 
+    def _is_unfinished(self, table: Table) -> bool:
+        # Other tools deliver folders without a marker, so that alone proves nothing.
+        if not self.exists(table) or self.is_complete(table):
+            return False
+        path = self.path(table)
+        return files.exists(self.spark, f"{path}/_temporary") or files.is_empty(self.spark, path)
+
     def _load(self, table: Table, path: str, audit: bool = False) -> DataFrame:
         rows = self.spark.read.schema(table.ddl).format(self.file_format).load(path)
         return rows.selectExpr(*(f"`{name}`" for name in (table.stored_columns if audit else table.columns)))

@@ -67,11 +67,11 @@ def test_favourites_are_cut_down_before_their_shuffle(spark, dirty):
 
 def test_the_wide_table_broadcasts_nothing_but_the_calendar(spark, dirty):
     plan = plan_of(Silver(spark, dirty).wide)
-    assert set(re.findall(r"(\w+Join) \[(?:coalesce\()?([a-z_]+)", plan)) == {
+    assert set(re.findall(r"(\w+Join) \[(?:\w+\()*([a-z_]+)", plan)) == {
         ("BroadcastHashJoin", "date"),
         ("SortMergeJoin", "paid_by"),
         ("SortMergeJoin", "matched_at"),
-        ("SortMergeJoin", "label"),
+        ("SortMergeJoin", "activity"),
     }
     assert not re.search("Cartesian|NestedLoop", plan)
 

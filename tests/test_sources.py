@@ -8,13 +8,14 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.catalog import BUSIEST_DAYS, GOLD_TABLES, Table
-from tallyhouse.plans.publish import configured_database, publish_gold_jdbc
+from tallyhouse.plans.publish import publish_gold_jdbc
 from tallyhouse.session import session_settings
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.scratch import Scratch, shared_folder
-from tallyhouse.sources.warehouse import Warehouse, conform, no_rows
+from tallyhouse.sources.warehouse import UnfinishedTableError, Warehouse, conform, no_rows
 from tests.support import frame, rows_of
 
 BILLS = Table("bills", dict(number="int", amount="decimal(10,2)", due="date", tags="array<string>"), audited=False)
@@ -64,10 +65,24 @@ def test_a_table_that_was_written_as_a_whole_refuses_batches(spark, target):
         warehouse.append_batch(BILLS, bills(spark, 2), 0)
 
 
-def test_the_remains_of_a_stopped_write_are_no_table(spark, target):
+@pytest.mark.parametrize("remains", ["_temporary", ""], ids=["killed", "aborted"])
+def test_the_remains_of_a_stopped_write_are_no_table(spark, target, remains):
     warehouse = Warehouse(spark, target)
-    Path(warehouse.path(BILLS), "_temporary").mkdir(parents=True)
+    Path(warehouse.path(BILLS), remains).mkdir(parents=True)
     assert warehouse.exists(BILLS) and not warehouse.is_complete(BILLS)
+    with pytest.raises(UnfinishedTableError):
+        warehouse.read(BILLS)
+
+
+def test_a_refresh_whose_tasks_fail_does_not_leave_an_empty_table(spark, target):
+    warehouse = Warehouse(spark, target)
+    warehouse.replace(BILLS, bills(spark, 1))
+    with pytest.raises(SparkRuntimeException):
+        warehouse.replace(BILLS, spark.range(0, 1, 1, 1).selectExpr("raise_error('lost') AS number"))
+    with pytest.raises(UnfinishedTableError):
+        warehouse.read(BILLS)
+    warehouse.replace(BILLS, no_rows(spark, BILLS))
+    assert warehouse.read(BILLS).isEmpty()
 
 
 def test_scratch_uses_the_shared_folder_and_removes_only_its_own_tables(spark, tmp_path):
@@ -87,7 +102,7 @@ def test_a_cluster_gets_neither_a_local_folder_nor_a_private_database():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
     with pytest.raises(RuntimeError, match="jdbc.url"):
-        configured_database(cluster)
+        publish_gold_jdbc(cluster, "anywhere")
 
 
 @pytest.mark.parametrize("split_by", ["number", "due"])
