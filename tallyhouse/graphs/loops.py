@@ -10,6 +10,7 @@ with a scrambled order, logarithmically many splits are expected.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.graphs.edges import nodes_of, renamed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import as_rows, stack
 from tallyhouse.sources.scratch import Scratch
@@ -23,7 +24,7 @@ def strong_components(edges: DataFrame, small_piece: int = SMALL_PIECE) -> DataF
     scratch = Scratch(edges.sparkSession, "loops")
     edges = scratch.store(edges.select("src", "dst"))
     numbers = scratch.store(_scrambled_numbers(edges))
-    arcs = scratch.store(_renumbered(edges, numbers))
+    arcs = scratch.store(renamed(edges, numbers))
     scratch.release(edges)
     # A node is a component of its own unless it is found on a loop with a lower number.
     found = [numbers.withColumn("component", F.col("number"))]
@@ -40,14 +41,8 @@ def strong_components(edges: DataFrame, small_piece: int = SMALL_PIECE) -> DataF
 
 def _scrambled_numbers(edges: DataFrame) -> DataFrame:
     # Sorting the shuffled nodes makes a retried task hand out the same numbers again.
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return nodes.sortWithinPartitions(F.xxhash64("node"), "node").withColumn("number", F.monotonically_increasing_id())
-
-
-def _renumbered(edges: DataFrame, numbers: DataFrame) -> DataFrame:
-    for end in ("src", "dst"):
-        edges = lookup(edges, numbers.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("number", end)
-    return edges
+    scrambled = nodes_of(edges).sortWithinPartitions(F.xxhash64("node"), "node")
+    return scrambled.withColumn("number", F.monotonically_increasing_id())
 
 
 def _lowest_in_reach(arcs: DataFrame, scratch: Scratch) -> DataFrame:

@@ -2,8 +2,12 @@
 
 Every pass deals some amount evenly to all nodes, which then travels along the edges. So it is enough
 to follow one unit from each node, step by step, and to weigh each step by what was dealt that many
-passes before the end. No step has to wait for a total over all nodes, and several steps can share
-one shuffle of the edges.
+passes before the end:
+
+    score(node) = the sum over k = 0..passes of dealt[k] * mass(node, after k steps)
+
+The plain loop has to total all scores after every pass. Here no step waits for such a total, and
+several steps can share one shuffle of the edges.
 """
 
 from collections.abc import Mapping
@@ -11,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.graphs.edges import nodes_of
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import stack
 from tallyhouse.sources.scratch import Scratch
@@ -30,8 +35,7 @@ def page_rank(edges: DataFrame, passes: int, damping: float) -> DataFrame:
     flows = scratch.store(
         lookup(edges, totals, "src").select("src", "dst", (damping * F.col("weight") / F.col("total")).alias("part"))
     )
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    walks = [scratch.store(nodes.select("node", F.lit(0).alias("step"), F.lit(1.0).alias("mass")))]
+    walks = [scratch.store(nodes_of(edges).select("node", F.lit(0).alias("step"), F.lit(1.0).alias("mass")))]
     for done in range(0, passes, STEPS_PER_WRITE):
         chain = [walks[-1].where(F.col("step") == done)]
         for step in range(done, min(done + STEPS_PER_WRITE, passes)):
@@ -40,7 +44,8 @@ def page_rank(edges: DataFrame, passes: int, damping: float) -> DataFrame:
     scratch.release(edges, flows)
     steps = stack(walks)
     dealt = _amounts_dealt(dict(steps.groupBy("step").agg(F.sum("mass")).collect()), passes)
-    return steps.groupBy("node").agg(F.sum(F.col("mass") * F.lit(dealt)[F.col("step")]).alias("score"))
+    score = F.sum(F.col("mass") * F.lit(dealt)[F.col("step")])
+    return scratch.finish(steps.groupBy("node").agg(score.alias("score")))
 
 
 def _one_step_on(walk: DataFrame, flows: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn300m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        # These spare the many tiny jobs a long description of each plan, and a new class loader for each stream.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with daylight saving shows up any wall-clock time that gets converted by accident.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -7,9 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.debts.network import creditor_rank, household_communities, household_members
+from tallyhouse.debts.network import circle_members, creditor_rank, household_communities, household_members
 from tallyhouse.debts.settlement import transfers
-from tallyhouse.graphs.components import connected_components
 from tallyhouse.graphs.loops import strong_components
 from tests.support import frame, in_order, rows_of, run_definition
 
@@ -45,8 +44,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, as_if_large
     chain = list(itertools.pairwise(f"c{number:03}" for number in range(200)))
     edges = chain + [(f"leaf{number}", "hub") for number in range(50)] + random_edges(120, 90) + [("😀", "ｚ")] * 2
     links = [(src, dst) for src, dst in edges if src != dst]
-    expected = {node: min(seen) for node, seen in reachable(links + [link[::-1] for link in links]).items()}
-    assert dict(connected_components(frame(spark, EDGES, edges)).collect()) == expected
+    reach = reachable(links + [link[::-1] for link in links])
+    shares = frame(spark, "debtor string, creditor string, share int", [(*edge, 1) for edge in edges])
+    assert rows_of(circle_members(shares)) == in_order((node, min(seen), len(seen)) for node, seen in reach.items())
 
 
 @pytest.mark.parametrize("small_piece", [0, 48], ids=["by splitting alone", "finishing small pieces"])
