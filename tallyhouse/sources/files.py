@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -36,3 +38,20 @@ def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. Having no content, it cannot be seen half-written."""
     file_system, path = locate(spark, location)
     file_system.create(path, True).close()
+
+
+class Flag:
+    """A file that is set while it holds a byte. A stop while it is being changed leaves it clear or as it was."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._file_system, self._path = locate(spark, location)
+
+    def is_set(self) -> bool:
+        return self._file_system.exists(self._path) and self._file_system.getFileStatus(self._path).getLen() > 0
+
+    def set(self) -> None:
+        with closing(self._file_system.create(self._path, True)) as file:
+            file.writeByte(1)
+
+    def clear(self) -> None:
+        self._file_system.create(self._path, True).close()

@@ -21,6 +21,8 @@ def spark():
         # These spare the many tiny jobs a long description of each plan, and a new class loader for each stream.
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.artifact.isolation.enabled": "false",
+        # One test loses shuffle output on purpose, far more often than a cluster would.
+        "spark.stage.maxConsecutiveAttempts": "50",
         # A zone with daylight saving shows up any wall-clock time that gets converted by accident.
         "spark.sql.session.timeZone": "America/New_York",
     }
