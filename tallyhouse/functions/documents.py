@@ -18,10 +18,16 @@ MAX_DEPTH = 100
 
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+"'
-_CONTAINER = r"(?!)"
-for _ in range(MAX_DEPTH):
-    _CONTAINER = rf"""[\[{{](?:[^"'\[\]{{}}]++|{_STRING}|{_CONTAINER})*+[\]}}]"""
-_VALUE = rf"{_STRING}|[\w.+-]++|{_CONTAINER}"
+
+
+def _container(depth: int) -> str:
+    """A pattern that skips from an opening bracket to its closing one, past strings and inner brackets."""
+    inner = f"|{_container(depth - 1)}" if depth > 1 else ""
+    return rf"""[\[{{](?:[^"'\[\]{{}}]++|{_STRING}{inner})*+[\]}}]"""
+
+
+# A string, a number or keyword, or an array or object. No repetition backtracks, so matching takes linear time.
+_VALUE = rf"{_STRING}|[\w.+-]++|{_container(MAX_DEPTH)}"
 
 # Each match starts where the one before ended, so only the outermost level is ever matched.
 _FIELD = rf"\G{_SPACE}[{{,]{_SPACE}({_STRING}{_SPACE}:{_SPACE}({_VALUE}))(?={_SPACE}(?:,|\}}{_SPACE}\z))"
@@ -34,10 +40,12 @@ _STRING_ARRAY = rf"\[(?:{_SPACE}{_STRING}{_SPACE},?)++\]"
 
 
 def _fields(body: Column, part: int = _VALUE_ONLY) -> tuple[Column, Column]:
+    """The names that the parser finds and the texts that the pattern cuts out, both from the last field back."""
     return F.reverse(F.json_object_keys(body)), F.reverse(F.regexp_extract_all(body, F.lit(_FIELD), part))
 
 
 def _agree(body: Column, names: Column, texts: Column) -> Column:
+    """Bad syntax leaves no names, and text after the closing brace leaves the last field unmatched."""
     return body.rlike(_OBJECT_START) & (F.array_size(names) == F.array_size(texts))
 
 

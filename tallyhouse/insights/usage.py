@@ -78,6 +78,7 @@ def creations_with_last_visit(activities: DataFrame) -> DataFrame:
         .groupBy("username", time)
         .agg(F.count_if(APP_VERBS.is_creation()).alias("creations"), F.count("*").alias("actions"))
     )
+    # Telling a visit from both counts lets the two readers of the minutes share one shuffle of them.
     last_visit = Running(F.max, F.when(F.col("creations") < F.col("actions"), time), inclusive=True)
     return (
         with_running(minutes, ["username"], ["activity_created_at"], month_number(time), last_visit_at=last_visit)

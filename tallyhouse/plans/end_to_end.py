@@ -13,7 +13,7 @@ from tallyhouse.plans.gold import refresh_all_gold
 from tallyhouse.plans.silver import BEFORE_THE_GATE, refresh_before_gate
 from tallyhouse.plans.summary import row_counts
 from tallyhouse.quality.rules import DEFAULT_RULES, Check, Rule
-from tallyhouse.quality.suite import QualityGateError, check_and_log, failures, rules_in
+from tallyhouse.quality.suite import QualityGateError, check_as_written, rules_in
 from tallyhouse.silver.tables import Silver, denorm_wide
 from tallyhouse.sources.progress import Progress
 from tallyhouse.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def run_end_to_end(
     side_by_side(spark, load, LOADED_COLLECTIONS)
     side_by_side(spark, clean, BEFORE_THE_GATE)
     layers = dict(bronze=BRONZE_TABLES, silver=BEFORE_THE_GATE)
-    failed = {} if progress.is_done("gate") else failures(check_and_log(rules, warehouse.read, warehouse, run_id))
+    failed = {} if progress.is_done("gate") else check_as_written(rules, warehouse, run_id)
     if not failed:
         progress.mark_done("gate")
         progress.once(WIDE.name, lambda: denorm_wide(spark, warehouse.root, warehouse.root))

@@ -9,7 +9,7 @@ from tallyhouse.catalog import CALENDAR, CLEANED_TABLES, WIDE, Table
 from tallyhouse.concurrency import side_by_side
 from tallyhouse.operators.reshape import constant_rows, stack
 from tallyhouse.quality.rules import DEFAULT_RULES, Rule, rules_on
-from tallyhouse.quality.suite import QualityGateError, check_and_log, failures, rules_in
+from tallyhouse.quality.suite import QualityGateError, check_as_written, rules_in
 from tallyhouse.silver.calendar import build_calendar
 from tallyhouse.silver.tables import denorm_wide, refresh_cleaned
 from tallyhouse.sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ def run_silver(
     rules = rules_in(spark, source) if use_dq_checks else rules
     bronze, silver = Warehouse(spark, source), Warehouse.for_output(spark, target)
     side_by_side(spark, lambda table: refresh_before_gate(table, bronze, silver), BEFORE_THE_GATE)
-    failed = failures(check_and_log(rules, silver.read, silver))
+    failed = check_as_written(rules, silver)
     if failed and strict:
         raise QualityGateError(failed)
 

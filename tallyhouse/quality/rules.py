@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from decimal import Decimal
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from tallyhouse.catalog import CLEANED_TABLES, SILVER_ACTIVITIES, SILVER_ENTRIES, SILVER_USERS, Table
+from tallyhouse.catalog import CLEANED_TABLES, DQ_CHECKS, SILVER_ACTIVITIES, SILVER_ENTRIES, SILVER_USERS, Table
 from tallyhouse.functions.money import HIGHEST_PRICE, LOWEST_PRICE
+from tallyhouse.operators.reshape import constant_rows
+from tallyhouse.sources.warehouse import conform
 
 CHECKED_LAYER = "silver"
 MAX_RULES = 10_000
@@ -132,3 +134,23 @@ def configured_rules(dq_checks: DataFrame) -> list[Rule]:
         )
         for row in rows
     ]
+
+
+def as_dq_checks(spark: SparkSession, rules: Iterable[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Rules as active rows of ``dq_checks``, to start that table from."""
+    records = (
+        dict(
+            id=rule.id,
+            type=rule.type,
+            active=True,
+            description=rule.comment,
+            target_schema=CHECKED_LAYER.upper(),
+            target_table=rule.table.name.upper(),
+            target_column=rule.target,
+            range_check=rule.range_check,
+            lower_range=rule.lower,
+            upper_range=rule.upper,
+        )
+        for rule in rules
+    )
+    return conform(constant_rows(spark, records), DQ_CHECKS)

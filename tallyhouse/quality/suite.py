@@ -88,6 +88,11 @@ def check_and_log(
     return log.append_batch(DQ_RESULTS, results.withColumns(run), run_id)
 
 
+def check_as_written(rules: Sequence[Rule], warehouse: Warehouse, run_id: str | None = None) -> Counter[str]:
+    """Check a warehouse's tables, log the results there, and count the failures. Rules may name audit columns."""
+    return failures(check_and_log(rules, lambda table: warehouse.read(table, audit=True), warehouse, run_id))
+
+
 def failures(results: DataFrame) -> Counter[str]:
     """How many rules failed on each table. A rule that could not be run has failed too."""
     failed = results.where(F.col("result") != SUCCESS).collect()

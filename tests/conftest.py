@@ -13,7 +13,7 @@ from tests.support import AS_IF_LARGE, Folder
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.driver.memory": "2g",
+        "spark.driver.memory": "3g",
         # Short jobs end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn300m",
         "spark.sql.shuffle.partitions": "4",
@@ -26,7 +26,7 @@ def spark():
         # A zone with daylight saving shows up any wall-clock time that gets converted by accident.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tests", "local[4]", settings)
+    session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

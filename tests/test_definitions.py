@@ -36,7 +36,7 @@ ROWS_WITHOUT_INPUT = dict(
 
 def run_selected(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:
     cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(check, name) for name in (case.callspec.params["name"] for case in cases)}
 
 

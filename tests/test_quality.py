@@ -6,10 +6,11 @@ import pytest
 
 from tallyhouse.catalog import BRONZE_ENTRIES, BRONZE_USERS, DQ_CHECKS, DQ_RESULTS, SILVER_ENTRIES, Table
 from tallyhouse.quality.quarantine import quarantine_entries
-from tallyhouse.quality.rules import Rule, rules_on
-from tallyhouse.quality.suite import QualityGateError, dq_run_suite, evaluate
+from tallyhouse.quality.rules import DEFAULT_RULES, Rule, as_dq_checks, rules_on
+from tallyhouse.quality.suite import QualityGateError, check_as_written, dq_run_suite, evaluate, rules_in
+from tallyhouse.silver.tables import silver_entries
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import frame, rows_of, user
+from tests.support import entry, frame, rows_of, user
 
 READINGS = Table("readings", dict(name="string", level="int"), audited=False)
 USERNAME_CHECK = dict(id=1, type="NULL", active=True, range_check=False) | dict(
@@ -60,3 +61,16 @@ def test_quarantine_loses_no_row_and_what_it_accepts_passes(spark, dirty, target
     accepted = Warehouse(spark, target).read(SILVER_ENTRIES)
     assert refused.count() + accepted.count() == Warehouse(spark, dirty).read(BRONZE_ENTRIES).count()
     assert set(rows_of(evaluate(accepted, rules_on(SILVER_ENTRIES)), "result")) == {("SUCCESS",)}
+
+
+def test_the_built_in_rules_survive_a_round_trip_through_the_rule_table(spark, target):
+    Warehouse(spark, target).replace(DQ_CHECKS, as_dq_checks(spark))
+    assert set(rules_in(spark, target)) == set(DEFAULT_RULES)
+
+
+def test_a_gate_may_tell_copies_within_one_load_from_those_of_two(spark, source, target):
+    source.add(BRONZE_ENTRIES, [entry(), entry(created_at=datetime(2025, 12, 2))])
+    silver_entries(spark, source, target)
+    within_load, anywhere = (Rule(1, SILVER_ENTRIES, "DUPLICATE", names) for names in ("ITEMS, CREATED_AT", "ITEMS"))
+    assert check_as_written([within_load], Warehouse(spark, target)) == {}
+    assert check_as_written([anywhere], Warehouse(spark, target)) == {"silver_entries": 1}

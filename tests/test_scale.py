@@ -96,3 +96,10 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations_on_that_key(spark):
     with session_settings(spark, small_thresholds):
         assert hot.collect() == [(0, 29_999)]
     assert "skew=true" in plan_of(hot)
+
+
+def test_carrying_visits_across_months_does_not_shuffle_the_timeline_twice(spark, dirty):
+    delays = JOBS["visit_to_entry_delay"](spark, dirty)
+    delays.collect()
+    by_user_and_minute = r"hashpartitioning\(username#\d+, activity_created_at#\d+, \d+\)"
+    assert re.search(f"ReusedExchange .*{by_user_and_minute}", plan_of(delays))
