@@ -81,7 +81,7 @@ def could_match(entries: DataFrame, activities: DataFrame) -> Column:
     return sentence.contains("for") | F.array_contains(coincidences.scalar(), bucket)
 
 
-def match_entries(entries: DataFrame, activities: DataFrame, is_early: Column) -> DataFrame:
+def match_entries(entries: DataFrame, activities: DataFrame, searched: Column | None = None) -> DataFrame:
     """The distinct expenses that the log vouches for or that predate it, each with its ``activity``.
 
     An early expense looks for any activity at its creation and stays even without one. If it was
@@ -96,10 +96,13 @@ def match_entries(entries: DataFrame, activities: DataFrame, is_early: Column) -
         .when(created_at.eqNullSafe(F.col("matched_at")), F.array(creation))
         .otherwise(F.array(creation, last_action))
     )
+    candidates = activities.where(could_match(entries, activities))
+    if searched is not None:
+        candidates = candidates.where(searched)
     return (
-        with_last_action(entries.withColumn("is_early", is_early).distinct())
+        with_last_action(entries.withColumn("is_early", predates_log(activities)).distinct())
         .select(*entries.columns, "label", F.inline(lookups))
-        .join(log_lines(activities.where(could_match(entries, activities))), MATCH_KEYS, "left")
+        .join(log_lines(candidates), MATCH_KEYS, "left")
         .where((F.col("kind") == _ANY_ACTION) | names_action(F.col("kind")))
         .withColumn("activity_created_at", F.when(F.col("activity").isNotNull(), F.col("matched_at")))
         .drop("matched_at", "label", "kind")
@@ -120,6 +123,5 @@ def build_wide(
     A caller who knows in which part of the log the matches lie names it as ``searched``, and the rest
     is not shuffled. The day on which the log begins is still taken from all of it.
     """
-    candidates = activities if searched is None else activities.where(searched)
-    described = with_payer_accounts(match_entries(entries, candidates, predates_log(activities)), users)
+    described = with_payer_accounts(match_entries(entries, activities, searched), users)
     return with_calendar(described, calendar, "left").selectExpr(*WIDE.columns)
