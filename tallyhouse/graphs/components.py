@@ -12,9 +12,12 @@ from tallyhouse.operators.reshape import as_rows
 from tallyhouse.sources.scratch import Scratch
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that has a neighbour, with the lowest node it is connected to as ``component``."""
-    scratch = Scratch(edges.sparkSession, "components")
+def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Each ``node`` that has a neighbour, with the lowest node it is connected to as ``component``.
+
+    A caller that passes its own ``scratch`` removes the result together with its other tables.
+    """
+    scratch = scratch or Scratch(edges.sparkSession, "components")
     ends = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
     links = scratch.store(ends.where(F.col("high") != F.col("low")).distinct())
     while True:
