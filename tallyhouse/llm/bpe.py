@@ -1,34 +1,31 @@
-"""Encode and decode a corpus with a byte-pair tokenizer, by splitting words at forced boundaries.
+"""Encode and decode a corpus with a byte-level BPE tokenizer.
 
-A merge can only make a token of the vocabulary. So if two bytes stand side by side in no token,
-no merge ever joins them, and a word can be cut between them before any merging. The fragments are
-encoded independently and their tokens concatenated. Fragments are shorter than words and recur far
-more often, so most are found in a memo.
+Texts are cut into pieces, the pieces that a worker has not met lately into words, and the words
+at forced boundaries into fragments, which are merged independently of each other.
 """
 
 import hashlib
-import heapq
-import re
-from array import array
 from functools import lru_cache, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import lists, raw_bytes
 from tallyhouse.llm.columns import text_of
-from tallyhouse.llm.pieces import cutter_for
+from tallyhouse.llm.merges import BYTE_OF, ID_BYTES, Merges, as_bytes
+from tallyhouse.llm.pieces import WordFinder
 from tallyhouse.llm.tasks import Columns, with_computed
-from tallyhouse.llm.vocabularies import Memo, TokenizerFile, has_plain_added_tokens
+from tallyhouse.llm.vocabularies import TokenizerFile, has_plain_added_tokens, steps_of
 
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-# The bytes that a byte-level vocabulary writes as themselves. The others are written as U+0100 onwards.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# A worker remembers the ids of about this many pieces of at most this length, and then starts afresh.
+REMEMBERED_PIECES, LONGEST_REMEMBERED = 300_000, 32
+
+_UNSUPPORTED = ("dropout", "continuing_subword_prefix", "ignore_merges")
+# The letters of a byte-level vocabulary for those bytes that occur in UTF-8.
+_NEEDED_LETTERS = [chr(letter) for letter, byte in BYTE_OF.items() if byte < 0xC0 or 0xC2 <= byte <= 0xF4]
 
 
 def encode(documents: DataFrame, tokenizer: TokenizerFile, round_trip: bool = False) -> DataFrame:
@@ -54,39 +51,36 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     return with_computed(encoded, partial(_decode_ids, tokenizer=tokenizer), "decoded string", F.col("ids"))
 
 
-class Codec:
-    """One BPE vocabulary. Its library normalises the text and finds the words; the merging is done here."""
+def is_supported(tokenizer: TokenizerFile) -> bool:
+    """Whether a tokenizer is plain byte-level BPE, with or without marks for the ends of words."""
+    settings = tokenizer.settings()
+    model, splitters = settings.get("model", {}), steps_of(settings, "pre_tokenizer")
+    if model.get("type") != "BPE" or any(map(model.get, _UNSUPPORTED)) or not model["merges"]:
+        return False
+    endings = ("", model.get("end_of_word_suffix") or "")
+    return (
+        [step["type"] for step in splitters[-1:]] == ["ByteLevel"]
+        and (settings["decoder"] or splitters[-1])["type"] == "ByteLevel"
+        and all(letter + ending in model["vocab"] for letter in _NEEDED_LETTERS for ending in endings)
+        and BYTE_OF.keys() >= set(map(ord, "".join(model["vocab"])))
+        and has_plain_added_tokens(settings)
+    )
+
 
+class _Codec:
     def __init__(self, tokenizer: TokenizerFile):
-        settings, library = tokenizer.settings(), Tokenizer.from_buffer(tokenizer.content.value)
-        model = settings["model"]
-        self._normalizer, self._splitter, self._cut = library.normalizer, library.pre_tokenizer, cutter_for(settings)
-        self._ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
-            for rank, (left, right) in enumerate(merges)
-        }
-        self._joinable = {pair for token in self._ids for pair in pairwise(token.removesuffix(self._word_end))}
-        self._pieces = Memo(self._encode_piece)
-        self._inner_fragments = Memo(partial(self._merge, ending=""), capacity=50_000)
-        self._final_fragments = Memo(partial(self._merge, ending=self._word_end), capacity=150_000)
+        settings = tokenizer.settings()
+        self._finder, self._merges = WordFinder(tokenizer), Merges(settings["model"])
+        self._remembered: dict[str, bytes] = {}
         self._decodes_bytes = settings["decoder"] is not None
-        self._spellings = self._spell_tokens()
-
-    def fragments(self, word: str) -> list[str]:
-        """A word in the vocabulary's alphabet, cut between all neighbours that no token holds."""
-        cuts = [place for place, pair in enumerate(pairwise(word), 1) if pair not in self._joinable]
-        return [word[start:stop] for start, stop in pairwise([0, *cuts, len(word)])]
+        tokens = {number: token for token, number in settings["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"] for token in settings["added_tokens"]}
+        self._spellings = pa.array([self._spelling(tokens.get(number)) for number in range(max(tokens) + 1)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces = self._cut(texts)
-        packed = pa.array(list(map(self._pieces.__getitem__, pieces.distinct)), pa.large_binary())
-        data, offsets = raw_bytes(packed.take(pieces.codes))
-        return pa.ListArray.from_arrays((offsets[pieces.offsets] // 4).astype(np.int32), data.view(np.int32))
+        pieces = self._finder.cut(texts)
+        data, offsets = raw_bytes(self._packed_ids(pieces.distinct).take(pieces.codes))
+        return pa.ListArray.from_arrays((offsets[pieces.offsets] // ID_BYTES).astype(np.int32), data.view(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -97,54 +91,29 @@ class Codec:
             return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
         return joined.view(pa.string())
 
-    def _encode_piece(self, piece: str) -> bytes:
-        """The ids of a stretch of text, packed as 32-bit integers."""
-        packed = []
-        for part in self._around_added.split(piece):
-            if part in self._added:
-                packed.append(array("i", [self._added[part]]))
-                continue
-            normalised = self._normalizer.normalize_str(part) if self._normalizer else part
-            for word, _ in self._splitter.pre_tokenize_str(normalised):
-                *inner, final = self.fragments(word)
-                packed += map(self._inner_fragments.__getitem__, inner)
-                packed.append(self._final_fragments[final])
-        return b"".join(packed)
-
-    def _merge(self, fragment: str, ending: str) -> bytes:
-        """Apply the merges by rank, the leftmost first. A heap keeps a long fragment from taking quadratic time."""
-        symbols = (*fragment[:-1], fragment[-1] + ending)
-        ids = [self._ids[symbol] for symbol in symbols if symbol in self._ids] + [None]
-        merges, before, after = self._merges, list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-        waiting = [(merges[pair], place) for place, pair in enumerate(pairwise(ids)) if pair in merges]
-        heapq.heapify(waiting)
-        while waiting:
-            merge, place = heapq.heappop(waiting)
-            right = after[place]
-            if merges.get((ids[place], ids[right])) is merge:
-                ids[place], ids[right] = merge[1], None
-                after[place], before[after[right]] = after[right], place
-                if following := merges.get((ids[place], ids[after[place]])):
-                    heapq.heappush(waiting, (following, place))
-                if preceding := merges.get((ids[before[place]], ids[place])):
-                    heapq.heappush(waiting, (preceding, before[place]))
-        return array("i", [token for token in ids if token is not None]).tobytes()
-
-    def _spell_tokens(self) -> pa.Array:
-        """The bytes that each id is decoded to."""
-        unprintable = sorted(set(range(256)).difference(_PRINTABLE))
-        byte_of = {chr(byte): byte for byte in _PRINTABLE} | dict(zip(map(chr, range(0x100, 0x200)), unprintable))
-        tokens = {number: token for token, number in (self._ids | self._added).items()}
-
-        def spelling(token: str) -> bytes:
-            is_bytes = self._decodes_bytes and byte_of.keys() >= set(token)
-            return bytes(map(byte_of.get, token)) if is_bytes else token.encode()
-
-        numbers = range(max(tokens) + 1)
-        return pa.array([spelling(tokens[number]) if number in tokens else None for number in numbers], pa.binary())
-
-
-_codec = lru_cache(maxsize=1)(Codec)
+    def _packed_ids(self, pieces: np.ndarray) -> pa.Array:
+        packed = pa.array(list(map(self._remembered.get, pieces)), pa.large_binary())
+        unknown = pieces[np.asarray(packed.is_null())]
+        fresh = self._merges.encode(*self._finder.words(unknown))
+        if len(self._remembered) > REMEMBERED_PIECES:
+            self._remembered.clear()
+        learnt = zip(unknown, fresh.to_numpy(zero_copy_only=False))
+        self._remembered.update((piece, ids) for piece, ids in learnt if len(piece) <= LONGEST_REMEMBERED)
+        return pc.replace_with_mask(packed, packed.is_null(), fresh)
+
+    def _spelling(self, token: str | None) -> bytes | None:
+        if token is None:
+            return None
+        return as_bytes(token) if self._decodes_bytes and BYTE_OF.keys() >= set(map(ord, token)) else token.encode()
+
+
+# Built once in each Python worker, and kept from task to task.
+_codec = lru_cache(maxsize=1)(_Codec)
+
+
+def count_tokens(texts: pa.Array, tokenizer: TokenizerFile) -> Columns:
+    """The ``n_tokens`` of the texts of one batch."""
+    return dict(n_tokens=pc.list_value_length(_codec(tokenizer).encode(texts)))
 
 
 def _encode_texts(texts: pa.Array, tokenizer: TokenizerFile, round_trip: bool) -> Columns:
@@ -164,11 +133,5 @@ def _decode_ids(ids: pa.Array, tokenizer: TokenizerFile) -> Columns:
 
 
 def _check_supported(tokenizer: TokenizerFile) -> None:
-    settings = tokenizer.settings()
-    model = settings.get("model", {})
-    if model.get("type") != "BPE" or any(map(model.get, _UNSUPPORTED)):
-        raise ValueError(f"The tokenizer must be a BPE model without {', '.join(_UNSUPPORTED)}.")
-    if not settings["pre_tokenizer"] or not has_plain_added_tokens(settings):
-        raise ValueError("The tokenizer needs a pre-tokenizer, and added tokens that are matched as they stand.")
-    if settings["decoder"] and settings["decoder"]["type"] != "ByteLevel":
-        raise ValueError("The tokenizer's decoder must be byte-level, or absent.")
+    if not is_supported(tokenizer):
+        raise ValueError(f"The tokenizer must be byte-level BPE, with none of {', '.join(_UNSUPPORTED)}.")

@@ -1,20 +1,26 @@
-"""Cut texts at white space that no token crosses, so that each distinct piece is tokenized only once."""
+"""Find the words of texts as a tokenizer does, looking at each distinct piece of text only once."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import binaries, raw_bytes
-from tallyhouse.llm.vocabularies import has_plain_added_tokens
+from tallyhouse.llm.merges import PLACEHOLDER, as_bytes
+from tallyhouse.llm.vocabularies import TokenizerFile, has_plain_added_tokens, steps_of
 from tallyhouse.llm.words import Words
 
 # The split pattern of word-level BPE tokenizers. None of its alternatives matches white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 # Normalizers that treat a word alike wherever it stands.
-_WORDWISE = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+_LOWERCASE = {"type": "Lowercase"}
+_WORDWISE = [{"type": "NFC"}, _LOWERCASE, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+# Latin letters and closing punctuation are two words under that pattern and under the byte-level one.
+_PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)?")
 
 
 class Pieces(NamedTuple):
@@ -27,56 +33,72 @@ class Pieces(NamedTuple):
 
 def ignores_white_space(settings: dict) -> bool:
     """Whether a tokenizer drops all white space and gives each word the same tokens wherever it stands."""
-    normalizers = _steps(settings.get("normalizer"), "normalizers")
-    first, *others = _steps(settings.get("pre_tokenizer"), "pretokenizers") or [None]
+    first, *others = steps_of(settings, "pre_tokenizer") or [None]
+    only_maps_bytes = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
     return (
         first == _WORD_SPLIT
-        and all(step["type"] == "ByteLevel" for step in others)
-        and all(step in _WORDWISE for step in normalizers)
+        and all(step.items() >= only_maps_bytes.items() for step in others)
+        and all(step in _WORDWISE for step in steps_of(settings, "normalizer"))
         and has_plain_added_tokens(settings)
     )
 
 
-def cutter_for(settings: dict) -> Callable[[pa.Array], Pieces]:
-    """The finest way of cutting texts that is known to leave this tokenizer's tokens as they are."""
-    if ignores_white_space(settings):
-        return _into_words
-    splitter = settings.get("pre_tokenizer") or {}
-    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if is_byte_level and not splitter["add_prefix_space"] and not settings["normalizer"]:
-        return _before_spaces if has_plain_added_tokens(settings) else _nowhere
-    return _nowhere
-
-
-def _steps(stage: dict | None, key: str) -> list[dict]:
-    return stage.get(key, [stage]) if stage else []
-
-
-def _into_words(texts: pa.Array) -> Pieces:
-    words = Words(texts)
-    return Pieces(_strings(words.vocabulary), words.codes, words.offsets)
-
-
-def _before_spaces(texts: pa.Array) -> Pieces:
+class WordFinder:
+    """A byte-level tokenizer's added tokens, normalizer and pre-tokenizer. Its library runs the latter two."""
+
+    def __init__(self, tokenizer: TokenizerFile):
+        settings, library = tokenizer.settings(), Tokenizer.from_buffer(tokenizer.content.value)
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        self._lowercases = _LOWERCASE in steps_of(settings, "normalizer")
+        self._is_word_level = ignores_white_space(settings)
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        self._is_byte_level = settings["pre_tokenizer"].items() >= byte_level.items() and not settings["normalizer"]
+        self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+    def cut(self, texts: pa.Array) -> Pieces:
+        """Cut at white space where that is known to leave the tokens as they are, and otherwise nowhere."""
+        if self._is_word_level:
+            words = Words(texts)
+            return Pieces(_strings(words.vocabulary), words.codes, words.offsets)
+        data, offsets = raw_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+        if self._is_byte_level:
+            is_cut[_spaces_after_visible(data)] = True
+        cuts = np.flatnonzero(is_cut)
+        encoded = binaries(data, cuts).dictionary_encode()
+        return Pieces(_strings(encoded.dictionary), encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))
+
+    def words(self, pieces: Iterable[str]) -> tuple[pa.ListArray, list[int]]:
+        """The bytes of each piece's words, with a placeholder for each added token, and the ids of those."""
+        added_ids = []
+        knows_pattern = self._is_word_level or self._is_byte_level
+
+        def words_of(piece: str) -> list[bytes | str]:
+            if knows_pattern and (plain := _PLAIN_WORD.fullmatch(piece)):
+                letters = plain[1].lower() if self._lowercases else plain[1]
+                return [letters, plain[2]] if plain[2] else [letters]
+            found = []
+            for part in filter(None, self._around_added.split(piece)):
+                if part in self._added:
+                    found.append(PLACEHOLDER)
+                    added_ids.append(self._added[part])
+                else:
+                    normalised = self._normalizer.normalize_str(part) if self._normalizer else part
+                    found += [as_bytes(word) for word, _ in self._splitter.pre_tokenize_str(normalised)]
+            return found
+
+        return pa.array(list(map(words_of, pieces)), pa.list_(pa.large_binary())), added_ids
+
+
+def _spaces_after_visible(data: np.ndarray) -> np.ndarray:
     """The byte-level pattern always starts anew at a space that follows anything but white space."""
-    data, offsets = raw_bytes(texts)
     spaces = np.flatnonzero(data[3:] == ord(" ")) + 3
     last, second_last, third_last = (data[spaces - back] for back in (1, 2, 3))
     # In UTF-8, all white space beyond ASCII begins with the byte C2, E1, E2 or E3.
-    is_visible = (0x20 < last) & (last < 0x7F) | (0xC2 < second_last) & (second_last < 0xE0) | (0xE3 < third_last)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[is_visible]] = is_cut[offsets] = True
-    return _between(data, np.flatnonzero(is_cut), offsets)
-
-
-def _nowhere(texts: pa.Array) -> Pieces:
-    data, offsets = raw_bytes(texts)
-    return _between(data, np.unique(offsets), offsets)
-
-
-def _between(data: np.ndarray, cuts: np.ndarray, text_offsets: np.ndarray) -> Pieces:
-    encoded = binaries(data, cuts).dictionary_encode()
-    return Pieces(_strings(encoded.dictionary), encoded.indices.to_numpy(), np.searchsorted(cuts, text_offsets))
+    return spaces[(0x20 < last) & (last < 0x7F) | (0xC2 < second_last) & (second_last < 0xE0) | (0xE3 < third_last)]
 
 
 def _strings(pieces: pa.Array) -> np.ndarray:

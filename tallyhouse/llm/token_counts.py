@@ -4,21 +4,20 @@ The cache is a Parquet table of ``content_digest`` and ``n_tokens`` with a parti
 ``tokenizer_digest``. It only ever gains files, and those appear when their job has succeeded.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sized
 from functools import lru_cache, partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import offsets_of
+from tallyhouse.llm import bpe
 from tallyhouse.llm.columns import digest_of, text_of
-from tallyhouse.llm.pieces import Pieces, cutter_for, ignores_white_space
+from tallyhouse.llm.pieces import ignores_white_space
 from tallyhouse.llm.tasks import Columns, with_computed
-from tallyhouse.llm.vocabularies import Memo, TokenizerFile
+from tallyhouse.llm.vocabularies import TokenizerFile
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import Scratch
@@ -28,9 +27,12 @@ class TokenCache:
     """The stored counts of one tokenizer. A changed file or library version starts a new partition."""
 
     def __init__(self, spark: SparkSession, folder: str, tokenizer: TokenizerFile):
-        self._spark, self._tokenizer = spark, tokenizer
+        self._spark = spark
         self._location = f"{folder.rstrip('/')}/tokenizer_digest={tokenizer.digest}"
         self._content = _normalised(tokenizer)
+        # Both give the library's count, but the first takes a fraction of its time.
+        count = bpe.count_tokens if bpe.is_supported(tokenizer) else _count_by_library
+        self._count = partial(count, tokenizer=tokenizer)
 
     def counts(self) -> DataFrame:
         """Each known digest once, even if jobs that ran at the same time have both added it."""
@@ -49,8 +51,7 @@ class TokenCache:
             misses, count = scratch.store_and_measure(unknown, F.count("*"))
             if count:
                 missed = texts.dropDuplicates(["content_digest"]).join(misses, "content_digest", "left_semi")
-                tokenize = partial(_count, tokenizer=self._tokenizer)
-                counted = with_computed(missed, tokenize, "n_tokens long", F.col("content"))
+                counted = with_computed(missed, self._count, "n_tokens long", F.col("content"))
                 counted.select("content_digest", "n_tokens").write.parquet(self._location, mode="append")
         return count
 
@@ -75,20 +76,15 @@ def _normalised(tokenizer: TokenizerFile) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _counter(tokenizer: TokenizerFile) -> tuple[Callable[[pa.Array], Pieces], Memo]:
+def _library_encoder(tokenizer: TokenizerFile) -> Callable[[str], Sized]:
     """Built once in each Python worker."""
-    cut = cutter_for(tokenizer.settings())
     if tokenizer.library == "sentencepiece":
-        processor = SentencePieceProcessor(model_proto=tokenizer.content.value)
-        return cut, Memo(lambda piece: len(processor.encode(piece)))
+        return SentencePieceProcessor(model_proto=tokenizer.content.value).encode
     library = Tokenizer.from_buffer(tokenizer.content.value)
     library.no_truncation()
     library.no_padding()
-    return cut, Memo(lambda piece: len(library.encode(piece, add_special_tokens=False)))
+    return partial(library.encode, add_special_tokens=False)
 
 
-def _count(texts: pa.Array, tokenizer: TokenizerFile) -> Columns:
-    cut, memo = _counter(tokenizer)
-    pieces = cut(texts)
-    counts = np.fromiter(map(memo.__getitem__, pieces.distinct), np.int64, len(pieces.distinct))
-    return dict(n_tokens=np.diff(offsets_of(counts[pieces.codes])[pieces.offsets]))
+def _count_by_library(texts: pa.Array, tokenizer: TokenizerFile) -> Columns:
+    return dict(n_tokens=list(map(len, map(_library_encoder(tokenizer), texts.to_pylist()))))

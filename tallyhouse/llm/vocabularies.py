@@ -1,9 +1,8 @@
-"""Tokenizer files on their way to the executors, and memos for the pieces that texts keep repeating."""
+"""Tokenizer files on their way to the executors."""
 
 import hashlib
 import json
 import os
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from importlib.metadata import version
 from pathlib import Path
@@ -51,19 +50,7 @@ def has_plain_added_tokens(settings: dict) -> bool:
     return all(token["content"].split() == [token["content"]] and not any(map(token.get, options)) for token in tokens)
 
 
-class Memo(dict):
-    """Results of ``compute`` for short keys. It starts afresh when full, which bounds its memory."""
-
-    LONGEST_KEY = 64
-
-    def __init__(self, compute: Callable, capacity: int = 300_000):
-        super().__init__()
-        self._compute, self._capacity = compute, capacity
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= self._capacity:
-            self.clear()
-        if len(key) <= self.LONGEST_KEY:
-            self[key] = value
-        return value
+def steps_of(settings: dict, stage: str) -> list[dict]:
+    """The steps of the ``normalizer`` or of the ``pre_tokenizer``, be they none, one or a sequence."""
+    step = settings.get(stage)
+    return step.get("normalizers", step.get("pretokenizers", [step])) if step else []

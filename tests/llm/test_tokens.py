@@ -1,25 +1,29 @@
 import hashlib
+import json
 import struct
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import bpe
+from tallyhouse.llm.merges import Merges
 from tallyhouse.llm.queries import document_token_counts, encoding_digests
 from tallyhouse.llm.token_counts import TokenCache
-from tallyhouse.llm.vocabularies import Memo, TokenizerFile, tokenizer_path
+from tallyhouse.llm.vocabularies import TokenizerFile, tokenizer_path
 from tests.llm.support import ODD_TEXTS, by_id, corpus, documents, prose, with_extras
 from tests.support import frame, rows_of
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 AWKWARD = [
     *" \n\t\r\v\f\x00\x1c\x85\xa0 ᠎  ​　﻿̸́",
-    *("  ", " ", " ", " ", "'s", "'LL", "the", "The", "ΟΔΟΣ", "İ", "ß", "é", "é", "à", "Å", "漢字", "한", "🙂", "٣", "42"),
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "<", "...", "!?", "aaaaaaa", "-" * 70),
+    *("  ", " ", " ", " ", "'s", "'LL", "the", "The", "ΟΔΟΣ", "İ", "ß", "é", "é", "à", "Å", "Å"),
+    *("漢字", "한", "🙂", "٣", "42", "×", "<", "...", "!?", "aaaaaaa", "-" * 70),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"),
 ]
 
 
@@ -64,11 +68,20 @@ def test_decoding_any_ids(spark, name):
 
 
 def test_words_are_cut_only_where_no_token_can_span(spark):
-    codec = bpe.Codec(load(spark, WORDS))
-    assert codec.fragments("hello") == ["hello"]
-    tokens = library(WORDS).get_vocab()
-    assert [any(pair in token for token in tokens) for pair in ("b{", "{}", "}c")] == [False, True, False]
-    assert codec.fragments("ab{}cd") == ["ab", "{}", "cd"]
+    model = load(spark, WORDS).settings()["model"]
+    assert [any(pair in token for token in model["vocab"]) for pair in ("b{", "{}", "}c")] == [False, True, False]
+    cuts = Merges(model).boundaries(np.frombuffer(b"helloab{}cd", np.uint8), np.array([0, 5, 11]))
+    assert cuts.tolist() == [0, 5, 7, 9, 11]
+
+
+def test_a_tokenizer_with_shuffled_merges_and_a_prefix_space(spark, tmp_path):
+    settings = load(spark, BYTES).settings()
+    Random(1).shuffle(settings["model"]["merges"])
+    settings["pre_tokenizer"]["add_prefix_space"] = True
+    (path := tmp_path / "other.json").write_text(json.dumps(settings))
+    texts = [*awkward_texts()[:300], "abababababab thethethethe ........... aaaaaaaaaaaaa"]
+    encoded = bpe.encode(corpus(spark, texts), TokenizerFile.load(spark, path))
+    assert rows_of(encoded, "doc_id", "ids") == list(enumerate(ids_of(str(path), texts)))
 
 
 def test_encoding_odd_tables(spark):
@@ -113,12 +126,6 @@ def test_counting_an_empty_table(spark, target):
     assert TokenCache(spark, target, load(spark, BYTES)).with_counts(corpus(spark, [])).count() == 0
 
 
-def test_memo_stays_bounded():
-    memo = Memo(len, capacity=3)
-    assert [memo["x" * length] for length in range(100)] == list(range(100))
-    assert len(memo) <= 3
-
-
 def test_sample_equals_the_library(spark, sample):
     table = pq.read_table(f"{sample}/documents.parquet").sort_by("doc_id").to_pydict()
     keys, texts = table["doc_id"], table["text"]
