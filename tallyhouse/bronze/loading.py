@@ -29,15 +29,9 @@ class Collection:
 
     def as_text(self, documents: DataFrame) -> DataFrame:
         """One bronze row per ``body`` that is a whole JSON object. Undeclared fields are ignored."""
-        fields = {column: self.renamed_fields.get(column, column) for column in self.table.columns}
-        schema = ", ".join(f"`{field}` string" for field in fields.values())
-        values = with_fields(documents).select(
-            F.from_json("body", schema).alias("decoded"),
-            *(field_text(field).alias(column) for column, field in fields.items()),
-        )
-        return values.select(
-            *(as_plain_text(F.col(column), F.col("decoded")[field]).alias(column) for column, field in fields.items())
-        )
+        texts = (field_text(self.renamed_fields.get(column, column)).alias(column) for column in self.table.columns)
+        values = with_fields(documents).select(*texts)
+        return values.select(*(as_plain_text(F.col(column)).alias(column) for column in self.table.columns))
 
 
 USERS = Collection("users", BRONZE_USERS, {"user_created_at": "created_at"})

@@ -1,52 +1,111 @@
 """Look into JSON documents without changing how their values are written.
 
 Spark's JSON functions respell numbers (``12.50`` becomes ``12.5``), cannot tell ``0`` from
-``"0"``, and ignore whatever follows the closing brace. The text layer needs all three, so Spark's
-parser checks the syntax and decodes strings, while a pattern cuts out each value as written.
+``"0"``, and ignore whatever follows the closing brace. The text layer needs all three. So a flat
+pattern cuts a text into tokens, and counting those that begin and end a value gives their depth,
+however great. Spark's parser decodes strings, and checks that brackets and names fit together.
+
+That parser gives up at a depth of 1,000, a number of 1,000 characters or a name of 50,000. Such a
+document is taken as whole if all its tokens are valid and its brackets balance.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.members import list_text
 from tallyhouse.functions.text import matches
 
-# The deepest nesting that document stores accept in one document.
-MAX_DEPTH = 100
-
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+"'
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_NO_MEMBERS = rf"\[{_SPACE}\]|\{{{_SPACE}\}}"
+_NAME = rf"{_STRING}{_SPACE}:{_SPACE}"
+_VALUE_END = rf"{_SPACE}(?:,(?!{_SPACE}(?:[\]}}]|\z))|(?=[\]}}])|\z)"
+# An opening bracket or a plain value, each with its name, or a closing bracket. Each token starts where the
+# one before ended and no repetition backtracks, so matching takes linear time.
+_TOKEN = (
+    rf"\G(?:{_SPACE}(?:{_NAME})?+(?:(?:{_STRING}|{_NUMBER}|true|false|null|{_NO_MEMBERS}){_VALUE_END}|[\[{{])"
+    rf"|[\]}}]{_VALUE_END})"
+)
+
+_PARSER_DEPTH = 1000
+_TOO_LONG_FOR_PARSER = rf'\A{_SPACE}(?:(?:{_NAME})?+[\d.eE+-]{{1000}}|(?={_NAME})"[^"]{{50000}})'
+
+_EMPTY_VALUE = rf"null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|{_NO_MEMBERS}"
+_STRING_ARRAY = rf"\[(?:{_SPACE}{_STRING}{_SPACE},?)++\]"
 
 
-def _container(depth: int) -> str:
-    """A pattern that skips from an opening bracket to its closing one, past strings and inner brackets."""
-    inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf"""[\[{{](?:[^"'\[\]{{}}]++|{_STRING}{inner})*+[\]}}]"""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing through a one-element array computes a value once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-# A string, a number or keyword, or an array or object. No repetition backtracks, so matching takes linear time.
-_VALUE = rf"{_STRING}|[\w.+-]++|{_container(MAX_DEPTH)}"
+def _tokenized(text: Column, opening: str) -> Column:
+    """A text's ``tokens``, and the places of those that begin a value and of those that end one.
 
-# Each match starts where the one before ended, so only the outermost level is ever matched.
-_FIELD = rf"\G{_SPACE}[{{,]{_SPACE}({_STRING}{_SPACE}:{_SPACE}({_VALUE}))(?={_SPACE}(?:,|\}}{_SPACE}\z))"
-_ELEMENT = rf"\G{_SPACE}[\[,]{_SPACE}({_VALUE})"
-_NAME_AND_VALUE, _VALUE_ONLY = 1, 2
+    Null unless the text is one value, starts with the ``opening`` bracket and has nothing but valid tokens.
+    """
+
+    def placed(tokens: Column) -> Column:
+        places = F.transform(tokens, lambda _, place: place)
+        begun = F.filter(places, lambda place: ~tokens[place].startswith("]") & ~tokens[place].startswith("}"))
+        ended = F.filter(places, lambda place: ~tokens[place].endswith("[") & ~tokens[place].endswith("{"))
+        is_covered = F.octet_length(F.array_join(tokens, "")) == F.octet_length(text)
+        return F.when(is_covered, F.struct(tokens.alias("tokens"), begun.alias("begun"), ended.alias("ended")))
+
+    def if_one_value(parts: Column) -> Column:
+        is_closed = F.array_size(parts["begun"]) == F.array_size(parts["ended"])
+        return F.when(is_closed & (F.array_size(_begun_within(parts, 0)) == 1), parts)
+
+    tokens = F.when(text.rlike(rf"\A{_SPACE}\Q{opening}\E"), F.regexp_extract_all(text, F.lit(_TOKEN), 0))
+    return _once(_once(tokens, placed), if_one_value)
+
+
+def _begun_within(parts: Column, depth: int) -> Column:
+    """The places at which a value begins while at most ``depth`` of those that began before it have not ended."""
+    return F.filter(parts["begun"], lambda place, n: (n <= depth) | (F.get(parts["ended"], n - depth - 1) < place))
 
-_OBJECT_START = rf'\A{_SPACE}\{{{_SPACE}(?:"|\}}{_SPACE}\z)'
-_EMPTY_VALUE = rf"null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|\[{_SPACE}\]|\{{{_SPACE}\}}"
-_STRING_ARRAY = rf"\[(?:{_SPACE}{_STRING}{_SPACE},?)++\]"
 
+def _members(parts: Column) -> Column:
+    """The fields or elements of a tokenized value, as written."""
 
-def _fields(body: Column, part: int = _VALUE_ONLY) -> tuple[Column, Column]:
-    """The names that the parser finds and the texts that the pattern cuts out, both from the last field back."""
-    return F.reverse(F.json_object_keys(body)), F.reverse(F.regexp_extract_all(body, F.lit(_FIELD), part))
+    def joined(first: Column, last: Column) -> Column:
+        tokens = F.transform(F.sequence(first, last), lambda place: parts["tokens"][place])
+        return F.btrim(F.array_join(tokens, ""), F.lit(", \t\r\n"))
 
+    def ends_member(place: Column, n: Column) -> Column:
+        following = F.coalesce(F.get(parts["begun"], n + 2), F.array_size(parts["tokens"]) - 1)
+        return following > place
 
-def _agree(body: Column, names: Column, texts: Column) -> Column:
-    """Bad syntax leaves no names, and text after the closing brace leaves the last field unmatched."""
-    return body.rlike(_OBJECT_START) & (F.array_size(names) == F.array_size(texts))
+    firsts = F.filter(_begun_within(parts, 1), lambda place: place > 0)
+    return F.zip_with(firsts, F.filter(parts["ended"], ends_member), joined)
+
+
+def _fields(body: Column, with_names: bool) -> Column:
+    """The ``field_names`` and ``field_texts`` of one whole object, from the last field back; else null."""
+
+    def read(parts: Column) -> Column:
+        is_too_deep = F.array_size(_begun_within(parts, _PARSER_DEPTH - 1)) < F.array_size(parts["begun"])
+        is_beyond_parser = is_too_deep | F.exists(parts["tokens"], lambda token: token.rlike(_TOO_LONG_FOR_PARSER))
+        members = _members(parts)
+        own_names = F.transform(members, lambda member: decoded(F.regexp_extract(member, _STRING, 0)))
+        names = F.coalesce(F.json_object_keys(body), F.when(is_beyond_parser, own_names))
+        texts = members if with_names else F.transform(members, lambda text: F.regexp_replace(text, rf"\A{_NAME}", ""))
+        fields = F.struct(F.reverse(names).alias("field_names"), F.reverse(texts).alias("field_texts"))
+        return F.when(parts.isNotNull(), fields)
+
+    return _once(_once(_tokenized(body, "{"), read), lambda fields: F.when(fields["field_names"].isNotNull(), fields))
+
+
+@lru_cache(maxsize=2)
+def _body_fields(_context: SparkContext, with_names: bool) -> Column:
+    # Building this takes a thousand calls into the context's JVM. A generator drops the broken bodies,
+    # because a filter would be pushed down and parse every body twice.
+    return F.inline(F.array_compact(F.array(_fields(F.col("body"), with_names))))
 
 
 def _last_named(name: Column | str, names: Column, texts: Column) -> Column:
@@ -55,15 +114,7 @@ def _last_named(name: Column | str, names: Column, texts: Column) -> Column:
 
 def is_whole_object(body: Column) -> Column:
     """Whether a text is one JSON object and nothing else; false for null."""
-    return F.coalesce(_agree(body, *_fields(body)), F.lit(False))
-
-
-def _cut(rows: DataFrame, part: int) -> DataFrame:
-    cut = rows.withColumns(dict(zip(("_names", "_texts"), _fields(F.col("body"), part))))
-    is_whole = _agree(F.col("body"), F.col("_names"), F.col("_texts"))
-    fields = F.struct(F.col("_names").alias("field_names"), F.col("_texts").alias("field_texts"))
-    # A generator drops the other rows: a filter would be pushed down and parse every body twice.
-    return cut.select(*rows.columns, F.inline(F.when(is_whole, F.array(fields))))
+    return _fields(body, with_names=True).isNotNull()
 
 
 def with_fields(rows: DataFrame) -> DataFrame:
@@ -71,7 +122,7 @@ def with_fields(rows: DataFrame) -> DataFrame:
 
     ``field_names`` holds their names, the last first, and ``field_texts`` their values as written.
     """
-    return _cut(rows, _VALUE_ONLY)
+    return rows.select("*", _body_fields(rows.sparkSession.sparkContext, with_names=False))
 
 
 def without_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -79,7 +130,8 @@ def without_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     fields = F.zip_with("field_names", "field_texts", lambda name, text: F.when(~name.isin(*names), text))
     document = F.concat(F.lit("{"), F.array_join(F.reverse(fields), ", "), F.lit("}"))
     one_line = F.replace(F.replace(document, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return _cut(rows, _NAME_AND_VALUE).withColumn("body", one_line).select(*rows.columns)
+    cut = rows.select("*", _body_fields(rows.sparkSession.sparkContext, with_names=True))
+    return cut.withColumn("body", one_line).select(*rows.columns)
 
 
 def field_text(name: Column | str) -> Column:
@@ -87,20 +139,25 @@ def field_text(name: Column | str) -> Column:
     return _last_named(name, F.col("field_names"), F.col("field_texts"))
 
 
-def field_value(document: Column, name: str) -> Column:
-    """A field of an object as text: a string decoded, any other value as written, and null as null."""
+def decoded(string: Column) -> Column:
+    """What a JSON string stands for. Only one with an escape needs the parser."""
+    parsed = F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>")[0]
+    return F.when(string.contains("\\"), parsed).otherwise(F.btrim(string, F.lit('"')))
+
+
+def field_values(document: Column, *names: str) -> Column:
+    """A struct of some fields of an object as text: a string decoded, any other value as written, null as null."""
 
-    def decoded(text: Column) -> Column:
-        string = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")[0]
-        return F.when(text.startswith('"'), string).when(text != "null", text)
+    def value(fields: Column, name: str) -> Column:
+        text = _last_named(name, fields["field_names"], fields["field_texts"])
+        return F.when(text.startswith('"'), decoded(text)).when(text != "null", text).alias(name)
 
-    # Passing through a one-element array cuts the document up once, however often the value is used.
-    return F.transform(F.array(_last_named(name, *_fields(document))), decoded)[0]
+    return _once(_fields(document, with_names=False), lambda fields: F.struct(*(value(fields, name) for name in names)))
 
 
 def elements(text: Column) -> Column:
-    """The elements of a JSON array as written; none if the text is another kind of value."""
-    return F.regexp_extract_all(text, F.lit(_ELEMENT), 1)
+    """The elements of a JSON array as written; null if the text is anything else."""
+    return _once(_tokenized(text, "["), _members)
 
 
 def json_type(text: Column) -> Column:
@@ -116,19 +173,19 @@ def json_type(text: Column) -> Column:
     )
 
 
-def as_plain_text(text: Column, decoded: Column) -> Column:
-    """A value in the form of the text layer, given its JSON text and Spark's reading of it.
+def as_plain_text(text: Column) -> Column:
+    """A value in the form of the text layer, given its JSON text.
 
     Missing, null, false, zero and empty values become ``''``, true becomes ``True``, and an array
     of strings ``[a, b]``. Other arrays and objects become JSON with sorted keys, and numbers stay
     as written. The text layer holds no single quotes.
     """
     plain = (
-        F.when(text.startswith('"'), decoded)
+        F.when(text.startswith('"'), decoded(text))
         .when(text.isNull() | matches(text, _EMPTY_VALUE), "")
         .when(text == "true", "True")
         .when(matches(text, _STRING_ARRAY), list_text(F.from_json(text, "array<string>")))
-        .when(text.rlike(r"\A[\[{]"), F.coalesce(F.to_json(F.try_parse_json(text)), decoded))
+        .when(text.rlike(r"\A[\[{]"), F.coalesce(F.to_json(F.try_parse_json(text)), text))
         .otherwise(text)
     )
     return F.replace(plain, F.lit("'"), F.lit(""))

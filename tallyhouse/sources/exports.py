@@ -20,7 +20,7 @@ def exported_documents(spark: SparkSession, source: str) -> DataFrame:
     name, bodies = F.col("_metadata.file_name"), elements(F.col("value"))
     # Nobody can tell how many documents a broken file has lost, so it is an error rather than a reject.
     broken = F.raise_error(F.concat(name, F.lit(" is not a whole JSON array.")))
-    checked = F.when(F.json_array_length("value") == F.array_size(bodies), bodies).otherwise(broken)
+    checked = F.coalesce(bodies, broken)
     return spark.read.text(f"{folder.root}/*.json", wholetext=True).select(
         F.substring_index(name, ".", 1).alias("collection"), F.explode(checked).alias("body")
     )

@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from tallyhouse.bronze.landing import land_collections
 from tallyhouse.bronze.loading import ENTRIES, EmptyCollectionError, load_bronze_entries, load_bronze_users
 from tallyhouse.catalog import BRONZE_ENTRIES, BRONZE_USERS, SOURCE_DOCS
+from tallyhouse.changes.history import entry_version_history
 from tallyhouse.quality.profiles import document_field_drift
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import Folder, documents, in_order, rows_of
@@ -82,6 +83,20 @@ def test_only_whole_json_objects_land(spark, source):
     ]
 
 
+@pytest.mark.parametrize(
+    "value",
+    ["[" * 500 + "1" + "]" * 500, '{"a":' * 3000 + "1" + "}" * 3000, "7" * 1100],
+    ids=["500 deep", "3000 deep", "1100 digits"],
+)
+def test_no_depth_or_length_makes_a_document_broken(spark, source, value):
+    body = f'{{"notes": {value}, "previous_versions": [{{"x": {value}, "price": 1}}], "items": "t\\u0065a", "price": 3}}'
+    source.add(SOURCE_DOCS, documents("entries", body, body[:-1], body + "}"))
+    assert rows_of(land_collections(spark, source, collections=["entries"])) == [("entries", "success", 1, 2)]
+    assert rows_of(load_bronze_entries(spark, source), "notes", "items") == [(value, "tea")]
+    assert rows_of(entry_version_history(spark, source), "items", "price") == [(None, "1.00"), ("tea", "3.00")]
+    assert document_field_drift(spark, source).count() == 4
+
+
 @pytest.mark.parametrize("collections", [None, [], ["../users"]])
 def test_landing_needs_a_list_of_plain_names(spark, dirty, collections):
     with pytest.raises(ValueError):
