@@ -2,56 +2,67 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import SILVER_ACTIVITIES, SILVER_ENTRIES
-from tallyhouse.functions.dates import REPORTING_DATE, day_of
+from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.reshape import stack
 from tallyhouse.silver.tables import Silver
 
-# A day is compared with its weekday in the weeks before, of which so many must have rows.
+# A day is compared with the last few of its weekday that have rows, and needs so many of them.
 COMPARED_WEEKS, MIN_WEEKS = 4, 3
 TOLERATED_FACTOR = 2
 
 
-def daily_volumes(rows: DataFrame, time: str, as_of: date) -> DataFrame:
-    """Each day's ``row_count`` by ``time``, with the ``usual_count`` of its weekday and a ``status``.
+def daily_volumes(rows: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The ``row_count`` of each ``table_name`` and ``date``, with the ``usual_count`` of its weekday and a ``status``.
 
-    Every day's count is handed on to the weeks that follow, so a day without any rows is judged too.
+    The windows run over counts by day, of which two-digit years allow 36,525 to a table.
     """
-    count, usual, weeks = F.col("row_count"), F.col("usual_count"), F.col("weeks_later")
+    day, count, usual = F.col("date"), F.col("row_count"), F.col("usual_count")
+    counts = rows.where(day.isNotNull()).groupBy("table_name", "date").count()
+    end = F.lit(as_of) if as_of else F.max(F.when(day <= F.current_date(), day)).over(Window.partitionBy())
+    next_with_rows = F.lead(day).over(Window.partitionBy("table_name").orderBy(day))
+    until_then = F.sequence(day, F.greatest(day, F.least(next_with_rows - 1, F.coalesce("end", day))))
+    by_weekday = Window.partitionBy("table_name", F.dayofweek(day)).orderBy(day)
+    latest_counts = F.collect_list("count").over(by_weekday.rowsBetween(1 - COMPARED_WEEKS, 0))
+    has_rows = F.col("days_later") == 0
+    earlier = F.last(F.when(has_rows, F.col("latest")), True).over(by_weekday.rowsBetween(Window.unboundedPreceding, -1))
+    weeks = F.array_size("earlier")
+    lower, upper = (F.get("earlier", (place / 2).cast("int")) for place in (weeks - 1, weeks))
     status = (
-        F.when(count == 0, "missing")
+        F.when(F.coalesce(day > F.col("end"), F.lit(True)), "future")
+        .when(usual.isNull(), "no_history")
+        .when(count == 0, "missing")
         .when(count * TOLERATED_FACTOR < usual, "low")
         .when(count > usual * TOLERATED_FACTOR, "high")
         .otherwise("ok")
     )
     return (
-        rows.groupBy(day_of(time).alias("day"))
-        .count()
-        .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), F.lit(COMPARED_WEEKS))))
-        .groupBy(F.date_add("day", 7 * weeks).alias("date"))
-        .agg(
-            F.sum(F.when(weeks == 0, F.col("count")).otherwise(0)).alias("row_count"),
-            F.median(F.when(weeks > 0, F.col("count"))).alias("usual_count"),
-            F.count_if(weeks > 0).alias("weeks_seen"),
-        )
-        .where((F.col("weeks_seen") >= MIN_WEEKS) & (F.col("date") <= as_of))
-        .select("date", count, usual, status.alias("status"))
+        counts.withColumn("end", end)
+        .withColumns({"days": until_then, "latest": F.sort_array(latest_counts)})
+        .select("table_name", "count", "end", "latest", F.posexplode("days").alias("days_later", "date"))
+        .withColumns({"row_count": F.when(has_rows, F.col("count")).otherwise(0), "earlier": earlier})
+        .withColumn("usual_count", F.when(weeks >= MIN_WEEKS, (lower + upper) / 2))
+        .select("table_name", day, count, usual, status.alias("status"))
     )
 
 
-def daily_volume_check(spark: SparkSession, source: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def daily_volume_check(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Compare each day's new expenses and activities with the usual number, to catch a lost or doubled export.
 
-    One row per table and day of recording up to ``as_of``. The usual number is the median of the same
-    weekday in those of the four weeks before that have rows, and a day with fewer than three such weeks
-    is left out. A day is ``missing`` without rows, ``low`` below half of that, and ``high`` above twice.
+    One row per table and day of recording, from its first day up to ``as_of``. By default that is the last
+    day up to today on which either table has rows. A later day that has rows is reported as ``future``.
+
+    The usual number is the median of the last four such weekdays that have rows, however long ago, and with
+    fewer than three the day has ``no_history``. Otherwise it is ``missing`` without rows, ``low`` below half
+    of the usual number, and ``high`` above twice.
     """
     silver = Silver(spark, source)
     recorded_at = {SILVER_ENTRIES: "entry_created_at", SILVER_ACTIVITIES: "activity_created_at"}
-    return stack(
-        daily_volumes(silver.rows(table), time, as_of).select(F.lit(table.name).alias("table_name"), "*")
+    days = (
+        silver.rows(table).select(F.lit(table.name).alias("table_name"), day_of(time).alias("date"))
         for table, time in recorded_at.items()
     )
+    return daily_volumes(stack(days), as_of)

@@ -1,6 +1,6 @@
 """Reports on cases worked out by hand, at the edges of their definitions."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -17,21 +17,34 @@ from tests.support import activity, assert_matches_definition, change, entry, ro
 
 
 def test_a_day_without_rows_is_noticed_and_does_not_lower_what_is_usual(spark, source):
-    mondays = {"6/10": 4, "13/10": 4, "20/10": 4, "27/10": 2, "3/11": 0, "10/11": 1, "17/11": 5, "24/11": 4}
+    mondays = {"6/10": 4, "13/10": 4, "20/10": 4, "27/10": 2, "3/11": 0, "10/11": 1, "17/11": 7, "24/11": 4}
     log = [activity(text=f"opened page {page}", date=f"{day}/25") for day in mondays for page in range(mondays[day])]
     source.add(BRONZE_ACTIVITIES, log)
     source.add(BRONZE_ENTRIES, [entry(entry_created_at=None)])
     volumes = daily_volume_check(spark, source)
-    assert rows_of(volumes, "date", "usual_count", "status") == [
+    assert rows_of(volumes.where("status != 'no_history'"), "date", "usual_count", "status") == [
         (date(2025, 10, 27), 4.0, "ok"),
         (date(2025, 11, 3), 4.0, "missing"),
         (date(2025, 11, 10), 4.0, "low"),
-        (date(2025, 11, 17), 2.0, "high"),
-        (date(2025, 11, 24), 2.0, "ok"),
+        (date(2025, 11, 17), 3.0, "high"),
+        (date(2025, 11, 24), 3.0, "ok"),
     ]
+    assert volumes.count() == 50
     assert_matches_definition(volumes, "daily_volume_check", source)
 
 
+def test_every_day_of_a_long_outage_is_flagged_up_to_the_end_of_the_data(spark, source):
+    days = [date(2025, 10, 15) + timedelta(number) for number in range(84)]
+    logged = [*days[:28], *days[63:], date(2092, 1, 1)]
+    source.add(BRONZE_ACTIVITIES, [activity(date=f"{day.day}/{day.month}/{day:%y}") for day in logged])
+    source.add(BRONZE_ENTRIES, [entry(date="30/12/25")])
+    volumes = daily_volume_check(spark, source)
+    statuses = ["no_history"] * 21 + ["ok"] * 7 + ["missing"] * 35 + ["ok"] * 21 + ["future"]
+    expected = list(zip([*days, logged[-1]], statuses))
+    assert rows_of(volumes.where("table_name = 'silver_activities'"), "date", "status") == expected
+    assert rows_of(volumes.where("table_name = 'silver_entries'"), "date")[-1] == (date(2026, 1, 6),)
+
+
 def test_a_change_is_overtaken_only_by_a_later_one_of_its_own_expense(spark, source):
     held_up = dict(received_at=datetime(2025, 1, 4))
     overtaken, merely_late = change(1, entry_id=1) | held_up, change(2, entry_id=2) | held_up
