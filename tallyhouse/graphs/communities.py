@@ -1,7 +1,5 @@
 """Close-knit communities, by weighted label propagation (Raghavan, Albert and Kumara, 2007)."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +7,17 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import as_rows, stack
 from tallyhouse.sources.scratch import Scratch
 
-logger = logging.getLogger(__name__)
-
 # Votes are whole numbers on this scale, so that their sums do not depend on the order of addition.
 FULL_VOTE = 1_000_000
 
 
-def communities(edges: DataFrame, max_passes: int = 30) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, and its ``attachment``: the share of its ties that stay within.
 
     Every row of ``edges`` adds 1 to the tie between two nodes. Ties count relative to how busy both
     ends are, so a node that deals with everybody pulls nobody to itself. In each pass a node joins
-    the community that it is tied to most, until no node wants to move.
+    the community that it is tied to most, until no node wants to move. That always comes: every
+    pass raises the sum of the votes within communities, which is a whole number and has a bound.
     """
     scratch = Scratch(edges.sparkSession, "communities")
     ties = _relative_ties(edges, scratch)
@@ -28,16 +25,14 @@ def communities(edges: DataFrame, max_passes: int = 30) -> DataFrame:
     tie_name = F.xxhash64(F.least("node", "peer"), F.greatest("node", "peer"))
     strongest = F.max(F.struct("vote", tie_name.alias("component")))["component"]
     labels = scratch.store(ties.groupBy("node").agg(strongest.alias("component")))
-    for number in range(max_passes):
-        previous = labels
-        labels, restless = scratch.store_and_measure(_moved(labels, ties, number), F.count_if("wants_to_move"))
-        scratch.release(previous)
+    while True:
+        choices, restless = scratch.store_and_measure(_choices(labels, ties), F.count_if(F.col("gain") > 0))
+        scratch.release(labels)
         if not restless:
-            break
-    else:
-        logger.warning("Some nodes still want to move after %d passes, and stay where they are", max_passes)
-    scratch.release(ties)
-    return labels.select("node", "component", "attachment")
+            scratch.release(ties)
+            return choices.select("node", "component", "attachment")
+        labels = scratch.store(_moved(choices, ties))
+        scratch.release(choices)
 
 
 def _relative_ties(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -52,7 +47,8 @@ def _relative_ties(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return relative
 
 
-def _moved(labels: DataFrame, ties: DataFrame, pass_number: int) -> DataFrame:
+def _choices(labels: DataFrame, ties: DataFrame) -> DataFrame:
+    """Each node's ``component``, the one that it is tied to most as its ``wish``, and the votes it would ``gain``."""
     heard = lookup(ties, labels.select(F.col("node").alias("peer"), "component"), "peer")
     own = labels.select("node", "component", F.lit(0).alias("vote"), F.lit(True).alias("is_own"))
     option = F.struct("votes", "is_own", "component")
@@ -67,12 +63,24 @@ def _moved(labels: DataFrame, ties: DataFrame, pass_number: int) -> DataFrame:
             F.sum("votes").alias("all_votes"),
         )
     )
-    # Half of the nodes wait in every other pass, or two of them could swap places for ever.
-    waits = F.lit(pass_number % 2 == 1) & (F.xxhash64("node", F.lit(pass_number)) < 0)
-    chosen = F.when(waits, F.col("current")).otherwise(F.col("best"))
     return choices.select(
         "node",
-        chosen["component"].alias("component"),
-        (chosen["votes"] / F.col("all_votes")).alias("attachment"),
-        (~F.col("best.is_own")).alias("wants_to_move"),
+        "current.component",
+        (F.col("current.votes") / F.col("all_votes")).alias("attachment"),
+        F.col("best.component").alias("wish"),
+        (F.col("best.votes") - F.col("current.votes")).alias("gain"),
     )
+
+
+def _moved(choices: DataFrame, ties: DataFrame) -> DataFrame:
+    """Grant the wishes that do not undo each other, among them always the one with the highest gain.
+
+    Two neighbours that move at once gain at least what each expects, unless one is leaving the community
+    that the other wants to join. Of two such, the one that gains less waits.
+    """
+    move = F.struct("gain", F.xxhash64("node").alias("lot"), "node", "component", "wish")
+    moves = choices.where(F.col("gain") > 0).select("node", move.alias("own"))
+    pairs = lookup(lookup(ties, moves, "node", how="inner"), moves.toDF("peer", "other"), "peer", how="inner")
+    yielding = pairs.where("own < other AND (own.wish = other.component OR other.wish = own.component)")
+    decided = choices.join(yielding.select("node", F.lit(True).alias("waits")).distinct(), "node", "left")
+    return decided.select("node", F.when(F.col("waits"), F.col("component")).otherwise(F.col("wish")).alias("component"))

@@ -1,6 +1,7 @@
 """The graph algorithms and the debt analyses built on them, against brute force."""
 
 import itertools
+import math
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -9,6 +10,7 @@ import pytest
 
 from tallyhouse.debts.network import circle_members, creditor_rank, household_communities, household_members
 from tallyhouse.debts.settlement import transfers
+from tallyhouse.graphs.communities import FULL_VOTE, communities
 from tallyhouse.graphs.loops import strong_components
 from tests.support import frame, in_order, rows_of, run_definition
 
@@ -107,6 +109,18 @@ def test_planted_households_survive_visitors_and_a_busy_shared_account(spark, as
     assert found == {*map(frozenset, homes), frozenset(["desk"])}
 
 
+def test_communities_end_with_no_node_wanting_to_move(spark):
+    dice = random.Random(3)
+    edges = [(f"left{one}", f"right{other}") for one in range(6) for other in range(6)]
+    edges += [tuple(map(str, dice.sample(range(40), 2))) for _ in range(120)]
+    home = dict(communities(frame(spark, EDGES, edges)).select("node", "component").collect())
+    ties = Counter(edges) + Counter(pair[::-1] for pair in edges)
+    totals, votes = Counter(node for node, _ in ties.elements()), defaultdict(Counter)
+    for (node, peer), count in ties.items():
+        votes[node][home[peer]] += math.ceil(FULL_VOTE * count / math.sqrt(totals[node] * totals[peer]))
+    assert all(votes[node][home[node]] == max(votes[node].values()) for node in totals)
+
+
 def test_households_agree_with_the_lists_of_expenses_shared_by_all(spark, sample):
     household_of = dict(household_communities(spark, sample).select("username", "household_id").collect())
     lists = Counter(row["owed_by"] for row in run_definition("silver_entries", sample).to_pylist() if row["owed_all"])
