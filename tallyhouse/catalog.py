@@ -63,6 +63,10 @@ ENTRY_CHANGES = Table(
     ),
     audited=False,
 )
+_EXPENSE_FIELDS = dict(
+    date="date", items="string", paid_by="string", price=PRICE, owed_all="boolean", owed_by="array<string>"
+)
+ENTRY_EXPORT = Table("entry_export", dict(entry_id="bigint", **_EXPENSE_FIELDS), audited=False)
 ITEM_LABELS = Table("item_labels", dict(label_id="bigint", item="string", category="string"), audited=False)
 CATEGORY_RULES = Table(
     "category_rules", dict(rule_id="bigint", keyword="string", category="string"), audited=False
@@ -92,6 +96,10 @@ BRONZE_ACTIVITIES = Table(
     "bronze_activities", _all_of("string", "username", "activity", "activity_created_at", "date")
 )
 
+# The widths, in characters, that a relational copy of the bronze tables declares for its columns.
+DECLARED_WIDTHS = dict(admin=5, items=100, owed_by=100, notes=250, activity=250, previous_versions=2500)
+DEFAULT_WIDTH = 25
+
 REJECTED_DOCS = Table("rejected_docs", dict(doc_id="bigint", collection="string"))
 
 # Silver
@@ -269,6 +277,12 @@ DQ_RESULTS = Table(
     ),
     audited=False,
 )
+DATA_DICTIONARY = Table(
+    "data_dictionary",
+    _all_of("string", "table_name", "column_name", "data_type", "description")
+    | _all_of("bigint", "row_count", "null_count", "distinct_count")
+    | dict(max_length="int", min_value="string", max_value="string"),
+)
 QUARANTINED_ENTRIES = Table("quarantined_entries", dict(**SILVER_ENTRIES.columns, failed_rules="array<int>"))
 
 # Kept up to date from changes and streams
@@ -279,18 +293,17 @@ CURRENT_ENTRIES = Table(
         entry_id="bigint",
         change_id="bigint",
         changed_at=WALL_CLOCK,
-        date="date",
-        items="string",
-        paid_by="string",
-        price=PRICE,
-        owed_all="boolean",
-        owed_by="array<string>",
+        **_EXPENSE_FIELDS,
         is_deleted="boolean",
         id_range="int",
+        batch="string",
     ),
     audited=False,
     partitioned_by="id_range",
 )
+EXPORT_CHANGES = Table(
+    "export_changes", dict(entry_id="bigint", op="string", changed_fields="array<string>", **_EXPENSE_FIELDS)
+)
 ENTRY_HISTORY = Table(
     "entry_history",
     dict(
@@ -306,11 +319,12 @@ ENTRY_HISTORY = Table(
 )
 MONTHLY_TOTALS = Table(
     "monthly_totals",
-    dict(paid_by="string", year_month="string", entry_count="bigint", priced_count="bigint", total_spending=TOTAL),
+    _all_of("string", "paid_by", "year_month")
+    | dict(entry_count="bigint", priced_count="bigint", total_spending=TOTAL, batch="string"),
     audited=False,
     partitioned_by="year_month",
 )
-USER_BALANCES = Table("user_balances", dict(username="string", net_balance=TOTAL), audited=False)
+USER_BALANCES = Table("user_balances", dict(username="string", net_balance=TOTAL, batch="string"), audited=False)
 HOURLY_ACTIVITY = Table(
     "hourly_activity",
     dict(hour_start=WALL_CLOCK)
@@ -320,6 +334,8 @@ ENTRY_MATCHES = Table(
     "entry_activity_matches",
     dict(paid_by="string", matched_at=WALL_CLOCK, kind="string", items="string", price=PRICE, activity="string"),
 )
+MATCH_CANDIDATES = Table("entry_activity_candidates", dict(ENTRY_MATCHES.columns, label="string"), audited=False)
+CONSUMED_FILES = Table("consumed_files", dict(path="string", length="bigint", modified_at="timestamp"), audited=False)
 DAILY_VIOLATIONS = Table(
     "daily_violations", dict(created_on="date", rule_id="int", violations="bigint", rows_checked="bigint")
 )
@@ -341,3 +357,8 @@ GOLD_TABLES = (
     EXPENSE_CATEGORIES,
     TOP_ITEMS,
 )
+LAYER_OF = {
+    **dict.fromkeys(BRONZE_TABLES, "bronze"),
+    **dict.fromkeys((*CLEANED_TABLES, CALENDAR, WIDE), "silver"),
+    **dict.fromkeys(GOLD_TABLES, "gold"),
+}

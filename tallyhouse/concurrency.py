@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,6 @@ Result = TypeVar("Result")
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """The results of ``action`` for all items, in order. A failure is raised once all have ended."""
     with ThreadPoolExecutor() as pool:
-        # Each thread gets its own copy of the caller's job group and scheduling pool.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each thread gets its own copy of the caller's job group, scheduling pool and context.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [job.result() for job in running]

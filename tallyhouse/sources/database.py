@@ -3,19 +3,25 @@
 import logging
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
+from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import Table
+from tallyhouse.catalog import DECLARED_WIDTHS, DEFAULT_WIDTH, WALL_CLOCK, Table
 from tallyhouse.sources.warehouse import conform
 
 logger = logging.getLogger(__name__)
 
+CONNECTIONS = 8
 LOAD_ATTEMPTS = 3
 ROWS_PER_REQUEST = 10_000
+# Session settings with this prefix name the database: url, schema, connections, and any JDBC option.
+SETTINGS_PREFIX = "spark.tallyhouse.jdbc."
+# A text column that would have to be wider gets the database's type for large texts.
+WIDEST_VARCHAR = 4000
 
 
 class Database:
@@ -31,31 +37,51 @@ class Database:
         url: str,
         options: Mapping[str, str] | None = None,
         schema: str | None = None,
-        connections: int = 8,
+        connections: int = CONNECTIONS,
     ):
+        self.url = url
         self._spark = spark
         self._options = {"url": url, "batchsize": str(ROWS_PER_REQUEST), "fetchsize": str(ROWS_PER_REQUEST)}
-        self._options.update(options or {})
-        self._prefix = f"{schema}." if schema else ""
+        # Databases may ignore case or trailing spaces when they compare, so Spark does the filtering.
+        self._options.update({"pushDownPredicate": "false", **(options or {})})
+        self._schema = schema
         self._connections = connections
 
-    def read(self, table: Table, split_by: str | None = None) -> DataFrame:
-        """The table's rows. With ``split_by``, a number or date column, each connection reads a range of it."""
-        reader = self._reader(self._name(table))
-        if split_by:
-            column = self._spellings(table)[split_by]
-            bounds = f'(SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {self._name(table)}) b'
-            lowest, highest = self._reader(bounds).load().first()
-            if lowest is not None:
-                if table.columns[split_by] != "date":
-                    lowest, highest = int(lowest), int(highest)
-                reader = reader.options(
-                    partitionColumn=column, lowerBound=lowest, upperBound=highest, numPartitions=self._connections
-                )
-        return reader.load().select(
+    @classmethod
+    def configured(cls, spark: SparkSession, url: str, options: Mapping[str, str] | None = None) -> Self:
+        """The database at ``url``, with the session's settings for databases and any further ``options``."""
+        settings = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX) and key != f"{SETTINGS_PREFIX}url"
+        } | dict(options or {})
+        schema, connections = settings.pop("schema", None), int(settings.pop("connections", CONNECTIONS))
+        return cls(spark, url, settings, schema, connections)
+
+    def exists(self, table: Table) -> bool:
+        with closing(self._connect()) as connection:
+            catalog = connection.getMetaData()
+            fold = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+            schema = fold(self._schema) if self._schema else connection.getSchema()
+            return catalog.getTables(None, schema, fold(table.name), None).next()
+
+    def is_complete(self, table: Table) -> bool:
+        """A table changes in one transaction, so one that is there is whole."""
+        return self.exists(table)
+
+    def read(self, table: Table, split_by: str | None = None, audit: bool = False) -> DataFrame:
+        """The table's rows; with ``audit``, including its audit columns.
+
+        Each connection reads a range of ``split_by``, by default the first number or date column. A table
+        that has none is split by the summed lengths of its texts.
+        """
+        ranged = (name for name, kind in table.columns.items() if kind.startswith(("date", "int", "bigint", "decimal")))
+        split_by = split_by or next(ranged, None)
+        rows = self._in_ranges(table, split_by) if split_by else self._by_lengths(table)
+        return rows.select(
             *(
                 (F.from_json(name, kind) if kind.startswith("array") else F.col(name).cast(kind)).alias(name)
-                for name, kind in table.columns.items()
+                for name, kind in (table.stored_columns if audit else table.columns).items()
             )
         )
 
@@ -63,13 +89,14 @@ class Database:
         """Replace the table's rows in one transaction, keeping its columns, indexes and grants.
 
         Tasks fill a loading table beside it, so readers never see it empty or half-filled and a failed
-        load leaves the old rows. A missing table is created. ``rows`` are read more than once, so
-        they should come from a stored table.
+        load leaves the old rows. A missing table is created with the declared types and text widths,
+        widened to twice the longest value. ``rows`` are read more than once, so they should be stored.
         """
         arrays = {name: F.to_json(name) for name, kind in table.columns.items() if kind.startswith("array")}
         rows = conform(rows, table).withColumns(arrays)
         name, loading = self._name(table), f"{self._name(table)}_loading"
-        self._writer(rows.limit(0), name).save(mode="ignore")
+        if not self.exists(table):
+            self._writer(rows.limit(0), name).save(mode="ignore", **_text_types(table, rows))
         declared = self._spellings(table)
         if missing := sorted(set(rows.columns) - declared.keys()):
             raise ValueError(f"The database's {name} has no column {', '.join(missing)}")
@@ -85,10 +112,7 @@ class Database:
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements in one transaction."""
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(self._options)
-        connection = java.sql.DriverManager.getConnection(self._options["url"], properties)
+        connection = self._connect()
         try:
             connection.setAutoCommit(False)
             for statement in statements:
@@ -98,6 +122,35 @@ class Database:
             connection.rollback()
             connection.close()
 
+    def _connect(self):
+        java = self._spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self._options)
+        return java.sql.DriverManager.getConnection(self.url, properties)
+
+    def _in_ranges(self, table: Table, split_by: str) -> DataFrame:
+        reader, column = self._table_reader(table), self._spellings(table)[split_by]
+        bounds = f'(SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {self._name(table)}) b'
+        lowest, highest = self._reader(bounds).load().first()
+        if lowest is None:
+            return reader.load()
+        if table.columns[split_by] != "date":
+            lowest, highest = int(lowest), int(highest)
+        ranges = dict(partitionColumn=column, lowerBound=lowest, upperBound=highest)
+        return reader.load(**ranges, numPartitions=self._connections)
+
+    def _by_lengths(self, table: Table) -> DataFrame:
+        spellings = self._spellings(table)
+        texts = (spellings[name] for name, kind in table.columns.items() if kind == "string")
+        total = " + ".join(["0", *(f'COALESCE(LENGTH("{column}"), 0)' for column in texts)])
+        parts = [f"MOD({total}, {self._connections}) = {number}" for number in range(self._connections)]
+        return self._table_reader(table).jdbc(self.url, self._name(table), predicates=parts)
+
+    def _table_reader(self, table: Table) -> DataFrameReader:
+        # Read as ordinary timestamps, wall-clock times would be shifted by the session's zone.
+        times = ", ".join(f"`{name}` {kind}" for name, kind in table.columns.items() if kind == WALL_CLOCK)
+        return self._reader(self._name(table)).option("customSchema", times)
+
     def _load(self, rows: DataFrame, name: str) -> None:
         # Each task commits for itself, so one that is lost just after its commit inserts its rows twice.
         expected = rows.count()
@@ -113,7 +166,7 @@ class Database:
         return {column.lower(): column for column in self._reader(self._name(table)).load().columns}
 
     def _name(self, table: Table) -> str:
-        return f"{self._prefix}{table.name}"
+        return f"{self._schema}.{table.name}" if self._schema else table.name
 
     def _reader(self, relation: str) -> DataFrameReader:
         return self._spark.read.format("jdbc").options(**self._options, dbtable=relation)
@@ -122,6 +175,15 @@ class Database:
         return rows.write.format("jdbc").options(**self._options, dbtable=name, numPartitions=self._connections)
 
 
+def _text_types(table: Table, rows: DataFrame) -> dict[str, str]:
+    """The option that gives text columns a width. Without one they are large objects, which take no index."""
+    texts = [name for name, kind in table.stored_columns.items() if kind == "string"]
+    longest = rows.agg(F.array(*(F.max(F.octet_length(name)) for name in texts))).first()[0] if texts else []
+    widths = {name: max(DECLARED_WIDTHS.get(name, DEFAULT_WIDTH), 2 * (size or 0)) for name, size in zip(texts, longest)}
+    types = ", ".join(f"`{name}` VARCHAR({width})" for name, width in widths.items() if width <= WIDEST_VARCHAR)
+    return {"createTableColumnTypes": types} if types else {}
+
+
 @contextmanager
 def in_memory_database(spark: SparkSession) -> Iterator[Database]:
     """A new Derby database for the length of a block. Only the tasks of a local session can see it."""

@@ -1,31 +1,19 @@
-"""The keyword rules that sort items into categories: a folder's own, or else the built-in ones."""
+"""The keyword rules that sort items into categories."""
 
 from pyspark.sql import SparkSession
 
 from tallyhouse.catalog import CATEGORY_RULES
-from tallyhouse.operators.keywords import CompiledRules, KeywordRule, KeywordRules, rules_from_table
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.operators.keywords import KeywordRules, rules_from_table
+from tallyhouse.sources.inputs import tables_in
 
-# Built-in keywords by category, in their order of precedence. Common misspellings are listed too.
-DEFAULT_KEYWORDS = (
-    (
-        "groceries",
-        "maggi maggie milk bread egg eggs aloo pyaaz onion pyaz mushroom oil ginger curd dahi pepper tea paneer "
-        "salt water coffee grocery gro",
-    ),
-    ("online_groceries", "zepto instamart blinkit"),
-    ("food_delivery", "zomato swiggy eatclub"),
-    ("food", "katyayni katiyani"),
-    ("food_delivery", "biryani briyani sandwich dosa pizza parota"),
-    ("fruits", "banana"),
-    ("transport", "auto cab taxi"),
-)
+
+class MissingRulesError(LookupError):
+    """Items were to be sorted into categories, but nothing says how."""
 
 
 def keyword_rules(spark: SparkSession, source: str) -> KeywordRules:
-    """The rules in the folder's ``category_rules`` table; the built-in ones if it has no such table."""
-    warehouse = Warehouse(spark, source)
-    if warehouse.exists(CATEGORY_RULES):
-        return rules_from_table(warehouse.read(CATEGORY_RULES))
-    in_order = [(keyword, category) for category, keywords in DEFAULT_KEYWORDS for keyword in keywords.split()]
-    return CompiledRules(KeywordRule(number, *rule) for number, rule in enumerate(in_order, start=1))
+    """The rules in the ``category_rules`` table of ``source``. The table may be empty, but must be there."""
+    tables = tables_in(spark, source)
+    if not tables.exists(CATEGORY_RULES):
+        raise MissingRulesError(f"The source has no {CATEGORY_RULES.name} table to sort items by.")
+    return rules_from_table(tables.read(CATEGORY_RULES))

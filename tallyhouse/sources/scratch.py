@@ -6,13 +6,19 @@ executor, and a plan that reads them starts afresh, with real sizes for the opti
 
 import tempfile
 import uuid
-from typing import Self
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.session import is_local
 from tallyhouse.sources import files
 
+# The scratch spaces that the running job has opened.
+_OPENED: ContextVar[list["Scratch"]] = ContextVar("opened")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The configured checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -40,13 +46,14 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
         self._folder = fresh_folder(spark, purpose)
-        self._written: list[tuple[DataFrame, str]] = []
+        self._written: list[tuple[DataFrame | None, str]] = []
+        _OPENED.get([]).append(self)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        self.release(*(table for table, _ in self._written))
+        self.release_all()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a table."""
@@ -56,7 +63,13 @@ class Scratch:
         self._written.append((stored, location))
         return stored
 
-    def store_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int | float | None]:
+    def new_location(self) -> str:
+        """An unused folder for the caller to write to, which goes when all tables are released."""
+        location = f"{self._folder}/{uuid.uuid4().hex}"
+        self._written.append((None, location))
+        return location
+
+    def store_and_measure(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
         """Like :meth:`store`, with the value of an aggregate over the rows as written."""
         stored = self.store(rows)
         return stored, stored.agg(measure).first()[0]
@@ -67,6 +80,14 @@ class Scratch:
         self.release(*(table for table, _ in self._written if table is not stored))
         return stored
 
+    def serves(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` read from one of these tables."""
+        name = self._folder.rpartition("/")[2]
+        return any(name in file for file in rows.inputFiles())
+
+    def release_all(self) -> None:
+        self.release(*(table for table, _ in self._written))
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that this object stored; any other frame is left alone."""
         for stored, location in self._written:
@@ -78,3 +99,24 @@ class Scratch:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, for a result that several plans are about to read."""
     return Scratch(rows.sparkSession, purpose).store(rows)
+
+
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job remove its scratch tables when it ends. A result that rests on them is stored first."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        opened: list[Scratch] = []
+        outer = _OPENED.set(opened)
+        try:
+            try:
+                result = job(*arguments, **options)
+            finally:
+                _OPENED.reset(outer)
+            is_independent = result.inputFiles() and not any(scratch.serves(result) for scratch in opened)
+            return result if is_independent else materialize(result, "result")
+        finally:
+            for scratch in opened:
+                scratch.release_all()
+
+    return run

@@ -14,12 +14,13 @@ from tallyhouse.sources.scratch import fresh_folder
 
 logger = logging.getLogger(__name__)
 
-# What Spark leaves in a folder once a batch write has ended, or while a stream commits files to it.
-_COMMIT_MARKERS = ("_SUCCESS", "_spark_metadata")
+STREAM_MARKER = "_STREAMED"
+# What is left in a folder once a batch write has ended, or a stream has committed files to it.
+_COMMIT_MARKERS = ("_SUCCESS", "_spark_metadata", STREAM_MARKER)
 
 
 class UnfinishedTableError(RuntimeError):
-    """A refresh of the table stopped halfway or is still running, so its rows would be too few or none."""
+    """The first write of the table stopped halfway or is still running, so its rows would be too few or none."""
 
 
 def with_audit(rows: DataFrame) -> DataFrame:
@@ -84,34 +85,47 @@ class Warehouse:
         return self.path(table)
 
     def exists(self, table: Table) -> bool:
-        return files.exists(self.spark, self.path(table))
+        return files.exists(self.spark, self.path(table)) or self._moved_aside(table) is not None
 
     def is_complete(self, table: Table) -> bool:
         """Whether the table is there, and not merely the remains of a write that stopped halfway."""
         path = self.path(table)
         markers = (files.exists(self.spark, f"{path}/{name}") for name in _COMMIT_MARKERS)
-        return self.exists(table) and (files.is_file(self.spark, path) or any(markers))
+        is_aside = self._moved_aside(table) is not None
+        return is_aside or files.exists(self.spark, path) and (files.is_file(self.spark, path) or any(markers))
+
+    def refresh_id(self, table: Table) -> str | None:
+        """A name that changes with each full refresh of the table; none if it only ever gains files."""
+        if not files.exists(self.spark, f"{self.path(table)}/_SUCCESS"):
+            return None
+        oldest = F.min_by("path", F.struct("modified_at", "path"))
+        return self.data_files(table).agg(F.sha1(oldest)).first()[0]
+
+    def data_files(self, table: Table) -> DataFrame:
+        """The ``path``, ``length`` and ``modified_at`` of each of the table's files. None is opened."""
+        listed = self.spark.read.load(self.path(table), "binaryFile", recursiveFileLookup=True)
+        return listed.select("path", "length", F.col("modificationTime").alias("modified_at"))
 
     def read(self, table: Table, audit: bool = False) -> DataFrame:
         """The table's rows; with ``audit``, including its audit columns.
 
-        What a stopped refresh has left is refused. Read as an empty table, it would pass every quality
+        What a stopped first write has left is refused. Read as an empty table, it would pass every quality
         rule and go on to empty all the tables that are built from it.
         """
+        if side_path := self._moved_aside(table):
+            return self._load(table, side_path, audit)
         if self._is_unfinished(table):
             raise UnfinishedTableError(f"{self.path(table)} was not written to the end; refresh it first.")
         return self._load(table, self.path(table), audit)
 
+    def read_files(self, table: Table, paths: list[str]) -> DataFrame:
+        """The rows in some of the table's :meth:`data_files`."""
+        return self._load(table, paths)
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, for a table that its first batch has perhaps not created yet."""
         return self.read(table) if self.exists(table) else no_rows(self.spark, table)
 
-    def read_touched(self, table: Table, rows: DataFrame) -> DataFrame:
-        """What is stored so far in the partitions that ``rows`` belong in. No other folder is opened."""
-        if table.partitioned_by and self.exists(table):
-            return self.read(table).where(in_partitions(table, partitions_of(table, rows)))
-        return self.read_or_empty(table)
-
     def read_stream(self, table: Table, options: Mapping[str, str] | None = None) -> DataFrame:
         """The table's files as a stream, audit columns included."""
         path = self.path(table)
@@ -122,19 +136,46 @@ class Warehouse:
         return reader.options(**(options or {})).load(path, recursiveFileLookup=True)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table as a whole, and return its rows as they were written."""
-        self._overwrite(table, rows, "static")
-        return self._load(table, self.path(table))
+        """Replace the table as a whole, and return its rows as they were written. ``rows`` may read it.
+
+        Whenever the job stops, readers get all of the old rows or all of the new ones. If there is a table
+        already, the new rows are first written beside it, and are read from there until they are copied over.
+        """
+        path, current = self.path(table), self._moved_aside(table)
+        if not current and not files.exists(self.spark, path):
+            self._write(table, rows, path)
+            return self._load(table, path)
+        flags = self._side_paths(table)
+        side_path = next(candidate for candidate in flags if candidate != current)
+        flags[side_path].clear()
+        self._write(table.unpartitioned, rows, side_path)
+        flags[side_path].set()
+        if current:
+            flags[current].clear()
+        self._write(table, self._load(table, side_path, audit=True), path)
+        flags[side_path].clear()
+        self._write(table.unpartitioned, no_rows(self.spark, table), side_path)
+        return self._load(table, path)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``; the files of the others stay untouched.
 
         A table without partitions counts as a single one.
         """
-        self._overwrite(table, rows, "dynamic")
+        self._write(table, rows, self.path(table), scope="dynamic")
         # Spark leaves no marker behind when it replaces single partitions.
         files.touch(self.spark, f"{self.path(table)}/_SUCCESS")
 
+    def empty_partition(self, table: Table, partition: str | None) -> None:
+        """Replace the rows of one partition with none, which :meth:`replace_partitions` cannot do."""
+        folder = f"{table.partitioned_by}={'__HIVE_DEFAULT_PARTITION__' if partition is None else partition}"
+        nothing = conform(no_rows(self.spark, table), table).drop(table.partitioned_by)
+        nothing.write.save(f"{self.path(table)}/{folder}", self.file_format, "overwrite")
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add files to the table and leave those that it has."""
+        self._write(table, rows, self.path(table), mode="append")
+
     def append_batch(self, table: Table, rows: DataFrame, batch: int | str) -> DataFrame:
         """Add one batch of rows and return them as written. A batch that is already complete is left as it is."""
         path = f"{self.path_to_append(table)}/batch={batch}"
@@ -143,6 +184,17 @@ class Warehouse:
             logger.info("Appended %s", path)
         return self._load(table, path)
 
+    def _side_paths(self, table: Table) -> dict[str, files.Flag]:
+        """Where a refresh may write first, and whether that is whole. One of the two may be in use after a stop."""
+        paths = (f"{self.root}/_refreshing/{table.name}.{number}" for number in (1, 2))
+        return {path: files.Flag(self.spark, f"{path}.is-whole") for path in paths}
+
+    def _moved_aside(self, table: Table) -> str | None:
+        """Where the table's rows are, while a refresh has not finished copying them into place."""
+        if not files.exists(self.spark, f"{self.root}/_refreshing"):
+            return None
+        return next((path for path, flag in self._side_paths(table).items() if flag.is_set()), None)
+
     def _is_unfinished(self, table: Table) -> bool:
         # Other tools deliver folders without a marker, so that alone proves nothing.
         if not self.exists(table) or self.is_complete(table):
@@ -150,16 +202,16 @@ class Warehouse:
         path = self.path(table)
         return files.exists(self.spark, f"{path}/_temporary") or files.is_empty(self.spark, path)
 
-    def _load(self, table: Table, path: str, audit: bool = False) -> DataFrame:
+    def _load(self, table: Table, path: str | list[str], audit: bool = False) -> DataFrame:
         rows = self.spark.read.schema(table.ddl).format(self.file_format).load(path)
         return rows.selectExpr(*(f"`{name}`" for name in (table.stored_columns if audit else table.columns)))
 
-    def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, path: str, mode: str = "overwrite", scope: str = "static") -> None:
         rows = conform(rows, table)
         if table.partitioned_by:
             # Gathers each partition into a few full files, and splits one that is too large for a task.
             rows = rows.hint("rebalance", table.partitioned_by)
         started = time.monotonic()
         writer = rows.write.option("partitionOverwriteMode", scope)
-        writer.save(self.path(table), self.file_format, "overwrite", table.partitioned_by)
-        logger.info("Wrote %s in %.1f s", self.path(table), time.monotonic() - started)
+        writer.save(path, self.file_format, mode, table.partitioned_by)
+        logger.info("Wrote %s in %.1f s", path, time.monotonic() - started)

@@ -6,7 +6,7 @@ import pytest
 from tallyhouse.catalog import BRONZE_TABLES, CATEGORY_RULES
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators.keywords import MAX_COMPILED_RULES, CompiledRules, JoinedRules, KeywordRule
-from tallyhouse.sources.keywords import keyword_rules
+from tallyhouse.sources.keywords import MissingRulesError, keyword_rules
 from tests.support import assert_matches_definition, frame, rows_of
 
 RULES = [
@@ -36,9 +36,12 @@ def test_without_rules_everything_is_other(spark):
     assert categories(spark, CompiledRules([]), ["bus"]) == {"bus": "other"}
 
 
-def test_a_folder_without_a_rule_table_gets_the_built_in_keywords(spark, source):
-    expected = {"taxi for 500 ml milk": "groceries", "cab": "transport", "soap": "other"}
-    assert categories(spark, keyword_rules(spark, source), expected) == expected
+@pytest.mark.parametrize("name", ["categorize_by_rules", "category_spend", "top_items_per_user", "top_items"])
+def test_a_folder_without_a_rule_table_is_an_error(spark, source, name):
+    for table in BRONZE_TABLES:
+        source.add(table, [])
+    with pytest.raises(MissingRulesError, match="category_rules"):
+        JOBS[name](spark, source)
 
 
 @pytest.mark.parametrize("name", ["categorize_by_rules", "top_items"])

@@ -10,13 +10,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
-from tallyhouse.catalog import BUSIEST_DAYS, GOLD_TABLES, Table
+from tallyhouse.catalog import BRONZE_TABLES, BRONZE_USERS, BUSIEST_DAYS, CATEGORY_RULES, GOLD_TABLES, Table
+from tallyhouse.jobs import JOBS
 from tallyhouse.plans.publish import publish_gold_jdbc
 from tallyhouse.session import session_settings
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.scratch import Scratch, shared_folder
 from tallyhouse.sources.warehouse import UnfinishedTableError, Warehouse, conform, no_rows
-from tests.support import frame, rows_of
+from tests.support import assert_matches_definition, frame, rows_of
 
 BILLS = Table("bills", dict(number="int", amount="decimal(10,2)", due="date", tags="array<string>"), audited=False)
 
@@ -74,17 +75,30 @@ def test_the_remains_of_a_stopped_write_are_no_table(spark, target, remains):
         warehouse.read(BILLS)
 
 
-def test_a_refresh_whose_tasks_fail_does_not_leave_an_empty_table(spark, target):
+def test_a_refresh_whose_tasks_fail_leaves_the_old_rows(spark, target):
     warehouse = Warehouse(spark, target)
     warehouse.replace(BILLS, bills(spark, 1))
     with pytest.raises(SparkRuntimeException):
         warehouse.replace(BILLS, spark.range(0, 1, 1, 1).selectExpr("raise_error('lost') AS number"))
-    with pytest.raises(UnfinishedTableError):
-        warehouse.read(BILLS)
+    assert rows_of(warehouse.read(BILLS), "number") == [(1,)]
     warehouse.replace(BILLS, no_rows(spark, BILLS))
     assert warehouse.read(BILLS).isEmpty()
 
 
+def test_a_refresh_that_stops_while_copying_shows_the_new_rows(spark, target, monkeypatch):
+    warehouse, lost = Warehouse(spark, target), spark.range(0, 1, 1, 1).selectExpr("raise_error('lost') AS number")
+    warehouse.replace(BILLS, bills(spark, 1))
+    write = warehouse._write
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException):
+        in_place = warehouse.path(BILLS)
+        patch.setattr(warehouse, "_write", lambda table, rows, to: write(table, lost if to == in_place else rows, to))
+        warehouse.replace(BILLS, bills(spark, 2))
+    assert warehouse.is_complete(BILLS)
+    assert rows_of(warehouse.read(BILLS), "number") == [(2,)]
+    warehouse.replace(BILLS, warehouse.read(BILLS).selectExpr("number + 1 AS number"))
+    assert rows_of(warehouse.read(BILLS), "number") == [(3,)]
+
+
 def test_scratch_uses_the_shared_folder_and_removes_only_its_own_tables(spark, tmp_path):
     foreign = Warehouse(spark, str(tmp_path)).replace(BILLS, bills(spark, 1))
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
@@ -123,6 +137,22 @@ def test_a_declared_table_keeps_its_constraints_and_its_rows_when_a_load_fails(s
     assert rows_of(database.read(BILLS, "number"), "number", "amount") == [(1, "0.67")]
 
 
+def test_a_new_table_gets_text_widths(spark, url, database):
+    database.replace(BRONZE_USERS, frame(spark, "username string, admin string", [("x" * 20, "")]))
+    query = """SELECT columnname, CAST(columndatatype AS VARCHAR(40)) AS kind FROM sys.syscolumns
+        JOIN sys.systables ON referenceid = tableid WHERE tablename = 'BRONZE_USERS'"""
+    types = dict(spark.read.format("jdbc").load(url=url, query=query).collect())
+    assert [types[name] for name in BRONZE_USERS.columns] == ["VARCHAR(40)", "VARCHAR(5)", "VARCHAR(25)"]
+
+
+def test_jobs_read_their_tables_from_a_database(spark, dirty, url, database):
+    for table in (*BRONZE_TABLES, CATEGORY_RULES):
+        database.replace(table, Warehouse(spark, dirty).read(table, audit=True))
+    assert database.read(BRONZE_USERS).rdd.getNumPartitions() > 1
+    for name in ("silver_entries", "debt_ledger", "category_spend"):
+        assert_matches_definition(JOBS[name](spark, url), name, dirty)
+
+
 def test_a_load_that_doubled_rows_is_repeated(spark, database, monkeypatch):
     real_writer, doubled = database._writer, []
 
