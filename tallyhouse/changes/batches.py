@@ -1,35 +1,49 @@
 """Work through the change log in batches, in the order in which changes were received."""
 
-from datetime import datetime
+import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import ENTRY_CHANGES, MONTHLY_TOTALS
+from tallyhouse.catalog import CONSUMED_FILES, ENTRY_CHANGES, MONTHLY_TOTALS
 from tallyhouse.changes.merge import EntryStore, Totals
 from tallyhouse.functions.dates import wall_clock, year_month
 from tallyhouse.sources.progress import Progress
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 BATCHES = 2
-_MARK_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
-def catch_up(store: EntryStore, changes: DataFrame, batches: int = BATCHES) -> None:
-    """Apply the changes received since the store's last batch, in up to ``batches`` equal spans of time."""
+def catch_up(store: EntryStore, source: Warehouse, batches: int = BATCHES) -> None:
+    """Apply the files of the change log that the store has not had yet, in up to ``batches`` equal spans of time.
+
+    A new file may hold changes that were received long ago, so it is files that are remembered, not a time.
+    One that has been rewritten counts as new.
+    """
     if batches < 1:
         raise ValueError("Changes are applied in one batch or more.")
+    target, consumed = store.warehouse, CONSUMED_FILES.named(f"{store.table.name}_files")
+    listed = source.data_files(ENTRY_CHANGES)
+    unknown = listed.subtract(target.read(consumed)) if target.is_complete(consumed) else listed
+    with Scratch(target.spark, "files") as scratch:
+        # Spark itself holds the names of all files that it is about to read.
+        new_files, paths = scratch.store_and_measure(unknown, F.sort_array(F.collect_list(F.struct("*"))))
+        if paths:
+            attempt = hashlib.sha256(repr(paths).encode()).hexdigest()
+            progress = Progress(target, f"{store.table.name}/received/{attempt}")
+            _apply_in_spans(store, source.read_files(ENTRY_CHANGES, [file.path for file in paths]), batches, progress)
+            target.append(consumed, new_files)
+
+
+def _apply_in_spans(store: EntryStore, changes: DataFrame, batches: int, progress: Progress) -> None:
     received_at = F.col("received_at")
-    progress = Progress(store.warehouse, f"{store.table.name}/received")
-    if marks := progress.steps():
-        # More may have arrived within the last batch's final instant, and repeating a change is harmless.
-        changes = changes.where(received_at >= wall_clock(datetime.strptime(max(marks), _MARK_FORMAT)))
     first, last = changes.agg(F.min(received_at), F.max(received_at)).first()
     if first is None:
         return
     for end in sorted({first + (last - first) * number / batches for number in range(1, batches + 1)}):
-        store.apply(changes.where(received_at <= wall_clock(end)))
-        progress.mark_done(end.strftime(_MARK_FORMAT))
+        progress.once(f"{end:%Y%m%dT%H%M%S.%f}", partial(store.apply, changes.where(received_at <= wall_clock(end))))
         changes = changes.where(received_at > wall_clock(end))
 
 
@@ -53,11 +67,11 @@ def merge_entry_changes(
     """Merge new inserts, updates and deletes into the table of current expenses, and return that table.
 
     This saves reloading all expenses every hour. The change that happened last wins, whenever it arrives,
-    so late and repeated changes do no harm. What is new is applied in ``batches`` spans of its time of
-    receipt, and a run goes on after the last batch that was finished in the same ``target``.
+    so late and repeated changes do no harm. The files that ``target`` has not had yet are applied in
+    ``batches`` spans of their time of receipt, and a stopped run goes on after its last finished batch.
     """
     store = EntryStore(Warehouse.for_output(spark, target))
-    catch_up(store, Warehouse(spark, source).read(ENTRY_CHANGES), batches)
+    catch_up(store, Warehouse(spark, source), batches)
     return store.entries()
 
 
@@ -67,10 +81,10 @@ def incremental_monthly_spending(
     """Update each payer's monthly spending from new changes, taking back what was edited, moved or deleted.
 
     Returns one row per payer and month that has a live expense, the same as a full recomputation would.
-    Only the months that a batch touches are rewritten. Batches and restarts work as in
+    A batch appends corrections for the groups that it touches. Batches and restarts work as in
     ``merge_entry_changes``.
     """
     store = EntryStore(Warehouse.for_output(spark, target), MONTHLY_SPENDING)
-    catch_up(store, Warehouse(spark, source).read(ENTRY_CHANGES), batches)
+    catch_up(store, Warehouse(spark, source), batches)
     total_if_priced = F.when(F.col("priced_count") > 0, F.col("total_spending"))
     return store.totals().withColumn("total_spending", total_if_priced).drop("priced_count")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import ENTRY_CHANGES
 from tallyhouse.functions.dates import day_of, minutes_between
 from tallyhouse.operators.running import Running, with_running
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.inputs import tables_in
+from tallyhouse.sources.scratch import tidy
 
 LATE_MINUTES = 60
 
@@ -30,6 +31,7 @@ def daily_deliveries(changes: DataFrame, late_minutes: int = LATE_MINUTES) -> Da
     )
 
 
+@tidy
 def change_delivery_report(spark: SparkSession, source: str, late_minutes: int = LATE_MINUTES) -> DataFrame:
     """Measure how late, how often twice and how often out of order the changes to expenses arrive.
 
@@ -37,4 +39,4 @@ def change_delivery_report(spark: SparkSession, source: str, late_minutes: int =
     if it took ``late_minutes`` or more to arrive, and overtaken if a later change of the same expense
     arrived before it. ``repeat_count`` counts deliveries beyond the first.
     """
-    return daily_deliveries(Warehouse(spark, source).read(ENTRY_CHANGES), late_minutes)
+    return daily_deliveries(tables_in(spark, source).read(ENTRY_CHANGES), late_minutes)

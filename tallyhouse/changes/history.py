@@ -7,11 +7,13 @@ from tallyhouse.bronze.loading import ENTRIES
 from tallyhouse.catalog import ENTRY_CHANGES, ENTRY_HISTORY, SOURCE_DOCS, TOTAL, WALL_CLOCK
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import minutes_between, month_label, month_number, year_month
-from tallyhouse.functions.documents import elements, field_text, field_value, with_fields
+from tallyhouse.functions.documents import elements, field_text, field_values, with_fields
 from tallyhouse.functions.parsing import parse_day, parse_price
 from tallyhouse.operators.medians import medians
 from tallyhouse.operators.running import Running, with_running
 from tallyhouse.silver.tables import Silver
+from tallyhouse.sources.inputs import tables_in
+from tallyhouse.sources.scratch import tidy
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -65,7 +67,7 @@ def nested_versions(documents: DataFrame) -> DataFrame:
     """
 
     def read(version: Column) -> Column:
-        return F.struct(field_value(version, "items").alias("items"), field_value(version, "price").alias("price"))
+        return field_values(version, "items", "price")
 
     place, earlier = F.col("place"), F.col("earlier")
     versions = F.when(F.array_size(earlier) > 0, F.transform(F.array_append(earlier, F.col("body")), read))
@@ -105,16 +107,18 @@ def monthly_edits(entries: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def entry_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Refresh the table of every version of each expense, in which past states can be looked up.
 
     One row per insert or update of the change log, valid from its time up to but not including that of the
     expense's next change. The last version of a deleted expense is closed and not current.
     """
-    versions = validity_periods(Warehouse(spark, source).read(ENTRY_CHANGES), "paid_by")
+    versions = validity_periods(tables_in(spark, source).read(ENTRY_CHANGES), "paid_by")
     return Warehouse.for_output(spark, target).replace(ENTRY_HISTORY, versions.select(*ENTRY_HISTORY.columns))
 
 
+@tidy
 def spending_restatements(spark: SparkSession, source: str) -> DataFrame:
     """Show how far each month's spending has moved since that month ended.
 
@@ -122,7 +126,7 @@ def spending_restatements(spark: SparkSession, source: str) -> DataFrame:
     that has dated expenses now or had them at its end, with their number and total at both moments.
     Changes count from when they happened, not from when they were received.
     """
-    return restated_months(Warehouse(spark, source).read(ENTRY_CHANGES))
+    return restated_months(tables_in(spark, source).read(ENTRY_CHANGES))
 
 
 def entry_version_history(spark: SparkSession, source: str) -> DataFrame:
@@ -131,9 +135,10 @@ def entry_version_history(spark: SparkSession, source: str) -> DataFrame:
     One row per version of each edited document, oldest first and the document itself last. ``price_change``
     is the step from the version before, and null where either price is unknown.
     """
-    return nested_versions(Warehouse(spark, source).read(SOURCE_DOCS).where(F.col("collection") == ENTRIES.name))
+    return nested_versions(tables_in(spark, source).read(SOURCE_DOCS).where(F.col("collection") == ENTRIES.name))
 
 
+@tidy
 def entry_change_tracking(spark: SparkSession, source: str) -> DataFrame:
     """Track per month how many expenses were edited later, and how soon.
 

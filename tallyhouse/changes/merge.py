@@ -1,20 +1,28 @@
 """Keep the table of current expenses, and totals over it, up to date from batches of changes."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import CURRENT_ENTRIES, Table
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.parsing import parse_day, parse_price
-from tallyhouse.sources.progress import StagedUpdate
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.progress import Progress
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.warehouse import Warehouse, in_partitions, no_rows, partitions_of
 
 # Expenses are stored in ranges of ids, about a gigabyte each. Changes mostly concern recent ids and so
-# rewrite few ranges. The ranges wrap around, which limits the number of folders whatever the ids are.
+# look into few ranges. The ranges wrap around, which limits the number of folders whatever the ids are.
 IDS_PER_RANGE = 2**24
 MAX_RANGES = 512
+# With hourly batches, the tables are compacted once a day.
+COMPACT_AFTER = 24
+
+_COMPACTED = "compacted"
 
 
 @dataclass(frozen=True, eq=False)
@@ -22,22 +30,18 @@ class Totals:
     """A table of sums over the live expenses, by ``keys``.
 
     ``contributions`` turns expenses into rows of the table that add up, each multiplied by the
-    expense's ``sign``. A group that has dropped to zero is stored until its partition is next written.
+    expense's ``sign``. A group's total is the sum of its stored rows.
     """
 
     table: Table
     keys: Sequence[str]
     contributions: Callable[[DataFrame], DataFrame]
 
-    @property
-    def measures(self) -> list[str]:
-        return [name for name in self.table.columns if name not in self.keys]
-
-    def is_not_zero(self) -> Column:
-        return F.expr(" OR ".join(f"{name} != 0" for name in self.measures))
-
     def summed(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.measures))
+        """The groups that do not add up to zero."""
+        measures = [name for name in self.table.columns if name not in (*self.keys, "batch")]
+        sums = (F.sum(name).cast(self.table.columns[name]).alias(name) for name in measures)
+        return rows.groupBy(*self.keys).agg(*sums).where(" OR ".join(f"{name} != 0" for name in measures))
 
 
 class EntryStore:
@@ -46,40 +50,73 @@ class EntryStore:
     The change with the greatest time, then the greatest id, wins whenever it arrives. A deleted expense
     stays behind as a marked row, so that a late older change cannot bring it back. Batches may
     therefore be cut anywhere, and applying one again changes nothing.
+
+    A batch appends the versions that it makes current, and its corrections to the totals, under a name
+    of its own. Those rows count once the name is marked as done, so both tables change together or not
+    at all. After ``compact_after`` batches, each table is rewritten with one row per key.
     """
 
-    def __init__(self, warehouse: Warehouse, totals: Totals | None = None):
+    def __init__(self, warehouse: Warehouse, totals: Totals | None = None, compact_after: int = COMPACT_AFTER):
         self.warehouse = warehouse
         self._totals = totals
+        self._compact_after = compact_after
         # Totals are corrected against the versions that they have counted, so they keep their own copy.
         self.table = CURRENT_ENTRIES.named(f"{totals.table.name}_entries") if totals else CURRENT_ENTRIES
+        self._log = Progress(warehouse, f"{self.table.name}/batches")
 
     def entries(self) -> DataFrame:
         """The expenses that are not deleted."""
-        return self.warehouse.read_or_empty(self.table).where(~F.col("is_deleted")).drop("is_deleted", "id_range")
+        return self._current().where(~F.col("is_deleted")).drop("is_deleted", "id_range")
 
     def totals(self) -> DataFrame:
         """The groups of the totals that are not zero."""
-        return self.warehouse.read_or_empty(self._totals.table).where(self._totals.is_not_zero())
+        return self._totals.summed(self._stored(self._totals.table))
 
     def apply(self, changes: DataFrame) -> None:
-        """Merge a batch of ``entry_changes`` rows, rewriting only the partitions that it touches."""
-        arrived = _versions(changes)
-        tables = [self.table, self._totals.table] if self._totals else [self.table]
-        with StagedUpdate(self.warehouse, self.table.name, tables) as update:
-            before = self.warehouse.read_touched(self.table, arrived)
-            after = update.stage(self.table, _latest(before.unionByName(arrived)))
-            if self._totals:
-                update.stage(self._totals.table, self._corrected_totals(before, after))
-
-    def _corrected_totals(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        # Old versions are taken back and new ones added. Those that the batch left alone cancel out.
-        totals = self._totals
-        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-        contributions = totals.contributions(signed.where(~F.col("is_deleted")))
-        corrections = totals.summed(contributions).where(totals.is_not_zero())
-        stored = self.warehouse.read_touched(totals.table, corrections).where(totals.is_not_zero())
-        return totals.summed(stored.unionByName(corrections))
+        """Merge a batch of ``entry_changes`` rows. Only rows about the expenses that it changes are written."""
+        batch = self._next_name(uuid.uuid4().hex)
+        with Scratch(self.warehouse.spark, "merge") as scratch:
+            arrived = scratch.store(_latest(_versions(changes)))
+            nearby = self._stored(self.table).where(in_partitions(self.table, partitions_of(self.table, arrived)))
+            before = _latest(nearby.drop("batch").join(arrived, "entry_id", "left_semi"))
+            signed = scratch.store(_replacements(before, arrived))
+            if signed.isEmpty():
+                return
+            additions = {self.table: signed.where("sign = 1").drop("sign")}
+            if totals := self._totals:
+                additions[totals.table] = totals.summed(totals.contributions(signed.where(~F.col("is_deleted"))))
+
+            def append(table: Table) -> None:
+                self.warehouse.append(table, additions[table].withColumn("batch", F.lit(batch)))
+
+            side_by_side(self.warehouse.spark, append, additions)
+        self._log.mark_done(batch)
+        if len(self._recent_batches()) >= self._compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the tables with one row per key. What they say stays the same at every moment."""
+        self.warehouse.replace(self.table, self._current())
+        if self._totals:
+            self.warehouse.replace(self._totals.table, self.totals())
+        self._log.mark_done(self._next_name(_COMPACTED))
+
+    def _next_name(self, ending: str) -> str:
+        return f"{len(self._log.steps()):010}-{ending}"
+
+    def _recent_batches(self) -> list[str]:
+        return list(takewhile(lambda name: not name.endswith(_COMPACTED), sorted(self._log.steps(), reverse=True)))
+
+    def _stored(self, table: Table) -> DataFrame:
+        """The compacted rows of a table, which have no batch, and those of the batches finished since."""
+        if not self.warehouse.is_complete(table):
+            return no_rows(self.warehouse.spark, table)
+        return self.warehouse.read(table).where(F.col("batch").isNull() | F.col("batch").isin(self._recent_batches()))
+
+    def _current(self) -> DataFrame:
+        stored, is_compacted = self._stored(self.table), F.col("batch").isNull()
+        recent = _latest(stored.where(~is_compacted))
+        return stored.where(is_compacted).join(recent, "entry_id", "left_anti").unionByName(recent).drop("batch")
 
 
 def _versions(changes: DataFrame) -> DataFrame:
@@ -93,7 +130,20 @@ def _versions(changes: DataFrame) -> DataFrame:
     ).withColumns({"date": parse_day(F.col("date")), "price": parse_price(F.col("price"))})
 
 
+def _order(version: Column) -> Column:
+    return F.struct(version["changed_at"].alias("time"), version["change_id"].alias("id"))
+
+
 def _latest(versions: DataFrame) -> DataFrame:
     values = F.struct(*(name for name in versions.columns if name != "entry_id"))
-    latest = F.max_by(values, F.struct("changed_at", "change_id"))
+    latest = F.max_by(values, _order(values))
     return versions.groupBy("entry_id").agg(latest.alias("latest")).select("entry_id", "latest.*")
+
+
+def _replacements(before: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived versions that win, with ``sign`` 1, and the stored ones that they replace, with -1."""
+    old, new, version = F.col("old"), F.col("new"), F.struct(*arrived.columns)
+    pairs = arrived.select("entry_id", version.withField("sign", F.lit(1)).alias("new")).join(
+        before.select("entry_id", version.withField("sign", F.lit(-1)).alias("old")), "entry_id", "left"
+    )
+    return pairs.where(old.isNull() | (_order(new) > _order(old))).select(F.inline(F.array_compact(F.array(new, old))))

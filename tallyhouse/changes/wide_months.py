@@ -28,24 +28,26 @@ def _in_months_of_actions(entries: DataFrame) -> Column:
     return month_number("activity_created_at").isin(months)
 
 
-def add_recent_entries(silver: Silver, warehouse: Warehouse, since: datetime) -> set[str | None]:
-    """Bring the expenses recorded ``since`` a time into the wide table, and return the months rewritten.
+def add_recent_entries(silver: Silver, warehouse: Warehouse, since: datetime) -> None:
+    """Bring the expenses recorded ``since`` a time into the wide table.
 
-    They replace any rows of that period that those months hold, so doing it again changes nothing.
-    If there is no wide table yet, it is first built from the expenses recorded before.
+    They replace all rows of that period, also in a month that they have since been moved or deleted from,
+    so doing it again changes nothing. If there is no wide table yet, it is first built from the expenses
+    recorded before.
     """
     is_recent = _recorded_since(since)
     if not warehouse.is_complete(WIDE):
         earlier = silver.entries.where(~is_recent)
-        warehouse.replace(WIDE, build_wide(earlier, silver.activities, silver.users, silver.calendar))
+        warehouse.replace(WIDE, silver.widened(earlier))
     with Scratch(warehouse.spark, "recent") as scratch, StagedUpdate(warehouse, WIDE.name, [WIDE]) as update:
         entries = scratch.store(silver.entries.where(is_recent))
-        rows = build_wide(entries, silver.activities, silver.users, silver.calendar, _in_months_of_actions(entries))
-        recent = scratch.store(rows)
-        months = partitions_of(WIDE, recent)
-        kept = warehouse.read(WIDE, audit=True).where(in_partitions(WIDE, months) & ~is_recent)
-        update.stage(WIDE, kept.unionByName(with_audit(recent)))
-    return months
+        recent = scratch.store(silver.widened(entries, _in_months_of_actions(entries)))
+        stored = warehouse.read(WIDE, audit=True)
+        months = partitions_of(WIDE, recent.select("year_month").union(stored.where(is_recent).select("year_month")))
+        kept = stored.where(in_partitions(WIDE, months) & ~is_recent)
+        emptied = months - partitions_of(WIDE, update.stage(WIDE, kept.unionByName(with_audit(recent))))
+    for month in emptied:
+        warehouse.empty_partition(WIDE, month)
 
 
 def refresh_wide_months(
@@ -53,12 +55,12 @@ def refresh_wide_months(
 ) -> DataFrame:
     """Add late and backdated expenses to the wide table, and report each month's rows and whether it changed.
 
-    The expenses recorded from ``since`` on are brought in, and only the months that they are dated in are
-    rewritten. A ``target`` without a wide table first gets one of the earlier expenses. Running it again
-    changes nothing.
+    The expenses recorded from ``since`` on are brought in, and only the months that they are or were
+    dated in are written; ``rewritten`` marks the former. A ``target`` without a wide table first gets one of
+    the earlier expenses. Running it again changes nothing.
     """
     warehouse = Warehouse.for_output(spark, target)
-    rewritten = add_recent_entries(Silver(spark, source), warehouse, since)
+    add_recent_entries(Silver(spark, source), warehouse, since)
     return (
         warehouse.read(WIDE)
         .groupBy("year_month")
@@ -67,5 +69,5 @@ def refresh_wide_months(
             money.total("price").alias("total_price"),
             F.count_if(_recorded_since(since)).alias("added_rows"),
         )
-        .withColumn("rewritten", in_partitions(WIDE, rewritten))
+        .withColumn("rewritten", F.col("added_rows") > 0)
     )

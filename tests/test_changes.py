@@ -1,7 +1,10 @@
 """Incremental tables: any batches give the same result, and a stop loses and doubles nothing."""
 
 from datetime import datetime
+from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import BRONZE_ACTIVITIES, BRONZE_ENTRIES, BRONZE_USERS, ENTRY_CHANGES, MONTHLY_TOTALS, WIDE
@@ -11,6 +14,7 @@ from tallyhouse.changes.wide_months import refresh_wide_months
 from tallyhouse.silver.tables import denorm_wide
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import (
+    Folder,
     activity,
     assert_matches_definition,
     change,
@@ -54,12 +58,52 @@ def test_a_moved_expense_corrects_both_groups_and_leaves_other_partitions_alone(
     assert rows_of(store.totals()) == [("ann", "2025-05", 1, 0, "0.00"), ("bob", "2025-02", 1, 1, "90.00")]
 
 
-@pytest.mark.parametrize("write", ["replace", "replace_partitions"], ids=["while staging", "while publishing"])
-def test_a_stop_between_the_expenses_and_their_totals_is_made_good(spark, source, target, write):
+def test_a_new_file_counts_even_if_its_changes_were_received_before_the_last_run(spark, source, target):
+    jobs = (merge_entry_changes, incremental_monthly_spending)
+    source.add(ENTRY_CHANGES, [change(1, entry_id=1), change(5, entry_id=2)])
+    for job in jobs:
+        job(spark, source, target, batches=1)
+    source.add(ENTRY_CHANGES, [change(3, entry_id=3), change(4, entry_id=1, op="delete"), change(6, entry_id=4)])
+    entries, totals = (job(spark, source, target) for job in jobs)
+    assert rows_of(entries, "entry_id") == [(2,), (3,), (4,)]
+    assert rows_of(totals) == [("ann", "2025-01", 3, "270.00")]
+    with patch.object(EntryStore, "apply") as apply:
+        merge_entry_changes(spark, source, target)
+    apply.assert_not_called()
+
+
+def test_one_change_to_a_large_store_writes_three_rows(spark, source, target):
+    source.add(ENTRY_CHANGES, [change(1, entry_id=number, paid_by=f"user{number % 500}") for number in range(5000)])
+    source.add(ENTRY_CHANGES, [change(2, entry_id=7, paid_by="bob")])
+    log, store = Warehouse(spark, source).read(ENTRY_CHANGES), EntryStore(Warehouse(spark, target), MONTHLY_SPENDING)
+    store.apply(log.where("change_id = 1"))
+    before = set(Path(target).rglob("part-*"))
+    store.apply(log.where("change_id = 2"))
+    store.apply(log)
+    after = set(Path(target).rglob("part-*"))
+    assert after > before
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 3
+
+
+def test_compaction_leaves_one_row_per_key_even_after_a_stop(spark, dirty, target):
+    log, warehouse = Warehouse(spark, dirty).read(ENTRY_CHANGES), Warehouse(spark, target)
+    store = EntryStore(warehouse, MONTHLY_SPENDING, compact_after=2)
+    store.apply(log.where("change_id % 4 = 0"))
+    with failing_write(MONTHLY_TOTALS), pytest.raises(OSError):
+        store.apply(log.where("change_id % 4 = 1"))
+    store.apply(log.where("change_id % 4 = 2"))
+    assert warehouse.read(MONTHLY_TOTALS).count() == store.totals().count()
+    assert warehouse.read(store.table).groupBy("entry_id").count().where("count > 1").isEmpty()
+    assert_matches_definition(incremental_monthly_spending(spark, dirty, target), "incremental_monthly_spending", dirty)
+    assert_matches_definition(store.entries(), "merge_entry_changes", dirty)
+
+
+@pytest.mark.parametrize("name", ["monthly_totals", "monthly_totals_entries", "monthly_totals_entries_files"])
+def test_a_stop_between_the_expenses_and_their_totals_is_made_good(spark, source, target, name):
     source.add(ENTRY_CHANGES, [change(1, entry_id=1), change(2, entry_id=2)])
     incremental_monthly_spending(spark, source, target, batches=1)
     source.add(ENTRY_CHANGES, [change(3, entry_id=1, price="5"), change(4, entry_id=2, op="delete")])
-    with failing_write(MONTHLY_TOTALS, write), pytest.raises(OSError):
+    with failing_write(MONTHLY_TOTALS.named(name), "append"), pytest.raises(OSError):
         incremental_monthly_spending(spark, source, target)
     assert rows_of(incremental_monthly_spending(spark, source, target)) == [("ann", "2025-01", 1, "5.00")]
 
@@ -88,6 +132,26 @@ def test_only_months_that_gain_rows_are_rewritten_and_again_changes_nothing(spar
     assert_matches_definition(Warehouse(spark, target).read(WIDE), "denorm_wide", source)
 
 
+def test_a_recent_expense_that_is_moved_or_deleted_leaves_its_month(spark, tmp_path, target):
+    def refreshed(name: str, *recent_days: str) -> list[tuple]:
+        expenses = [entry(date="4/8/25"), entry(date="4/9/25")]
+        expenses += [entry(date=day, entry_created_at="9:00 AM - 2/11/25") for day in recent_days]
+        source = Folder(tmp_path / name)
+        source.add(BRONZE_USERS, [user("ann")])
+        source.add(BRONZE_ENTRIES, expenses)
+        source.add(BRONZE_ACTIVITIES, map(creation_of, expenses))
+        months = rows_of(refresh_wide_months(spark, source, target), "year_month", "added_rows", "rewritten")
+        assert_matches_definition(Warehouse(spark, target).read(WIDE), "denorm_wide", source)
+        return months
+
+    untouched = [("2025-08", 0, False), ("2025-09", 0, False)]
+    assert refreshed("first", "5/9/25", "") == [(None, 1, True), untouched[0], ("2025-09", 1, True)]
+    august = files_of(target, WIDE, "year_month=2025-08")
+    assert refreshed("moved", "5/10/25") == [*untouched, ("2025-10", 1, True)]
+    assert refreshed("deleted") == untouched
+    assert august and files_of(target, WIDE, "year_month=2025-08") == august
+
+
 def test_recent_expenses_are_judged_against_the_whole_log(spark, source, target):
     recorded = dict(entry_created_at="9:00 AM - 2/11/25")
     unlogged = entry(items="tea", date="1/10/25", **recorded)
