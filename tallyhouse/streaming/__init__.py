@@ -3,7 +3,6 @@
 A job works through all files that are there and returns; call it again with the same target, and it
 goes on from its checkpoint. Pass a ``Schedule`` with an interval to keep it running instead.
 
-Rows of the app can arrive weeks late, and none may be lost. So by default these jobs set no watermark,
-and keep their state on disk in RocksDB rather than on the heap. Those that remember single rows take a
-``horizon_days`` that bounds this state, for a feed whose lateness is known.
+Rows of the app can arrive weeks late, and none may be lost. So these jobs set no watermark. What they
+have to remember lies in tables, of which a batch reads only the part that it touches.
 """

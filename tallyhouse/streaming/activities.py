@@ -3,78 +3,93 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import BRONZE_ACTIVITIES, BRONZE_ENTRIES, ENTRY_MATCHES, HOURLY_ACTIVITY, SILVER_ACTIVITIES
+from tallyhouse.catalog import (
+    BRONZE_ACTIVITIES,
+    BRONZE_ENTRIES,
+    ENTRY_MATCHES,
+    HOURLY_ACTIVITY,
+    MATCH_CANDIDATES,
+    SILVER_ACTIVITIES,
+)
 from tallyhouse.functions.activity import APP_VERBS
 from tallyhouse.functions.dates import hour_start
+from tallyhouse.operators.reshape import stack
 from tallyhouse.silver.cleaning import clean_entries, type_activities
 from tallyhouse.silver.wide import MATCH_KEYS, logged_actions, with_last_action
 from tallyhouse.streaming.runner import UNTIL_CAUGHT_UP, Schedule, StreamJob
-from tallyhouse.streaming.state import LOADED_AT, first_sightings, join_distinct
+from tallyhouse.streaming.seen import SeenRows
 
+_TIME = "activity_created_at"
+_KEYS = [*MATCH_KEYS, "kind"]
 
-def hourly_counts(bronze_activities: DataFrame, horizon_days: int | None = None) -> DataFrame:
-    """The distinct activities of each clock hour, in all and by kind."""
-    time = F.col("activity_created_at")
-    timed = type_activities(bronze_activities).where(time.isNotNull()).select(*SILVER_ACTIVITIES.columns, LOADED_AT)
-    return first_sightings(timed, horizon_days).groupBy(hour_start(time).alias("hour_start")).agg(*APP_VERBS.counts())
 
+def match_candidates(bronze_entries: DataFrame, bronze_activities: DataFrame) -> DataFrame:
+    """The expenses and the log lines that could match, as one narrow table. Only the latter have an ``activity``."""
+    entries = with_last_action(clean_entries(bronze_entries)).select(*_KEYS, "items", "price")
+    return stack([entries.dropna(subset=_KEYS), logged_actions(type_activities(bronze_activities))])
 
-def matches(bronze_entries: DataFrame, bronze_activities: DataFrame, horizon_days: int | None = None) -> DataFrame:
-    """Each distinct pair of an expense and the activity that logged its last action.
 
-    Both sides are narrowed first, so the join's state holds only rows and columns that could match.
-    """
-    keys = [*MATCH_KEYS, "kind"]
-    entries = with_last_action(clean_entries(bronze_entries)).select(*keys, "items", "price", LOADED_AT)
-    actions = logged_actions(type_activities(bronze_activities), LOADED_AT)
-    return join_distinct(entries.dropna(subset=keys), actions, keys, horizon_days).select(*ENTRY_MATCHES.columns)
+def new_matches(candidates: DataFrame) -> DataFrame:
+    """The pairs of an expense and the line that logged its last action, of which at least one ``is_new``."""
+    entries = candidates.where(F.col("activity").isNull()).drop("activity")
+    lines = candidates.where(F.col("activity").isNotNull()).drop("items", "price")
+    is_new = F.col("is_new")
+    # Each join has the batch on one side, so Spark need not shuffle the stored rows if that is small.
+    pairs = [entries.where(is_new).join(lines, _KEYS), entries.where(~is_new).join(lines.where(is_new), _KEYS)]
+    return stack(joined.select(*ENTRY_MATCHES.columns) for joined in pairs)
 
 
 def stream_silver_activities(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    schedule: Schedule = UNTIL_CAUGHT_UP,
-    horizon_days: int | None = None,
+    spark: SparkSession, source: str, target: str | None = None, schedule: Schedule = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Clean the activity log as it arrives, appending each distinct activity once, however late its repeats.
 
-    The table ends up with the rows of ``silver_activities``. That takes remembering every activity; with
-    ``horizon_days``, each is remembered only for that long after it was loaded.
+    The table ends up with the rows of ``silver_activities``. It is stored by day, and a batch is compared
+    only with the days that it touches.
     """
     job = StreamJob(spark, SILVER_ACTIVITIES.name, source, target, schedule)
-    activities = first_sightings(type_activities(job.read(BRONZE_ACTIVITIES)), horizon_days)
-    return job.append_to(SILVER_ACTIVITIES, activities)
+    job.for_each_batch(type_activities(job.read(BRONZE_ACTIVITIES)), SeenRows(job.target, SILVER_ACTIVITIES, _TIME).add)
+    return job.target.read_or_empty(SILVER_ACTIVITIES)
 
 
 def stream_hourly_activity(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    schedule: Schedule = UNTIL_CAUGHT_UP,
-    horizon_days: int | None = None,
+    spark: SparkSession, source: str, target: str | None = None, schedule: Schedule = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep live hourly counts of visits, creations and modifications. A late row counts in its own hour.
 
-    Returns the stored table, with one row per clock hour that has activities. Repeats count once: for ever,
-    or with ``horizon_days`` if they are loaded within that long of the first.
+    Returns the stored table, with one row per clock hour that has activities. Repeats count once, however
+    late they come. A batch counts again only the days that it touches.
     """
     job = StreamJob(spark, HOURLY_ACTIVITY.name, source, target, schedule)
-    return job.keep_up_to_date(HOURLY_ACTIVITY, hourly_counts(job.read(BRONZE_ACTIVITIES), horizon_days))
+    seen = SeenRows(job.target, SILVER_ACTIVITIES.named(f"{HOURLY_ACTIVITY.name}_rows"), _TIME)
+
+    def count(rows: DataFrame, batch: int) -> None:
+        counts = seen.add(rows, batch).groupBy(hour_start(F.col(_TIME)).alias("hour_start")).agg(*APP_VERBS.counts())
+        hours = [counts]
+        if job.target.is_complete(HOURLY_ACTIVITY):
+            hours.append(job.target.read(HOURLY_ACTIVITY))
+        # Counts only grow, so the higher of two is the newer.
+        newest = (F.max(name).alias(name) for name in counts.columns[1:])
+        job.target.replace(HOURLY_ACTIVITY, stack(hours).groupBy("hour_start").agg(*newest))
+
+    job.for_each_batch(type_activities(job.read(BRONZE_ACTIVITIES)).where(F.col(_TIME).isNotNull()), count)
+    return job.target.read_or_empty(HOURLY_ACTIVITY)
 
 
 def stream_entry_activity_match(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    schedule: Schedule = UNTIL_CAUGHT_UP,
-    horizon_days: int | None = None,
+    spark: SparkSession, source: str, target: str | None = None, schedule: Schedule = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Match arriving expenses with the activities that logged them, whichever of the two comes first.
 
     Appends one row per distinct pair that agrees in payer, minute and wording, as in the wide table, with
-    whether it is a creation or an update. A row waits for its partner for ever, or with ``horizon_days``
-    for that long after it was loaded.
+    whether it is a creation or an update. A row waits for its partner, in a table by day, however long
+    that takes.
     """
     job = StreamJob(spark, ENTRY_MATCHES.name, source, target, schedule)
-    return job.append_to(ENTRY_MATCHES, matches(job.read(BRONZE_ENTRIES), job.read(BRONZE_ACTIVITIES), horizon_days))
+    seen = SeenRows(job.target, MATCH_CANDIDATES, "matched_at")
+
+    def match(rows: DataFrame, batch: int) -> None:
+        job.target.append_batch(ENTRY_MATCHES, new_matches(seen.add(rows, batch)), batch)
+
+    job.for_each_batch(match_candidates(job.read(BRONZE_ENTRIES), job.read(BRONZE_ACTIVITIES)), match)
+    return job.target.read_or_empty(ENTRY_MATCHES)

@@ -34,7 +34,8 @@ def stream_dq_monitor(
     """Keep daily counts of the arriving expenses that break the built-in null and range rules.
 
     This shows a faulty client within minutes, before the next gate does. One row per day of creation and
-    rule that was broken, with all of that day's expenses as ``rows_checked``.
+    rule that was broken, with all of that day's expenses as ``rows_checked``. After a full refresh of
+    ``bronze_entries`` the counts start afresh.
     """
     job = StreamJob(spark, DAILY_VIOLATIONS.name, source, target, schedule)
-    return job.keep_up_to_date(DAILY_VIOLATIONS, daily_violations(clean_entries(job.read(BRONZE_ENTRIES))))
+    return job.keep_up_to_date(DAILY_VIOLATIONS, BRONZE_ENTRIES, lambda rows: daily_violations(clean_entries(rows)))

@@ -9,20 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.catalog import Table
 from tallyhouse.session import is_local, session_settings
-from tallyhouse.sources.warehouse import Warehouse, conform
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from tallyhouse.sources.warehouse import Warehouse
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # A stream copies the session's settings as it starts, and they are changed for just that moment.
 _STARTING = Lock()
 
 
+class ReplacedSourceError(RuntimeError):
+    """A table was refreshed as a whole under a stream that counts its rows, which would count them again."""
+
+
 @dataclass(frozen=True)
 class Schedule:
     """How much a batch takes on, and whether to look for new files ``every`` so often, as ``"5 minutes"``."""
@@ -49,40 +46,40 @@ class StreamJob:
         options = {"maxFilesPerTrigger": str(self._schedule.files_per_batch), "maxFileAge": "36500d"}
         return self._source.read_stream(table, options)
 
-    def append_to(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append each row exactly once, and return the table."""
-        writer = conform(rows, table).writeStream.format(self.target.file_format)
-        self._run(writer.option("path", self.target.path_to_append(table)))
-        return self.target.read_or_empty(table)
+    def keep_up_to_date(self, table: Table, source: Table, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the table with a small ``aggregate`` of the ``source`` after each batch, and return it.
 
-    def keep_up_to_date(self, table: Table, aggregate: DataFrame) -> DataFrame:
-        """Replace the table with the whole aggregate after each batch, and return it. For small aggregates."""
+        A full refresh of the source delivers all of its rows again. The next start then counts afresh from
+        a new checkpoint, and a stream that is running stops before it has written anything wrong.
+        """
+        refresh = self._source.refresh_id(source)
 
         def replace(rows: DataFrame, _batch: int) -> None:
+            if self._source.refresh_id(source) != refresh:
+                raise ReplacedSourceError(f"{source.name} was replaced; start the stream again to count afresh.")
             self.target.replace(table, rows)
 
-        self._run(aggregate.writeStream.outputMode("complete").foreachBatch(replace))
+        writer = aggregate(self.read(source)).writeStream.outputMode("complete").foreachBatch(replace)
+        self._run(writer, f"{self._checkpoint}-{refresh}" if refresh else self._checkpoint)
         return self.target.read_or_empty(table)
 
-    def for_each_batch(self, rows: DataFrame, action: Callable[[DataFrame, int], None]) -> None:
+    def for_each_batch(self, rows: DataFrame, action: Callable[[DataFrame, int], object]) -> None:
         """Hand over each batch with its number. After a stop the last one comes again, so it must bear that."""
-        self._run(rows.writeStream.foreachBatch(action))
+        self._run(rows.writeStream.foreachBatch(action), self._checkpoint)
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _run(self, writer: DataStreamWriter, checkpoint: str) -> None:
         every = self._schedule.every
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _STARTING, session_settings(self._spark, self._state_settings()):
-            query = writer.option("checkpointLocation", self._checkpoint).start()
+        with _STARTING, session_settings(self._spark, self._local_settings()):
+            query = writer.option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def _state_settings(self) -> dict[str, str]:
-        conf = self._spark.conf
-        settings = {key: conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
-        if is_local(self._spark):
-            # Each partition opens a state store, and one machine gains nothing from more of them than cores.
-            cores = self._spark.sparkContext.defaultParallelism
-            settings[_SHUFFLE_PARTITIONS] = str(min(cores, int(conf.get(_SHUFFLE_PARTITIONS))))
-        return settings
+    def _local_settings(self) -> dict[str, str]:
+        """Each partition of an aggregate opens a state store, and one machine gains nothing from more than cores."""
+        if not is_local(self._spark):
+            return {}
+        cores = self._spark.sparkContext.defaultParallelism
+        return {_SHUFFLE_PARTITIONS: str(min(cores, int(self._spark.conf.get(_SHUFFLE_PARTITIONS))))}

@@ -4,7 +4,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse import catalog
 from tallyhouse.jobs import JOBS
+from tallyhouse.silver.cleaning import type_activities
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.activities import matches, stream_hourly_activity, stream_silver_activities
 from tallyhouse.streaming.monitor import stream_dq_monitor
 from tallyhouse.streaming.runner import Schedule
+from tallyhouse.streaming.seen import SeenRows
 from tests.support import activity, assert_matches_definition, creation_of, entry, failing_write, rows_of
 
 INPUTS = dict(
@@ -55,10 +56,12 @@ def test_shuffled_batches_with_a_restart(spark, dirty, source, target, deliver,
     ("name", "table", "write"),
     [
         ("stream_bronze_ingest", catalog.BRONZE_ENTRIES, "append_batch"),
-        ("stream_user_balances", catalog.USER_BALANCES, "replace_partitions"),
+        ("stream_user_balances", catalog.USER_BALANCES, "append"),
         ("stream_dq_monitor", catalog.DAILY_VIOLATIONS, "replace"),
+        ("stream_hourly_activity", catalog.HOURLY_ACTIVITY, "replace"),
+        ("stream_entry_activity_match", catalog.ENTRY_MATCHES, "append_batch"),
     ],
-    ids=["ingest", "balances", "monitor"],
+    ids=["ingest", "balances", "monitor", "hourly", "match"],
 )
 def test_a_batch_that_failed_halfway_counts_once(spark, source, target, deliver, name, table, write):
     deliver(name, 0)
@@ -96,31 +99,25 @@ def test_a_stream_leaves_the_settings_of_the_session_as_they_were(spark, dirty):
     assert spark.conf.getAll == before
 
 
-def loaded_on(day: int, *rows: dict) -> list[dict]:
-    return [row | dict(created_at=datetime(2025, 12, day)) for row in rows]
-
-
-def test_a_horizon_drops_repeats_within_it_and_is_not_moved_by_a_mistyped_year(spark, source, target):
-    visit, mistyped, late = activity(), activity(date="4/10/52"), activity(date="1/9/24")
-    # Spark forgets a row one batch after the watermark has passed it.
-    loads = {1: [visit, mistyped], 3: [visit, late], 20: [late], 21: [], 22: [visit]}
-    for day, rows in loads.items():
-        os.utime(source.add(catalog.BRONZE_ACTIVITIES, loaded_on(day, *rows)), (day, day))
-    file_by_file = Schedule(files_per_batch=1)
-    cleaned = stream_silver_activities(spark, source, target, file_by_file, horizon_days=5)
-    assert [str(day) for (day,) in rows_of(cleaned, "date")] == ["2024-09-01", "2024-10-04", "2024-10-04", "2052-10-04"]
-    hours = stream_hourly_activity(spark, source, target, file_by_file, horizon_days=5)
-    assert [count for _, count in rows_of(hours, "hour_start", "activity_count")] == [1, 2, 1]
-
-
-def test_a_horizon_matches_what_was_loaded_within_it_and_frees_the_rest(spark, source):
-    soon, never, recent = (entry(items=items) for items in ("soon", "never", "recent"))
-    source.add(catalog.BRONZE_ENTRIES, loaded_on(1, soon, soon, never) + loaded_on(25, recent))
-    log = loaded_on(4, creation_of(soon)) + loaded_on(25, creation_of(never), creation_of(recent))
-    source.add(catalog.BRONZE_ACTIVITIES, log)
-    streams = map(Warehouse(spark, source).read_stream, INPUTS["stream_entry_activity_match"])
-    writer = matches(*streams, horizon_days=5).writeStream.format("memory").queryName("within_horizon")
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    assert rows_of(spark.table("within_horizon"), "items") == [("recent",), ("soon",)]
-    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 2, 3]
+def test_a_reloaded_bronze_table_is_not_counted_twice(spark, source, target):
+    source.add(catalog.BRONZE_ENTRIES, [entry(price="-1")])
+    for _ in range(2):
+        Warehouse(spark, target).replace(catalog.BRONZE_ENTRIES, Warehouse(spark, source).read(catalog.BRONZE_ENTRIES))
+        assert rows_of(stream_dq_monitor(spark, target, target), "violations", "rows_checked") == [(1, 1)]
+
+
+def test_a_batch_reads_only_its_days_and_counts_once_when_replayed(spark, source, target):
+    def add(batch: int, *rows: dict):
+        return seen.add(type_activities(spark.read.parquet(str(source.add(catalog.BRONZE_ACTIVITIES, rows)))), batch)
+
+    warehouse = Warehouse(spark, target)
+    seen = SeenRows(warehouse, catalog.SILVER_ACTIVITIES, "activity_created_at")
+    timeless = [activity(f"user{number}", activity_created_at=None) for number in range(50)]
+    add(0, activity(date="1/9/24"), activity(date="2/9/24"), *timeless)
+    assert len(list(Path(warehouse.path(catalog.SILVER_ACTIVITIES)).glob("day=none-*"))) > 8
+    for _ in range(2):
+        known = add(1, activity(date="2/9/24"), *[activity("bob", date="2/9/24")] * 3)
+        assert rows_of(known, "username", "is_new") == [("ann", False), ("bob", True)]
+        assert all("/day=2024-09-02/" in file for file in known.inputFiles())
+    assert add(2, *timeless).where("is_new").isEmpty()
+    assert warehouse.read(catalog.SILVER_ACTIVITIES).count() == 53
