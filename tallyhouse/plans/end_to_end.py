@@ -14,14 +14,17 @@ from tallyhouse.plans.silver import BEFORE_THE_GATE, refresh_before_gate
 from tallyhouse.plans.summary import row_counts
 from tallyhouse.quality.rules import DEFAULT_RULES, Check, Rule
 from tallyhouse.quality.suite import QualityGateError, check_as_written, rules_in
+from tallyhouse.silver.gate import closed_gate
 from tallyhouse.silver.tables import Silver, denorm_wide
 from tallyhouse.sources.progress import Progress
+from tallyhouse.sources.scratch import tidy
 from tallyhouse.sources.warehouse import Warehouse
 
 # Exports always hold some gaps and copies, which the gold tables allow for. Only wild prices stop a run.
 GATE_RULES = tuple(rule for rule in DEFAULT_RULES if rule.check is Check.RANGE)
 
 
+@tidy
 def run_end_to_end(
     spark: SparkSession,
     source: str,
@@ -53,11 +56,13 @@ def run_end_to_end(
 
     progress.once("landing", lambda: land_for_loading(source, warehouse, LOADED_COLLECTIONS))
     side_by_side(spark, load, LOADED_COLLECTIONS)
+    closed_gate(warehouse).set()
     side_by_side(spark, clean, BEFORE_THE_GATE)
     layers = dict(bronze=BRONZE_TABLES, silver=BEFORE_THE_GATE)
     failed = {} if progress.is_done("gate") else check_as_written(rules, warehouse, run_id)
     if not failed:
         progress.mark_done("gate")
+        closed_gate(warehouse).clear()
         progress.once(WIDE.name, lambda: denorm_wide(spark, warehouse.root, warehouse.root))
         refresh_all_gold(Silver(spark, warehouse.root, rules_source=source), warehouse, progress)
         layers.update(silver=(*BEFORE_THE_GATE, WIDE), gold=GOLD_TABLES)

@@ -11,13 +11,15 @@ from tallyhouse.operators.reshape import constant_rows, stack
 from tallyhouse.quality.rules import DEFAULT_RULES, Rule, rules_on
 from tallyhouse.quality.suite import QualityGateError, check_as_written, rules_in
 from tallyhouse.silver.calendar import build_calendar
+from tallyhouse.silver.gate import closed_gate
 from tallyhouse.silver.tables import denorm_wide, refresh_cleaned
+from tallyhouse.sources.inputs import Tables, tables_in
 from tallyhouse.sources.warehouse import Warehouse
 
 BEFORE_THE_GATE = (CALENDAR, *CLEANED_TABLES)
 
 
-def refresh_before_gate(table: Table, bronze: Warehouse, silver: Warehouse) -> None:
+def refresh_before_gate(table: Table, bronze: Tables, silver: Warehouse) -> None:
     """Refresh the calendar or one of the cleaned tables."""
     if table is CALENDAR:
         silver.replace(CALENDAR, build_calendar(silver.spark))
@@ -37,11 +39,12 @@ def run_silver(
 
     Returns each table's status and row count, and how many of its rules ran and failed. The built-in rules
     apply, or with ``use_dq_checks`` those configured in ``source``. All results are logged before the gate
-    decides. A table that breaks a rule is ``failed``; the wide table is then ``blocked``, and an earlier
-    one stays. Only with ``strict`` is that an error.
+    decides. A table that breaks a rule is ``failed``; the wide table is then ``blocked``, an earlier
+    one stays, and no gold job derives a new one in ``target``. Only with ``strict`` is that an error.
     """
     rules = rules_in(spark, source) if use_dq_checks else rules
-    bronze, silver = Warehouse(spark, source), Warehouse.for_output(spark, target)
+    bronze, silver = tables_in(spark, source), Warehouse.for_output(spark, target)
+    closed_gate(silver).set()
     side_by_side(spark, lambda table: refresh_before_gate(table, bronze, silver), BEFORE_THE_GATE)
     failed = check_as_written(rules, silver)
     if failed and strict:
@@ -59,6 +62,7 @@ def run_silver(
     if failed:
         wide = constant_rows(spark, [dict(table_name=WIDE.name, status="blocked", rules_run=0, rules_failed=0)])
     else:
+        closed_gate(silver).clear()
         denorm_wide(spark, silver.root, silver.root)
         wide = report(WIDE)
     return stack([*map(report, BEFORE_THE_GATE), wide])

@@ -6,16 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.bronze.landing import SECRET_FIELDS
-from tallyhouse.catalog import BRONZE_TABLES, SOURCE_DOCS, Table
+from tallyhouse.catalog import BRONZE_TABLES, DECLARED_WIDTHS, DEFAULT_WIDTH, SOURCE_DOCS, Table
 from tallyhouse.functions.documents import field_text, json_type, with_fields
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import stack
 from tallyhouse.silver.cleaning import PARSERS
-from tallyhouse.sources.warehouse import Warehouse
-
-# The widths, in characters, that a relational copy of the bronze tables declares for its columns.
-DECLARED_WIDTHS = dict(admin=5, items=100, owed_by=100, notes=250, activity=250, previous_versions=2500)
-DEFAULT_WIDTH = 25
+from tallyhouse.sources.inputs import tables_in
 
 
 def _per_column(
@@ -85,7 +81,7 @@ def parse_failure_profile(spark: SparkSession, source: str) -> DataFrame:
     Cleaning never fails on bad text, so this is where its losses show. One row per column, in which every
     bronze value counts as null, blank, readable or unreadable.
     """
-    bronze = Warehouse(spark, source)
+    bronze = tables_in(spark, source)
     return stack(readability(bronze.read(table), table) for table in BRONZE_TABLES)
 
 
@@ -95,7 +91,7 @@ def declared_width_check(spark: SparkSession, source: str) -> DataFrame:
     One row per bronze column, with its declared width, its longest value and the number of values that
     exceed the width. Lengths are in characters, white space included.
     """
-    bronze = Warehouse(spark, source)
+    bronze = tables_in(spark, source)
     return stack(widths(bronze.read(table), table) for table in BRONZE_TABLES)
 
 
@@ -106,4 +102,4 @@ def document_field_drift(spark: SparkSession, source: str) -> DataFrame:
     and type, with the documents that have it and those that lack the field altogether. Secret fields and
     broken documents are left out.
     """
-    return field_types(Warehouse(spark, source).read(SOURCE_DOCS))
+    return field_types(tables_in(spark, source).read(SOURCE_DOCS))

@@ -8,6 +8,7 @@ from tallyhouse.concurrency import side_by_side
 from tallyhouse.operators.reshape import repeat_rows
 from tallyhouse.quality.rules import ENTRY_ROW_RULES, Check, rules_on
 from tallyhouse.silver.cleaning import clean_entries, count_copies
+from tallyhouse.sources.inputs import tables_in
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -37,7 +38,7 @@ def quarantine_entries(spark: SparkSession, source: str, target: str | None = No
     and the others are refused as copies. No row is lost.
     """
     silver = Warehouse.for_output(spark, target)
-    entries = clean_entries(Warehouse(spark, source).read(BRONZE_ENTRIES, audit=True))
+    entries = clean_entries(tables_in(spark, source).read(BRONZE_ENTRIES, audit=True))
     with Scratch(spark, "quarantine") as scratch:
         accepted, refused = split_by_rules(scratch.store(count_copies(entries, "entry_created_at")))
         outputs = {SILVER_ENTRIES: accepted, QUARANTINED_ENTRIES: refused}

@@ -9,12 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from tallyhouse.catalog import CLEANED_TABLES, DQ_CHECKS, SILVER_ACTIVITIES, SILVER_ENTRIES, SILVER_USERS, Table
+from tallyhouse.catalog import (
+    CLEANED_TABLES,
+    DQ_CHECKS,
+    LAYER_OF,
+    SILVER_ACTIVITIES,
+    SILVER_ENTRIES,
+    SILVER_USERS,
+    Table,
+)
 from tallyhouse.functions.money import HIGHEST_PRICE, LOWEST_PRICE
 from tallyhouse.operators.reshape import constant_rows
 from tallyhouse.sources.warehouse import conform
 
-CHECKED_LAYER = "silver"
 MAX_RULES = 10_000
 
 # The results that hold no count.
@@ -64,7 +71,7 @@ class Rule:
 
     @property
     def comment(self) -> str:
-        return f"{self.type} check on {CHECKED_LAYER}.{self.table.name}.{self.target}"
+        return f"{self.type} check on {LAYER_OF[self.table]}.{self.table.name}.{self.target}"
 
     def defect(self, schema: StructType) -> str | None:
         """Why the rule cannot be run on rows of this schema; None if it can."""
@@ -115,17 +122,17 @@ def rules_on(table: Table, rules: Iterable[Rule] = DEFAULT_RULES) -> list[Rule]:
 ENTRY_ROW_RULES = tuple(rule for rule in rules_on(SILVER_ENTRIES) if rule.is_per_row)
 
 
-def configured_rules(dq_checks: DataFrame) -> list[Rule]:
-    """The active rules that name the silver layer and one of its cleaned tables, both in upper case."""
-    tables = {table.name.upper(): table for table in CLEANED_TABLES}
-    applies = F.col("active") & (F.col("target_schema") == CHECKED_LAYER.upper()) & F.col("target_table").isin(*tables)
+def configured_rules(dq_checks: DataFrame, tables: Iterable[Table] = CLEANED_TABLES) -> list[Rule]:
+    """The active rules that name one of the ``tables`` and its layer, both in upper case."""
+    named = {f"{LAYER_OF[table]}.{table.name}".upper(): table for table in tables}
+    applies = F.col("active") & F.concat("target_schema", F.lit("."), "target_table").isin(*named)
     rows = dq_checks.where(applies).take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
         raise ValueError(f"More than {MAX_RULES} quality rules are active; split them over several runs.")
     return [
         Rule(
             row.id,
-            tables[row.target_table],
+            named[f"{row.target_schema}.{row.target_table}"],
             row.type,
             row.target_column,
             row.range_check,
@@ -144,7 +151,7 @@ def as_dq_checks(spark: SparkSession, rules: Iterable[Rule] = DEFAULT_RULES) ->
             type=rule.type,
             active=True,
             description=rule.comment,
-            target_schema=CHECKED_LAYER.upper(),
+            target_schema=LAYER_OF[rule.table].upper(),
             target_table=rule.table.name.upper(),
             target_column=rule.target,
             range_check=rule.range_check,

@@ -3,17 +3,18 @@
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import DQ_CHECKS, DQ_RESULTS, Table
+from tallyhouse.catalog import CLEANED_TABLES, DQ_CHECKS, DQ_RESULTS, LAYER_OF, Table
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.operators.reshape import as_rows, constant_rows, stack
 from tallyhouse.quality.rules import DEFAULT_RULES, SUCCESS, Check, Rule, configured_rules, rules_on
 from tallyhouse.silver.tables import Silver
+from tallyhouse.sources.inputs import tables_in
 from tallyhouse.sources.warehouse import Warehouse, no_rows
 
 logger = logging.getLogger(__name__)
@@ -107,9 +108,9 @@ def gate(results: DataFrame) -> None:
         raise QualityGateError(failed)
 
 
-def rules_in(spark: SparkSession, source: str) -> list[Rule]:
-    """The active rules of a folder's ``dq_checks`` table."""
-    return configured_rules(Warehouse(spark, source).read(DQ_CHECKS))
+def rules_in(spark: SparkSession, source: str, tables: Iterable[Table] = CLEANED_TABLES) -> list[Rule]:
+    """The active rules that a source's ``dq_checks`` table has for some tables."""
+    return configured_rules(tables_in(spark, source).read(DQ_CHECKS), tables)
 
 
 def _run(spark: SparkSession, source: str, target: str | None, rules: Sequence[Rule], strict: bool) -> DataFrame:
@@ -119,14 +120,18 @@ def _run(spark: SparkSession, source: str, target: str | None, rules: Sequence[R
     return results
 
 
-def dq_run_suite(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def dq_run_suite(
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False, all_layers: bool = False
+) -> DataFrame:
     """Run the active rules of ``dq_checks`` on the silver tables, and log a result for each.
 
     A rule asks for no nulls, unique values, no repeated combinations, or values in a range. Its result is
     ``SUCCESS``, a violation with its count, or why it could not be run, and is appended to ``dq_results``.
-    With ``strict`` a failed rule is also an error, raised after the log is written.
+    With ``strict`` a failed rule is also an error, raised after the log is written. With ``all_layers``
+    the rules on bronze, on the calendar, on the wide table and on gold are run as well; gold must be stored.
     """
-    return _run(spark, source, target, rules_in(spark, source), strict).select("id", "result", "comments")
+    rules = rules_in(spark, source, LAYER_OF if all_layers else CLEANED_TABLES)
+    return _run(spark, source, target, rules, strict).select("id", "result", "comments")
 
 
 def dq_default_rules(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:

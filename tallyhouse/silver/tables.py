@@ -4,14 +4,16 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.catalog import Table
 from tallyhouse.operators.keywords import KeywordRules
 from tallyhouse.silver.calendar import build_calendar
 from tallyhouse.silver.cleaning import clean_activities, clean_entries, clean_users, type_activities
+from tallyhouse.silver.gate import ClosedGateError, closed_gate
 from tallyhouse.silver.wide import build_wide
+from tallyhouse.sources.inputs import Tables, tables_in
 from tallyhouse.sources.keywords import keyword_rules
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
@@ -28,12 +30,14 @@ class Silver:
 
     A table that is stored in the folder is read from there. Any other is derived from the bronze
     tables within the reader's own plan, which then parses only the columns that it needs. Keyword
-    rules come from the same folder, unless ``rules_source`` names another.
+    rules come from the same folder, unless ``rules_source`` names another. Behind a closed quality
+    gate no wide rows are derived, unless the caller decides to go ``past_gate``.
     """
 
-    def __init__(self, spark: SparkSession, source: str, rules_source: str | None = None):
+    def __init__(self, spark: SparkSession, source: str, rules_source: str | None = None, past_gate: bool = False):
         self._spark = spark
-        self._warehouse = Warehouse(spark, source)
+        self._past_gate = past_gate
+        self._tables = tables_in(spark, source)
         self._rules_source = rules_source or source
         self._held: dict[Table, DataFrame] = {}
 
@@ -52,9 +56,9 @@ class Silver:
     @cached_property
     def activities_with_repeats(self) -> DataFrame:
         """For readers that repeats cannot mislead, who are spared the shuffle that removes them."""
-        if self._warehouse.is_complete(catalog.SILVER_ACTIVITIES):
+        if self._tables.is_complete(catalog.SILVER_ACTIVITIES):
             return self.activities
-        return type_activities(self._warehouse.read(catalog.BRONZE_ACTIVITIES))
+        return type_activities(self._tables.read(catalog.BRONZE_ACTIVITIES))
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -69,42 +73,59 @@ class Silver:
         return keyword_rules(self._spark, self._rules_source)
 
     def rows(self, table: Table) -> DataFrame:
-        """The rows of a cleaned table or of the wide table, stored or else derived."""
+        """The rows of a silver table, stored or else derived. A table of another layer has to be stored."""
         if table in self._held:
             return self._held[table]
-        return self._warehouse.read(table) if self._warehouse.is_complete(table) else self.derived(table)
+        is_derived = catalog.LAYER_OF[table] == "silver" and not self._tables.is_complete(table)
+        return self.derived(table) if is_derived else self._tables.read(table)
 
     def derived(self, table: Table) -> DataFrame:
         """The rows that a table's inputs give now, whatever is stored for the table itself."""
+        if table is catalog.CALENDAR:
+            return self.calendar
         if table is catalog.WIDE:
-            return build_wide(self.entries, self.activities, self.users, self.calendar)
+            return self.widened(self.entries)
         bronze_table, clean = _CLEANED_FROM[table]
-        return clean(self._warehouse.read(bronze_table))
+        return clean(self._tables.read(bronze_table))
+
+    def widened(self, entries: DataFrame, searched: Column | None = None) -> DataFrame:
+        """The wide rows of some expenses, as :func:`build_wide` makes them."""
+        if isinstance(self._tables, Warehouse) and not self._past_gate and closed_gate(self._tables).is_set():
+            raise ClosedGateError(f"The cleaned tables in {self._tables.root} have not passed their quality rules.")
+        return build_wide(entries, self.activities, self.users, self.calendar, searched)
 
     @contextmanager
     def shared(self, table: Table, *columns: str) -> Iterator[DataFrame]:
         """A table, or some of its columns, for several readers within a block: it is derived once at most."""
-        if table in self._held or self._warehouse.is_complete(table):
+        if table in self._held or self._tables.is_complete(table):
             yield self.rows(table)
         else:
             with Scratch(self._spark, table.name) as scratch:
                 yield scratch.store(self.derived(table).select(*columns or table.columns))
 
+    def hold(self, table: Table, rows: DataFrame) -> None:
+        """From now on, answer with these stored rows for a table."""
+        self._held[table] = rows
+
     @contextmanager
     def holding(self, table: Table, *columns: str) -> Iterator[None]:
         """Like :meth:`shared`, for all jobs that ask this object for the table within the block."""
         with self.shared(table, *columns) as rows:
-            self._held[table] = rows
+            self.hold(table, rows)
             try:
                 yield
             finally:
                 del self._held[table]
 
 
-def refresh_cleaned(table: Table, bronze: Warehouse, silver: Warehouse) -> DataFrame:
-    """Replace one of the three cleaned tables, carrying over the audit columns of its bronze rows."""
+def cleaned(table: Table, bronze: Tables) -> DataFrame:
+    """The rows of one of the three cleaned tables, with the audit columns of their bronze rows."""
     bronze_table, clean = _CLEANED_FROM[table]
-    return silver.replace(table, clean(bronze.read(bronze_table, audit=True)))
+    return clean(bronze.read(bronze_table, audit=True))
+
+
+def refresh_cleaned(table: Table, bronze: Tables, silver: Warehouse) -> DataFrame:
+    return silver.replace(table, cleaned(table, bronze))
 
 
 def silver_users(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -113,7 +134,7 @@ def silver_users(spark: SparkSession, source: str, target: str | None = None) ->
     One row per bronze row, so a name that signed up twice stays twice for the quality rules to find. A
     blank ``admin`` is false, and a time or flag that cannot be read is null.
     """
-    return refresh_cleaned(catalog.SILVER_USERS, Warehouse(spark, source), Warehouse.for_output(spark, target))
+    return refresh_cleaned(catalog.SILVER_USERS, tables_in(spark, source), Warehouse.for_output(spark, target))
 
 
 def silver_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -122,7 +143,7 @@ def silver_entries(spark: SparkSession, source: str, target: str | None = None)
     One row per bronze row, repeats included. Prices are rounded to cents, and whatever cannot be read is
     null. Names, items and lists stay exactly as they were typed.
     """
-    return refresh_cleaned(catalog.SILVER_ENTRIES, Warehouse(spark, source), Warehouse.for_output(spark, target))
+    return refresh_cleaned(catalog.SILVER_ENTRIES, tables_in(spark, source), Warehouse.for_output(spark, target))
 
 
 def silver_activities(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -131,14 +152,17 @@ def silver_activities(spark: SparkSession, source: str, target: str | None = Non
     Rows are compared after their days and times are read, so two spellings of one time are one activity.
     Each keeps the audit columns of its earliest load.
     """
-    return refresh_cleaned(catalog.SILVER_ACTIVITIES, Warehouse(spark, source), Warehouse.for_output(spark, target))
+    return refresh_cleaned(catalog.SILVER_ACTIVITIES, tables_in(spark, source), Warehouse.for_output(spark, target))
 
 
-def denorm_wide(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def denorm_wide(spark: SparkSession, source: str, target: str | None = None, past_gate: bool = False) -> DataFrame:
     """Refresh the wide table of expenses with their activities, payers and calendar days.
 
     The gold tables on spending, debt and patterns all start from it. An expense gets in if the log has a
     line of its payer about its last action, or if it predates the log; exact copies count once. An unknown
     payer or a day outside the calendar leaves those columns null. It is stored by month.
+
+    Where ``run_silver`` has closed the gate this is an error, unless ``past_gate`` overrules that.
     """
-    return Warehouse.for_output(spark, target).replace(catalog.WIDE, Silver(spark, source).derived(catalog.WIDE))
+    rows = Silver(spark, source, past_gate=past_gate).derived(catalog.WIDE)
+    return Warehouse.for_output(spark, target).replace(catalog.WIDE, rows)

@@ -6,10 +6,13 @@ import pytest
 
 from tallyhouse import catalog
 from tallyhouse.bronze.loading import EmptyCollectionError
+from tallyhouse.jobs import JOBS
 from tallyhouse.plans.end_to_end import run_end_to_end
-from tallyhouse.plans.gold import RefreshError, run_debt_analysis
+from tallyhouse.plans.gold import RefreshError, run_debt_analysis, run_financial_trends
 from tallyhouse.plans.silver import BEFORE_THE_GATE, run_silver
 from tallyhouse.quality.suite import QualityGateError
+from tallyhouse.silver.gate import ClosedGateError
+from tallyhouse.silver.tables import denorm_wide
 from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import (
@@ -34,6 +37,7 @@ def export(folder: Folder, price: int = 90, collections=("users", "entries", "ac
     for number, (name, body) in enumerate(bodies.items()):
         if name in collections:
             folder.add(catalog.SOURCE_DOCS, documents(name, body, first_id=number))
+    folder.add(catalog.CATEGORY_RULES, [dict(rule_id=1, keyword="milk", category="groceries")])
     return folder
 
 
@@ -56,6 +60,21 @@ def test_a_failed_gate_leaves_the_earlier_wide_table(spark, source, target):
     assert Warehouse(spark, target).read(catalog.DQ_RESULTS).count() == 2 * 19
 
 
+def test_a_closed_gate_keeps_refused_rows_out_of_gold(spark, source, target):
+    source.add(catalog.BRONZE_USERS, [user("ann")])
+    source.add(catalog.BRONZE_ENTRIES, [entry(price="-1")])
+    source.add(catalog.BRONZE_ACTIVITIES, [creation_of(entry())])
+    assert run_financial_trends(spark, source).count() == 3
+    run_silver(spark, source, target)
+    for job in (run_financial_trends, denorm_wide):
+        with pytest.raises(ClosedGateError):
+            job(spark, target, target)
+    assert not Warehouse(spark, target).exists(catalog.SPENDING_PER_USER_MONTHLY)
+    assert denorm_wide(spark, target, past_gate=True).count() == 1
+    run_silver(spark, source, target, rules=[])
+    assert denorm_wide(spark, target).count() == 1
+
+
 def test_a_gold_job_stops_at_the_table_that_fails_and_can_run_again(spark, dirty, target):
     with failing_write(catalog.USER_NET_BALANCES), pytest.raises(RefreshError, match="user_net_balances"):
         run_debt_analysis(spark, dirty, target)
@@ -114,8 +133,18 @@ def test_a_strict_gate_on_configured_rules_raises_once_they_are_logged(spark, so
     assert not warehouse.exists(catalog.WIDE)
 
 
-def test_a_gold_job_gives_its_scratch_space_back(spark, dirty, target):
+@pytest.mark.parametrize("name", ["run_debt_analysis", "run_financial_trends", "entry_history", "merge_entry_changes"])
+def test_a_job_that_writes_tables_gives_its_scratch_space_back(spark, dirty, target, name):
     scratch = Path(shared_folder(spark).removeprefix("file:"))
     before = set(scratch.rglob("part-*"))
-    run_debt_analysis(spark, dirty, target)
+    JOBS[name](spark, dirty, target)
     assert set(scratch.rglob("part-*")) == before
+
+
+@pytest.mark.parametrize("name", ["price_outliers", "items_bought_together", "spending_restatements"])
+def test_a_report_keeps_only_its_result(spark, dirty, name):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("part-*"))
+    result = JOBS[name](spark, dirty)
+    (folder,) = {file.parent for file in set(scratch.rglob("part-*")) - before}
+    assert rows_of(spark.read.parquet(str(folder))) == rows_of(result)
