@@ -9,6 +9,7 @@ from tallyhouse.graphs.components import connected_components
 from tallyhouse.graphs.loops import strong_components
 from tallyhouse.graphs.rank import page_rank
 from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import tidy
 
 RANK_PASSES, RANK_DAMPING = 20, 0.85
 # Someone with less of their ties in any one household belongs to none.
@@ -53,6 +54,7 @@ def household_members(shares: DataFrame, min_attachment: float = MIN_ATTACHMENT)
     return _named_groups(communities(_edges(shares)).select("node", household.alias("component")), "household")
 
 
+@tidy
 def expense_circles(spark: SparkSession, source: str) -> DataFrame:
     """Group people into circles: everyone linked by shared expenses, directly or through others.
 
@@ -62,6 +64,7 @@ def expense_circles(spark: SparkSession, source: str) -> DataFrame:
     return circle_members(explode_members(spark, source))
 
 
+@tidy
 def debt_loops(spark: SparkSession, source: str) -> DataFrame:
     """Find groups whose net debts run in a loop, so that some could be cancelled without any payment.
 
@@ -81,6 +84,7 @@ def creditor_rank(spark: SparkSession, source: str) -> DataFrame:
     return creditor_scores(explode_members(spark, source))
 
 
+@tidy
 def household_communities(spark: SparkSession, source: str) -> DataFrame:
     """Recover households from who shares with whom, even where visitors and shared accounts link them.
 

@@ -7,11 +7,11 @@ from tallyhouse.catalog import TOTAL
 from tallyhouse.functions import money
 from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.bursts import bursts, with_run_number
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_counted
 from tallyhouse.operators.medians import histogram_medians
 from tallyhouse.silver.subsets import labelled
 from tallyhouse.silver.tables import Silver
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, tidy
 
 RESEND_MINUTES = 10
 # How many days may lie between two payments of a monthly bill, and how many payments make one.
@@ -65,7 +65,7 @@ def _distance() -> Column:
 
 
 def usual_prices(priced: DataFrame, min_prices: int = MIN_PRICES) -> DataFrame:
-    """Each ``label`` with enough prices, their exact median, and their median distance from it as ``mad``."""
+    """Each ``label`` with enough prices: their ``count``, exact median, and median distance from it as ``mad``."""
     scratch = Scratch(priced.sparkSession, "prices")
     # Both medians are taken over the counts of distinct prices, so the expenses are read only once.
     counts = scratch.store(priced.groupBy("label", "price").count())
@@ -76,15 +76,16 @@ def usual_prices(priced: DataFrame, min_prices: int = MIN_PRICES) -> DataFrame:
     )
     centred = scratch.store(lookup(counts, centres, "label", how="inner").withColumn("distance", _distance()))
     scratch.release(counts)
-    spreads = histogram_medians(centred, ["label", "median_price"], ["distance", "price"], "count")
-    return spreads.select("label", "median_price", F.col("median").cast(QUARTER_CENTS).alias("mad"))
+    spreads = histogram_medians(centred, ["label", "median_price"], ["distance", "price"], "count", sums=["count"])
+    return spreads.select("label", "count", "median_price", F.col("median").cast(QUARTER_CENTS).alias("mad"))
 
 
 def oddly_priced(entries: DataFrame, deviations: int = OUTLIER_DEVIATIONS) -> DataFrame:
     """Expenses that lie more than ``deviations`` median distances from their wording's median price."""
     priced = labelled(entries).where(F.col("price").isNotNull()).select("label", "paid_by", "date", "price")
-    varying = usual_prices(priced).where(F.col("mad") > 0)
-    return lookup(priced, varying, "label", how="inner").where(_distance() > deviations * F.col("mad"))
+    usual, total = Scratch(entries.sparkSession, "usual").store_and_measure(usual_prices(priced), F.sum("count"))
+    judged = lookup_counted(priced, usual, "label", "count", total or 0).drop("count")
+    return judged.where((F.col("mad") > 0) & (_distance() > deviations * F.col("mad")))
 
 
 def double_submitted_entries(spark: SparkSession, source: str) -> DataFrame:
@@ -105,6 +106,7 @@ def recurring_expenses(spark: SparkSession, source: str) -> DataFrame:
     return monthly_series(Silver(spark, source).entries)
 
 
+@tidy
 def price_outliers(spark: SparkSession, source: str) -> DataFrame:
     """Flag expenses whose price is far from what their wording usually costs, such as a mistyped zero.
 

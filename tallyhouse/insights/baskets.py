@@ -7,7 +7,7 @@ from tallyhouse.functions.items import split_items
 from tallyhouse.functions.text import digest
 from tallyhouse.operators.joins import lookup
 from tallyhouse.silver.tables import Silver
-from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.scratch import Scratch, tidy
 
 # A pair is reported if it is in this many baskets, and in one of every so many.
 MIN_BASKETS, ONE_IN = 2, 2000
@@ -54,6 +54,7 @@ def frequent_pairs(entries: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     )
 
 
+@tidy
 def items_bought_together(spark: SparkSession, source: str) -> DataFrame:
     """Find pairs of items that often stand in the same expense, with their confidence and lift.
 

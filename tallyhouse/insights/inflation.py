@@ -8,6 +8,7 @@ from tallyhouse.functions.dates import month_label, month_number
 from tallyhouse.operators.medians import medians
 from tallyhouse.silver.subsets import labelled
 from tallyhouse.silver.tables import Silver
+from tallyhouse.sources.scratch import tidy
 
 # With fewer prices in a month, one mistyped amount could be a wording's median.
 MIN_PRICES = 3
@@ -38,6 +39,7 @@ def monthly_price_changes(entries: DataFrame, min_prices: int = MIN_PRICES) -> D
     )
 
 
+@tidy
 def price_inflation(spark: SparkSession, source: str, min_prices: int = MIN_PRICES) -> DataFrame:
     """Measure by how much the same things got dearer in each month, to tell higher prices from more buying.
 

@@ -10,7 +10,7 @@ from tallyhouse.operators.edits import commonest_neighbours
 from tallyhouse.operators.frequent import frequent_values
 from tallyhouse.operators.keywords import KeywordRules
 from tallyhouse.silver.tables import Silver
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, tidy
 
 FAVOURITES = 3
 # Shorter items are too alike to call one a misspelling, which must also be this many times rarer.
@@ -132,6 +132,7 @@ def top_items_per_user(spark: SparkSession, source: str, how_many: int = FAVOURI
     return favourite_items(silver.entries, silver.keyword_rules, how_many)
 
 
+@tidy
 def item_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
     """Map rare misspellings of items to the common spelling, so that keyword rules need not list them.
 
@@ -142,6 +143,7 @@ def item_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
     return misspellings(Silver(spark, source).entries)
 
 
+@tidy
 def approx_frequent_items(spark: SparkSession, source: str) -> DataFrame:
     """Find the items that make up about 0.5% or more of all that is bought, with estimated counts.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import ITEM_LABELS
 from tallyhouse.models.store import save_model
 from tallyhouse.operators.keywords import UNCATEGORIZED
+from tallyhouse.sources.inputs import tables_in
 from tallyhouse.sources.warehouse import Warehouse
 
 MODEL_NAME = "item_categories"
@@ -56,7 +57,7 @@ def learn_item_categories(spark: SparkSession, source: str, target: str | None =
     The model learns from ``item_labels``, and so also places misspellings and products that no keyword rule
     knows. Labels whose id is divisible by 5 are held out. It is saved under ``models`` in ``target``.
     """
-    labels = Warehouse(spark, source).read(ITEM_LABELS)
+    labels = tables_in(spark, source).read(ITEM_LABELS)
     usable = labels.where(F.col("category").isNotNull() & F.col("item").rlike(r"(?U)\S"))
     is_held_out = F.pmod("label_id", F.lit(HELD_OUT_ONE_IN)) == 0
     model = train_categorizer(usable.where(~is_held_out))

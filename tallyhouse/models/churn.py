@@ -13,7 +13,7 @@ from tallyhouse.models.store import save_model
 from tallyhouse.operators.reshape import constant_rows
 from tallyhouse.silver.subsets import timed_user_activities
 from tallyhouse.silver.tables import Silver
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize, tidy
 from tallyhouse.sources.warehouse import Warehouse
 
 MODEL_NAME = "user_churn"
@@ -23,12 +23,6 @@ OBSERVED_MONTHS, OUTCOME_MONTHS = 3, 2
 RECENT_DAYS = 30
 
 FEATURES = ("idle", "active", "recently_active", "missed")
-# The belief that the model starts from, worth one user each: the long idle leave, and regulars stay.
-# It decides alone while nobody has left yet, and fades as real outcomes come in.
-PRIOR = (
-    dict(idle=4.5, active=0.7, recently_active=0.0, missed=1.5, label=1.0),
-    dict(idle=0.7, active=3.5, recently_active=2.5, missed=0.3, label=0.0),
-)
 
 
 def user_snapshots(active_days: DataFrame, month: date) -> DataFrame:
@@ -56,15 +50,13 @@ def user_snapshots(active_days: DataFrame, month: date) -> DataFrame:
     )
 
 
-def train_churn_model(snapshots: DataFrame) -> PipelineModel:
-    """A logistic regression on :func:`user_snapshots` whose outcome is known."""
-    examples = snapshots.select(*FEATURES, F.col("churned").cast("double").alias("label"))
-    examples = examples.unionByName(constant_rows(snapshots.sparkSession, PRIOR))
+def train_churn_model(examples: DataFrame) -> PipelineModel:
+    """A logistic regression on stored :func:`user_snapshots`, with both outcomes among their ``label``."""
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(materialize(examples, "churn"))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def churn_risk(model: PipelineModel) -> Column:
@@ -74,18 +66,25 @@ def churn_risk(model: PipelineModel) -> Column:
     return 1 / (1 + F.exp(-(log_odds + regression.intercept)))
 
 
-def churn_scores(activities: DataFrame, month: date = SCORING_MONTH) -> tuple[DataFrame, PipelineModel]:
+def churn_scores(activities: DataFrame, month: date = SCORING_MONTH) -> tuple[DataFrame, PipelineModel | None]:
     """Each user's risk of leaving as of the start of ``month``, beside what then happened, and the model.
 
-    The model learns from the latest earlier period whose outcome was fully known by then.
+    The model learns from the latest earlier period whose outcome was fully known by then. If that period
+    has no users, or all of them did the same, nothing tells users apart. There is then no model, and everyone's
+    score is the share that left, or one half without any history.
     """
     training_month = shift_month(month, -OUTCOME_MONTHS)
     days = timed_user_activities(activities).select("username", day_of("activity_created_at").alias("day"))
     days = materialize(days.where(F.col("day") >= shift_month(training_month, -OBSERVED_MONTHS)).distinct(), "days")
-    model = train_churn_model(user_snapshots(days, training_month))
-    return user_snapshots(days, month).select("username", "churned", churn_risk(model).alias("churn_score")), model
+    labelled = user_snapshots(days, training_month).select(*FEATURES, F.col("churned").cast("double").alias("label"))
+    with Scratch(activities.sparkSession, "churn") as scratch:
+        examples, share = scratch.store_and_measure(labelled, F.avg("label"))
+        model = None if share in (None, 0, 1) else train_churn_model(examples)
+    score = churn_risk(model) if model else F.lit(0.5 if share is None else share)
+    return user_snapshots(days, month).select("username", "churned", score.alias("churn_score")), model
 
 
+@tidy
 def predict_user_churn(
     spark: SparkSession, source: str, target: str | None = None, month: date = SCORING_MONTH
 ) -> DataFrame:
@@ -96,5 +95,6 @@ def predict_user_churn(
     for checking the scores once those months are in.
     """
     scores, model = churn_scores(Silver(spark, source).activities_with_repeats, month)
-    save_model(Warehouse.for_output(spark, target), MODEL_NAME, model)
+    if model:
+        save_model(Warehouse.for_output(spark, target), MODEL_NAME, model)
     return scores

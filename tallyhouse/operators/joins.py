@@ -16,3 +16,17 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def lookup_counted(rows: DataFrame, table: DataFrame, key: str, count: str, total: int) -> DataFrame:
+    """An inner :func:`lookup` in a stored table that has one row per key, with its ``count`` of the ``total`` rows.
+
+    A key is hot if it has over half of a partition's fair share, so there are fewer such keys than twice the
+    partitions. Their part of the table is broadcast and their rows stay where they are.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = table.where(F.col(count) * (2 * partitions) > total)
+    if hot.isEmpty():
+        return lookup(rows, table, key, how="inner")
+    others = lookup(rows, F.broadcast(hot), key, how="left_anti")
+    return lookup(others, table, key, how="inner").unionByName(lookup(rows, F.broadcast(hot), key, how="inner"))

@@ -81,9 +81,16 @@ def test_users_who_left_score_higher_and_the_model_is_saved(spark, sample, targe
     assert load_model(Warehouse(spark, target), churn.MODEL_NAME).stages[-1].numFeatures == len(churn.FEATURES)
 
 
-def test_churn_scores_need_no_history_and_ignore_what_came_later(spark, source):
+def test_without_both_outcomes_in_the_history_everyone_gets_the_same_churn_score(spark, source):
+    source.add(BRONZE_ACTIVITIES, [activity("new", date="30/9/25")])
+    assert rows_of(churn.predict_user_churn(spark, source), "churn_score") == [(0.5,)]
+    source.add(BRONZE_ACTIVITIES, [activity("idle", date="1/7/25")])
+    assert rows_of(churn.predict_user_churn(spark, source), "churn_score") == [(1.0,), (1.0,)]
+
+
+def test_churn_scores_ignore_what_came_later(spark, source):
     last_minute = activity("recent", date="30/9/25", time="11:59 PM")
-    source.add(BRONZE_ACTIVITIES, [activity("idle", date="1/7/25"), last_minute])
+    source.add(BRONZE_ACTIVITIES, [activity("idle", date="1/7/25"), activity("recent", date="31/7/25"), last_minute])
     before = dict(rows_of(churn.predict_user_churn(spark, source), "username", "churn_score"))
     assert 1 >= before["idle"] > before["recent"] >= 0
     source.add(BRONZE_ACTIVITIES, [activity(name, date="1/10/25", time="12:00 AM") for name in ("idle", "new")])

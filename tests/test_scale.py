@@ -1,6 +1,7 @@
 """What the plans must look like to hold up on very large and very uneven tables."""
 
 import re
+from statistics import median
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import WIDE
 from tallyhouse.gold.debt import netted_ledger
 from tallyhouse.jobs import JOBS
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, lookup_counted
 from tallyhouse.session import session_settings
 from tallyhouse.silver.tables import Silver, denorm_wide
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.warehouse import Warehouse, in_partitions
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -79,7 +81,7 @@ def test_the_wide_table_broadcasts_nothing_but_the_calendar(spark, dirty):
 def test_the_stored_wide_table_is_pruned_by_month_and_netted_in_one_shuffle(spark, dirty, target):
     wide = denorm_wide(spark, dirty, target)
     assert shuffles_in(plan_of(netted_ledger(wide))) == 1
-    one_month = Warehouse(spark, target).read_touched(WIDE, wide.where("year_month = '2025-03'"))
+    one_month = Warehouse(spark, target).read(WIDE).where(in_partitions(WIDE, ["2025-03"]))
     assert re.search(r"PartitionFilters: \[[^]]*2025-03", plan_of(one_month))
 
 
@@ -98,6 +100,16 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations_on_that_key(spark):
     assert "skew=true" in plan_of(hot)
 
 
+def test_a_counted_lookup_leaves_no_task_with_a_hot_wording(spark):
+    rows = spark.range(0, 96_000, 1, 16).selectExpr("if(id % 3 = 0, 'rice', concat('item', id % 3000)) AS label")
+    counts = materialize(rows.groupBy("label").count(), "labels")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = lookup_counted(rows, counts, "label", "count", 96_000)
+        sizes = sorted(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes) == 96_000
+    assert sizes[-1] <= 2 * median(sizes)
+
+
 def test_carrying_visits_across_months_does_not_shuffle_the_timeline_twice(spark, dirty):
     delays = JOBS["visit_to_entry_delay"](spark, dirty)
     delays.collect()
