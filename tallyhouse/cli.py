@@ -9,29 +9,31 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import AREAS, JOBS
+from tallyhouse.jobs import AREAS, COMMANDS, OTHER_SOURCES
 from tallyhouse.quality.suite import QualityGateError
 from tallyhouse.session import build_session
 from tallyhouse.streaming.runner import Schedule
 
 SHOWN_ROWS = 40
-_READERS = {int: int, int | None: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {int: int, date: date.fromisoformat, date | None: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def _overview() -> str:
     lines = []
-    for area, jobs in AREAS.items():
+    for area, jobs in (AREAS | {"Other sources": OTHER_SOURCES}).items():
         lines += ["", f"{area}:", *(f"  {job.__name__:30}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)]
     return "\n".join(lines).replace("``", "")
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    parser.add_argument("--source", required=True, help="the folder that holds the input tables")
+    parser.add_argument("--source", required=True, help="the folder, or JDBC URL, of the input tables")
     parser.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
     for name, parameter in inspect.signature(job).parameters.items():
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "target":
             parser.add_argument(flag, required=True, help="the folder that the job writes its tables to")
+        elif name == "older":
+            parser.add_argument(flag, required=True, help="the folder to compare the source with")
         elif default is False:
             parser.add_argument(flag, action="store_true")
         elif parameter.annotation in _READERS:
@@ -47,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     plain_text = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser(prog="tallyhouse", epilog=_overview(), formatter_class=plain_text)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="one of the jobs below")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, description=description, formatter_class=plain_text), job)
     return parser
@@ -60,7 +62,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
-        result = JOBS[name](spark or build_session(f"tallyhouse {name}"), **options)
+        result = COMMANDS[name](spark or build_session(f"tallyhouse {name}"), **options)
     except QualityGateError as error:
         print(f"The quality gate failed: {error}", file=sys.stderr)
         return 1

@@ -5,12 +5,12 @@ Those that write tables also take a ``target`` folder. Without one they write to
 """
 
 from tallyhouse.bronze import landing, loading
-from tallyhouse.changes import batches, delivery, history, wide_months
+from tallyhouse.changes import batches, delivery, exports, history, wide_months
 from tallyhouse.debts import costs, network, settlement, shares, timeline
 from tallyhouse.gold import behavior, debt, patterns, spending
 from tallyhouse.insights import anomalies, audience, baskets, inflation, items, totals, usage
 from tallyhouse.models import categories, churn, forecast, prices, segments
-from tallyhouse.plans import bronze, end_to_end, gold, publish, silver
+from tallyhouse.plans import audit, bronze, database, dictionary, end_to_end, gold, publish, silver
 from tallyhouse.quality import consistency, profiles, quarantine, suite, volumes
 from tallyhouse.silver import tables
 from tallyhouse.streaming import activities, balances, ingest, monitor
@@ -52,6 +52,7 @@ AREAS = {
     "Data quality": (
         suite.dq_run_suite,
         suite.dq_default_rules,
+        audit.dq_audit_layers,
         quarantine.quarantine_entries,
         profiles.parse_failure_profile,
         profiles.declared_width_check,
@@ -61,6 +62,7 @@ AREAS = {
         consistency.entry_log_reconciliation,
         consistency.orphan_activities,
         volumes.daily_volume_check,
+        dictionary.data_dictionary,
     ),
     "Users and usage": (
         audience.monthly_active_users,
@@ -132,3 +134,6 @@ AREAS = {
 }
 
 JOBS = {job.__name__: job for area in AREAS.values() for job in area}
+# These work on a database, or on two folders.
+OTHER_SOURCES = (database.run_from_database, exports.diff_entry_exports)
+COMMANDS = JOBS | {job.__name__: job for job in OTHER_SOURCES}

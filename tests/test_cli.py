@@ -25,11 +25,11 @@ def test_a_stream_takes_an_interval():
     assert options.schedule == Schedule(every="1 minute")
 
 
-def test_lists_and_optional_numbers_are_options():
+def test_lists_and_optional_dates_are_options():
     folders = ["--source", "a", "--target", "b"]
     landing = build_parser().parse_args(["land_collections", *folders, "--collections", "users", "feedback"])
-    stream = build_parser().parse_args(["stream_hourly_activity", *folders, "--horizon-days", "30"])
-    assert (landing.collections, stream.horizon_days) == (["users", "feedback"], 30)
+    volumes = build_parser().parse_args(["daily_volume_check", "--source", "a", "--as-of", "2026-01-06"])
+    assert (landing.collections, str(volumes.as_of)) == (["users", "feedback"], "2026-01-06")
 
 
 def test_a_report_takes_its_parameters_and_is_shown_or_written(spark, source, target, capsys):
