@@ -53,9 +53,8 @@ def read_records(stream: BinaryIO) -> Iterator[ArcRecord]:
                 if describes_file:
                     version = _declared_version(content)
                     fields = _fields(line, version)
-                yield ArcRecord(
-                    line, fields["url"], fields["ip_address"], _time(fields["date"]), fields["content_type"], version, content
-                )
+                url, address, content_type = fields.group("url", "ip_address", "content_type")
+                yield ArcRecord(line, url, address, _time(fields["date"]), content_type, version, content)
     except (EOFError, BadGzipFile, zlib.error) as error:
         raise ArchiveError(f"the compressed data is damaged: {error}") from error
 

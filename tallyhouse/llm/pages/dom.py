@@ -23,10 +23,10 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
 _ENDS |= {"tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody"}}
 _CONTROLS = ("button", "label", "select")
 
-_MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)""",
-    re.DOTALL,
-)
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_TAG = rf"<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>?"
+_COMMENT = r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?/][^>]*+>?"
+_MARKUP = re.compile(f"{_TAG}|{_COMMENT}", re.DOTALL)
 _END_TAGS = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for name in _NOT_TEXT}
 
 

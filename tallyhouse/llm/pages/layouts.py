@@ -92,7 +92,8 @@ class Layout:
         return f"<figure><img>{self._main('figcaption', self._text(3, 15))}</figure>"
 
     def _header(self) -> str:
-        name = self._element(self._random.choice(["div", "div", "h1"]), self._random.choice([self._link, self._text])(1, 3))
+        site = self._random.choice([self._link, self._text])(1, 3)
+        name = self._element(self._random.choice(["div", "div", "h1"]), site)
         tagline = self._some(0.5, lambda: self._prose(3, 14))
         return self._part("header", "frame", name + tagline + self._some(0.4, self._menu, self._form))
 

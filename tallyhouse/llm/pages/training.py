@@ -80,8 +80,8 @@ def _examples(pages: pa.Array, variants: pa.Array, seeds: pa.Array, nodes_per_pa
     is_known = (holds_main | (forest.below(is_other) == features["runs"])) & (features["runs"] > 0)
     known = np.flatnonzero(is_known)
     by_page = np.split(known, np.searchsorted(known, forest.roots[1:]))
-    draws = (np.random.default_rng(abs(seed)).permutation(nodes)[:nodes_per_page] for nodes, seed in zip(by_page, seeds))
-    chosen = np.concatenate(list(draws))
+    shuffled = (np.random.default_rng(abs(seed)).permutation(nodes) for nodes, seed in zip(by_page, seeds))
+    chosen = np.concatenate([nodes[:nodes_per_page] for nodes in shuffled])
     matrix = np.column_stack([values[chosen] for values in features.values()]).astype(np.float32)
     rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), len(features))
     examples = structs(label=holds_main[chosen].astype(float), features=rows)

@@ -87,7 +87,8 @@ def cut_repeated_passages(
     rows = documents.select(_document(), F.struct("*").alias("row")).join(repeats, "document", "left")
     is_affected = F.col("spans").isNotNull()
     cut = with_computed(rows, _cut, _CUTS, F.when(is_affected, text_of("row.text")).otherwise(""), F.col("spans"))
-    results = {name: F.col(name) for name in ("n_repeated_words", "n_removed_words", "n_removed_chars", "removed_spans")}
+    added = ("n_repeated_words", "n_removed_words", "n_removed_chars", "removed_spans")
+    results = {name: F.col(name) for name in added}
     text = F.when(F.col("n_removed_words") > 0, F.col("remainder")).otherwise(F.col("row.text"))
     passed = {name: F.col("row")[name] for name in documents.columns if name.lower() not in results}
     return cut.select(*(column.alias(name) for name, column in (passed | {"text": text} | results).items()))
@@ -113,7 +114,9 @@ def _document() -> Column:
     return F.struct(document_order().alias("order"), F.xxhash64("text").alias("variant")).alias("document")
 
 
-def _shared_suffixes(documents: DataFrame, windows: _Windows, bucket_suffixes: int, scratch: CorpusScratch) -> DataFrame:
+def _shared_suffixes(
+    documents: DataFrame, windows: _Windows, bucket_suffixes: int, scratch: CorpusScratch
+) -> DataFrame:
     """The retained suffixes whose seed occurs more than once, each with its bucket and its words."""
     texts = documents.select(_document(), "text")
     seeded = with_computed(texts, partial(_seeds, windows=windows), _SEEDS, text_of())

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe
+from tallyhouse.llm.archives.conversion import convert_to_warc
+from tallyhouse.llm.archives.streams import list_archives
+from tallyhouse.llm.chat import format_conversations
 from tallyhouse.llm.columns import text_of
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.jaccard import near_duplicate_groups
@@ -11,6 +14,7 @@ from tallyhouse.llm.pages.extraction import NodeScorer, extract_main_text
 from tallyhouse.llm.pages.training import train_extractor
 from tallyhouse.llm.passages import cut_repeated_passages
 from tallyhouse.llm.repetition import judge_repetition
+from tallyhouse.llm.reply_trees import as_reply_chains
 from tallyhouse.llm.sharding import assign_shards, shard_of
 from tallyhouse.llm.token_counts import TokenCache
 from tallyhouse.llm.vocabularies import TokenizerFile, tokenizer_path
@@ -47,7 +51,7 @@ def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = shard_of(F.col("doc_id"), (*SHARD_WEIGHTS, 1.0))
-    return assign_shards(records, SHARD_WEIGHTS).withColumn("grown_shard", grown)
+    return assign_shards(records, SHARD_WEIGHTS, mixed_by=["doc_id"]).withColumn("grown_shard", grown)
 
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
@@ -95,5 +99,15 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     return cut_repeated_passages(_documents(spark, source))
 
 
+def chat_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Each conversation as training text, with the spans of its loss mask."""
+    return format_conversations(as_reply_chains(read_table(spark, source, "conversations")))
+
+
+def warc_conversion(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Convert the ARC files under ``source`` to WARC files in ``target``, and report on each."""
+    return convert_to_warc(list_archives(spark, source, "*.{arc,arc.gz}"), target)
+
+
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")

@@ -34,18 +34,21 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
     return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), bid))["shard"]
 
 
-def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    records: DataFrame, weights: Sequence[float], key: str = "doc_id", mixed_by: Sequence[str] = ()
+) -> DataFrame:
     """Add each record's ``shard``, and its ``slot`` there, counted from 0 without gaps.
 
-    Slots follow a hash of the key, which mixes the records in the same way on every run. Records
-    with the same key, or with none, share a shard and get different slots, in the order of a hash
-    of all their values. No other column matters, and none is changed.
+    Records with the same key, or with none, share a shard, and repeated rows get different slots. Slots
+    follow a hash of all of a record's values, which mixes the records in the same way on every run and
+    spreads those of a frequent key over many tasks. Naming a few columns that tell records apart as
+    ``mixed_by`` saves reading the others twice. No column is changed, and an empty table stays empty.
     """
     record = F.struct(*(records[f"`{name}`"] for name in records.columns if name.lower() not in ("shard", "slot")))
     keyed = records.select(
         record.alias("record"),
         shard_of(F.col(key), weights).alias("shard"),
-        F.xxhash64(F.col(key).cast("string")).alias("mix"),
+        F.xxhash64((F.struct(*mixed_by) if mixed_by else record).cast("string")).alias("mix"),
         F.xxhash64(record.cast("string")).alias("tie"),
     )
     earlier = Running(F.sum, F.lit(1))
@@ -54,9 +57,9 @@ def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_
     return numbered.select("record.*", "shard", F.coalesce("slot", F.lit(0)).alias("slot"))
 
 
-def moves(records: DataFrame, old_weights: Sequence[float], new_weights: Sequence[float], key: str = "doc_id"):
+def moves(records: DataFrame, old: Sequence[float], new: Sequence[float], key: str = "doc_id") -> DataFrame:
     """The records that change shard when the weights do, with ``old_shard`` and ``new_shard``."""
-    shards = dict(old_shard=shard_of(F.col(key), old_weights), new_shard=shard_of(F.col(key), new_weights))
+    shards = dict(old_shard=shard_of(F.col(key), old), new_shard=shard_of(F.col(key), new))
     return records.withColumns(shards).where("old_shard != new_shard")
 
 

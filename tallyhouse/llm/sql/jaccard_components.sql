@@ -12,5 +12,7 @@ links AS (
 reach AS (
     SELECT doc_id, doc_id AS reached FROM documents
     UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
-SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(reached) AS component_id
-FROM reach LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id,
+    if(size IS NULL, doc_id, min(doc_id) OVER (PARTITION BY text)) AS representative_id
+FROM documents JOIN (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id) USING (doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)

@@ -70,7 +70,9 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
-def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Columns], schema: str, *order: str):
+def map_groups(
+    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Columns], schema: str, *order: str
+) -> DataFrame:
     """The rows that ``compute`` makes of batches of whole groups, sorted by the integer ``key`` and ``order``.
 
     Unlike ``applyInArrow`` this hands over thousands of small groups in one call. The caller must
@@ -88,8 +90,10 @@ def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Co
 
 def _slices(values: pa.Array, limit: int) -> list[slice]:
     """Consecutive slices whose bytes add up to at most ``limit`` plus those of their last value."""
-    is_list = pa.types.is_list(values.type)
-    sizes = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy() * (4 if is_list else 1)
+    if pa.types.is_list(values.type):
+        sizes = pc.list_value_length(values).fill_null(0).to_numpy() * values.type.value_type.byte_width
+    else:
+        sizes = pc.binary_length(values).to_numpy()
     chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
     cuts = [*np.flatnonzero(np.diff(chunk, prepend=-1)).tolist(), len(sizes)]
     return [slice(start, stop) for start, stop in zip(cuts, cuts[1:])]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "Ünïcödé no break 漢字 🙂", "a\x00b \x1c c", "\n\nx\n\n", "a " * 300]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "a\x00b \x1c c", "\n\nx\n\n", "a " * 300, "Ünï no\xa0break here 漢字 🙂"]
 
 
 def words_of(text: str | None) -> list[str]:

@@ -22,7 +22,8 @@ def read_back(formatted) -> dict:
 
 
 def test_the_best_branch_is_formatted_with_its_mask(spark):
-    tree = [(1, 1, None, "user", "Hi", 0.0), (1, 2, 1, "assistant", "No", 1.0), (1, 3, 1, "assistant", "Yes</s>🙂", 3.0)]
+    answers = [(1, 2, 1, "assistant", "No", 1.0), (1, 3, 1, "assistant", "Yes</s>🙂", 3.0)]
+    tree = [(1, 1, None, "user", "Hi", 0.0), *answers]
     given = with_extras(frame(spark, MESSAGES, tree), "turn length ancestor leaf_id formatted")
     (row,) = format_conversations(given).collect()
     assert (row.leaf_id, row.branch_score) == (3, 1.5)
@@ -33,7 +34,7 @@ def test_the_best_branch_is_formatted_with_its_mask(spark):
 def test_all_paths_equal_brute_force(spark, as_if_large):
     random, messages, expected = Random(4), [], []
     for conv_id, (size, reach) in enumerate([(1, 1), (2, 1), (30, 30), (40, 3), (70, 1)]):
-        parents = {number: random.randint(max(number - reach, 0), number - 1) if number else None for number in range(size)}
+        parents = {0: None} | {number: random.randint(max(number - reach, 0), number - 1) for number in range(1, size)}
         scores = {number: float(random.randint(0, 2)) for number in parents}
         messages += [(conv_id, number, parents[number], "user", "text", scores[number]) for number in parents]
         paths = [[leaf] for leaf in parents.keys() - parents.values()]

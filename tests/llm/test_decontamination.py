@@ -40,7 +40,8 @@ def test_matches_equal_brute_force(spark, shard_bytes, block_bytes):
 
     items = [text(length) for length in (7, 9, 10, 11, 25, 25, 40)] + [None, "", "?!", "ONE", "a " * 30]
     texts = [text(length) for length in range(0, 90, 3)] + ODD_TEXTS + [items[5], items[6][:40], items[6][40:]]
-    found = by_id(find_contamination(corpus(spark, texts), benchmark(spark, enumerate(items)), 10, shard_bytes, block_bytes))
+    tables = corpus(spark, texts), benchmark(spark, enumerate(items))
+    found = by_id(find_contamination(*tables, 10, shard_bytes, block_bytes))
     for doc_id, text in enumerate(texts):
         row = found[doc_id]
         matches = [(match["item_id"], match["start"], match["n_words"]) for match in row["matches"]]

@@ -42,7 +42,8 @@ def tangled_texts() -> list[str]:
             members.append(edited)
         texts += members
     texts += [prose(99, 80) + prose(100 + number, 6 + number % 12) for number in range(40)]
-    texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2 + ["ONE", "É", "é", "a b c d", "a  b\nc D", "a b c d e"]
+    texts = [" ".join(words) for words in texts] + ODD_TEXTS * 2
+    texts += ["ONE", "É", "é", "a b c d", "a  b\nc D", "a b c d e"]
     random.shuffle(texts)
     return texts
 
@@ -80,7 +81,7 @@ def test_empty_table(spark):
 
 
 def test_sample_matches_definition(spark, sample):
-    assert_matches_definition(jaccard_groups(spark, sample).drop("representative_id"), "jaccard_components", sample)
+    assert_matches_definition(jaccard_groups(spark, sample), "jaccard_components", sample)
 
 
 @pytest.mark.parametrize("seed", range(10))

@@ -19,9 +19,11 @@ from tests.llm.support import with_extras
 from tests.support import frame, rows_of
 
 TITLE = "The river returns"
-FIRST = "After three dry summers, the river has come back to the valley, and with it the herons. " * 3 + "Nobody had hoped."
+FIRST = "After three dry summers, the river has come back to the valley, and with it the herons. " * 3
+FIRST += "Nobody had hoped."
 SECOND = "Farmers are wary."
-THIRD = "The council will meet in May to decide whether the old mill may draw water again, as it once did. " * 2 + "Then we know."
+THIRD = "The council will meet in May to decide whether the old mill may draw water again, as it once did. " * 2
+THIRD += "Then we know."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 MENU = '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a href="/s">Sport</a></li></ul>'
 NOTICE = "We use cookies to improve your experience. By going on, you agree to that, and to our terms."
@@ -29,8 +31,10 @@ OPINION = "I grew up by that river, and I can tell you that it was never as full
 COMMENT = f'<div class="comment"><span>ann</span><p>{OPINION}</p></div>'
 REPLY = f'<div class="k3"><div><a href="/u">bob</a> 3 May</div><p>{OPINION}</p><a href="#">Reply</a></div>'
 UNSEEN_LAYOUTS = {
-    "semantic": f"""<header><h1>Daily Valley</h1><nav>{MENU}</nav></header><div class="cookie-banner"><p>{NOTICE}</p></div>
-        <main><article><h1>{TITLE}</h1>{BODY}</article><section id="comments"><h2>Comments</h2>{COMMENT * 5}</section></main>
+    "semantic": f"""<header><h1>Daily Valley</h1><nav>{MENU}</nav></header>
+        <div class="cookie-banner"><p>{NOTICE}</p></div>
+        <main><article><h1>{TITLE}</h1>{BODY}</article>
+        <section id="comments"><h2>Comments</h2>{COMMENT * 5}</section></main>
         <aside><h3>About us</h3><p>{OPINION}</p></aside><footer><p>All rights reserved.</p></footer>""",
     "named divisions": f"""<div id="top">{MENU}</div><div id="wrap"><div class="sidebar"><p>{OPINION}</p></div>
         <div class="postBody"><h1>{TITLE}</h1>{BODY}</div><div class="comments">{COMMENT * 3}</div></div>
@@ -40,7 +44,8 @@ UNSEEN_LAYOUTS = {
     "table": f"""<table><tr><td colspan=2>{MENU}<tr><td>{MENU}<td><h1>{TITLE}</h1>{FIRST}<br><br>{SECOND}<br><br>{THIRD}
         <tr><td>&copy; Daily Valley</table>""",
     "insets": f"""<article><h1>{TITLE}</h1><p>{FIRST}<div class="ad-slot">{NOTICE}</div><p>{SECOND}<aside>{MENU}</aside>
-        <form><p>Sign up for our letter.</p><input><button>Go</button></form><p style="display: none">Unseen</p><p>{THIRD}
+        <form><p>Sign up for our letter.</p><input><button>Go</button></form>
+        <p style="display: none">Unseen</p><p>{THIRD}
         <div class="share">{MENU}</div><div id="comments">{COMMENT * 2}</div></article>""",
     "all in a form": f"""<form><div class="page has-sidebar"><div class="menu">{MENU}</div>
         <div class="content"><h1>{TITLE}</h1>{BODY}</div></div></form>""",

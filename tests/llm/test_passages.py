@@ -14,7 +14,9 @@ from tests.support import rows_of
 def assert_equals_brute_force(result, texts: dict[int, str | None], length: int) -> None:
     """Compare with looking up every window of every text."""
     words = {doc_id: words_of(text) for doc_id, text in sorted(texts.items())}
-    windows = {key: [" ".join(own[at : at + length]) for at in range(len(own) - length + 1)] for key, own in words.items()}
+    windows = {
+        key: [" ".join(own[at : at + length]) for at in range(len(own) - length + 1)] for key, own in words.items()
+    }
     counts, seen, rows = Counter(window for own in windows.values() for window in own), set(), by_id(result)
     assert rows.keys() == texts.keys()
     for doc_id, own in windows.items():
@@ -32,7 +34,9 @@ def assert_equals_brute_force(result, texts: dict[int, str | None], length: int)
         assert row["n_removed_chars"] == len(texts[doc_id] or "") - len(text or "")
 
 
-@pytest.mark.parametrize("length, vocabulary, bucket_suffixes", [(50, 1000, 256), (50, 1000, 2), (12, 2, 5), (2, 40, 3)])
+@pytest.mark.parametrize(
+    "length, vocabulary, bucket_suffixes", [(50, 1000, 256), (50, 1000, 2), (12, 2, 5), (2, 40, 3)]
+)
 def test_cuts_equal_brute_force(spark, as_if_large, length, vocabulary, bucket_suffixes):
     random, stock = Random(length), prose(0, 400, vocabulary)
 
@@ -45,18 +49,21 @@ def test_cuts_equal_brute_force(spark, as_if_large, length, vocabulary, bucket_s
         return "".join(word + random.choice([" ", " ", "\n", " \t"]) for word in words)
 
     texts = [text() for _ in range(60)] + ODD_TEXTS * 2
-    assert_equals_brute_force(cut_repeated_passages(corpus(spark, texts), length, bucket_suffixes), dict(enumerate(texts)), length)
+    result = cut_repeated_passages(corpus(spark, texts), length, bucket_suffixes)
+    assert_equals_brute_force(result, dict(enumerate(texts)), length)
 
 
 def test_fifty_words_go_and_forty_nine_stay_even_in_a_very_long_text(spark):
     long = prose(1, 250_000)
     texts = [" ".join(words) for words in (long, ["x", *long[-50:], "y"], ["x", *long[1000:1049], "y"])]
-    assert rows_of(cut_repeated_passages(corpus(spark, texts)), "doc_id", "text") == [(0, texts[0]), (1, "x y"), (2, texts[2])]
+    result = cut_repeated_passages(corpus(spark, texts))
+    assert rows_of(result, "doc_id", "text") == [(0, texts[0]), (1, "x y"), (2, texts[2])]
 
 
 def test_filter_handles_odd_ids_and_clashing_columns(spark):
     passage = " ".join(prose(1, 60))
-    rows = [(1, passage), (1, passage), (2, passage), (3, f"own {passage}"), (None, f"{passage} last"), (4, None), (5, "")]
+    rows = [(1, passage), (1, passage), (2, passage), (3, f"own {passage}")]
+    rows += [(None, f"{passage} last"), (4, None), (5, "")]
     given = with_extras(documents(spark, rows), "document row spans n_removed_words others remainder")
     given = given.withColumn("n_chars", F.length("text").cast("long"))
     kept = drop_repeated_passages(given)

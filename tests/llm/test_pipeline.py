@@ -30,7 +30,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         (None, " ".join(prose(9, 30))),
     ]
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts, item))
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "row", "kept", "digest", "ids", "n_tokens", "ids_sha256"]
+    assert result.columns == "doc_id lang source n_chars row kept digest ids n_tokens ids_sha256".split()
     tokenizer = Tokenizer.from_file(str(tokenizer_path("word_bpe_49k.json")))
     kept = [texts[-1], (1, clean), (6, f"{own} {passage}"), (7, other)]
     expected = [(doc_id, len(text), tokenizer.encode(text, add_special_tokens=False).ids) for doc_id, text in kept]

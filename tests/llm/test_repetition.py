@@ -75,5 +75,6 @@ def test_sample_matches_definition(spark, sample):
 def test_documents_labelled_as_good_pass_the_coverage_limits(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
-    verdicts = [kept for (kept,) in rows_of(repetition_verdicts(spark, folder).join(good, "doc_id").where("NOT base_failed"), "kept")]
+    judged = repetition_verdicts(spark, folder).join(good, "doc_id").where("NOT base_failed")
+    verdicts = [kept for (kept,) in rows_of(judged, "kept")]
     assert sum(verdicts) > 0.995 * len(verdicts)

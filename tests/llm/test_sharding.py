@@ -65,7 +65,8 @@ def test_empty_table_and_bad_weights(spark):
 
 def test_written_shards(spark, target):
     write_shards(corpus(spark, "abcdefgh"), target, [1, 2])
-    assert rows_of(spark.read.parquet(target)) == [(key, text, winner(key, [1, 2])) for key, text in enumerate("abcdefgh")]
+    expected = [(key, text, winner(key, [1, 2])) for key, text in enumerate("abcdefgh")]
+    assert rows_of(spark.read.parquet(target)) == expected
 
 
 def test_sample_equals_brute_force(spark, sample):

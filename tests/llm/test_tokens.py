@@ -116,7 +116,8 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, target, as_if_larg
 def test_counts_come_from_the_cache_even_if_stored_twice(spark, target):
     tokenizer = load(spark, BYTES)
     planted = [(hashlib.sha256(b"a b").digest()[:16], 999)] * 2
-    frame(spark, "content_digest binary, n_tokens long", planted).write.parquet(f"{target}/tokenizer_digest={tokenizer.digest}")
+    partition = f"{target}/tokenizer_digest={tokenizer.digest}"
+    frame(spark, "content_digest binary, n_tokens long", planted).write.parquet(partition)
     given = with_extras(documents(spark, [(1, "a b"), (1, "a b"), (None, "c")]), "n_tokens content content_digest row")
     counted = TokenCache(spark, target, tokenizer).with_counts(given)
     assert rows_of(counted, "doc_id", "n_tokens", "row") == [(None, 1, "row"), (1, 999, "row"), (1, 999, "row")]
