@@ -93,7 +93,7 @@ _PAYER = dict(username="The payer's account; null if no account has the payer's
 _ACTOR = dict(username="The name under which the activity was logged, which need not have an account.")
 _OWN_MEANINGS = {
     catalog.SILVER_ACTIVITIES: dict(_ACTOR, date="The day that the app filed the activity under."),
-    catalog.WIDE: dict(_PAYER, activity="The logged sentence that vouches for the expense; null if it predates the log."),
+    catalog.WIDE: dict(_PAYER, activity="The log line that vouches for the expense; null if it predates the log."),
     catalog.SPENDING_PER_USER_MONTHLY: _PAYER,
     catalog.USER_MONTHLY_SHARE: _PAYER,
     catalog.USER_ENTRY_FREQUENCY: _PAYER,

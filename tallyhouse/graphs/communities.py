@@ -83,4 +83,5 @@ def _moved(choices: DataFrame, ties: DataFrame) -> DataFrame:
     pairs = lookup(lookup(ties, moves, "node", how="inner"), moves.toDF("peer", "other"), "peer", how="inner")
     yielding = pairs.where("own < other AND (own.wish = other.component OR other.wish = own.component)")
     decided = choices.join(yielding.select("node", F.lit(True).alias("waits")).distinct(), "node", "left")
-    return decided.select("node", F.when(F.col("waits"), F.col("component")).otherwise(F.col("wish")).alias("component"))
+    granted = F.when(F.col("waits"), F.col("component")).otherwise(F.col("wish"))
+    return decided.select("node", granted.alias("component"))

@@ -28,7 +28,8 @@ def daily_volumes(rows: DataFrame, as_of: date | None = None) -> DataFrame:
     by_weekday = Window.partitionBy("table_name", F.dayofweek(day)).orderBy(day)
     latest_counts = F.collect_list("count").over(by_weekday.rowsBetween(1 - COMPARED_WEEKS, 0))
     has_rows = F.col("days_later") == 0
-    earlier = F.last(F.when(has_rows, F.col("latest")), True).over(by_weekday.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_weeks = by_weekday.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.last(F.when(has_rows, F.col("latest")), ignorenulls=True).over(earlier_weeks)
     weeks = F.array_size("earlier")
     lower, upper = (F.get("earlier", (place / 2).cast("int")) for place in (weeks - 1, weeks))
     status = (

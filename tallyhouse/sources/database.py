@@ -179,7 +179,8 @@ def _text_types(table: Table, rows: DataFrame) -> dict[str, str]:
     """The option that gives text columns a width. Without one they are large objects, which take no index."""
     texts = [name for name, kind in table.stored_columns.items() if kind == "string"]
     longest = rows.agg(F.array(*(F.max(F.octet_length(name)) for name in texts))).first()[0] if texts else []
-    widths = {name: max(DECLARED_WIDTHS.get(name, DEFAULT_WIDTH), 2 * (size or 0)) for name, size in zip(texts, longest)}
+    needed = {name: 2 * (size or 0) for name, size in zip(texts, longest)}
+    widths = {name: max(DECLARED_WIDTHS.get(name, DEFAULT_WIDTH), needed[name]) for name in texts}
     types = ", ".join(f"`{name}` VARCHAR({width})" for name, width in widths.items() if width <= WIDEST_VARCHAR)
     return {"createTableColumnTypes": types} if types else {}
 

@@ -115,16 +115,23 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def run_definition(name: str, folder: str | Path) -> pa.Table:
+    return run_sql(definition(name), folder)
+
+
+def run_sql(statement: str, folder: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "**/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-        return connection.sql(definition(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_definition(result: DataFrame, name: str, folder: str | Path) -> None:
     """The result has the same columns, types and rows as the SQL definition of that name."""
-    expected, actual = run_definition(name, folder), result.toArrow()
+    assert_same_table(result.toArrow(), run_definition(name, folder), name)
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table, name: str) -> None:
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     actual_rows, expected_rows = _tuples(actual), _tuples(expected)

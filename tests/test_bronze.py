@@ -89,7 +89,8 @@ def test_only_whole_json_objects_land(spark, source):
     ids=["500 deep", "3000 deep", "1100 digits"],
 )
 def test_no_depth_or_length_makes_a_document_broken(spark, source, value):
-    body = f'{{"notes": {value}, "previous_versions": [{{"x": {value}, "price": 1}}], "items": "t\\u0065a", "price": 3}}'
+    versions = f'[{{"x": {value}, "price": 1}}]'
+    body = f'{{"notes": {value}, "previous_versions": {versions}, "items": "t\\u0065a", "price": 3}}'
     source.add(SOURCE_DOCS, documents("entries", body, body[:-1], body + "}"))
     assert rows_of(land_collections(spark, source, collections=["entries"])) == [("entries", "success", 1, 2)]
     assert rows_of(load_bronze_entries(spark, source), "notes", "items") == [(value, "tea")]

@@ -34,7 +34,7 @@ def written(day: date) -> str:
 
 
 def test_user_engagement(run):
-    sentences = ["opened the app", "logged in", "created entry for tea", "deleted it", "Opened it", " opened it", "opened"]
+    sentences = ["opened it", "logged in", "created entry for tea", "deleted it", "Opened it", " opened it", "opened"]
     log = [activity(text=text, date="7/10/24") for text in sentences * 2]
     log += [activity(date="1/10/24"), activity(date="8/10/24"), activity(date="31/12/23"), activity(None, None)]
     assert run("user_engagement", activities=log) == [
@@ -134,7 +134,10 @@ def test_cohort_retention(run):
     users = [user("ann"), user("ann", user_created_at="1/8/24 9:00 AM"), user("bob"), user("cy", user_created_at="")]
     log = [activity(date=day) for day in ("31/5/24", "30/6/24", "1/1/25", "2/1/25")]
     log += [activity("bob", date="5/1/25"), activity("cy")]
-    assert run("cohort_retention", users=users, activities=log) == [("2024-06", 0, 2, 1, 0.5), ("2024-06", 7, 2, 2, 1.0)]
+    assert run("cohort_retention", users=users, activities=log) == [
+        ("2024-06", 0, 2, 1, 0.5),
+        ("2024-06", 7, 2, 2, 1.0),
+    ]
 
 
 def test_admin_vs_regular(run):
@@ -193,7 +196,8 @@ def test_spending_spikes(run):
 
 
 def test_sharing_breadth(run):
-    expenses = [entry(owed_by="[bob]"), entry(owed_by="[ann]", price="10"), entry(owed_by="[bob, Bob, bob , ]", price="")]
+    expenses = [entry(owed_by="[bob]"), entry(owed_by="[ann]", price="10")]
+    expenses += [entry(owed_by="[bob, Bob, bob , ]", price="")]
     assert run("sharing_breadth", logged=[*expenses, entry(owed_by=None, owed_all="True")]) == [
         ("all-shared", 1, 1.0, 1, "90.00"),
         ("one-on-one-shared", 2, 1.5, 2, "100.00"),
@@ -221,7 +225,8 @@ def test_price_outliers(run):
 
 
 def test_category_spend(run):
-    expenses = [entry(items="rice, rice & soap", price="100"), entry(items="bus + rice", price="-0.05"), entry(price="")]
+    expenses = [entry(items="rice, rice & soap", price="100"), entry(items="bus + rice", price="-0.05")]
+    expenses += [entry(price="")]
     assert run("category_spend", entries=expenses) == [
         ("groceries", "rice", 3, "66.63", "22.21"),
         ("other", None, 1, "33.33", "33.33"),
