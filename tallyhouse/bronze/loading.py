@@ -1,6 +1,6 @@
 """Load landed documents into the bronze tables, in which every value is text."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +27,21 @@ class Collection:
     renamed_fields: Mapping[str, str]
     user_column: str = "username"
 
-    def as_text(self, documents: DataFrame) -> DataFrame:
-        """One bronze row per ``body`` that is a whole JSON object. Undeclared fields are ignored."""
-        texts = (field_text(self.renamed_fields.get(column, column)).alias(column) for column in self.table.columns)
-        values = with_fields(documents).select(*texts)
-        return values.select(*(as_plain_text(F.col(column)).alias(column) for column in self.table.columns))
+    @property
+    def fields(self) -> list[str]:
+        """The field behind each column of the table."""
+        return [self.renamed_fields.get(column, column) for column in self.table.columns]
+
+    def as_rows(self, texts: DataFrame) -> DataFrame:
+        """The table's rows, from the :func:`plain_texts` of its documents. Undeclared fields are ignored."""
+        return texts.select(*self.fields).toDF(*self.table.columns)
+
+
+def plain_texts(documents: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Replace the body and the fields of documents with a column of text for each of some ``fields``."""
+    written = documents.withColumns({field: field_text(field) for field in fields})
+    plain = written.withColumns({field: as_plain_text(F.col(field)) for field in fields})
+    return plain.drop("body", "field_names", "field_texts")
 
 
 USERS = Collection("users", BRONZE_USERS, {"user_created_at": "created_at"})
@@ -52,7 +62,8 @@ def land_for_loading(source: str, warehouse: Warehouse, collections: Sequence[Co
 
 def load_landed(warehouse: Warehouse, collection: Collection) -> DataFrame:
     """Replace a bronze table with the documents that :func:`land_for_loading` has landed."""
-    return warehouse.replace(collection.table, collection.as_text(Landing(warehouse).read(collection.name)))
+    documents = with_fields(Landing(warehouse).read(collection.name))
+    return warehouse.replace(collection.table, collection.as_rows(plain_texts(documents, collection.fields)))
 
 
 def _land_and_load(spark: SparkSession, source: str, target: str | None, collection: Collection) -> DataFrame:

@@ -22,18 +22,19 @@ from tallyhouse.functions.text import matches
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_SCALAR = rf"(?:{_STRING}|{_NUMBER}|true|false|null){_SPACE}"
 _NO_MEMBERS = rf"\[{_SPACE}\]|\{{{_SPACE}\}}"
+_FLAT_VALUE = rf"{_SCALAR}|\[{_SPACE}{_SCALAR}(?:,{_SPACE}{_SCALAR})*+\]|{_NO_MEMBERS}"
 _NAME = rf"{_STRING}{_SPACE}:{_SPACE}"
 _VALUE_END = rf"{_SPACE}(?:,(?!{_SPACE}(?:[\]}}]|\z))|(?=[\]}}])|\z)"
-# An opening bracket or a plain value, each with its name, or a closing bracket. Each token starts where the
-# one before ended and no repetition backtracks, so matching takes linear time.
-_TOKEN = (
-    rf"\G(?:{_SPACE}(?:{_NAME})?+(?:(?:{_STRING}|{_NUMBER}|true|false|null|{_NO_MEMBERS}){_VALUE_END}|[\[{{])"
-    rf"|[\]}}]{_VALUE_END})"
-)
+_OUTER_BRACKET = rf"\A{_SPACE}\[(?!{_SPACE}\])"
+# An inner value with no other brackets in it or an opening bracket, each with its name, or a closing bracket.
+# Each token starts where the one before ended and no repetition backtracks, so matching takes linear time.
+_TOKEN = rf"\G(?:{_OUTER_BRACKET}|{_SPACE}(?:{_NAME})?+(?:(?:{_FLAT_VALUE}){_VALUE_END}|[\[{{])|[\]}}]{_VALUE_END})"
 
 _PARSER_DEPTH = 1000
-_TOO_LONG_FOR_PARSER = rf'\A{_SPACE}(?:(?:{_NAME})?+[\d.eE+-]{{1000}}|(?={_NAME})"[^"]{{50000}})'
+_LONG_NUMBER = rf'\A(?:{_STRING}|[^"\d]++|[\d.eE+-]{{1,999}}+(?![\d.eE]))*+\d'
+_TOO_LONG_FOR_PARSER = rf'{_LONG_NUMBER}|\A{_SPACE}(?={_NAME})"[^"]{{50000}}'
 
 _EMPTY_VALUE = rf"null|false|-?0(?:\.0+)?(?:[eE][+-]?\d+)?|{_NO_MEMBERS}"
 _STRING_ARRAY = rf"\[(?:{_SPACE}{_STRING}{_SPACE},?)++\]"
@@ -70,19 +71,21 @@ def _begun_within(parts: Column, depth: int) -> Column:
     return F.filter(parts["begun"], lambda place, n: (n <= depth) | (F.get(parts["ended"], n - depth - 1) < place))
 
 
-def _members(parts: Column) -> Column:
+def _members(parts: Column, with_names: bool = True) -> Column:
     """The fields or elements of a tokenized value, as written."""
 
     def joined(first: Column, last: Column) -> Column:
         tokens = F.transform(F.sequence(first, last), lambda place: parts["tokens"][place])
-        return F.btrim(F.array_join(tokens, ""), F.lit(", \t\r\n"))
+        return F.when(first == last, parts["tokens"][first]).otherwise(F.array_join(tokens, ""))
 
     def ends_member(place: Column, n: Column) -> Column:
         following = F.coalesce(F.get(parts["begun"], n + 2), F.array_size(parts["tokens"]) - 1)
         return following > place
 
     firsts = F.filter(_begun_within(parts, 1), lambda place: place > 0)
-    return F.zip_with(firsts, F.filter(parts["ended"], ends_member), joined)
+    content = rf"(?s)\A{_SPACE}{'' if with_names else _NAME}(.*[^, \t\r\n])"
+    lasts = F.filter(parts["ended"], ends_member)
+    return F.zip_with(firsts, lasts, lambda first, last: F.regexp_extract(joined(first, last), content, 1))
 
 
 def _fields(body: Column, with_names: bool) -> Column:
@@ -91,10 +94,9 @@ def _fields(body: Column, with_names: bool) -> Column:
     def read(parts: Column) -> Column:
         is_too_deep = F.array_size(_begun_within(parts, _PARSER_DEPTH - 1)) < F.array_size(parts["begun"])
         is_beyond_parser = is_too_deep | F.exists(parts["tokens"], lambda token: token.rlike(_TOO_LONG_FOR_PARSER))
-        members = _members(parts)
-        own_names = F.transform(members, lambda member: decoded(F.regexp_extract(member, _STRING, 0)))
+        own_names = F.transform(_members(parts), lambda member: decoded(F.regexp_extract(member, _STRING, 0)))
         names = F.coalesce(F.json_object_keys(body), F.when(is_beyond_parser, own_names))
-        texts = members if with_names else F.transform(members, lambda text: F.regexp_replace(text, rf"\A{_NAME}", ""))
+        texts = _members(parts, with_names)
         fields = F.struct(F.reverse(names).alias("field_names"), F.reverse(texts).alias("field_texts"))
         return F.when(parts.isNotNull(), fields)
 
@@ -103,26 +105,26 @@ def _fields(body: Column, with_names: bool) -> Column:
 
 @lru_cache(maxsize=2)
 def _body_fields(_context: SparkContext, with_names: bool) -> Column:
-    # Building this takes a thousand calls into the context's JVM. A generator drops the broken bodies,
-    # because a filter would be pushed down and parse every body twice.
-    return F.inline(F.array_compact(F.array(_fields(F.col("body"), with_names))))
+    """The fields of ``body`` in an array of one, or of none if it is broken.
+
+    A generator then drops the broken bodies, where a filter would be pushed down and parse each twice.
+    Building the expression takes a thousand calls into the context's JVM.
+    """
+    return F.array_compact(F.array(_fields(F.col("body"), with_names)))
 
 
 def _last_named(name: Column | str, names: Column, texts: Column) -> Column:
     return F.get(texts, (F.array_position(names, name) - 1).cast("int"))
 
 
-def is_whole_object(body: Column) -> Column:
-    """Whether a text is one JSON object and nothing else; false for null."""
-    return _fields(body, with_names=True).isNotNull()
-
-
-def with_fields(rows: DataFrame) -> DataFrame:
+def with_fields(rows: DataFrame, keep_broken: bool = False) -> DataFrame:
     """The rows whose ``body`` is one whole JSON object, with its top-level fields.
 
-    ``field_names`` holds their names, the last first, and ``field_texts`` their values as written.
+    ``field_names`` holds their names, the last first, and ``field_texts`` their values as written. With
+    ``keep_broken`` the other rows stay, and have null for both.
     """
-    return rows.select("*", _body_fields(rows.sparkSession.sparkContext, with_names=False))
+    unfold = F.inline_outer if keep_broken else F.inline
+    return rows.select("*", unfold(_body_fields(rows.sparkSession.sparkContext, with_names=False)))
 
 
 def without_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -130,7 +132,7 @@ def without_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     fields = F.zip_with("field_names", "field_texts", lambda name, text: F.when(~name.isin(*names), text))
     document = F.concat(F.lit("{"), F.array_join(F.reverse(fields), ", "), F.lit("}"))
     one_line = F.replace(F.replace(document, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    cut = rows.select("*", _body_fields(rows.sparkSession.sparkContext, with_names=True))
+    cut = rows.select("*", F.inline(_body_fields(rows.sparkSession.sparkContext, with_names=True)))
     return cut.withColumn("body", one_line).select(*rows.columns)
 
 
@@ -142,7 +144,7 @@ def field_text(name: Column | str) -> Column:
 def decoded(string: Column) -> Column:
     """What a JSON string stands for. Only one with an escape needs the parser."""
     parsed = F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>")[0]
-    return F.when(string.contains("\\"), parsed).otherwise(F.btrim(string, F.lit('"')))
+    return F.when(string.contains("\\"), parsed).otherwise(F.replace(string, F.lit('"')))
 
 
 def field_values(document: Column, *names: str) -> Column:
@@ -157,7 +159,7 @@ def field_values(document: Column, *names: str) -> Column:
 
 def elements(text: Column) -> Column:
     """The elements of a JSON array as written; null if the text is anything else."""
-    return _once(_tokenized(text, "["), _members)
+    return _once(_tokenized(text, "["), lambda parts: _members(parts))
 
 
 def json_type(text: Column) -> Column:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.bronze.loading import LOADED_COLLECTIONS
+from tallyhouse.bronze.loading import LOADED_COLLECTIONS, plain_texts
 from tallyhouse.catalog import REJECTED_DOCS, SOURCE_DOCS
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.functions.documents import is_whole_object
+from tallyhouse.functions.documents import with_fields
 from tallyhouse.functions.text import is_filled
 from tallyhouse.operators.reshape import constant_rows, stack
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runner import UNTIL_CAUGHT_UP, Schedule, StreamJob
 
@@ -16,17 +17,20 @@ from tallyhouse.streaming.runner import UNTIL_CAUGHT_UP, Schedule, StreamJob
 def route_documents(documents: DataFrame, batch: int, bronze: Warehouse) -> None:
     """Append a batch of documents to their bronze tables, and the ids of broken ones to ``rejected_docs``.
 
-    Only declared fields are loaded, so ``_id`` and ``password`` are never written. Neither is the
-    body of a broken document, which may hold them.
+    The batch is read and parsed once. Only declared fields are kept, so ``_id`` and ``password`` are never
+    written. Neither is the body of a broken document, which may hold them.
     """
     names = [collection.name for collection in LOADED_COLLECTIONS]
-    outputs = {
-        collection.table: collection.as_text(documents.where(F.col("collection") == collection.name).select("body"))
-        for collection in LOADED_COLLECTIONS
-    }
-    broken = documents.where(F.col("collection").isin(names) & ~is_whole_object(F.col("body")))
-    outputs[REJECTED_DOCS] = broken.select(*REJECTED_DOCS.columns)
-    side_by_side(bronze.spark, lambda table: bronze.append_batch(table, outputs[table], batch), outputs)
+    fields = sorted({field for collection in LOADED_COLLECTIONS for field in collection.fields})
+    parsed = with_fields(documents.where(F.col("collection").isin(names)), keep_broken=True)
+    with Scratch(bronze.spark, "ingest") as scratch:
+        texts = scratch.store(plain_texts(parsed.withColumn("is_whole", F.col("field_names").isNotNull()), fields))
+        outputs = {
+            collection.table: collection.as_rows(texts.where("is_whole").where(F.col("collection") == collection.name))
+            for collection in LOADED_COLLECTIONS
+        }
+        outputs[REJECTED_DOCS] = texts.where("NOT is_whole").select(*REJECTED_DOCS.columns)
+        side_by_side(bronze.spark, lambda table: bronze.append_batch(table, outputs[table], batch), outputs)
 
 
 def ingest_status(bronze: Warehouse) -> DataFrame:

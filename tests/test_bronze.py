@@ -108,9 +108,10 @@ def test_an_export_may_be_files_of_json_arrays(spark, tmp_path):
     (tmp_path / "users.json").write_text('[\n {"username": "ann", "password": "x"},\n 7\n]\n')
     (tmp_path / "users.2.json").write_text('[{"username": "b]ob", "admin": true}]')
     (tmp_path / "entries.json").write_text("[]")
+    (tmp_path / "entries.2.json").write_text(' [1, "two"]')
     assert rows_of(load_bronze_users(spark, str(tmp_path))) == [("ann", "", ""), ("b]ob", "True", "")]
     status = land_collections(spark, str(tmp_path), collections=["entries", "users"])
-    assert rows_of(status) == [("entries", "skipped", 0, 0), ("users", "success", 2, 1)]
+    assert rows_of(status) == [("entries", "skipped", 0, 2), ("users", "success", 2, 1)]
 
     (tmp_path / "users.3.json").write_text('[{"username": "cy"}, {"userna')
     with pytest.raises(SparkRuntimeException, match="users.3.json is not a whole JSON array"):

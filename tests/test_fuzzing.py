@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import is_whole_object, with_fields
+from tallyhouse.functions.documents import with_fields
 from tallyhouse.functions.items import FILLER_WORDS, split_items
 from tallyhouse.functions.parsing import parse_price
 from tests.support import frame
@@ -48,8 +48,9 @@ def test_damaged_documents_are_judged_and_cut_as_python_does(spark):
             body = body[:place] + dice.choice(["", *"{}[]\",:'\\ \t0-.e/"]) + body[place + dice.randrange(2) :]
         bodies.add(body)
     expected = {body: fields for body in bodies if (fields := fields_by_python(body)) is not None}
-    assert {body for body, is_whole in answers(spark, is_whole_object, bodies).items() if is_whole} == expected.keys()
-    for body, names, texts in with_fields(frame(spark, "body string", zip(bodies))).collect():
+    whole = with_fields(frame(spark, "body string", zip(bodies))).collect()
+    assert {row.body for row in whole} == expected.keys()
+    for body, names, texts in whole:
         values = [json.loads(text, object_pairs_hook=tuple) for text in texts]
         assert list(zip(names, values))[::-1] == expected[body]
 
