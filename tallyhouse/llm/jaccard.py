@@ -6,8 +6,8 @@ each cell is joined by a traversal of its own tree. Groups are found in two pass
 
 1. Sets with the same lowest or highest shingle meet. This connects nearly all near copies at a
    cost in proportion to their number.
-2. Sets meet that share one of their rarest shingles, as similar sets must (the prefix filter of
-   Xiao et al., WWW 2008), unless they are connected already. This makes the result exact.
+2. Sets meet that share one of their rarest shingles, as similar sets must (the prefix and position
+   filters of Xiao et al., WWW 2008), unless they are connected already. This makes the result exact.
 """
 
 from collections.abc import Iterator
@@ -148,22 +148,25 @@ def _prefix_cells(sets: DataFrame, similarity: Similarity, cell_sets: int, scrat
     """
     size = F.col("size")
 
-    def rarest(overlap: Column) -> Column:
-        count = F.greatest(F.size("shingles") - overlap + 1, F.lit(0)).cast("int")
-        return F.explode(F.slice("shingles", 1, count)).alias("shingle")
+    def rarest(overlap: Column) -> DataFrame:
+        """Each set's first shingles, with the largest partner that could have none before it in common."""
+        shared = F.size("shingles").cast("long")
+        first = F.slice("shingles", 1, F.greatest(shared - overlap + 1, F.lit(0)).cast("int"))
+        placed = F.posexplode(first).alias("place", "shingle")
+        rows = sets.select("node", "block", "label", "size", shared.alias("shared"), placed)
+        return rows.withColumn("reach", similarity.largest_partner(size, F.col("shared") - F.col("place")))
 
     offers = (
-        sets.select("block", "label", "size", rarest(similarity.least_overlap_with_larger(size)))
+        rarest(similarity.least_overlap_with_larger(size))
         .groupBy("shingle", "block")
         .agg(
             F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
             F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
+            F.max("reach").alias("host_reach"),
         )
     )
-    wants = sets.select("node", "label", "size", rarest(similarity.least_overlap(size)))
-    sizes_fit = (F.col("smallest") <= size) & (F.col("largest") >= similarity.least_overlap(size))
-    matched = lookup(wants, offers, "shingle", how="inner")
+    sizes_fit = (F.col("smallest") <= F.least("size", "reach")) & (size <= F.col("host_reach"))
+    matched = lookup(rarest(similarity.least_overlap(size)).drop("block"), offers, "shingle", how="inner")
     visits = matched.where(sizes_fit & ~F.col("only_label").eqNullSafe(F.col("label")))
     visitors = visits.select("node", "size", "block", F.lit(False).alias("is_host")).distinct()
     members = scratch.store(visitors.union(sets.select("node", "size", "block", F.lit(True))))

@@ -47,6 +47,10 @@ class Similarity:
         """The fewest shingles that a set shares with a similar one that is at least as large."""
         return _divide_up(size * 2 * self.percent, 100 + self.percent)
 
+    def largest_partner(self, size: Column, overlap: Column) -> Column:
+        """The size of the largest set that can be similar to one of ``size`` with at most this ``overlap``."""
+        return F.call_function("div", overlap * (100 + self.percent), F.lit(self.percent)) - size
+
 
 def distinct_texts(documents: DataFrame, similarity: Similarity, scratch: CorpusScratch) -> DataFrame:
     """A row for each text: its ``digest``, a ``node`` number, its set's ``size`` and its ``probes``.
