@@ -29,16 +29,20 @@ class Layout:
         self._paragraph_words = self._random.choice([12, 30, 60, 120])
 
     def html(self) -> str:
-        middle = [self._article() + self._some(0.2, self._links, self._advert) + self._some(0.4, self._comments)]
+        after = self._some(0.2, self._links, self._advert) + self._some(0.45, self._comments)
+        beside, below = (after, "") if self._chance(0.7) else ("", after)
+        middle = [self._article() + beside]
         for _ in range(self._random.choice([0, 1, 1, 2])):
             middle.insert(self._random.choice([0, len(middle), len(middle)]), self._sidebar())
-        if self._chance(0.1):
-            body = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in middle)}</tr></table>"
-        else:
-            body = self._part("main", "content", "".join(middle)) if self._chance(0.5) else "".join(middle)
         top = self._some(0.7, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.2, self._advert, self._form) + self._some(0.85, self._footer)
-        page = self._wrapped(top + body + bottom + self._some(0.15, self._notice))
+        if self._chance(0.15):
+            rows = ("".join(f"<td>{cell}</td>" for cell in cells) for cells in ([top], middle, [below], [bottom]))
+            body = f"<table>{''.join(f'<tr>{row}</tr>' for row in rows)}</table>"
+        else:
+            columns = self._part("main", "content", "".join(middle)) if self._chance(0.5) else "".join(middle)
+            body = top + columns + below + bottom
+        page = self._wrapped(body + self._some(0.15, self._notice))
         if self._chance(0.06):
             page = self._random.choice(["<form>{}</form>", '<div class="with-sidebar">{}</div>']).format(page)
         return page
@@ -46,10 +50,10 @@ class Layout:
     def _article(self) -> str:
         count = self._random.choice([1, 1, 2, 3, 5, 8, 14])
         has_insets = self._chance(0.5)
-        blocks = [self._paragraph()]
+        blocks, rare = [self._paragraph()], (self._form, self._hidden)
         for _ in range(count - 1):
             if has_insets:
-                blocks.append(self._some(0.07, self._advert, self._advert, self._links, self._form, self._hidden))
+                blocks.append(self._some(0.2, self._advert) + self._some(0.06, self._links, self._notice, *rare))
             blocks.append(self._some(0.3, self._other_block) + self._paragraph())
         if self._chance(0.15):
             name, tag = self._meaningless(), self._random.choice(["section", "div"])
@@ -62,7 +66,7 @@ class Layout:
         title = self._main(self._random.choice(["h1"] * 7 + ["h2"]), self._text(1, 14)) if self._chance(0.93) else ""
         if self._chance(0.2):
             title = self._random.choice(["<header>{}</header>", '<div class="post-header">{}</div>']).format(title)
-        after = self._some(0.12, self._links, self._comments)
+        after = self._some(0.12, self._links, self._tags, self._comments)
         return self._wrapped(self._part("article", "content", title + body + after, MAIN_MARK))
 
     def _paragraph(self) -> str:
@@ -103,10 +107,14 @@ class Layout:
     def _links(self) -> str:
         return self._part("aside", "side", self._some(0.6, self._heading) + self._link_list(1, 9))
 
+    def _tags(self) -> str:
+        return self._part("footer", "frame", self._link_list(1, 2))
+
     def _sidebar(self) -> str:
         def teaser() -> str:
-            return self._element("div", f"<h4>{self._link(2, 8)}</h4>{self._prose(6, 30)}")
+            return self._element(teaser_tag, f"<h4>{self._link(2, 8)}</h4>{self._prose(6, 30)}")
 
+        teaser_tag = "article" if self._chance(self._semantic_chance / 2) else "div"
         boxes = [self._links, self._advert, self._form, lambda: self._several(2, 4, teaser)]
         boxes += [lambda: self._some(0.7, self._heading) + self._prose(8, 70)] * 2
         return self._part("aside", "side", self._several(1, 3, lambda: self._random.choice(boxes)()))
@@ -180,7 +188,8 @@ class Layout:
 
     def _name(self, role: str) -> str:
         if self._chance(self._naming_chance):
-            return f' class="{self._random.choice(ATTRIBUTE_WORDS[role].split())}"'
+            prefix = self._random.choice(["post-", "article-", "main-", "site-"]) * self._chance(0.2)
+            return f' class="{prefix}{self._random.choice(ATTRIBUTE_WORDS[role].split())}"'
         return self._meaningless() * self._chance(0.6)
 
     def _meaningless(self) -> str:

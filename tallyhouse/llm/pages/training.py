@@ -32,6 +32,9 @@ NODES_PER_PAGE = 40
 _EXAMPLES = "examples array<struct<label: double, features: array<float>>>"
 _FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor.".split()
 _ROWS_PER_TASK = 16_000
+# Splits that see only some features keep the model from resting on one sign. The trees are too few to need
+# MLlib's own checkpoints.
+_BOOSTING = dict(stepSize=0.4, minInstancesPerNode=10, featureSubsetStrategy="0.5", checkpointInterval=-1, seed=0)
 
 
 def train_extractor(
@@ -40,7 +43,7 @@ def train_extractor(
     sample_pages: int = SAMPLE_PAGES,
     layouts: int = LAYOUTS,
     nodes_per_page: int = NODES_PER_PAGE,
-    trees: int = 16,
+    trees: int = 20,
     depth: int = 6,
 ) -> None:
     """Fit a model to the ``html`` of ``pages`` and save it at ``location``, which must not exist yet.
@@ -60,9 +63,7 @@ def train_extractor(
         label = partial(_examples, nodes_per_page=nodes_per_page)
         labelled = with_computed(dealt, label, _EXAMPLES, *map(F.col, ("html", "variant", "seed")))
         examples = scratch.store(labelled.select(F.inline("examples")))
-        boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=10, seed=0)
-        # The trees are too few to need MLlib's own checkpoints.
-        boosting.setCheckpointInterval(-1)
+        boosting = GBTClassifier(maxIter=trees, maxDepth=depth, **_BOOSTING)
         boosting.fit(examples.coalesce(tasks).withColumn("features", array_to_vector("features"))).save(location)
 
 
