@@ -11,6 +11,7 @@ from tallyhouse.plans.audit import dq_audit_layers
 from tallyhouse.plans.database import run_from_database
 from tallyhouse.plans.dictionary import DESCRIBED_TABLES, data_dictionary
 from tallyhouse.plans.gold import run_debt_analysis
+from tallyhouse.quality.suite import dq_run_suite
 from tallyhouse.sources.database import in_memory_database
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import Folder, assert_matches_definition, rows_of, run_definition, user
@@ -34,6 +35,12 @@ def test_configured_rules_check_stored_tables_of_any_layer(spark, source, target
             (3, "busiest_days", "SUCCESS", False),
         ]
     assert Warehouse(spark, target).read(catalog.DQ_RESULTS).count() == 6
+    assert dq_run_suite(spark, source).isEmpty()
+    assert rows_of(dq_run_suite(spark, source, all_layers=True), "comments") == [
+        ("NULL check on bronze.bronze_users.username",),
+        ("NULL check on gold.busiest_days.activity_count",),
+        ("NULL check on gold.busiest_days.day_of_month",),
+    ]
 
 
 def test_the_dictionary_equals_a_profile_in_python(spark, dirty):
