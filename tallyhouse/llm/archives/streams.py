@@ -90,9 +90,10 @@ def map_files(listing: DataFrame, rows_of: Callable[..., Iterable[dict]], schema
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, layout)
 
-    # Without a number of partitions, Spark would go by the small size of the listing and use one task.
+    # Spark would go by the small size of the listing and use one task. It does so even when given a number
+    # of partitions, if the listing has just been shuffled by the same key.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return listing.repartition(tasks, F.col("path")).mapInArrow(in_batches, schema)
+    return listing.repartition(tasks, F.xxhash64("path")).mapInArrow(in_batches, schema)
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:

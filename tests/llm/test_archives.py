@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.archives.arc import read_records
 from tallyhouse.llm.archives.conversion import convert_to_warc
-from tallyhouse.llm.archives.streams import ArchiveError, list_archives
+from tallyhouse.llm.archives.streams import ArchiveError, list_archives, map_files
 from tallyhouse.llm.archives.warc import read_warc
 from tests.llm.support import by_id, with_extras
 from tests.support import frame, rows_of
@@ -40,7 +40,8 @@ def write(path: Path, *records: bytes) -> str:
 def test_header_lines_of_each_version(version):
     odd = record(version, "http://a.example/a b 1", b"", "19970203", "text/html; charset=x")
     archive = description(version) + record(version, "http://a.example/", TRICKY) + odd + description(3 - version)
-    _, plain, spaced, _, last = read_records(io.BytesIO(archive + record(3 - version, "dns:a", b"x", "20010203040506789")))
+    archive += record(3 - version, "dns:a", b"x", "20010203040506789")
+    _, plain, spaced, _, last = read_records(io.BytesIO(archive))
     assert (plain.ip_address, plain.content_type, plain.content) == ("192.0.2.7", "text/html", TRICKY)
     assert (spaced.url, spaced.content_type, spaced.content) == ("http://a.example/a b 1", "text/html; charset=x", b"")
     times = [str(entry.captured_at) for entry in (plain, spaced, last)]
@@ -66,7 +67,7 @@ def test_broken_archives_are_noticed(archive):
 def test_conversion_round_trip(spark, tmp_path, as_if_large):
     large, small = TRICKY.ljust(1000, b"."), TRICKY.ljust(999, b".")
     first = [("http://late.example/", large, "20000101000000"), ("http://small.example/1", small, "19990101000000")]
-    second = [("http://early.example/a b", large, "19980101000000"), ("http://small.example/2", small, "19990101000000")]
+    second = [("http://early.example/a b", large, "19980101"), ("http://small.example/2", small, "19990101000000")]
     for version, name, captures in [(1, "one.arc", first), (2, "two.arc.gz", second)]:
         responses = (record(version, url, HTTP + payload, date) for url, payload, date in captures)
         other = record(version, f"ftp://files.example/{version}", bytes(3_000_000), kind="no-type")
@@ -79,11 +80,13 @@ def test_conversion_round_trip(spark, tmp_path, as_if_large):
     assert records.where("is_intact").select("record_id").distinct().count() == 8
     rows = by_id(records.where("record_type != 'warcinfo'"), "url")
     original, revisit = rows["http://early.example/a%20b"], rows["http://late.example/"]
-    assert (original["record_type"], original["captured_at"], original["payload"]) == ("response", "1998-01-01T00:00:00Z", large)
+    assert (original["record_type"], original["payload"]) == ("response", large)
+    assert original["captured_at"] == "1998-01-01T00:00:00Z"
     assert (revisit["record_type"], revisit["refers_to"], revisit["payload"]) == ("revisit", original["record_id"], b"")
     assert (revisit["payload_digest"], revisit["http_headers"]) == (hashlib.sha1(large).hexdigest(), HTTP.decode())
     assert [rows[f"http://small.example/{number}"]["payload"] for number in (1, 2)] == [small, small]
-    assert (rows["ftp://files.example/2"]["record_type"], rows["ftp://files.example/2"]["payload_bytes"]) == ("resource", 3_000_000)
+    download = rows["ftp://files.example/2"]
+    assert (download["record_type"], download["payload_bytes"]) == ("resource", 3_000_000)
 
     written = {path: path.read_bytes() for path in folder.iterdir()}
     member = zlib.decompressobj(31).decompress(next(iter(written.values())))
@@ -107,5 +110,12 @@ def test_damaged_empty_and_repeated_input(spark, tmp_path, target):
     assert rows_of(read_warc(report), "record_type") == [("response",), ("revisit",), ("warcinfo",)]
 
 
+def test_a_short_listing_is_spread_over_all_tasks(spark, tmp_path):
+    paths = [write(tmp_path / f"{number}.arc") for number in range(40)]
+    listing = frame(spark, "path string", zip(paths)).repartition(2).distinct()
+    read = map_files(listing, lambda path: [dict(path=path)], "path string")
+    assert len(set(rows_of(read.select(F.spark_partition_id())))) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_no_archives(spark, target):
     assert read_warc(convert_to_warc(frame(spark, "path string", []), target)).count() == 0
