@@ -4,7 +4,8 @@ Every window of ``min_words`` words picks its minimiser: the place in it whose f
 seed, have the lowest hash (Roberts et al., 2004). Equal windows pick the same place, and neighbouring
 windows mostly do, so only about one suffix in eighteen is retained and yet no repeat is missed.
 
-1. Seeds are counted, and suffixes whose seed is unique are dropped.
+1. Seeds are counted, and suffixes whose seed is unique are dropped. So are those that merely repeat
+   the suffix before them, since a text with a short period has a minimiser in every period.
 2. Spark sorts the other suffixes. Comparing neighbours extends each match to the right; doing the
    same in the order of the words before them extends it to the left.
 3. A window is repeated where both extensions reach its ends. Overlapping windows join into passages.
@@ -28,11 +29,12 @@ from tallyhouse.llm.scratch import CorpusScratch
 from tallyhouse.llm.tasks import Columns, map_groups, with_computed
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.reshape import stack
 
 MIN_WORDS = 50
 BUCKET_SUFFIXES = 256
 
-_SEEDS = "seeds array<struct<seed: long, position: int>>"
+_SEEDS = "seeds array<struct<seed: long, position: int>>, runs array<struct<start: int, stop: int, is_copy: boolean>>"
 _SUFFIXES = """suffixes array<struct<
     bucket: long, is_split: boolean, position: int, least_lead: int, most_lead: int, suffix: binary, lead: binary
 >>"""
@@ -78,20 +80,20 @@ def cut_repeated_passages(
     if min_words < 2:
         raise ValueError("A passage has at least two words.")
     scratch, windows = CorpusScratch(documents.sparkSession, "passages"), _Windows(min_words)
-    suffixes = _shared_suffixes(documents, windows, bucket_suffixes, scratch)
+    texts = documents.select(_document(), "text")
+    seeds = scratch.store(with_computed(texts, partial(_seeds, windows=windows), _SEEDS, text_of()).drop("text"))
+    runs = scratch.store(seeds.select("document.*", F.inline("runs")))
+    wanted = scratch.store(_shared_places(seeds, bucket_suffixes))
+    scratch.release(seeds)
+
+    affected = texts.dropDuplicates(["document"]).join(wanted, "document")
+    read = with_computed(affected, partial(_suffixes, windows=windows), _SUFFIXES, text_of(), F.col("places"))
+    suffixes = read.select("document.*", F.inline("suffixes"))
     matches = scratch.store(map_groups(suffixes, "bucket", partial(_match, windows=windows), _MATCHES, "suffix"))
-    spans = matches.where("window IS NULL").unionByName(_across_buckets(matches), allowMissingColumns=True)
+    spans = stack([matches.where("window IS NULL"), _across_buckets(matches), runs])
     listed = F.collect_list(F.struct("start", "stop", "is_copy")).alias("spans")
     repeats = scratch.finish(spans.groupBy(F.struct("order", "variant").alias("document")).agg(listed))
-
-    rows = documents.select(_document(), F.struct("*").alias("row")).join(repeats, "document", "left")
-    is_affected = F.col("spans").isNotNull()
-    cut = with_computed(rows, _cut, _CUTS, F.when(is_affected, text_of("row.text")).otherwise(""), F.col("spans"))
-    added = ("n_repeated_words", "n_removed_words", "n_removed_chars", "removed_spans")
-    results = {name: F.col(name) for name in added}
-    text = F.when(F.col("n_removed_words") > 0, F.col("remainder")).otherwise(F.col("row.text"))
-    passed = {name: F.col("row")[name] for name in documents.columns if name.lower() not in results}
-    return cut.select(*(column.alias(name) for name, column in (passed | {"text": text} | results).items()))
+    return _with_cuts(documents, repeats)
 
 
 def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -114,25 +116,15 @@ def _document() -> Column:
     return F.struct(document_order().alias("order"), F.xxhash64("text").alias("variant")).alias("document")
 
 
-def _shared_suffixes(
-    documents: DataFrame, windows: _Windows, bucket_suffixes: int, scratch: CorpusScratch
-) -> DataFrame:
-    """The retained suffixes whose seed occurs more than once, each with its bucket and its words."""
-    texts = documents.select(_document(), "text")
-    seeded = with_computed(texts, partial(_seeds, windows=windows), _SEEDS, text_of())
-    seeds = scratch.store(seeded.select("document", "seeds"))
+def _shared_places(seeds: DataFrame, bucket_suffixes: int) -> DataFrame:
+    """Each document's retained ``places`` whose seed occurs more than once, with the bucket of each."""
     places = seeds.select("document.*", F.inline("seeds"))
     shared = places.groupBy("seed").count().where("count > 1")
     parts = F.ceil(F.col("count") / bucket_suffixes)
     bucket = F.xxhash64("seed", F.pmod(F.xxhash64("order", "variant", "position"), parts))
     place = F.struct("position", bucket.alias("bucket"), (parts > 1).alias("is_split"))
     by_document = lookup(places, shared, "seed", how="inner").groupBy(F.struct("order", "variant").alias("document"))
-    wanted = scratch.store(by_document.agg(F.collect_set(place).alias("places")))
-    scratch.release(seeds)
-
-    affected = texts.dropDuplicates(["document"]).join(wanted, "document")
-    read = with_computed(affected, partial(_suffixes, windows=windows), _SUFFIXES, text_of(), F.col("places"))
-    return read.select("document.*", F.inline("suffixes"))
+    return by_document.agg(F.collect_set(place).alias("places"))
 
 
 def _across_buckets(matches: DataFrame) -> DataFrame:
@@ -143,6 +135,18 @@ def _across_buckets(matches: DataFrame) -> DataFrame:
     return repeated.select("order", "variant", "start", "stop", (F.col("place") != F.col("first")).alias("is_copy"))
 
 
+def _with_cuts(documents: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Apply each document's ``spans``. A text that has none is not sent to Python."""
+    rows = documents.select(_document(), F.struct("*").alias("row")).join(repeats, "document", "left")
+    is_affected = F.col("spans").isNotNull()
+    cut = with_computed(rows, _cut, _CUTS, F.when(is_affected, text_of("row.text")).otherwise(""), F.col("spans"))
+    added = ("n_repeated_words", "n_removed_words", "n_removed_chars", "removed_spans")
+    results = {name: F.col(name) for name in added}
+    text = F.when(F.col("n_removed_words") > 0, F.col("remainder")).otherwise(F.col("row.text"))
+    passed = {name: F.col("row")[name] for name in documents.columns if name.lower() not in results}
+    return cut.select(*(column.alias(name) for name, column in (passed | {"text": text} | results).items()))
+
+
 def _minimisers(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places that some window picks, with the fewest and the most words by which such a window leads."""
     seeds = np.arange(max(len(words) - windows.seed_words + 1, 0))
@@ -160,10 +164,23 @@ def _minimisers(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarray
 
 
 def _seeds(texts: pa.Array, windows: _Windows) -> Columns:
+    """The seeds of the retained suffixes, and the ``runs`` in which each suffix matches the one before it."""
     words = Words(texts)
-    places, _, _ = _minimisers(words, windows)
+    places, least_lead, most_lead = _minimisers(words, windows)
+    starts, lengths, periods = places - most_lead, windows.words + most_lead - least_lead, np.diff(places, prepend=0)
+    periods[run_starts(words.owners[places]) | (periods > words.within_text(starts))] = 0
+    repeats = (periods > 0) & (words.ngram_hashes(starts, lengths) == words.ngram_hashes(starts - periods, lengths))
+    copies, originals = (merged_spans(at[repeats], (at + lengths)[repeats]) for at in (starts, starts - periods))
+    starts, stops = map(np.concatenate, zip(copies, originals))
+    in_order, own_starts = np.argsort(starts), words.within_text(starts)
+    runs = structs(start=own_starts, stop=own_starts + stops - starts, is_copy=np.arange(len(starts)) < len(copies[0]))
+
+    places = places[~repeats]
     hashes = words.ngram_hashes(places, windows.seed_words).view(np.int64)
-    return dict(seeds=lists(words.owners[places], len(texts), structs(seed=hashes, position=words.within_text(places))))
+    return dict(
+        seeds=lists(words.owners[places], len(texts), structs(seed=hashes, position=words.within_text(places))),
+        runs=lists(words.owners[starts[in_order]], len(texts), runs.take(in_order)),
+    )
 
 
 def _suffixes(texts: pa.Array, wanted: pa.Array, windows: _Windows) -> Columns:
@@ -215,7 +232,7 @@ def _match(suffixes: pa.RecordBatch, windows: _Windows) -> Columns:
         undecided.append((rows, np.full(len(rows), lead), content @ weights + np.uint64(lead)))
 
     rows, leads, hashes = map(np.concatenate, zip(*undecided))
-    copies, originals = _runs(is_copy), _runs(is_original)
+    copies, originals = _stretches(is_copy), _stretches(is_original)
     rows, least, most = map(np.concatenate, zip(copies, originals, (rows, leads, leads)))
     is_decided = np.arange(len(rows)) < len(rows) - len(hashes)
     return dict(
@@ -236,8 +253,8 @@ def _common_words(rows: np.ndarray, bucket: np.ndarray) -> np.ndarray:
     return np.where(run_starts(bucket), -1, common)
 
 
-def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, the first and the last column of each horizontal run of set flags."""
+def _stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the first and the last column of each horizontal stretch of set flags."""
     rows, edges = np.nonzero(np.diff(flags, axis=1, prepend=False, append=False))
     return rows[::2], edges[::2], edges[1::2] - 1
 

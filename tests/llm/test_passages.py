@@ -56,8 +56,17 @@ def test_cuts_equal_brute_force(spark, as_if_large, length, vocabulary, bucket_s
 def test_fifty_words_go_and_forty_nine_stay_even_in_a_very_long_text(spark):
     long = prose(1, 250_000)
     texts = [" ".join(words) for words in (long, ["x", *long[-50:], "y"], ["x", *long[1000:1049], "y"])]
+    texts.append("tick tock " * 1_000_000)
     result = cut_repeated_passages(corpus(spark, texts))
-    assert rows_of(result, "doc_id", "text") == [(0, texts[0]), (1, "x y"), (2, texts[2])]
+    assert rows_of(result, "doc_id", "text") == [(0, texts[0]), (1, "x y"), (2, texts[2]), (3, "tick tock ")]
+
+
+def test_periodic_texts_equal_brute_force(spark):
+    random = Random(9)
+    cycles = [prose(period, period) * (150 // period) for period in (1, 2, 3, 7, 20, 34, 35, 36, 60)]
+    texts = [prose(random.random(), 3) + cycle[random.randrange(9) : end] for cycle in cycles for end in (52, 70, 150)]
+    texts = [" ".join(words * random.choice([1, 2])) for words in random.sample(texts, len(texts))]
+    assert_equals_brute_force(cut_repeated_passages(corpus(spark, texts)), dict(enumerate(texts)), 50)
 
 
 def test_filter_handles_odd_ids_and_clashing_columns(spark):
