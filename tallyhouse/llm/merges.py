@@ -6,6 +6,10 @@ encoded independently and their tokens concatenated. Fragments are shorter than
 often, so there are fewer of them to merge, in fewer steps.
 """
 
+import heapq
+from functools import cached_property
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -18,6 +22,8 @@ BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(enumerate(sorted(set(range(
 # No UTF-8 text has this byte, so as a word it can stand for an added token.
 PLACEHOLDER = b"\xff"
 ID_BYTES = 4
+# A step reads a whole fragment, so one that needs more steps than this is finished on its own.
+_JOINT_STEPS = 40
 
 
 def as_bytes(token: str) -> bytes:
@@ -71,7 +77,9 @@ class Merges:
         symbols, offsets = packed.view(np.int32).astype(np.int64), offsets // ID_BYTES
         places, owners = np.arange(len(symbols)), np.repeat(np.arange(len(fragments)), np.diff(offsets))
         tokens, no_rank = np.full(len(symbols), -1, np.int32), len(self._pairs)
-        while len(places):
+        for _ in range(_JOINT_STEPS):
+            if not len(places):
+                break
             starts = np.flatnonzero(run_starts(owners))
             ranks = self._pairs.get_indexer(symbols << 32 | np.roll(symbols, -1))
             ranks[ranks < 0] = ranks[starts - 1] = no_rank
@@ -83,9 +91,31 @@ class Merges:
             symbols[lefts], goes_on[lefts + 1] = self._merged[ranks[lefts]], False
             left_over = np.flatnonzero(goes_on)
             symbols, places, owners = symbols[left_over], places[left_over], owners[left_over]
+        for start, stop in pairwise([*np.flatnonzero(run_starts(owners)), len(owners)]):
+            tokens[places[start:stop]] = self._merge_one(symbols[start:stop].tolist())
         filled = np.flatnonzero(tokens >= 0)
         return binaries(tokens[filled].view(np.uint8), np.searchsorted(filled, offsets) * ID_BYTES)
 
+    def _merge_one(self, symbols: list[int]) -> list[int]:
+        """Merge a long fragment with a heap of its pairs. A symbol that has been merged away becomes -1."""
+        ids, ranks = [*symbols, -1], self._ranks
+        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
+        waiting = sorted((ranks[pair], place) for place, pair in enumerate(pairwise(ids)) if pair in ranks)
+        while waiting:
+            rank, place = heapq.heappop(waiting)
+            right = after[place]
+            if ranks.get((ids[place], ids[right])) == rank:
+                ids[place], ids[right] = int(self._merged[rank]), -1
+                after[place], before[after[right]] = after[right], place
+                for left, right in ((before[place], place), (place, after[place])):
+                    if (pair := (ids[left], ids[right])) in ranks:
+                        heapq.heappush(waiting, (ranks[pair], left))
+        return ids[:-1]
+
+    @cached_property
+    def _ranks(self) -> dict[tuple[int, int], int]:
+        return {divmod(pair, 1 << 32): rank for rank, pair in enumerate(self._pairs.tolist())}
+
 
 def _without_overlap(lefts: np.ndarray) -> np.ndarray:
     """Of pairs at consecutive places, as in ``aaaa``, every other one from the left."""

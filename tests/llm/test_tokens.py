@@ -30,7 +30,8 @@ AWKWARD = [
 def awkward_texts() -> list[str | None]:
     random = Random(8)
     mixed = ["".join(random.choices(AWKWARD, k=random.randint(1, 25))) for _ in range(1500)]
-    return [*ODD_TEXTS, *mixed, "ab" * 100_000, " ".join(prose(1, 200_000, 5000))]
+    long_word = "".join(random.choices("etaoinsr", k=100_000))
+    return [*ODD_TEXTS, long_word[:3000], *mixed, long_word, "ab" * 100_000, " ".join(prose(1, 200_000, 5000))]
 
 
 def library(name: str) -> Tokenizer:
