@@ -30,7 +30,8 @@ LAYOUTS = 1600
 NODES_PER_PAGE = 40
 
 _EXAMPLES = "examples array<struct<label: double, features: array<float>>>"
-_FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor.".split()
+_FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor."
+_POOL_WORDS, _LONGEST_WORD = 500, 40
 _ROWS_PER_TASK = 16_000
 # Splits that see only some features keep the model from resting on one sign. The trees are too few to need
 # MLlib's own checkpoints.
@@ -55,25 +56,36 @@ def train_extractor(
     with Scratch(pages.sparkSession, "extractor") as scratch:
         lowest = pages.select(text_of("html").alias("html")).orderBy(F.xxhash64("html")).limit(sample_pages)
         blank = pages.sparkSession.range(1).select(F.lit(""))
-        sample, size = scratch.store_and_measure(lowest.union(blank).distinct(), F.count("*"))
-        variants = sample.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(-(-layouts // size)))))
-        seeded = variants.withColumn("seed", F.xxhash64("html", "variant"))
+        pooled = with_computed(lowest.union(blank).distinct(), _word_pools, "words string", F.col("html"))
+        sample, size = scratch.store_and_measure(pooled.withColumn("page", F.xxhash64("html")), F.count("*"))
+        variants = sample.select("words", "page", F.explode(F.sequence(F.lit(1), F.lit(-(-layouts // size)))))
+        sources = sample.select("html", "page", F.lit(0)).union(variants).toDF("content", "page", "variant")
         tasks = -(-(size + layouts) * nodes_per_page // _ROWS_PER_TASK)
-        dealt = seeded.repartition(tasks, "seed").sortWithinPartitions("seed")
+        dealt = sources.withColumn("seed", F.xxhash64("page", "variant")).repartition(tasks, "seed")
         label = partial(_examples, nodes_per_page=nodes_per_page)
-        labelled = with_computed(dealt, label, _EXAMPLES, *map(F.col, ("html", "variant", "seed")))
+        inputs = map(F.col, ("content", "variant", "seed"))
+        labelled = with_computed(dealt.sortWithinPartitions("seed"), label, _EXAMPLES, *inputs)
         examples = scratch.store(labelled.select(F.inline("examples")))
         boosting = GBTClassifier(maxIter=trees, maxDepth=depth, **_BOOSTING)
         boosting.fit(examples.coalesce(tasks).withColumn("features", array_to_vector("features"))).save(location)
 
 
-def _examples(pages: pa.Array, variants: pa.Array, seeds: pa.Array, nodes_per_page: int) -> Columns:
-    """Labelled nodes of each page itself (variant 0), or of one layout of its words."""
+def _word_pools(pages: pa.Array) -> Columns:
+    """Words from all over each page for its layouts, few and short enough to keep those small."""
+
+    def pool(page: str) -> str:
+        words = [word for text in Forest([page]).texts for word in text.split() if len(word) <= _LONGEST_WORD]
+        return " ".join(words[:: len(words) // _POOL_WORDS + 1]) or _FILLER
+
+    return dict(words=list(map(pool, pages.to_pylist())))
+
+
+def _examples(contents: pa.Array, variants: pa.Array, seeds: pa.Array, nodes_per_page: int) -> Columns:
+    """Labelled nodes of a page itself (variant 0), or of one layout of its words."""
     seeds = seeds.to_pylist()
-    words = {page: " ".join(Forest([page]).texts).split() or _FILLER for page in pages.unique().to_pylist()}
     forest = Forest(
-        Layout(words[page], seed).html() if variant else page
-        for page, variant, seed in zip(pages.to_pylist(), variants.to_pylist(), seeds)
+        Layout(content.split(), seed).html() if variant else content
+        for content, variant, seed in zip(contents.to_pylist(), variants.to_pylist(), seeds)
     )
     features = node_features(forest)
     is_main, is_other = _labelled_runs(forest, features)
@@ -86,7 +98,7 @@ def _examples(pages: pa.Array, variants: pa.Array, seeds: pa.Array, nodes_per_pa
     matrix = np.column_stack([values[chosen] for values in features.values()]).astype(np.float32)
     rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), len(features))
     examples = structs(label=holds_main[chosen].astype(float), features=rows)
-    return dict(examples=lists(forest.pages[chosen], len(pages), examples))
+    return dict(examples=lists(forest.pages[chosen], len(contents), examples))
 
 
 def _labelled_runs(forest: Forest, features: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -146,7 +146,8 @@ def test_repeated_rows_and_clashing_columns(spark, model):
     assert rows_of(extracted, "page_id", "text", "n_chars", "features") == [(None, FIRST, len(FIRST), "features")] * 2
 
 
-def test_empty_table(spark, target):
-    pages = frame(spark, "html string", [])
+@pytest.mark.parametrize("rows", [[], [(None,), ("word " * 500_000 + "x" * 1_000_000,)]], ids=["empty", "odd"])
+def test_training_on_tables_with_nothing_to_learn_from(spark, target, rows):
+    pages = frame(spark, "html string", rows)
     train_extractor(pages, target, layouts=20, trees=2, depth=2)
-    assert extract_main_text(pages, NodeScorer.load(spark, target)).count() == 0
+    assert extract_main_text(pages, NodeScorer.load(spark, target)).toArrow().num_rows == len(rows)
