@@ -1,8 +1,6 @@
 """Remove passages that a corpus repeats, by a sparse suffix array.
 
-Every window of ``min_words`` words picks its minimiser: the place in it whose first few words, the
-seed, have the lowest hash (Roberts et al., 2004). Equal windows pick the same place, and neighbouring
-windows mostly do, so only about one suffix in eighteen is retained and yet no repeat is missed.
+Only the suffixes at minimisers are retained, and each is known at first by its seed, its first few words.
 
 1. Seeds are counted, and suffixes whose seed is unique are dropped. So are those that merely repeat
    the suffix before them, since a text with a short period has a minimiser in every period.
@@ -14,7 +12,6 @@ The suffixes of a frequent seed are spread over several buckets. The windows tha
 a bucket are afterwards matched across buckets by their hashes.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -23,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binaries, lists, merged_spans, offsets_of, raw_bytes, run_starts, structs, totals
+from tallyhouse.llm.arrays import binaries, lists, merged_spans, offsets_of, structs, totals
 from tallyhouse.llm.columns import document_order, text_of
 from tallyhouse.llm.scratch import CorpusScratch
+from tallyhouse.llm.sparse_suffixes import MATCHES, SEEDS, SUFFIXES, Windows, find_seeds, match_suffixes, read_suffixes
 from tallyhouse.llm.tasks import Columns, map_groups, with_computed
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.joins import lookup
@@ -34,32 +32,12 @@ from tallyhouse.operators.reshape import stack
 MIN_WORDS = 50
 BUCKET_SUFFIXES = 256
 
-_SEEDS = "seeds array<struct<seed: long, position: int>>, runs array<struct<start: int, stop: int, is_copy: boolean>>"
-_SUFFIXES = """suffixes array<struct<
-    bucket: long, is_split: boolean, position: int, least_lead: int, most_lead: int, suffix: binary, lead: binary
->>"""
-_MATCHES = "order long, variant long, start int, stop int, is_copy boolean, seed long, window long"
 _CUTS = """
     remainder string, n_repeated_words long, n_removed_words long, n_removed_chars long,
     removed_spans array<struct<start: long, stop: long>>
 """
 
 
-@dataclass(frozen=True)
-class _Windows:
-    """The shape of a window: it holds its seed after at most ``longest_lead`` other words."""
-
-    words: int
-
-    @property
-    def seed_words(self) -> int:
-        return max(self.words // 3, 1)
-
-    @property
-    def longest_lead(self) -> int:
-        return self.words - self.seed_words
-
-
 def cut_repeated_passages(
     documents: DataFrame, min_words: int = MIN_WORDS, bucket_suffixes: int = BUCKET_SUFFIXES
 ) -> DataFrame:
@@ -79,17 +57,17 @@ def cut_repeated_passages(
     """
     if min_words < 2:
         raise ValueError("A passage has at least two words.")
-    scratch, windows = CorpusScratch(documents.sparkSession, "passages"), _Windows(min_words)
+    scratch, windows = CorpusScratch(documents.sparkSession, "passages"), Windows(min_words)
     texts = documents.select(_document(), "text")
-    seeds = scratch.store(with_computed(texts, partial(_seeds, windows=windows), _SEEDS, text_of()).drop("text"))
+    seeds = scratch.store(with_computed(texts, partial(find_seeds, windows=windows), SEEDS, text_of()).drop("text"))
     runs = scratch.store(seeds.select("document.*", F.inline("runs")))
     wanted = scratch.store(_shared_places(seeds, bucket_suffixes))
     scratch.release(seeds)
 
     affected = texts.dropDuplicates(["document"]).join(wanted, "document")
-    read = with_computed(affected, partial(_suffixes, windows=windows), _SUFFIXES, text_of(), F.col("places"))
+    read = with_computed(affected, partial(read_suffixes, windows=windows), SUFFIXES, text_of(), F.col("places"))
     suffixes = read.select("document.*", F.inline("suffixes"))
-    matches = scratch.store(map_groups(suffixes, "bucket", partial(_match, windows=windows), _MATCHES, "suffix"))
+    matches = scratch.store(map_groups(suffixes, "bucket", partial(match_suffixes, windows=windows), MATCHES, "suffix"))
     spans = stack([matches.where("window IS NULL"), _across_buckets(matches), runs])
     listed = F.collect_list(F.struct("start", "stop", "is_copy")).alias("spans")
     repeats = scratch.finish(spans.groupBy(F.struct("order", "variant").alias("document")).agg(listed))
@@ -147,118 +125,6 @@ def _with_cuts(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     return cut.select(*(column.alias(name) for name, column in (passed | {"text": text} | results).items()))
 
 
-def _minimisers(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places that some window picks, with the fewest and the most words by which such a window leads."""
-    seeds = np.arange(max(len(words) - windows.seed_words + 1, 0))
-    # With the place in the lower half of the number, the leftmost of equal seeds is the lowest.
-    lowest = words.ngram_hashes(seeds, windows.seed_words) >> 32 << 32 | seeds.astype(np.uint64)
-    covered = 1
-    while covered <= windows.longest_lead:
-        step = min(covered, windows.longest_lead + 1 - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    starts = np.flatnonzero(words.remaining >= windows.words)
-    picks = (lowest[starts] & 0xFFFFFFFF).astype(np.int64)
-    is_first = run_starts(picks)
-    places = picks[is_first]
-    return places, places - starts[np.roll(is_first, -1)], places - starts[is_first]
-
-
-def _seeds(texts: pa.Array, windows: _Windows) -> Columns:
-    """The seeds of the retained suffixes, and the ``runs`` in which each suffix matches the one before it."""
-    words = Words(texts)
-    places, least_lead, most_lead = _minimisers(words, windows)
-    starts, lengths, periods = places - most_lead, windows.words + most_lead - least_lead, np.diff(places, prepend=0)
-    periods[run_starts(words.owners[places]) | (periods > words.within_text(starts))] = 0
-    repeats = (periods > 0) & (words.ngram_hashes(starts, lengths) == words.ngram_hashes(starts - periods, lengths))
-    copies, originals = (merged_spans(at[repeats], (at + lengths)[repeats]) for at in (starts, starts - periods))
-    starts, stops = map(np.concatenate, zip(copies, originals))
-    in_order, own_starts = np.argsort(starts), words.within_text(starts)
-    runs = structs(start=own_starts, stop=own_starts + stops - starts, is_copy=np.arange(len(starts)) < len(copies[0]))
-
-    places = places[~repeats]
-    hashes = words.ngram_hashes(places, windows.seed_words).view(np.int64)
-    return dict(
-        seeds=lists(words.owners[places], len(texts), structs(seed=hashes, position=words.within_text(places))),
-        runs=lists(words.owners[starts[in_order]], len(texts), runs.take(in_order)),
-    )
-
-
-def _suffixes(texts: pa.Array, wanted: pa.Array, windows: _Windows) -> Columns:
-    """The words from each wanted place on, and those before it backwards, as far as its windows reach."""
-    words, entries = Words(texts), wanted.flatten()
-    owners = pc.list_parent_indices(wanted).to_numpy()
-    places = words.offsets[owners] + entries.field("position").to_numpy()
-    picked, *leads = _minimisers(words, windows)
-    least_lead, most_lead = (lead[np.searchsorted(picked, places)] for lead in leads)
-    padded = np.pad((words.hashes >> 32).astype(np.uint32), windows.words)
-    spans = np.lib.stride_tricks.sliding_window_view(padded, windows.words)
-
-    def packed(rows: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        rows = np.where(np.arange(rows.shape[1]) < lengths[:, None], rows, 0)
-        return binaries(rows.reshape(-1).view(np.uint8), np.arange(len(rows) + 1) * rows.shape[1] * rows.itemsize)
-
-    suffixes = structs(
-        **{name: entries.field(name) for name in ("bucket", "is_split", "position")},
-        least_lead=least_lead,
-        most_lead=most_lead,
-        suffix=packed(spans[places + windows.words], windows.words - least_lead),
-        lead=packed(spans[places, : -windows.longest_lead - 1 : -1], most_lead),
-    )
-    return dict(suffixes=lists(owners, len(texts), suffixes))
-
-
-def _match(suffixes: pa.RecordBatch, windows: _Windows) -> Columns:
-    """The repeated spans that sorted suffixes show, and the windows that other buckets may hold as well."""
-    count = suffixes.num_rows
-    names = ("bucket", "order", "variant", "position", "least_lead", "most_lead", "is_split")
-    bucket, order, variant, position, least_lead, most_lead, is_split = (np.asarray(suffixes[name]) for name in names)
-    after, before = (raw_bytes(suffixes[name])[0].view(np.uint32).reshape(count, -1) for name in ("suffix", "lead"))
-    backwards = pc.sort_indices(suffixes, [("bucket", "ascending"), ("lead", "ascending")]).to_numpy()
-    right, left = _common_words(after, bucket), _common_words(before[backwards], bucket[backwards])
-    in_corpus_order, backward_rank = np.lexsort((position, variant, order)), np.argsort(backwards)
-
-    # One column for each window of a suffix, by the number of words that it has before the seed.
-    is_copy, is_original = (np.zeros((count, windows.longest_lead + 1), bool) for _ in range(2))
-    weights = np.random.default_rng(0).integers(0, 2**64, windows.words, np.uint64) | 1
-    undecided = []
-    for lead in range(windows.longest_lead + 1):
-        rows = in_corpus_order[((least_lead <= lead) & (lead <= most_lead))[in_corpus_order]]
-        same_words = np.cumsum(right < windows.words - lead) * (count + 1) + np.cumsum(left < lead)[backward_rank]
-        _, firsts, occurrences = np.unique(same_words[rows], return_index=True, return_counts=True)
-        is_copy[np.delete(rows, firsts), lead] = True
-        is_original[rows[firsts[occurrences > 1]], lead] = True
-        rows = rows[firsts][is_split[rows[firsts]]]
-        content = np.hstack([before[rows, :lead], after[rows, : windows.words - lead]])
-        undecided.append((rows, np.full(len(rows), lead), content @ weights + np.uint64(lead)))
-
-    rows, leads, hashes = map(np.concatenate, zip(*undecided))
-    copies, originals = _stretches(is_copy), _stretches(is_original)
-    rows, least, most = map(np.concatenate, zip(copies, originals, (rows, leads, leads)))
-    is_decided = np.arange(len(rows)) < len(rows) - len(hashes)
-    return dict(
-        order=order[rows],
-        variant=variant[rows],
-        start=position[rows] - most,
-        stop=position[rows] - least + windows.words,
-        is_copy=np.arange(len(rows)) < len(copies[0]),
-        seed=(after[:, : windows.seed_words] @ weights[-windows.seed_words :]).view(np.int64)[rows] * ~is_decided,
-        window=pa.array(np.pad(hashes.view(np.int64), (is_decided.sum(), 0)), mask=is_decided),
-    )
-
-
-def _common_words(rows: np.ndarray, bucket: np.ndarray) -> np.ndarray:
-    """How many first words each row has in common with the one before it; -1 at the start of a bucket."""
-    differs = rows != np.roll(rows, 1, axis=0)
-    common = np.where(differs.any(axis=1), differs.argmax(axis=1), rows.shape[1])
-    return np.where(run_starts(bucket), -1, common)
-
-
-def _stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, the first and the last column of each horizontal stretch of set flags."""
-    rows, edges = np.nonzero(np.diff(flags, axis=1, prepend=False, append=False))
-    return rows[::2], edges[::2], edges[1::2] - 1
-
-
 def _cut(texts: pa.Array, spans: pa.Array) -> Columns:
     words, count, listed = Words(texts), len(texts), spans.flatten()
     first_words = words.offsets[pc.list_parent_indices(spans).to_numpy()]
