@@ -48,7 +48,7 @@ class Layout:
         return page
 
     def _article(self) -> str:
-        count = self._random.choice([1, 1, 2, 3, 5, 8, 14])
+        count = self._random.choice([1, 1, 2, 2, 3, 5, 8, 14, 25, 80])
         has_insets = self._chance(0.5)
         blocks, rare = [self._paragraph()], (self._form, self._hidden)
         for _ in range(count - 1):

@@ -93,8 +93,14 @@ def _examples(contents: pa.Array, variants: pa.Array, seeds: pa.Array, nodes_per
     is_known = (holds_main | (forest.below(is_other) == features["runs"])) & (features["runs"] > 0)
     known = np.flatnonzero(is_known)
     by_page = np.split(known, np.searchsorted(known, forest.roots[1:]))
-    shuffled = (np.random.default_rng(abs(seed)).permutation(nodes) for nodes, seed in zip(by_page, seeds))
-    chosen = np.concatenate([nodes[:nodes_per_page] for nodes in shuffled])
+    commonness = features["alike_siblings"] * features["alike_siblings"][forest.parents]
+
+    def drawn(nodes: np.ndarray, seed: int) -> np.ndarray:
+        """A node with few like it is drawn sooner, or the paragraphs of a long article would crowd out its title."""
+        lots = np.random.default_rng(abs(seed)).random(len(nodes)) * commonness[nodes]
+        return nodes[np.argsort(lots)[:nodes_per_page]]
+
+    chosen = np.concatenate(list(map(drawn, by_page, seeds)))
     matrix = np.column_stack([values[chosen] for values in features.values()]).astype(np.float32)
     rows = pa.FixedSizeListArray.from_arrays(matrix.ravel(), len(features))
     examples = structs(label=holds_main[chosen].astype(float), features=rows)
