@@ -9,7 +9,6 @@ from tallyhouse.catalog import WIDE
 from tallyhouse.functions import money
 from tallyhouse.functions.dates import month_number, wall_clock
 from tallyhouse.silver.tables import Silver
-from tallyhouse.silver.wide import build_wide
 from tallyhouse.sources.progress import StagedUpdate
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse, in_partitions, partitions_of, with_audit

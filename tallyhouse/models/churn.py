@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, shift_month
 from tallyhouse.models.store import save_model
-from tallyhouse.operators.reshape import constant_rows
 from tallyhouse.silver.subsets import timed_user_activities
 from tallyhouse.silver.tables import Silver
 from tallyhouse.sources.scratch import Scratch, materialize, tidy

@@ -17,7 +17,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.monitor import stream_dq_monitor
 from tallyhouse.streaming.runner import Schedule
 from tallyhouse.streaming.seen import SeenRows
-from tests.support import activity, assert_matches_definition, creation_of, entry, failing_write, rows_of
+from tests.support import activity, assert_matches_definition, entry, failing_write, rows_of
 
 INPUTS = dict(
     stream_bronze_ingest=[catalog.SOURCE_DOCS],
