@@ -26,6 +26,8 @@ ROWS_WITHOUT_INPUT = dict(
     run_expense_patterns=3,
     publish_gold_jdbc=12,
     dq_default_rules=19,
+    dq_audit_layers=11,
+    data_dictionary=116,
     parse_failure_profile=9,
     declared_width_check=18,
     timestamp_consistency=4,
