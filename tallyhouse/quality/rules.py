@@ -71,7 +71,8 @@ class Rule:
 
     @property
     def comment(self) -> str:
-        return f"{self.type} check on {LAYER_OF[self.table]}.{self.table.name}.{self.target}"
+        layer = f"{LAYER_OF[self.table]}." if self.table in LAYER_OF else ""
+        return f"{self.type} check on {layer}{self.table.name}.{self.target}"
 
     def defect(self, schema: StructType) -> str | None:
         """Why the rule cannot be run on rows of this schema; None if it can."""
