@@ -60,10 +60,9 @@ def drop_near_duplicates(
     scratch = CorpusScratch(documents.sparkSession, "jaccard")
     texts = _grouped_texts(documents, similarity, cell_sets, scratch)
     place = F.struct(document_order().alias("order"), digest_of(text_of()).alias("digest")).alias("place")
-    places = documents.select(place).withColumn("digest", F.col("place.digest"))
-    losers = lookup(places, texts, "digest", how="inner").where(F.col("place") != F.col("first_place"))
-    rows = documents.select(place, F.struct("*").alias("row")).dropDuplicates(["place"])
-    return rows.join(scratch.finish(losers.select("place").distinct()), "place", "left_anti").select("row.*")
+    winners = texts.where("is_first").select(F.struct("order", "digest").alias("place"), "is_first")
+    rows = documents.select(place, F.struct("*").alias("row")).dropDuplicates(["place"]).join(winners, "place", "left")
+    return rows.where(F.col("is_first") | ~text_of("row.text").rlike(r"\S")).select("row.*")
 
 
 def similar_pairs(
@@ -81,7 +80,7 @@ def similar_pairs(
     find = partial(_pairs_in_cells, percent=similarity.percent)
     cells = _with_sets(_prefix_cells(sets, similarity, cell_sets, scratch), sets)
     pairs = map_groups(cells, "cell", find, "one long, other long, n_shared long", "lowest", "size").distinct()
-    named = texts.join(_first_ids(documents), "digest").select("node", "size", "representative_id")
+    named = texts.select("node", "size", "representative_id")
     for end in ("one", "other"):
         pairs = lookup(pairs, named.toDF(end, f"{end}_size", f"{end}_id"), end)
     ids = F.sort_array(F.array("one_id", "other_id"))
@@ -91,20 +90,15 @@ def similar_pairs(
 
 
 def _grouped_texts(documents: DataFrame, similarity: Similarity, cell_sets: int, scratch: CorpusScratch) -> DataFrame:
-    """A row for each text with words, that tells its group's lowest id and first row."""
+    """A row for each text with words, that tells its group's lowest id and whether it ``is_first`` in it."""
     texts = distinct_texts(documents, similarity, scratch)
     labels = _connect(candidate_sets(documents, texts, similarity, scratch), similarity, cell_sets, scratch)
-    named = texts.where("size > 0").select("digest", "node", "size").join(_first_ids(documents), "digest")
+    named = texts.where("size > 0").drop("probes")
     labelled = scratch.store(named.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    firsts = labelled.groupBy("label").agg(
-        F.min("representative_id").alias("component_id"), F.min(F.struct("order", "digest")).alias("first_place")
-    )
-    return scratch.finish(lookup(labelled, firsts, "label").drop("node", "label", "order"))
-
-
-def _first_ids(documents: DataFrame) -> DataFrame:
-    copies = documents.groupBy(digest_of(text_of()).alias("digest"))
-    return copies.agg(F.min("doc_id").alias("representative_id"), F.min(document_order()).alias("order"))
+    place, lowest_id = F.struct("order", "digest"), F.min("representative_id").alias("component_id")
+    firsts = labelled.groupBy("label").agg(lowest_id, F.min(place).alias("first"))
+    grouped = lookup(labelled, firsts, "label").withColumn("is_first", place == F.col("first"))
+    return scratch.finish(grouped.drop("node", "label", "first"))
 
 
 def _connect(sets: DataFrame, similarity: Similarity, cell_sets: int, scratch: CorpusScratch) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import lists, offsets_of, ranges, run_starts
-from tallyhouse.llm.columns import digest_of, text_of
+from tallyhouse.llm.columns import digest_of, document_order, text_of
 from tallyhouse.llm.scratch import CorpusScratch
 from tallyhouse.llm.tasks import Columns, with_computed
 from tallyhouse.llm.words import Words
@@ -56,12 +56,17 @@ def distinct_texts(documents: DataFrame, similarity: Similarity, scratch: Corpus
     """A row for each text: its ``digest``, a ``node`` number, its set's ``size`` and its ``probes``.
 
     The probes are its shingles in a fixed part of the hash range, so every text that has such a
-    shingle has it as a probe.
+    shingle has it as a probe. ``representative_id`` and ``order`` are those of its first document.
     """
     share = min(1.0, _PROBE_MARGIN * max(100 - similarity.percent, 5) / 100)
-    texts = documents.select("text", digest_of(text_of()).alias("digest"))
+    texts = documents.select("doc_id", "text", digest_of(text_of()).alias("digest"))
     probed = with_computed(texts, partial(_shingle_sets, length=similarity.words, share=share), _SETS, text_of())
-    distinct = probed.select("digest", "size", F.col("shingles").alias("probes")).dropDuplicates(["digest"])
+    distinct = probed.groupBy("digest").agg(
+        F.min("doc_id").alias("representative_id"),
+        F.min(document_order()).alias("order"),
+        F.first("size").alias("size"),
+        F.first("shingles").alias("probes"),
+    )
     return scratch.store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
 
