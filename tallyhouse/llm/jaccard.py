@@ -111,7 +111,8 @@ def _connect(sets: DataFrame, similarity: Similarity, cell_sets: int, scratch: C
         return merged.withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
     sets = sets.withColumn("label", F.col("node"))
-    sets = scratch.store(relabelled(sets, _extreme_cells(sets, cell_sets)))
+    # The first pass loses nothing by small cells, and those spread a large group more evenly over the tasks.
+    sets = scratch.store(relabelled(sets, _extreme_cells(sets, max(cell_sets // 4, 2))))
     # A large group is a block of its own, so that its sets need not visit each other to meet one outsider.
     large = sets.groupBy("label").count().where(F.col("count") > cell_sets)
     block = F.when(F.col("count").isNull(), F.array_min("shingles")).otherwise(F.xxhash64("label"))
