@@ -59,9 +59,9 @@ def drop_near_duplicates(
     """
     scratch = CorpusScratch(documents.sparkSession, "jaccard")
     texts = _grouped_texts(documents, similarity, cell_sets, scratch)
-    place = F.struct(document_order().alias("order"), digest_of(text_of()).alias("digest")).alias("place")
-    winners = texts.where("is_first").select(F.struct("order", "digest").alias("place"), "is_first")
-    rows = documents.select(place, F.struct("*").alias("row")).dropDuplicates(["place"]).join(winners, "place", "left")
+    place = ["order", "digest"]
+    rows = documents.select(document_order(), digest_of(text_of()), F.struct("*")).toDF(*place, "row")
+    rows = rows.dropDuplicates(place).join(texts.where("is_first").select(*place, "is_first"), place, "left")
     return rows.where(F.col("is_first") | ~text_of("row.text").rlike(r"\S")).select("row.*")
 
 

@@ -32,6 +32,8 @@ from tallyhouse.operators.reshape import stack
 MIN_WORDS = 50
 BUCKET_SUFFIXES = 256
 
+# What identifies a document. As one struct, the key would be cast in a join, which costs a shuffle of the texts.
+_DOCUMENT = ["order", "variant"]
 _CUTS = """
     remainder string, n_repeated_words long, n_removed_words long, n_removed_chars long,
     removed_spans array<struct<start: long, stop: long>>
@@ -58,19 +60,19 @@ def cut_repeated_passages(
     if min_words < 2:
         raise ValueError("A passage has at least two words.")
     scratch, windows = CorpusScratch(documents.sparkSession, "passages"), Windows(min_words)
-    texts = documents.select(_document(), "text")
+    texts = documents.select(*_document(), "text")
     seeds = scratch.store(with_computed(texts, partial(find_seeds, windows=windows), SEEDS, text_of()).drop("text"))
-    runs = scratch.store(seeds.select("document.*", F.inline("runs")))
+    runs = scratch.store(seeds.select(*_DOCUMENT, F.inline("runs")))
     wanted = scratch.store(_shared_places(seeds, bucket_suffixes))
     scratch.release(seeds)
 
-    affected = texts.dropDuplicates(["document"]).join(wanted, "document")
+    affected = texts.dropDuplicates(_DOCUMENT).join(wanted, _DOCUMENT)
     read = with_computed(affected, partial(read_suffixes, windows=windows), SUFFIXES, text_of(), F.col("places"))
-    suffixes = read.select("document.*", F.inline("suffixes"))
+    suffixes = read.select(*_DOCUMENT, F.inline("suffixes"))
     matches = scratch.store(map_groups(suffixes, "bucket", partial(match_suffixes, windows=windows), MATCHES, "suffix"))
     spans = stack([matches.where("window IS NULL"), _across_buckets(matches), runs])
     listed = F.collect_list(F.struct("start", "stop", "is_copy")).alias("spans")
-    repeats = scratch.finish(spans.groupBy(F.struct("order", "variant").alias("document")).agg(listed))
+    repeats = scratch.finish(spans.groupBy(_DOCUMENT).agg(listed))
     return _with_cuts(documents, repeats)
 
 
@@ -90,24 +92,24 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) ->
     return kept.select(*(columns[name].alias(name) for name in documents.columns))
 
 
-def _document() -> Column:
-    return F.struct(document_order().alias("order"), F.xxhash64("text").alias("variant")).alias("document")
+def _document() -> tuple[Column, Column]:
+    return document_order().alias("order"), F.xxhash64("text").alias("variant")
 
 
 def _shared_places(seeds: DataFrame, bucket_suffixes: int) -> DataFrame:
     """Each document's retained ``places`` whose seed occurs more than once, with the bucket of each."""
-    places = seeds.select("document.*", F.inline("seeds"))
+    places = seeds.select(*_DOCUMENT, F.inline("seeds"))
     shared = places.groupBy("seed").count().where("count > 1")
     parts = F.ceil(F.col("count") / bucket_suffixes)
-    bucket = F.xxhash64("seed", F.pmod(F.xxhash64("order", "variant", "position"), parts))
+    bucket = F.xxhash64("seed", F.pmod(F.xxhash64(*_DOCUMENT, "position"), parts))
     place = F.struct("position", bucket.alias("bucket"), (parts > 1).alias("is_split"))
-    by_document = lookup(places, shared, "seed", how="inner").groupBy(F.struct("order", "variant").alias("document"))
+    by_document = lookup(places, shared, "seed", how="inner").groupBy(_DOCUMENT)
     return by_document.agg(F.collect_set(place).alias("places"))
 
 
 def _across_buckets(matches: DataFrame) -> DataFrame:
     """Match the windows that were the first of their kind in one bucket of a frequent seed."""
-    windows = matches.where("window IS NOT NULL").withColumn("place", F.struct("order", "variant", "start"))
+    windows = matches.where("window IS NOT NULL").withColumn("place", F.struct(*_DOCUMENT, "start"))
     firsts = windows.groupBy("seed", "window").agg(F.min("place").alias("first"), F.count("*").alias("buckets"))
     repeated = lookup(windows, firsts.where("buckets > 1"), "seed", "window", how="inner")
     return repeated.select("order", "variant", "start", "stop", (F.col("place") != F.col("first")).alias("is_copy"))
@@ -115,7 +117,7 @@ def _across_buckets(matches: DataFrame) -> DataFrame:
 
 def _with_cuts(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     """Apply each document's ``spans``. A text that has none is not sent to Python."""
-    rows = documents.select(_document(), F.struct("*").alias("row")).join(repeats, "document", "left")
+    rows = documents.select(*_document(), F.struct("*").alias("row")).join(repeats, _DOCUMENT, "left")
     is_affected = F.col("spans").isNotNull()
     cut = with_computed(rows, _cut, _CUTS, F.when(is_affected, text_of("row.text")).otherwise(""), F.col("spans"))
     added = ("n_repeated_words", "n_removed_words", "n_removed_chars", "removed_spans")
