@@ -21,6 +21,8 @@ from tallyhouse.sources.scratch import fresh_folder
 
 # Text that is worked on at once. The arrays made from it are some 30 times as large.
 CHUNK_BYTES = 1 << 20
+# Spark's own limit on what it sends to Python at once is 64 MB, of which each task holds several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -52,8 +54,12 @@ def with_computed(
 
     The first input is a text or a list of numbers. ``compute`` gets about ``chunk_bytes`` of it at a
     time, in whole rows. The other columns of ``rows`` stay in the JVM, and nothing is shuffled.
+
+    A session that has no limit of its own on the bytes of an Arrow batch is given one, and keeps it.
     """
     ship_library(rows.sparkSession)
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
