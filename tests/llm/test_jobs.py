@@ -10,10 +10,13 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.repetition import drop_repetitive
+from tallyhouse.session import session_settings
 from tests.support import rows_of
 from tests.test_recovery import SECONDS_BETWEEN_LOSSES, lose_executor_state
 from tests.test_scale import plan_of
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def test_a_job_runs_from_the_command_line(spark, sample, target):
     main(["chat_texts", "--source", sample, "--output", target], spark)
@@ -21,7 +24,7 @@ def test_a_job_runs_from_the_command_line(spark, sample, target):
     assert rows_of(spark.read.parquet(target), "conv_id") == rows_of(conversations)
 
 
-def test_lost_shuffle_output_changes_no_result_and_no_setting(spark, sample):
+def test_lost_shuffle_output_changes_no_result_and_only_the_batch_limit_stays_set(spark, sample):
     jobs = (queries.jaccard_groups, queries.repeated_passages, queries.shard_manifest, queries.document_token_counts)
     settings = spark.conf.getAll
     with ThreadPoolExecutor() as pool:
@@ -32,7 +35,13 @@ def test_lost_shuffle_output_changes_no_result_and_no_setting(spark, sample):
             lose_executor_state(spark)
             time.sleep(pause := pause * 1.05)
     assert [run.result() for run in runs] == expected
-    assert spark.conf.getAll == settings
+    assert spark.conf.getAll == settings | {BATCH_LIMIT: str(4 << 20)}
+
+
+def test_a_session_keeps_its_own_batch_limit(spark, sample):
+    with session_settings(spark, {BATCH_LIMIT: "1000000"}):
+        queries.repetition_verdicts(spark, sample)
+        assert spark.conf.get(BATCH_LIMIT) == "1000000"
 
 
 @pytest.mark.parametrize("job", [queries.repetition_verdicts, queries.benchmark_overlap, queries.encoding_digests])
