@@ -30,29 +30,35 @@ class QualityGateError(RuntimeError):
 def evaluate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One ``result`` for each of the rules, all of which concern these rows.
 
-    However many rules there are, the rows are read twice at most: once without a shuffle for the
-    per-row rules, and once with one shuffle for all the rules about repeats.
+    However many rules there are, the rows are read once. They are shuffled once if any rule is about repeats.
     """
     defects = {rule: defect for rule in rules if (defect := rule.defect(rows.schema))}
+    sound = [rule for rule in rules if rule not in defects]
     results = []
     if defects:
         results.append(constant_rows(rows.sparkSession, (_result(*defective) for defective in defects.items())))
-    if per_row := [rule for rule in rules if rule not in defects and rule.is_per_row]:
-        results.append(_counted(rows, {rule: F.count_if(rule.is_broken()) for rule in per_row}))
-    if on_repeats := [rule for rule in rules if rule not in defects and not rule.is_per_row]:
-        results.append(_repeats(rows, on_repeats))
+    if not all(rule.is_per_row for rule in sound):
+        results.append(_counted_in_groups(rows, sound))
+    elif sound:
+        results.append(_counted(rows, {rule: F.count_if(rule.is_broken()) for rule in sound}))
     return stack(results)
 
 
-def _repeats(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    column_sets = sorted({rule.columns for rule in rules})
+def _counted_in_groups(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each rule about repeats groups by its columns. All per-row rules share one grouping, by which of them broke."""
+    per_row = [rule for rule in rules if rule.is_per_row]
+    grouped_by = {rule: ("_broken",) if rule.is_per_row else rule.columns for rule in rules}
+    column_sets = sorted(set(grouped_by.values()))
     columns = sorted(set().union(*column_sets))
-    groups = rows.groupingSets(column_sets, *columns).agg(
+    flagged = rows.withColumn("_broken", F.array(*(rule.is_broken() for rule in per_row)))
+    groups = flagged.groupingSets(column_sets, *columns).agg(
         F.count("*").alias("_rows"), *((F.grouping(name) == 0).alias(f"_by_{name}") for name in columns)
     )
 
     def violations(rule: Rule) -> Column:
-        is_own = F.expr(" AND ".join(f"_by_{name} = {name in rule.columns}" for name in columns))
+        is_own = F.expr(" AND ".join(f"_by_{name} = {name in grouped_by[rule]}" for name in columns))
+        if rule.is_per_row:
+            return F.sum(F.when(is_own & F.col("_broken")[per_row.index(rule)], F.col("_rows")))
         if rule.check is Check.DUPLICATE:
             return F.count_if(is_own & (F.col("_rows") > 1))
         return F.sum(F.when(is_own, F.col("_rows") - F.col(rule.columns[0]).isNotNull().cast("int")))
