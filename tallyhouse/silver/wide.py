@@ -62,23 +62,37 @@ def logged_actions(activities: DataFrame, *carried: str) -> DataFrame:
 
 def predates_log(activities: DataFrame) -> Column:
     """Whether an expense's ``date`` lies before the first day of the log; false for a null date."""
-    log_start = activities.agg(F.coalesce(F.min("date"), F.lit(DEFAULT_LOG_START))).scalar()
-    return F.coalesce(F.col("date") < log_start, F.lit(False))
+    return _is_before(activities.agg(_first_day()).scalar())
 
 
-def could_match(entries: DataFrame, activities: DataFrame) -> Column:
-    """Whether an ``activity`` might match one of the expenses. Over half of a log certainly cannot.
+def _first_day() -> Column:
+    return F.coalesce(F.min("date"), F.lit(DEFAULT_LOG_START))
 
-    A sentence without ``for``, such as ``opened the app``, only matches an expense that happens to be
-    worded like its subject. The few such sentences are passed to every task as hash buckets, of which
-    there is a fixed number, so the others are dropped before they are parsed or shuffled.
+
+def _is_before(day: Column) -> Column:
+    return F.coalesce(F.col("date") < day, F.lit(False))
+
+
+def _log_conditions(entries: DataFrame, activities: DataFrame) -> tuple[Column, Column]:
+    """Whether an expense predates the log, and whether an ``activity`` might match one, from one scan of the log.
+
+    Over half of a log certainly cannot match. A sentence without ``for``, such as ``opened the app``, only
+    matches an expense that happens to be worded like its subject. The few such sentences are passed to every
+    task as hash buckets, of which there is a fixed number, so the others are dropped before they are parsed
+    or shuffled. Wordings are shuffled as hashes, where a collision only lets a sentence through in vain.
     """
     sentence = F.col("activity")
     bucket = F.pmod(F.hash(sentence), F.lit(_SENTENCE_BUCKETS))
-    plain_sentences = activities.where(~sentence.contains("for")).select(sentence).distinct()
-    wordings = entries.select(fold("items").alias("label")).distinct()
-    coincidences = plain_sentences.join(wordings, subject(sentence) == F.col("label")).agg(F.collect_set(bucket))
-    return sentence.contains("for") | F.array_contains(coincidences.scalar(), bucket)
+    if_plain = F.when(~sentence.contains("for"), sentence).alias("activity")
+    sentences = activities.groupBy(if_plain).agg(F.min("date").alias("date"))
+    wordings = entries.where("items IS NOT NULL").select(F.xxhash64(fold("items")).alias("wording")).distinct()
+    coincidences = F.collect_set(F.when(F.col("wording").isNotNull(), bucket))
+    log = (
+        sentences.join(wordings, F.xxhash64(subject(sentence)) == F.col("wording"), "left")
+        .agg(F.struct(_first_day().alias("start"), coincidences.alias("coincidences")))
+        .scalar()
+    )
+    return _is_before(log["start"]), sentence.contains("for") | F.array_contains(log["coincidences"], bucket)
 
 
 def match_entries(entries: DataFrame, activities: DataFrame, searched: Column | None = None) -> DataFrame:
@@ -96,11 +110,12 @@ def match_entries(entries: DataFrame, activities: DataFrame, searched: Column |
         .when(created_at.eqNullSafe(F.col("matched_at")), F.array(creation))
         .otherwise(F.array(creation, last_action))
     )
-    candidates = activities.where(could_match(entries, activities))
+    is_early, could_match = _log_conditions(entries, activities)
+    candidates = activities.where(could_match)
     if searched is not None:
         candidates = candidates.where(searched)
     return (
-        with_last_action(entries.withColumn("is_early", predates_log(activities)).distinct())
+        with_last_action(entries.withColumn("is_early", is_early).distinct())
         .select(*entries.columns, "label", F.inline(lookups))
         .join(log_lines(candidates), MATCH_KEYS, "left")
         .where((F.col("kind") == _ANY_ACTION) | names_action(F.col("kind")))

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import WIDE
+from tallyhouse.catalog import SILVER_ENTRIES, WIDE
 from tallyhouse.gold.debt import netted_ledger
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators.joins import lookup, lookup_counted
+from tallyhouse.quality.rules import rules_on
+from tallyhouse.quality.suite import evaluate
 from tallyhouse.session import session_settings
 from tallyhouse.silver.tables import Silver, denorm_wide
 from tallyhouse.sources.scratch import materialize
@@ -78,6 +80,17 @@ def test_the_wide_table_broadcasts_nothing_but_the_calendar(spark, dirty):
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
+def test_the_wide_table_learns_what_it_needs_of_the_log_from_one_narrow_scan(spark, dirty):
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(Silver(spark, dirty).wide))
+    assert {columns for columns in scans if columns.count(",") < 2} == {"activity:string,date:string", "items:string"}
+
+
+def test_all_rules_on_a_table_share_one_scan(spark, dirty):
+    rules = rules_on(SILVER_ENTRIES)
+    assert {rule.is_per_row for rule in rules} == {True, False}
+    assert plan_of(evaluate(Silver(spark, dirty).entries, rules)).count("FileScan") == 1
+
+
 def test_the_stored_wide_table_is_pruned_by_month_and_netted_in_one_shuffle(spark, dirty, target):
     wide = denorm_wide(spark, dirty, target)
     assert shuffles_in(plan_of(netted_ledger(wide))) == 1
