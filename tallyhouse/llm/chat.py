@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import text_of
-from tallyhouse.llm.reply_trees import best_branches
+from tallyhouse.llm.reply_trees import BRANCH, best_branches
+
+SEGMENT_TURNS = 1024
 
 
 @dataclass(frozen=True)
@@ -57,25 +59,41 @@ class ChatTemplate:
 
 
 def format_conversations(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), per_conversation: int | None = 1
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    per_conversation: int | None = 1,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
-    """One row for each of the best branches of each reply tree, as :func:`best_branches` chooses them.
+    """The best branches of each reply tree, as :func:`best_branches` chooses and describes them, as text.
+
+    A row has the ``formatted`` text and its ``loss_spans``: the ``start`` and ``stop``, in code points, of
+    each text of a trained role. A null role or text is written as an empty one.
 
-    It has ``conv_id``, ``branch_rank``, ``leaf_id``, ``branch_score``, the ``formatted`` text and its
-    ``loss_spans``: the ``start`` and ``stop``, in code points, of each text of a trained role. A null
-    role or text is written as an empty one. Nothing is truncated, so a branch has to fit in one row.
+    Nothing is truncated. A branch of up to ``segment_turns`` turns is one row. A longer one takes
+    ``n_segments`` rows of whole turns, which different tasks write. Their texts in the order of
+    ``segment`` (from 0) are the conversation, and each one's spans count from its own beginning.
     """
-    branch = ("conv_id", "branch_rank", "leaf_id", "branch_score")
+    if segment_turns < 1:
+        raise ValueError("A segment holds at least one turn.")
     header = F.concat(F.lit(template.open_role), template.escape(text_of("role")), F.lit(template.close_role))
-    turns = best_branches(messages, per_conversation).select(
-        *branch, "turn", "role", header.alias("header"), template.escape(text_of()).alias("body")
+    turns = best_branches(messages, per_conversation).withColumns(
+        {
+            "segment": F.floor(F.col("turn") / segment_turns),
+            "header": F.concat(F.when(F.col("turn") == 0, template.begin).otherwise(""), header),
+            "body": template.escape(text_of()),
+        }
     )
     written = F.concat("header", "body", F.lit(template.end_turn))
-    so_far = F.sum(F.length(written)).over(Window.partitionBy(*branch[:2]).orderBy("turn"))
-    stop = (so_far + len(template.begin) - len(template.end_turn)).cast("int")
+    so_far = F.sum(F.length(written)).over(Window.partitionBy(*BRANCH, "segment").orderBy("turn"))
+    stop = (so_far - len(template.end_turn)).cast("int")
     span = F.struct((stop - F.length("body")).alias("start"), stop.alias("stop"))
     is_trained = F.col("role").isin(*template.trained_roles)
-    part = F.struct("turn", written.alias("text"), F.when(is_trained, span).alias("span")).alias("part")
-    gathered = turns.select(*branch, part).groupBy(*branch).agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    formatted = F.concat(F.lit(template.begin), F.array_join("parts.text", ""))
-    return gathered.select(*branch, formatted.alias("formatted"), F.array_compact("parts.span").alias("loss_spans"))
+    part = F.struct("turn", written.alias("text"), F.when(is_trained, span).alias("span"))
+    segments = turns.withColumn("part", part).groupBy(*BRANCH, "segment")
+    return segments.agg(F.sort_array(F.collect_list("part")).alias("parts")).select(
+        *BRANCH,
+        "segment",
+        F.ceil(F.col("n_turns") / segment_turns).alias("n_segments"),
+        F.array_join("parts.text", "").alias("formatted"),
+        F.array_compact("parts.span").alias("loss_spans"),
+    )

@@ -17,6 +17,10 @@ from tallyhouse.sources.scratch import Scratch
 # Sums of decimals do not depend on the order of adding, so equal branches tie exactly.
 _SCORE = "decimal(28,9)"
 _TURNS_PER_BLOCK = 4096
+# Up to this rank, Spark by default drops a window's other rows before their shuffle.
+_EARLY_CUT_RANKS = 1000
+# What all messages on one path have in common.
+BRANCH = ("conv_id", "branch_rank", "leaf_id", "branch_score", "n_turns")
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
@@ -37,9 +41,9 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
 def best_branches(messages: DataFrame, per_conversation: int | None = 1) -> DataFrame:
     """The messages on each conversation's best paths from a root to a leaf; with ``None``, on all paths.
 
-    Each has ``conv_id``, its path's ``branch_rank`` (from 1), ``leaf_id`` and ``branch_score``, and its
-    own ``turn`` (from 0), ``message_id``, ``role`` and ``text``. A branch's score is the mean score of
-    its messages. Of equal ones the longer wins, and then that with the lower leaf id.
+    Each has ``conv_id``, its path's ``branch_rank`` (from 1), ``leaf_id``, ``branch_score`` and ``n_turns``,
+    and its own ``turn`` (from 0), ``message_id``, ``role`` and ``text``. A branch's score is the mean score
+    of its messages. Of equal ones the longer wins, and then that with the lower leaf id.
 
     A score that is null or not a finite number counts as 0. A message whose parent is null or missing
     is a root. Of rows with the same ids, the one that sorts last by score, parent, role and text
@@ -53,14 +57,12 @@ def best_branches(messages: DataFrame, per_conversation: int | None = 1) -> Data
     messages = scratch.store(latest.select("conv_id", "message_id", "message.*"))
 
     jumps = _jump_tables(messages, scratch)
-    branches = _ranked_branches(messages, jumps)
-    chosen = branches if per_conversation is None else branches.where(F.col("branch_rank") <= per_conversation)
-    paths = chosen.withColumns({"message_id": F.col("leaf_id"), "turn": F.col("length") - 1})
+    chosen = _best(_branches(messages, jumps), per_conversation)
+    paths = chosen.withColumns({"message_id": F.col("leaf_id"), "turn": F.col("n_turns") - 1})
     for level, jump in reversed(list(enumerate(jumps[:-1]))):
         paths = _with_ancestors(paths, jump, 2**level)
     turns = lookup(paths, messages.select("conv_id", "message_id", "role", "text"), "conv_id", "message_id")
-    columns = ("conv_id", "branch_rank", "leaf_id", "branch_score", "turn", "message_id", "role", "text")
-    return scratch.finish(turns.select(*columns))
+    return scratch.finish(turns.select(*BRANCH, "turn", "message_id", "role", "text"))
 
 
 def _jump_tables(messages: DataFrame, scratch: Scratch) -> list[DataFrame]:
@@ -96,14 +98,25 @@ def _with_rooted(jump: DataFrame, earlier: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (table.where("ancestor IS NULL") for table in earlier), jump)
 
 
-def _ranked_branches(messages: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+def _branches(messages: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     rooted = _with_rooted(jumps[-1].where("ancestor IS NULL"), jumps[:-1])
     parents = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = lookup(rooted, parents, "conv_id", "message_id", how="left_anti")
     mean = F.round(F.col("total").cast("double") / F.col("length"), 12)
-    branches = leaves.select("conv_id", F.col("message_id").alias("leaf_id"), "length", mean.alias("branch_score"))
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "leaf_id")
-    return branches.withColumn("branch_rank", F.row_number().over(best_first))
+    return leaves.select("conv_id", "message_id", mean, "length").toDF("conv_id", "leaf_id", "branch_score", "n_turns")
+
+
+def _best(branches: DataFrame, limit: int | None) -> DataFrame:
+    """Each conversation's first ``limit`` branches with their ``branch_rank``. No task gets a huge tree's leaves."""
+    if limit is not None and limit <= _EARLY_CUT_RANKS:
+        best_first = Window.partitionBy("conv_id").orderBy(F.desc("branch_score"), F.desc("n_turns"), "leaf_id")
+        ranked = branches.withColumn("branch_rank", F.row_number().over(best_first))
+    else:
+        keyed = branches.withColumns({"worse": -F.col("branch_score"), "shorter": -F.col("n_turns")})
+        place = Running(F.sum, F.lit(1), inclusive=True)
+        placed = with_running(keyed, ["conv_id"], ["worse", "shorter", "leaf_id"], place=place)
+        ranked = placed.withColumn("branch_rank", F.col("place").cast("int"))
+    return (ranked if limit is None else ranked.where(F.col("branch_rank") <= limit)).select(*BRANCH)
 
 
 def _with_ancestors(paths: DataFrame, jump: DataFrame, steps: int) -> DataFrame:
@@ -113,4 +126,4 @@ def _with_ancestors(paths: DataFrame, jump: DataFrame, steps: int) -> DataFrame:
     above = F.struct(F.col("ancestor").alias("message_id"), (F.col("turn") - steps).alias("turn"))
     both = F.when(F.col("ancestor").isNull(), F.array(itself)).otherwise(F.array(itself, above))
     joined = lookup(paths, ancestors, "conv_id", "message_id")
-    return joined.select("conv_id", "branch_rank", "leaf_id", "branch_score", F.inline(both))
+    return joined.select(*BRANCH, F.inline(both))

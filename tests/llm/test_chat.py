@@ -45,6 +45,8 @@ def test_all_paths_equal_brute_force(spark, as_if_large):
         expected += [(conv_id, rank, *step) for rank, path in enumerate(paths, 1) for step in enumerate(path)]
     branches = best_branches(frame(spark, MESSAGES, messages), None)
     assert rows_of(branches, "conv_id", "branch_rank", "turn", "message_id") == expected
+    best_two = best_branches(frame(spark, MESSAGES, messages), 2)
+    assert rows_of(best_two, "conv_id", "branch_rank", "turn", "message_id") == [row for row in expected if row[1] <= 2]
 
 
 def test_orphans_cycles_repeats_and_nulls(spark):
@@ -75,6 +77,22 @@ def test_any_text_and_role_survive_the_round_trip(spark):
     assert conversations == {key: (chat, trained[key]) for key, chat in chats.items()}
 
 
+def test_a_long_branch_is_cut_into_segments_that_add_up_to_it(spark, as_if_large):
+    roles = ("user", "assistant")
+    turns = [(size, turn, roles[turn % 2], f"<s>é{turn}") for size in (5, 6, 23) for turn in range(size)]
+    chains = as_reply_chains(frame(spark, TURNS, turns))
+    segments = format_conversations(chains, segment_turns=5).orderBy("conv_id", "segment").collect()
+    assert [(row.conv_id, row.segment, row.n_segments) for row in segments] == [
+        (size, segment, count) for size, count in [(5, 1), (6, 2), (23, 5)] for segment in range(count)
+    ]
+    assert max(row.formatted.count(TEMPLATE.end_turn) for row in segments) == 5
+    for whole in format_conversations(chains).collect():
+        own = [row for row in segments if row.conv_id == whole.conv_id]
+        assert "".join(row.formatted for row in own) == whole.formatted
+        trained = [row.formatted[start:stop] for row in own for start, stop in row.loss_spans]
+        assert trained == [f"<\\s>é{turn}" for turn in range(1, whole.n_turns, 2)]
+
+
 def test_linear_conversations_keep_every_row(spark):
     turns = [(1, None, "user", "last"), (1, 9000, "user", "d"), (1, 7, "user", "c"), (1, -3, None, None)]
     given = with_extras(frame(spark, TURNS, turns + [(1, 7, "assistant", "b")] * 2), "message_id _block")
