@@ -30,7 +30,8 @@ def audit(spark: SparkSession, source: str, dq_checks: DataFrame, log: Warehouse
     """Run and log the active rules among some ``dq_checks`` rows, whatever table they name."""
     rules = configured_rules(dq_checks, catalog.LAYER_OF)
     with Scratch(spark, "audit") as scratch:
-        results = check_and_log(rules, as_stored(spark, source, {rule.table for rule in rules}, scratch).get, log)
+        tables = as_stored(spark, source, {rule.table for rule in rules}, scratch, audit=True)
+        results = check_and_log(rules, tables.get, log)
     all_succeed = F.bool_and(F.col("result") == SUCCESS).over(Window.partitionBy("table_name"))
     return results.select("id", "table_name", "result", all_succeed.alias("table_passed"))
 

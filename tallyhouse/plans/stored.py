@@ -13,18 +13,24 @@ from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def as_stored(spark: SparkSession, source: str, tables: Collection[Table], scratch: Scratch) -> dict[Table, DataFrame]:
-    """The rows of each table as written. A silver or gold table that ``source`` lacks is first built in ``scratch``."""
+def as_stored(
+    spark: SparkSession, source: str, tables: Collection[Table], scratch: Scratch, audit: bool = False
+) -> dict[Table, DataFrame]:
+    """The rows of each table as written; with ``audit``, including its audit columns.
+
+    A silver or gold table that ``source`` lacks is first built in ``scratch``. Nothing is published from
+    there, so a closed quality gate is no obstacle.
+    """
     given, built = tables_in(spark, source), Warehouse(spark, scratch.new_location())
     missing = {table for table in tables if LAYER_OF[table] != "bronze" and not given.exists(table)}
-    silver = Silver(spark, source)
+    silver = Silver(spark, source, past_gate=True)
 
     def build(table: Table) -> None:
-        silver.hold(table, built.replace(table.unpartitioned, silver.derived(table)))
+        silver.hold(table, built.replace(table.unpartitioned, silver.as_written(table)))
 
     side_by_side(spark, build, [table for table in missing - {WIDE} if LAYER_OF[table] == "silver"])
     if WIDE in missing:
         build(WIDE)
     gold_jobs = [job for job in GOLD_JOBS if missing.intersection(job.control_columns)]
     side_by_side(spark, lambda job: job.refresh(silver, built), gold_jobs)
-    return {table: (built if table in missing else given).read(table) for table in tables}
+    return {table: (built if table in missing else given).read(table, audit=audit) for table in tables}

@@ -120,7 +120,7 @@ def rules_in(spark: SparkSession, source: str, tables: Iterable[Table] = CLEANED
 
 
 def _run(spark: SparkSession, source: str, target: str | None, rules: Sequence[Rule], strict: bool) -> DataFrame:
-    results = check_and_log(rules, Silver(spark, source).rows, Warehouse.for_output(spark, target))
+    results = check_and_log(rules, Silver(spark, source).as_written, Warehouse.for_output(spark, target))
     if strict:
         gate(results)
     return results
@@ -131,7 +131,8 @@ def dq_run_suite(
 ) -> DataFrame:
     """Run the active rules of ``dq_checks`` on the silver tables, and log a result for each.
 
-    A rule asks for no nulls, unique values, no repeated combinations, or values in a range. Its result is
+    A rule asks for no nulls, unique values, no repeated combinations, or values in a range, in any of a
+    table's columns, the audit columns ``created_at`` and ``created_by`` included. Its result is
     ``SUCCESS``, a violation with its count, or why it could not be run, and is appended to ``dq_results``.
     With ``strict`` a failed rule is also an error, raised after the log is written. With ``all_layers``
     the rules on bronze, on the calendar, on the wide table and on gold are run as well; gold must be stored.

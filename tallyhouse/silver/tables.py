@@ -16,7 +16,7 @@ from tallyhouse.silver.wide import build_wide
 from tallyhouse.sources.inputs import Tables, tables_in
 from tallyhouse.sources.keywords import keyword_rules
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Warehouse, conform
 
 _CLEANED_FROM: dict[Table, tuple[Table, Callable[[DataFrame], DataFrame]]] = {
     catalog.SILVER_USERS: (catalog.BRONZE_USERS, clean_users),
@@ -76,8 +76,16 @@ class Silver:
         """The rows of a silver table, stored or else derived. A table of another layer has to be stored."""
         if table in self._held:
             return self._held[table]
-        is_derived = catalog.LAYER_OF[table] == "silver" and not self._tables.is_complete(table)
-        return self.derived(table) if is_derived else self._tables.read(table)
+        return self.derived(table) if self._is_derived(table) else self._tables.read(table)
+
+    def as_written(self, table: Table) -> DataFrame:
+        """Like :meth:`rows`, with the audit columns that the table has, or would have once it is stored."""
+        if not self._is_derived(table):
+            return self._tables.read(table, audit=True)
+        return cleaned(table, self._tables) if table in _CLEANED_FROM else conform(self.derived(table), table)
+
+    def _is_derived(self, table: Table) -> bool:
+        return catalog.LAYER_OF[table] == "silver" and not self._tables.is_complete(table)
 
     def derived(self, table: Table) -> DataFrame:
         """The rows that a table's inputs give now, whatever is stored for the table itself."""

@@ -4,11 +4,22 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from tallyhouse.catalog import BRONZE_ENTRIES, BRONZE_USERS, DQ_CHECKS, DQ_RESULTS, SILVER_ENTRIES, Table
+from tallyhouse.catalog import (
+    BRONZE_ACTIVITIES,
+    BRONZE_ENTRIES,
+    BRONZE_USERS,
+    DQ_CHECKS,
+    DQ_RESULTS,
+    SILVER_ENTRIES,
+    WIDE,
+    Table,
+)
+from tallyhouse.plans.audit import dq_audit_layers
 from tallyhouse.quality.quarantine import quarantine_entries
 from tallyhouse.quality.rules import DEFAULT_RULES, Rule, as_dq_checks, rules_on
 from tallyhouse.quality.suite import QualityGateError, check_as_written, dq_run_suite, evaluate, rules_in
-from tallyhouse.silver.tables import silver_entries
+from tallyhouse.silver.gate import closed_gate
+from tallyhouse.silver.tables import silver_entries, silver_users
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import entry, frame, rows_of, user
 
@@ -50,6 +61,33 @@ def test_results_are_logged_before_the_gate_raises_and_earlier_runs_stay(spark,
     assert abs(datetime.now(UTC) - log[-1][0].replace(tzinfo=UTC)) < timedelta(minutes=10)
 
 
+def test_rules_may_name_audit_columns_whether_or_not_the_table_is_stored(spark, source):
+    expected = {
+        ("NULL", "CREATED_BY"): "SUCCESS",
+        ("UNIQUE", "CREATED_AT"): "UNIQUENESS_VIOLATION (1 duplicates)",
+        ("DUPLICATE", "USERNAME, CREATED_AT"): "SUCCESS",
+        ("DUPLICATE", "USERNAME, CREATED_BY"): "DUPLICATE_ROWS (1 groups)",
+    }
+    rules = (dict(id=number, type=kind, target_column=names) for number, (kind, names) in enumerate(expected))
+    source.add(DQ_CHECKS, [USERNAME_CHECK | rule for rule in rules])
+    source.add(BRONZE_USERS, [user("ann"), user("bob"), user("ann", created_at=datetime(2025, 12, 2))])
+    results = list(enumerate(expected.values()))
+    assert rows_of(dq_run_suite(spark, source), "id", "result") == results
+    assert rows_of(dq_audit_layers(spark, source, use_dq_checks=True), "id", "result") == results
+    silver_users(spark, source, source)
+    assert rows_of(dq_run_suite(spark, source), "id", "result") == results
+
+
+def test_a_warehouse_can_be_audited_behind_a_closed_gate(spark, source):
+    source.add(DQ_CHECKS, [USERNAME_CHECK | dict(target_table="DENORM_WIDE")])
+    source.add(BRONZE_USERS, [user("ann")])
+    source.add(BRONZE_ENTRIES, [entry("bob", date="1/7/24")])
+    source.add(BRONZE_ACTIVITIES, [])
+    closed_gate(Warehouse(spark, source)).set()
+    assert rows_of(dq_audit_layers(spark, source, use_dq_checks=True), "result") == [("NULL_VIOLATION (1 records)",)]
+    assert not Warehouse(spark, source).exists(WIDE)
+
+
 def test_nothing_is_logged_without_an_active_rule(spark, source, target):
     source.add(DQ_CHECKS, [USERNAME_CHECK | dict(active=False)])
     assert dq_run_suite(spark, source, target, strict=True).isEmpty()
