@@ -84,7 +84,7 @@ def format_conversations(
         }
     )
     written = F.concat("header", "body", F.lit(template.end_turn))
-    so_far = F.sum(F.length(written)).over(Window.partitionBy(*BRANCH, "segment").orderBy("turn"))
+    so_far = F.sum(F.length(written)).over(Window.partitionBy("conv_id", "branch_rank", "segment").orderBy("turn"))
     stop = (so_far - len(template.end_turn)).cast("int")
     span = F.struct((stop - F.length("body")).alias("start"), stop.alias("stop"))
     is_trained = F.col("role").isin(*template.trained_roles)
