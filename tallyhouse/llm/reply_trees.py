@@ -60,7 +60,9 @@ def best_branches(messages: DataFrame, per_conversation: int | None = 1) -> Data
     chosen = _best(_branches(messages, jumps), per_conversation)
     paths = chosen.withColumns({"message_id": F.col("leaf_id"), "turn": F.col("n_turns") - 1})
     for level, jump in reversed(list(enumerate(jumps[:-1]))):
-        paths = _with_ancestors(paths, jump, 2**level)
+        # Writing each step keeps the plan small, however deep the thread.
+        known, paths = paths, scratch.store(_with_ancestors(paths, jump, 2**level))
+        scratch.release(known, jump)
     turns = lookup(paths, messages.select("conv_id", "message_id", "role", "text"), "conv_id", "message_id")
     return scratch.finish(turns.select(*BRANCH, "turn", "message_id", "role", "text"))
 
