@@ -1,9 +1,12 @@
 """Describe every column of the silver and gold tables, for the people who build dashboards on them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import CLEANED_TABLES, DATA_DICTIONARY, GOLD_TABLES, WIDE, Table
+from tallyhouse.catalog import CALENDAR, CLEANED_TABLES, DATA_DICTIONARY, GOLD_TABLES, WIDE, Table
 from tallyhouse.glossary import meaning_of
 from tallyhouse.operators.reshape import as_rows, constant_rows, stack
 from tallyhouse.plans.stored import as_stored
@@ -14,48 +17,64 @@ DESCRIBED_TABLES = (*CLEANED_TABLES, WIDE, *GOLD_TABLES)
 
 _RANGED_TYPES = ("int", "bigint", "decimal", "date")
 _UNCOUNTED_TYPES = ("double", "array")
+_UNCOUNTED = "uncounted"
+
 
+def column_profiles(cells: DataFrame, kind: str) -> DataFrame:
+    """All figures of the columns of one type, from a shuffle of their cells that is keyed by the value."""
+    value = F.col("value")
+    text = value if kind == "string" else F.lit(None)
+    ranged = value if kind.startswith(_RANGED_TYPES) else F.lit(None)
+    values = cells.groupBy("number", "value").agg(F.sum("copies").alias("copies"))
+    return values.groupBy("number").agg(
+        F.sum("copies").alias("row_count"),
+        F.sum(F.when(value.isNull(), F.col("copies"))).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.max(F.length(text)).alias("max_length"),
+        F.min(ranged).cast("string").alias("min_value"),
+        F.max(ranged).cast("string").alias("max_value"),
+    )
 
-def column_profiles(rows: DataFrame, table: Table) -> DataFrame:
-    """All figures of each column but its distinct values, from one pass that shuffles a row per task."""
 
-    def figures(name: str, kind: str) -> Column:
-        text = F.col(name) if kind == "string" else F.lit(None)
-        ranged = F.col(name) if kind.startswith(_RANGED_TYPES) else F.lit(None)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.max(F.length(text)).alias("max_length"),
-            F.min(ranged).cast("string").alias("min_value"),
-            F.max(ranged).cast("string").alias("max_value"),
-        )
+def _parts(rows: DataFrame) -> list[DataFrame]:
+    """A table's columns, in frames whose rows each stand for some ``copies``.
 
-    profiles = rows.agg(F.array(*(figures(*column) for column in rows.dtypes)).alias("profiles"))
-    return profiles.select(F.lit(table.name).alias("table_name"), F.inline("profiles"))
+    Most columns of the wide table describe its day. They have few combinations, which are counted first.
+    """
+    if not CALENDAR.columns.keys() <= set(rows.columns):
+        return [rows.withColumn("copies", F.lit(1))]
+    days = rows.groupBy(*CALENDAR.columns).agg(F.count("*").alias("copies"))
+    return [days, rows.drop(*CALENDAR.columns).withColumn("copies", F.lit(1))]
 
 
-def _cells(rows: DataFrame, numbers: dict[str, int]) -> DataFrame:
-    """Each value that is to be counted, as text, under the number of its column."""
-    counted = (name for name, kind in rows.dtypes if not kind.startswith(_UNCOUNTED_TYPES))
-    return rows.select(as_rows(dict(number=numbers[name], value=F.col(name).cast("string")) for name in counted))
+def _cells(part: DataFrame, numbers: dict[str, int]) -> Iterator[tuple[str, DataFrame]]:
+    """For each type, its values under the numbers of their columns. An uncounted value only says that it is there."""
+    records = defaultdict(list)
+    for name, kind in part.drop("copies").dtypes:
+        if kind.startswith(_UNCOUNTED_TYPES):
+            records[_UNCOUNTED].append(dict(number=numbers[name], value=F.when(F.col(name).isNotNull(), True)))
+        else:
+            records[kind].append(dict(number=numbers[name], value=F.col(name)))
+    return ((kind, part.select(as_rows(of_kind), "copies")) for kind, of_kind in records.items())
 
 
 def describe(tables: dict[Table, DataFrame]) -> DataFrame:
-    """The rows of the dictionary. Distinct values are counted for all columns in one shuffle, keyed by the value."""
-    columns, cells = [], []
+    """The rows of the dictionary. Each column is read once, and its values are counted in their own type."""
+    columns, cells = [], defaultdict(list)
     for table, rows in tables.items():
         numbers = {name: number for number, name in enumerate(rows.columns, len(columns))}
-        cells.append(_cells(rows, numbers))
+        for part in _parts(rows):
+            for kind, of_kind in _cells(part, numbers):
+                cells[kind].append(of_kind)
         for name, kind in rows.dtypes:
             about = dict(table_name=table.name, column_name=name, data_type=kind, description=meaning_of(table, name))
             columns.append(dict(about, number=numbers[name], is_counted=not kind.startswith(_UNCOUNTED_TYPES)))
-    distinct = stack(cells).dropna().distinct().groupBy("number").count()
+    profiles = stack(column_profiles(stack(frames), kind) for kind, frames in cells.items())
     return (
-        constant_rows(distinct.sparkSession, columns)
-        .join(distinct, "number", "left")
-        .join(stack(column_profiles(rows, table) for table, rows in tables.items()), ["table_name", "column_name"])
-        .withColumn("distinct_count", F.when(F.col("is_counted"), F.zeroifnull("count")))
+        constant_rows(profiles.sparkSession, columns)
+        .join(profiles, "number", "left")
+        .fillna(0, ["row_count", "null_count"])
+        .withColumn("distinct_count", F.when(F.col("is_counted"), F.zeroifnull("distinct_count")))
         .select(*DATA_DICTIONARY.columns)
     )
 

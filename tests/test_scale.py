@@ -2,21 +2,25 @@
 
 import re
 from statistics import median
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import SILVER_ENTRIES, WIDE
+from tallyhouse.catalog import SILVER_ENTRIES, TOP_ITEMS, USER_ACTIVITIES, WIDE
 from tallyhouse.gold.debt import netted_ledger
+from tallyhouse.gold.spending import entry_frequency
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators.joins import lookup, lookup_counted
+from tallyhouse.plans.dictionary import describe
 from tallyhouse.quality.rules import rules_on
 from tallyhouse.quality.suite import evaluate
 from tallyhouse.session import session_settings
 from tallyhouse.silver.tables import Silver, denorm_wide
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Warehouse, in_partitions
+from tallyhouse.sources.warehouse import Warehouse, in_partitions, no_rows
+from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -85,6 +89,39 @@ def test_the_wide_table_learns_what_it_needs_of_the_log_from_one_narrow_scan(spa
     assert {columns for columns in scans if columns.count(",") < 2} == {"activity:string,date:string", "items:string"}
 
 
+def test_the_wide_table_drops_copies_in_the_shuffle_of_its_join(spark, dirty):
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*)", plan_of(Silver(spark, dirty).wide))
+    assert shuffle_keys and not any("notes" in keys for keys in shuffle_keys)
+
+
+def test_distinct_expenses_and_prices_are_counted_in_one_shuffle(spark, source):
+    source.add(WIDE.unpartitioned, [dict(username="ann")])
+    with patch("tallyhouse.operators.medians.materialize", wraps=materialize) as stored:
+        entry_frequency(Warehouse(spark, source).read(WIDE))
+    assert shuffles_in(plan_of(stored.call_args.args[0])) == 1
+
+
+def test_the_dictionary_reads_each_column_once_and_counts_every_row(spark, source):
+    days = [dict(day_name="Monday", month=9)] * 3 + [dict(day_name="monday ", month=10), dict(month=10), {}]
+    source.add(WIDE.unpartitioned, days)
+    source.add(TOP_ITEMS, [dict(original_phrasings=[]), dict(original_phrasings=["tea"]), {}])
+    stored = {table: Warehouse(spark, source).read(table) for table in (WIDE, TOP_ITEMS)}
+    described = describe(stored | {USER_ACTIVITIES: no_rows(spark, USER_ACTIVITIES)})
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        described.collect()
+        scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(described).partition("== Initial Plan ==")[0])
+    assert sorted(re.findall(r"(\w+):", ",".join(scans))) == sorted([*WIDE.columns, *TOP_ITEMS.columns])
+    figures = ("row_count", "null_count", "distinct_count", "max_length", "min_value", "max_value")
+    assert set(rows_of(described, "column_name", *figures)) >= {
+        ("day_name", 6, 2, 2, 7, None, None),
+        ("month", 6, 1, 2, None, "9", "10"),
+        ("date", 6, 6, 0, None, None, None),
+        ("original_phrasings", 3, 1, None, None, None, None),
+        ("visit_count", 0, 0, 0, None, None, None),
+        ("modification_ratio", 0, 0, None, None, None, None),
+    }
+
+
 def test_all_rules_on_a_table_share_one_scan(spark, dirty):
     rules = rules_on(SILVER_ENTRIES)
     assert {rule.is_per_row for rule in rules} == {True, False}
