@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse import catalog
 from tallyhouse.plans.stored import as_stored
 from tallyhouse.quality.rules import SUCCESS, Rule, as_dq_checks, configured_rules
-from tallyhouse.quality.suite import check_and_log
+from tallyhouse.quality.suite import check_and_log, evaluate_stored
 from tallyhouse.sources.inputs import tables_in
 from tallyhouse.sources.scratch import Scratch, tidy
 from tallyhouse.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def audit(spark: SparkSession, source: str, dq_checks: DataFrame, log: Warehouse
     rules = configured_rules(dq_checks, catalog.LAYER_OF)
     with Scratch(spark, "audit") as scratch:
         tables = as_stored(spark, source, {rule.table for rule in rules}, scratch, audit=True)
-        results = check_and_log(rules, tables.get, log)
+        results = check_and_log(rules, tables.get, log, judge=evaluate_stored)
     all_succeed = F.bool_and(F.col("result") == SUCCESS).over(Window.partitionBy("table_name"))
     return results.select("id", "table_name", "result", all_succeed.alias("table_passed"))
 

@@ -1,12 +1,13 @@
 """The stored tables of all layers, for jobs that look at a whole warehouse."""
 
 from collections.abc import Collection
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog import LAYER_OF, WIDE, Table
+from tallyhouse.catalog import LAYER_OF, SILVER_ACTIVITIES, WIDE, Table
 from tallyhouse.concurrency import side_by_side
-from tallyhouse.plans.gold import GOLD_JOBS
+from tallyhouse.plans.gold import GOLD_JOBS, USER_BEHAVIOR
 from tallyhouse.session import session_settings
 from tallyhouse.silver.tables import Silver
 from tallyhouse.sources.inputs import tables_in
@@ -33,8 +34,11 @@ def as_stored(
         silver.hold(table, built.replace(table.unpartitioned, silver.as_written(table)))
 
     gold_jobs = [job for job in GOLD_JOBS if missing.intersection(job.control_columns)]
-    with session_settings(spark, _TIGHTLY_PACKED):
+    with session_settings(spark, _TIGHTLY_PACKED), ExitStack() as held:
         side_by_side(spark, build, [table for table in missing - {WIDE} if LAYER_OF[table] == "silver"])
+        if USER_BEHAVIOR in gold_jobs:
+            # That job stores the cleaned log anyway. Doing so first spares the wide table cleaning it too.
+            held.enter_context(silver.holding(SILVER_ACTIVITIES))
         if WIDE in missing:
             build(WIDE)
         side_by_side(spark, lambda job: job.refresh(silver, built), gold_jobs)

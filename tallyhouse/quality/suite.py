@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import CLEANED_TABLES, DQ_CHECKS, DQ_RESULTS, LAYER_OF, Table
 from tallyhouse.functions.dates import wall_clock
+from tallyhouse.operators.repeats import possible_repeats
 from tallyhouse.operators.reshape import as_rows, constant_rows, stack
 from tallyhouse.quality.rules import DEFAULT_RULES, SUCCESS, Check, Rule, configured_rules, rules_on
 from tallyhouse.silver.tables import Silver
@@ -44,6 +45,21 @@ def evaluate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return stack(results)
 
 
+def evaluate_stored(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Like :func:`evaluate`, for rows that are cheaper to read again than to shuffle.
+
+    A rule about repeated combinations compares only the rows that can have one.
+    """
+    sifted = [rule for rule in rules if rule.check is Check.DUPLICATE and not rule.defect(rows.schema)]
+    results = [
+        evaluate(possible_repeats(rows, columns), [rule for rule in sifted if rule.columns == columns])
+        for columns in dict.fromkeys(rule.columns for rule in sifted)
+    ]
+    if others := [rule for rule in rules if rule not in sifted]:
+        results.append(evaluate(rows, others))
+    return stack(results)
+
+
 def _counted_in_groups(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each rule about repeats groups by its columns. All per-row rules share one grouping, by which of them broke."""
     per_row = [rule for rule in rules if rule.is_per_row]
@@ -80,7 +96,11 @@ def _result(rule: Rule, result: Column | str) -> dict[str, object]:
 
 
 def check_and_log(
-    rules: Sequence[Rule], rows_of: Callable[[Table], DataFrame], log: Warehouse, run_id: str | None = None
+    rules: Sequence[Rule],
+    rows_of: Callable[[Table], DataFrame],
+    log: Warehouse,
+    run_id: str | None = None,
+    judge: Callable[[DataFrame, Sequence[Rule]], DataFrame] = evaluate,
 ) -> DataFrame:
     """Append the rules' results to ``dq_results`` and return them. Without rules nothing is written.
 
@@ -90,7 +110,7 @@ def check_and_log(
         return no_rows(log.spark, DQ_RESULTS)
     run_id = run_id or f"run-{uuid.uuid4().hex}"
     tables = dict.fromkeys(rule.table for rule in rules)
-    results = stack(evaluate(rows_of(table), rules_on(table, rules)) for table in tables)
+    results = stack(judge(rows_of(table), rules_on(table, rules)) for table in tables)
     run = dict(execution_date=wall_clock(datetime.now(UTC).replace(tzinfo=None)), run_id=F.lit(run_id))
     return log.append_batch(DQ_RESULTS, results.withColumns(run), run_id)
 
