@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +19,21 @@ DESCRIBED_TABLES = (*CLEANED_TABLES, WIDE, *GOLD_TABLES)
 
 _RANGED_TYPES = ("int", "bigint", "decimal", "date")
 _UNCOUNTED_TYPES = ("double", "array")
-_UNCOUNTED = "uncounted"
 
 
-def column_profiles(cells: DataFrame, kind: str) -> DataFrame:
-    """All figures of the columns of one type, from a shuffle of their cells that is keyed by the value."""
-    value = F.col("value")
-    text = value if kind == "string" else F.lit(None)
-    ranged = value if kind.startswith(_RANGED_TYPES) else F.lit(None)
-    values = cells.groupBy("number", "value").agg(F.sum("copies").alias("copies"))
+def column_profiles(cells: DataFrame) -> DataFrame:
+    """All figures of some columns, from a shuffle of their cells that is keyed by the value."""
+    fields = {kind: F.col(name) for name, kind in cells.drop("number", "copies").dtypes}
+    is_null = reduce(and_, (value.isNull() for value in fields.values()))
+    ranged = [value for kind, value in fields.items() if kind.startswith(_RANGED_TYPES)] or [F.lit(None)]
+    values = cells.groupBy("number", *fields.values()).agg(F.sum("copies").alias("copies"))
     return values.groupBy("number").agg(
         F.sum("copies").alias("row_count"),
-        F.sum(F.when(value.isNull(), F.col("copies"))).alias("null_count"),
-        F.count(value).alias("distinct_count"),
-        F.max(F.length(text)).alias("max_length"),
-        F.min(ranged).cast("string").alias("min_value"),
-        F.max(ranged).cast("string").alias("max_value"),
+        F.sum(F.when(is_null, F.col("copies"))).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.max(F.length(fields.get("string", F.lit(None)))).alias("max_length"),
+        F.coalesce(*(F.min(value).cast("string") for value in ranged)).alias("min_value"),
+        F.coalesce(*(F.max(value).cast("string") for value in ranged)).alias("max_value"),
     )
 
 
@@ -47,15 +48,31 @@ def _parts(rows: DataFrame) -> list[DataFrame]:
     return [days, rows.drop(*CALENDAR.columns).withColumn("copies", F.lit(1))]
 
 
-def _cells(part: DataFrame, numbers: dict[str, int]) -> Iterator[tuple[str, DataFrame]]:
-    """For each type, its values under the numbers of their columns. An uncounted value only says that it is there."""
-    records = defaultdict(list)
+def _shuffle_of(table: Table, kind: str) -> str:
+    """The shuffle in which a table's columns of some type are counted. Those that share one also share a scan.
+
+    Free text takes most of a task's memory, so it is counted by itself. The gold tables hold only short keys.
+    """
+    if table in GOLD_TABLES:
+        return "gold"
+    return "text" if kind == "string" else table.name
+
+
+def _cells(table: Table, part: DataFrame, numbers: dict[str, int]) -> Iterator[tuple[str, DataFrame]]:
+    """For each shuffle, its values under the numbers of their columns, each in the field that is named after its type.
+
+    A cell's other fields are null. An uncounted value only says that it is there.
+    """
+    typed = defaultdict(list)
     for name, kind in part.drop("copies").dtypes:
+        value = F.col(name)
         if kind.startswith(_UNCOUNTED_TYPES):
-            records[_UNCOUNTED].append(dict(number=numbers[name], value=F.when(F.col(name).isNotNull(), True)))
-        else:
-            records[kind].append(dict(number=numbers[name], value=F.col(name)))
-    return ((kind, part.select(as_rows(of_kind), "copies")) for kind, of_kind in records.items())
+            kind, value = "boolean", F.when(value.isNotNull(), True)
+        typed[_shuffle_of(table, kind)].append((numbers[name], kind, value))
+    for shuffle, columns in typed.items():
+        blank = {kind: F.lit(None).cast(kind) for _, kind, _ in columns}
+        records = ({"number": number, **blank, kind: value} for number, kind, value in columns)
+        yield shuffle, part.select(as_rows(records), "copies")
 
 
 def describe(tables: dict[Table, DataFrame]) -> DataFrame:
@@ -64,12 +81,12 @@ def describe(tables: dict[Table, DataFrame]) -> DataFrame:
     for table, rows in tables.items():
         numbers = {name: number for number, name in enumerate(rows.columns, len(columns))}
         for part in _parts(rows):
-            for kind, of_kind in _cells(part, numbers):
-                cells[kind].append(of_kind)
+            for shuffle, of_shuffle in _cells(table, part, numbers):
+                cells[shuffle].append(of_shuffle)
         for name, kind in rows.dtypes:
             about = dict(table_name=table.name, column_name=name, data_type=kind, description=meaning_of(table, name))
             columns.append(dict(about, number=numbers[name], is_counted=not kind.startswith(_UNCOUNTED_TYPES)))
-    profiles = stack(column_profiles(stack(frames), kind) for kind, frames in cells.items())
+    profiles = stack(column_profiles(stack(frames)) for frames in cells.values())
     return (
         constant_rows(profiles.sparkSession, columns)
         .join(profiles, "number", "left")

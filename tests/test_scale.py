@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.catalog import SILVER_ENTRIES, TOP_ITEMS, USER_ACTIVITIES, WIDE
+from tallyhouse.catalog import EXPENSE_CATEGORIES, SILVER_ENTRIES, TOP_ITEMS, USER_ACTIVITIES, WIDE
 from tallyhouse.gold.debt import netted_ledger
 from tallyhouse.gold.spending import entry_frequency
 from tallyhouse.jobs import JOBS
@@ -122,6 +122,12 @@ def test_the_dictionary_reads_each_column_once_and_counts_every_row(spark, sourc
     }
 
 
+@pytest.mark.parametrize(("table", "scans"), [(EXPENSE_CATEGORIES, 1), (SILVER_ENTRIES, 2)])
+def test_the_dictionary_does_not_scan_a_table_again_for_each_type(spark, source, table, scans):
+    source.add(table, [{}])
+    assert plan_of(describe({table: Warehouse(spark, source).read(table)})).count("FileScan") == scans
+
+
 def test_all_rules_on_a_table_share_one_scan(spark, dirty):
     rules = rules_on(SILVER_ENTRIES)
     assert {rule.is_per_row for rule in rules} == {True, False}

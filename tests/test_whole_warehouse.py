@@ -9,7 +9,7 @@ from tallyhouse.changes.exports import diff_entry_exports
 from tallyhouse.cli import main
 from tallyhouse.plans.audit import dq_audit_layers
 from tallyhouse.plans.database import run_from_database
-from tallyhouse.plans.dictionary import DESCRIBED_TABLES, data_dictionary
+from tallyhouse.plans.dictionary import DESCRIBED_TABLES, data_dictionary, describe
 from tallyhouse.plans.gold import run_debt_analysis
 from tallyhouse.quality.suite import dq_run_suite
 from tallyhouse.sources.database import in_memory_database
@@ -58,6 +58,27 @@ def test_the_dictionary_equals_a_profile_in_python(spark, dirty):
             assert (row.min_value, row.max_value) == ((str(min(ranged)), str(max(ranged))) if ranged else (None, None))
 
 
+def test_columns_that_are_profiled_together_keep_their_own_nulls_repeats_and_extremes(spark, source):
+    lowest = "-999999999999999999.99"
+    repeated = dict(debtor="", creditor="ann", net_balance=Decimal(lowest))
+    source.add(catalog.DEBT_LEDGER, [repeated, repeated, dict(creditor="Ann😀", net_balance=Decimal(0)), {}])
+    source.add(catalog.BUSIEST_DAYS, [dict(day_of_month=9, activity_count=2**63 - 1), dict(day_of_month=10)])
+    source.add(catalog.SILVER_USERS, [])
+    tables = (catalog.DEBT_LEDGER, catalog.BUSIEST_DAYS, catalog.SILVER_USERS)
+    described = describe({table: Warehouse(spark, source).read(table) for table in tables})
+    assert rows_of(described.drop("table_name", "data_type", "description")) == [
+        ("activity_count", 2, 1, 1, None, str(2**63 - 1), str(2**63 - 1)),
+        ("admin", 0, 0, 0, None, None, None),
+        ("creditor", 4, 1, 2, 4, None, None),
+        ("day_of_month", 2, 0, 2, None, "9", "10"),
+        ("debtor", 4, 2, 1, 0, None, None),
+        ("net_balance", 4, 1, 2, None, lowest, "0.00"),
+        ("user_created_at", 0, 0, 0, None, None, None),
+        ("username", 0, 0, 0, None, None, None),
+        ("year_month", 4, 4, 0, None, None, None),
+    ]
+
+
 def test_a_database_serves_as_the_warehouse_up_to_the_gold_jobs(spark, dirty):
     with in_memory_database(spark) as database:
         for table in catalog.BRONZE_TABLES:
