Cut shallow JSON documents in one pass in run_end_to_end

Symptom: Half of the CPU of run_end_to_end went into landing and loading documents, and that share rose with the export.
Evidence: At 10 times sf0.1 those four stages took 32 of 61 s of unscaled executor CPU, against 4 of 12 s at sf0.1. Each tokenized every document, counted depths and matched each field again.
Fix: One pattern cuts out the fields of a document that nests no deeper than a list of flat objects. Deeper or broken documents are still counted token by token, so results are the same.
Effect: at 1 GB of input CPU 708 -> 530 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 211 -> 211 MB; at 6 GB of input CPU 2013 -> 1348 s, shuffle 2.86 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.14 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 378 -> 378 MB; with hot keys, at 1 GB of input CPU 813 -> 625 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 211 -> 211 MB.

@@ -4,6 +4,7 @@ Spark's JSON functions respell numbers (``12.50`` becomes ``12.5``), cannot tell
 ``"0"``, and ignore whatever follows the closing brace. The text layer needs all three. So a flat
 pattern cuts a text into tokens, and counting those that begin and end a value gives their depth,
 however great. Spark's parser decodes strings, and checks that brackets and names fit together.
+A document that nests no deeper than a list of flat objects is cut into its fields by one pattern.
 
 That parser gives up at a depth of 1,000, a number of 1,000 characters or a name of 50,000. Such a
 document is taken as whole if all its tokens are valid and its brackets balance.
@@ -22,9 +23,10 @@ from tallyhouse.functions.text import matches
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-_SCALAR = rf"(?:{_STRING}|{_NUMBER}|true|false|null){_SPACE}"
+_BARE_SCALAR = rf"{_STRING}|{_NUMBER}|true|false|null"
+_SCALAR = rf"(?:{_BARE_SCALAR}){_SPACE}"
 _NO_MEMBERS = rf"\[{_SPACE}\]|\{{{_SPACE}\}}"
-_FLAT_VALUE = rf"{_SCALAR}|\[{_SPACE}{_SCALAR}(?:,{_SPACE}{_SCALAR})*+\]|{_NO_MEMBERS}"
+_FLAT_VALUE = rf"{_BARE_SCALAR}|\[{_SPACE}{_SCALAR}(?:,{_SPACE}{_SCALAR})*+\]|{_NO_MEMBERS}"
 _NAME = rf"{_STRING}{_SPACE}:{_SPACE}"
 _VALUE_END = rf"{_SPACE}(?:,(?!{_SPACE}(?:[\]}}]|\z))|(?=[\]}}])|\z)"
 _OUTER_BRACKET = rf"\A{_SPACE}\[(?!{_SPACE}\])"
@@ -32,6 +34,15 @@ _OUTER_BRACKET = rf"\A{_SPACE}\[(?!{_SPACE}\])"
 # Each token starts where the one before ended and no repetition backtracks, so matching takes linear time.
 _TOKEN = rf"\G(?:{_OUTER_BRACKET}|{_SPACE}(?:{_NAME})?+(?:(?:{_FLAT_VALUE}){_VALUE_END}|[\[{{])|[\]}}]{_VALUE_END})"
 
+_FLAT_FIELD = rf"{_SPACE}{_NAME}(?:{_FLAT_VALUE}){_SPACE}"
+_FLAT_OBJECT = rf"\{{{_FLAT_FIELD}(?:,{_FLAT_FIELD})*+\}}"
+_FLAT_OBJECTS = rf"\[{_SPACE}{_FLAT_OBJECT}{_SPACE}(?:,{_SPACE}{_FLAT_OBJECT}{_SPACE})*+\]"
+# A top-level field that needs no counting of depth. Group 1 has its name and value, and group 2 the value alone.
+_SHALLOW_FIELD = (
+    rf"\G(?:\A{_SPACE}\{{|(?!\A),){_SPACE}({_NAME}({_FLAT_VALUE}|{_FLAT_OBJECT}|{_FLAT_OBJECTS}))"
+    rf"{_SPACE}(?=,|\}}{_SPACE}\z)"
+)
+
 _PARSER_DEPTH = 1000
 _LONG_NUMBER = rf'\A(?:{_STRING}|[^"\d]++|[\d.eE+-]{{1,999}}+(?![\d.eE]))*+\d'
 _TOO_LONG_FOR_PARSER = rf'{_LONG_NUMBER}|\A{_SPACE}(?={_NAME})"[^"]{{50000}}'
@@ -89,16 +100,31 @@ def _members(parts: Column, with_names: bool = True) -> Column:
 
 
 def _fields(body: Column, with_names: bool) -> Column:
-    """The ``field_names`` and ``field_texts`` of one whole object, from the last field back; else null."""
+    """The ``field_names`` and ``field_texts`` of one whole object, from the last field back; else null.
+
+    If the pattern finds as many shallow fields as the parser finds names, it has covered the whole text.
+    """
+
+    def if_all_found(fields: Column) -> Column:
+        found = F.array_size(fields["field_texts"])
+        return F.when((found > 0) & (found == F.array_size(fields["field_names"])), fields)
+
+    texts = F.regexp_extract_all(body, F.lit(_SHALLOW_FIELD), 1 if with_names else 2)
+    shallow = _once(_last_first(F.json_object_keys(body), texts), if_all_found)
+    return F.coalesce(shallow, _fields_at_any_depth(body, with_names))
+
+
+def _last_first(names: Column, texts: Column) -> Column:
+    return F.struct(F.reverse(names).alias("field_names"), F.reverse(texts).alias("field_texts"))
+
 
+def _fields_at_any_depth(body: Column, with_names: bool) -> Column:
     def read(parts: Column) -> Column:
         is_too_deep = F.array_size(_begun_within(parts, _PARSER_DEPTH - 1)) < F.array_size(parts["begun"])
         is_beyond_parser = is_too_deep | F.exists(parts["tokens"], lambda token: token.rlike(_TOO_LONG_FOR_PARSER))
         own_names = F.transform(_members(parts), lambda member: decoded(F.regexp_extract(member, _STRING, 0)))
         names = F.coalesce(F.json_object_keys(body), F.when(is_beyond_parser, own_names))
-        texts = _members(parts, with_names)
-        fields = F.struct(F.reverse(names).alias("field_names"), F.reverse(texts).alias("field_texts"))
-        return F.when(parts.isNotNull(), fields)
+        return F.when(parts.isNotNull(), _last_first(names, _members(parts, with_names)))
 
     return _once(_once(_tokenized(body, "{"), read), lambda fields: F.when(fields["field_names"].isNotNull(), fields))
 

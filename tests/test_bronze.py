@@ -2,18 +2,21 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tallyhouse.bronze.landing import land_collections
 from tallyhouse.bronze.loading import ENTRIES, EmptyCollectionError, load_bronze_entries, load_bronze_users
 from tallyhouse.catalog import BRONZE_ENTRIES, BRONZE_USERS, SOURCE_DOCS
 from tallyhouse.changes.history import entry_version_history
+from tallyhouse.functions.documents import field_values, without_fields
 from tallyhouse.quality.profiles import document_field_drift
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import Folder, documents, in_order, rows_of
+from tests.support import Folder, documents, frame, in_order, rows_of
 
 
 class Number(str):
@@ -151,3 +154,19 @@ def test_the_last_of_a_repeated_field_decides_its_type(spark, source):
     source.add(SOURCE_DOCS, documents("users", '{"a": 1, "a": "1", "A": null}', "{}"))
     fields = document_field_drift(spark, source)
     assert rows_of(fields) == [("users", "A", "null", 1, 1), ("users", "a", "string", 1, 1)]
+
+
+def test_shallow_documents_are_cut_without_counting_their_tokens(spark):
+    values = ["12.50", "true", "[ ]", "{}", '["ann", 1 ]', '{"b": "},"}', '[{"b": ["ann"]} , {"c": null}]']
+    bodies = frame(spark, "body string", [(f' {{"a": 0, "a" : {value} }}\n',) for value in values])
+    with patch("tallyhouse.functions.documents._TOKEN", "(?!)"):
+        cut = bodies.select(field_values(F.col("body"), "a")["a"].alias("a"))
+    assert rows_of(cut) == in_order(zip(values))
+
+
+def test_a_shallow_start_says_nothing_about_the_rest_of_a_document(spark):
+    whole = ["{}", '{"a": 1}', '{"a": 1}', '{"a": 1, "a": null}', '{"a": 1, "b": [[{"c": {}}]], "": 2}']
+    # Made up for the test, and damaged on purpose.
+    endings = ["", ",", ",}", "}}", "} x", '}, "b": 2}', '} {"b": 2}', ' "b": 2}', ", 'b': 2}", ', "b": 01}']
+    bodies = [*whole, None, "", ',"a": 1}', *('{"a": 1' + ending for ending in endings)]
+    assert rows_of(without_fields(frame(spark, "body string", zip(bodies)), ["_id"])) == in_order(zip(whole))
